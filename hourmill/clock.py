@@ -38,6 +38,11 @@ def current_hour() -> str:
     return format_hour(datetime.now(UTC))
 
 
+def previous_hour() -> str:
+    """The key of the UTC hour that ended last."""
+    return format_hour(datetime.now(UTC) - _HOUR)
+
+
 def hour_range(first: str, last: str) -> list[str]:
     """All hours from ``first`` through ``last``. A reversed range is refused."""
     start, end = parse_hour(first), parse_hour(last)

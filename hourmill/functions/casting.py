@@ -6,7 +6,6 @@ guarded by a pattern, and text that doesn't match becomes null.
 """
 
 import math
-import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,11 +39,6 @@ def is_marker(text: Column, marker: str = MISSING_MARKER, exact: bool = False) -
     return text == marker if exact else text.contains(marker)
 
 
-def is_sent(text: Column) -> Column:
-    """Whether the sender meant to give a value: the text is neither null nor marked missing."""
-    return text.isNotNull() & ~is_marker(text)
-
-
 def parse_as(text: Column, data_type: T.DataType) -> Column:
     """Read text as a value of the given type, or as null if it isn't one.
 
@@ -75,10 +69,10 @@ def _parse_flag(text: Column) -> Column:
 
 
 def _parse_integer(text: Column, data_type: T.DataType) -> Column:
-    # Most counts are a single digit, which is far cheaper to recognise than by a pattern.
-    one_digit = (F.octet_length(text) == 1) & F.lit(string.digits).contains(text)
+    # From the cheapest and most common case to the rarest.
     return (
-        F.when(one_digit | text.rlike(_PLAIN_INTEGER), text.cast(data_type))
+        F.when(text == "0", 0)
+        .when(text.rlike(_PLAIN_INTEGER), text.cast(data_type))
         .when(text.rlike(_VANISHING_NUMERAL), 0)
         .when(text.rlike(_MODERATE_NUMERAL), text.try_cast("decimal(20,0)").try_cast(data_type))
     )

@@ -12,21 +12,25 @@ from hourmill.clock import HOUR_PARTS
 
 ONE_HOUR = timedelta(hours=1)
 
-_KEY = r"\A(?!0000)(\d{4})(\d\d)(\d\d)(\d\d)\z"
-_FOLDER = r"\Ayyyy=\d{4}/mm=\d\d/dd=\d\d/hh=\d\d/"
+_KEY = r"\A(?!0000)\d{10}\z"
+_FOLDER = r"\Ayyyy=(?!0000)\d{4}/mm=\d\d/dd=\d\d/hh=\d\d/"
 _TICK = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"
 
+# Where the parts of the hour, in capitals, stand in each kind of text.
+_KEY_LAYOUT = "YYYYMMDDHH"
+_FOLDER_LAYOUT = "yyyy=YYYY/mm=MM/dd=DD/hh=HH"
+_TIME_LAYOUT = "YYYY-MM-DD HH"
+
 
 def hour_key(time: Column) -> Column:
     """The ``YYYYMMDDHH`` key of the hour that holds a time."""
     # date_format goes through the session's zone and would move hours that daylight saving skips.
-    return F.translate(F.substring(time.cast("string"), 1, len("YYYY-MM-DD HH")), "- ", "")
+    return F.regexp_replace(F.substring(time.cast("string"), 1, len(_TIME_LAYOUT)), "[- ]", "")
 
 
 def hour_start(key: Column) -> Column:
     """The time at which an hour begins; null unless the key is exactly a real hour."""
-    written_out = F.regexp_replace(key, _KEY, "$1-$2-$3 $4:00:00")
-    return F.when(key.rlike(_KEY), written_out.try_cast("timestamp_ntz"))
+    return F.when(key.rlike(_KEY), _start_of(parts_of(key)))
 
 
 def is_real_hour(key: Column) -> Column:
@@ -55,21 +59,36 @@ def key_from_parts() -> Column:
     return F.concat(*HOUR_PARTS)
 
 
+def is_in_hour_folder(path: Column) -> Column:
+    """Whether a relative path starts with a real hour's folder, in lower case and zero-padded."""
+    return F.when(path.rlike(_FOLDER), _start_of(parts_of_path(path))).isNotNull()
+
+
+def parts_of_path(path: Column) -> dict[str, Column]:
+    """``yyyy``, ``mm``, ``dd`` and ``hh`` of a relative path that is in an hour folder."""
+    return _parts(path, _FOLDER_LAYOUT)
+
+
 def key_from_path(path: Column) -> Column:
     """The hour key of a relative path; null unless it starts with a real hour's folder."""
-    digits = F.translate(F.regexp_extract(path, _FOLDER, 0), "ymdh=/", "")
-    return F.when(is_real_hour(digits), digits)
+    return F.when(is_in_hour_folder(path), F.concat(*parts_of_path(path).values()))
 
 
 def parts_of(key: Column) -> dict[str, Column]:
     """The zero-padded ``yyyy``, ``mm``, ``dd`` and ``hh`` of an hour key."""
-    return {
-        name: F.substring(key, span.start + 1, span.stop - span.start)
-        for name, span in HOUR_PARTS.items()
-    }
+    return _parts(key, _KEY_LAYOUT)
 
 
 def folder_of(key: Column) -> Column:
     """An hour's folder, relative to the landing root and without a final slash."""
     levels = [F.concat(F.lit(f"{name}="), part) for name, part in parts_of(key).items()]
     return F.concat_ws("/", *levels)
+
+
+def _parts(text: Column, layout: str) -> dict[str, Column]:
+    return {name: text.substr(layout.index(name.upper()) + 1, len(name)) for name in HOUR_PARTS}
+
+
+def _start_of(parts: dict[str, Column]) -> Column:
+    numbers = [part.try_cast("int") for part in parts.values()]
+    return F.try_make_timestamp_ntz(*numbers, F.lit(0), F.lit(0))

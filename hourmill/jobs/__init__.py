@@ -1 +1 @@
-"""Batch jobs for the loan feed. Each takes its inputs and outputs as arguments and writes tables."""
+"""Batch jobs for the loan feed. Each takes its inputs and outputs as arguments."""

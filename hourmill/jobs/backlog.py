@@ -38,16 +38,16 @@ def load_pending(
     target: HourlyTable,
     ledger: ParquetTable,
     hours_per_commit: int = HOURS_PER_COMMIT,
-) -> int:
-    """Load, oldest first, all the given hours that the ledger lacks; return how many there were."""
-    n_hours = 0
+) -> list[str]:
+    """Load, oldest first, all the given hours that the ledger lacks, and return their keys."""
+    loaded: list[str] = []
     while True:
         batch = next_hours(hours.join(ledger.read(), "hour_key", "left_anti"), hours_per_commit)
         if batch:
             commit_hours(landing, batch, target, ledger)
-        n_hours += len(batch)
+        loaded += batch
         if len(batch) < hours_per_commit:
-            return n_hours
+            return loaded
 
 
 def commit_hours(

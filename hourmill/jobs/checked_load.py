@@ -1,86 +1,96 @@
 """Loads that keep bad input out of the target and set it aside unchanged: by line, row or file.
 
-Each job writes its tables into a new output folder.
+Each job routes its rows in a single write into two tables of a new output folder,
+``destination=accepted`` and ``destination=quarantine``. So the input is parsed once, and both
+tables appear together or not at all.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourmill import loans
-from hourmill.operators.conversion import (
-    cast_keeping_text,
-    cast_to_target,
-    count_uncastable,
-    sent_text,
-)
+from hourmill.operators.conversion import cast_keeping_text, count_uncastable, sent_text
 from hourmill.operators.joins import join_lookup
 from hourmill.operators.quality import with_reasons
 from hourmill.operators.reconcile import require_equal_counts
 from hourmill.sources.line_archive import diagnose_lines
-from hourmill.sources.tables import HourlyTable, write_table
-from hourmill.workspace import cached
+from hourmill.sources.tables import ParquetTable, write_folders
+from hourmill.workspace import checkpoint
 
 
 def quarantine_malformed_lines(lines: DataFrame, output: str) -> DataFrame:
-    """Divide archived data lines between ``accepted``, parsed, and ``quarantine``, as they came.
+    """Accept the archived data lines that fit the layout, parsed, and quarantine the others.
 
-    Returns the quarantine, which has each line's place and the ``reason``.
+    Returns the quarantined lines as they came, with their place, ``n_values`` and the ``reason``.
     """
-    fits = F.isnull("reason")
-    with cached(diagnose_lines(lines, loans.FIELDS, loans.HEADER_NAMES)) as diagnosed:
-        parsed = ["file_id", "line_no", "file_path", "row_no", *loans.FIELDS]
-        write_table(diagnosed.where(fits).select(parsed), f"{output}/accepted")
-        unparsed = ["file_id", "line_no", "line_text", "n_values", "reason"]
-        return write_table(diagnosed.where(~fits).select(unparsed), f"{output}/quarantine")
+    rejected = F.col("reason").isNotNull()
+    diagnosed = diagnose_lines(lines, loans.FIELDS, loans.HEADER_NAMES)
+    rows = diagnosed.withColumn("line_text", F.when(rejected, F.col("line_text")))
+    _, quarantine = _route(rows, rejected, output)
+    return quarantine.select("file_id", "line_no", "line_text", "n_values", "reason")
 
 
 def load_valid_rows(landing: DataFrame, output: str) -> DataFrame:
-    """Divide landing rows between ``target``, typed, and ``quarantine``, as text with reasons.
+    """Accept the landing rows that pass all checks, typed and by hour; quarantine the others.
 
-    Fails unless the two add up to the source in every hour. Returns, from the two tables, each
-    row's origin, whether it was ``accepted`` and the ``reasons`` if not.
+    A quarantined row keeps its original ``text`` and has ``reasons``. The job fails unless the two
+    tables add up to the source in every hour. Returns, from both, each row's origin, whether it was
+    ``accepted`` and the reasons if not.
     """
     source = loans.as_text(landing)
-    target = HourlyTable(landing.sparkSession, f"{output}/target", loans.TRACED_SCHEMA)
-    accepted = F.col("reasons") == ""
-    text = F.struct(*(sent_text(name).alias(name) for name in loans.FIELDS))
-    checked = with_reasons(source, loans.SCHEMA, loans.ROW_CHECKS).select(
-        *loans.TRACED_SCHEMA.names, "reasons", F.when(~accepted, text).alias("text")
+    rejected = F.col("reasons") != ""
+    rows = with_reasons(source, loans.SCHEMA, loans.ROW_CHECKS).select(
+        *loans.TRACED_SCHEMA.names, "reasons", _original_text(rejected)
     )
-    with cached(checked):
-        rejected = checked.where(~accepted).select(*loans.ORIGIN, "text.*", "reasons")
-        quarantine = write_table(rejected, f"{output}/quarantine")
-        target.append(checked.where(accepted))
-
-    stored = target.read().select(*loans.ORIGIN, F.lit("").alias("reasons"))
-    verdicts = stored.union(quarantine.select(*loans.ORIGIN, "reasons"))
-    require_equal_counts(source, verdicts, "hour_key")
-    return verdicts.select(*loans.ORIGIN, accepted.alias("accepted"), "reasons")
+    target, quarantine = _route(rows, rejected, output, "hour_key")
+    stored = target.union(quarantine)
+    require_equal_counts(source, stored, "hour_key")
+    return stored.select(*loans.ORIGIN, (~rejected).alias("accepted"), "reasons")
 
 
 def load_whole_files(landing: DataFrame, output: str) -> DataFrame:
-    """Load the files in which every value fits its type into ``target``; ``quarantine`` the rest.
+    """Accept, typed, the files in which every value fits its type; quarantine the others whole.
 
-    Returns each file's ``status``, ``n_rows``, ``n_uncastable`` and ``rows_loaded``.
+    A quarantined row keeps its original ``text``. Returns each file's ``status``, ``n_rows``,
+    ``n_uncastable`` and, from the accepted table, ``rows_loaded``.
     """
     source = loans.as_text(landing)
-    counts = (
+    lost = F.sum(count_uncastable(loans.FIELDS))
+    files = checkpoint(
         cast_keeping_text(source, loans.SCHEMA)
         .groupBy("file_id")
-        .agg(F.count("*").alias("n_rows"), F.sum(count_uncastable(loans.FIELDS)).alias("n_uncastable"))
+        .agg(F.count("*").alias("n_rows"), lost.alias("n_uncastable"))
     )
-    is_refused = F.col("n_uncastable") > 0
-    status = F.when(is_refused, "refused").otherwise("loaded")
-    verdicts = write_table(counts.withColumn("status", status), f"{output}/verdicts")
-
-    rows = join_lookup(source, verdicts.where(is_refused).select("file_id", "n_uncastable"), ["file_id"], "left")
-    write_table(rows.where(is_refused).select(source.columns), f"{output}/quarantine")
-    accepted = rows.where(F.isnull("n_uncastable")).select(source.columns)
-    target = write_table(cast_to_target(accepted, loans.SCHEMA), f"{output}/target")
+    refused = F.col("n_uncastable") > 0
+    judged = join_lookup(source, files.where(refused), ["file_id"], "left")
+    rows = cast_keeping_text(judged, loans.SCHEMA).select(
+        *loans.TRACED_SCHEMA.names, _original_text(refused)
+    )
+    target, _ = _route(rows, F.col("text").isNotNull(), output)
 
     loaded = target.groupBy("file_id").agg(F.count("*").alias("rows_loaded"))
+    status = F.when(refused, "refused").otherwise("loaded")
     return (
-        verdicts.join(loaded, "file_id", "left")
+        files.join(loaded, "file_id", "left")
         .fillna(0, "rows_loaded")
-        .select("file_id", "status", "n_rows", "n_uncastable", "rows_loaded")
+        .select("file_id", status.alias("status"), "n_rows", "n_uncastable", "rows_loaded")
     )
+
+
+def _original_text(rejected: Column) -> Column:
+    text = F.struct(*(sent_text(name).alias(name) for name in loans.FIELDS))
+    return F.when(rejected, text).alias("text")
+
+
+def _route(
+    rows: DataFrame, rejected: Column, output: str, *partitions: str
+) -> tuple[DataFrame, DataFrame]:
+    """Write each row to one of the two tables, and return the accepted and the quarantined rows."""
+    routed = rows.withColumn("destination", F.when(rejected, "quarantine").otherwise("accepted"))
+    write_folders(routed, output, ["destination", *partitions], rebalance=bool(partitions))
+
+    def stored(destination: str) -> DataFrame:
+        path = f"{output}/destination={destination}"
+        return ParquetTable(rows.sparkSession, path, rows.schema).read()
+
+    return stored("accepted"), stored("quarantine")

@@ -13,6 +13,7 @@ from hourmill.operators.reshape import small_table
 from hourmill.operators.summaries import describe, null_profile
 from hourmill.sources.landing import LandingArea
 from hourmill.sources.tables import write_table
+from hourmill.workspace import run_together
 
 log = logging.getLogger(__name__)
 
@@ -24,8 +25,11 @@ def clean_applicants(applicants: DataFrame, output: str) -> DataFrame:
     ``outlier_limits``, and ``row_counts`` has the rows read, dropped and written.
     """
     spark = applicants.sparkSession
-    fills = learn_fills(applicants, loans.FILL_RULES)
-    fences = find_fences(applicants, loans.OUTLIER_FIELD)
+    fills, fences = run_together(
+        spark,
+        lambda: learn_fills(applicants, loans.FILL_RULES),
+        lambda: find_fences(applicants, loans.OUTLIER_FIELD),
+    )
     dropped = is_outlier(loans.OUTLIER_FIELD, fences)
     cleaned = write_table(apply_fills(applicants.where(~dropped), fills), f"{output}/cleaned")
 
@@ -55,8 +59,11 @@ def files_to_clean_table(area: LandingArea, output: str) -> DataFrame:
     target = write_table(typed, f"{output}/target")
     require_equal_counts(loans.as_text(landing), target, "hour_key")
 
-    write_table(describe(target, loans.FIELDS), f"{output}/summary")
-    write_table(null_profile(target, loans.FIELDS), f"{output}/null_counts")
-    fills = learn_fills(target, loans.FILL_RULES)
+    fills, *_ = run_together(
+        area.spark,
+        lambda: learn_fills(target, loans.FILL_RULES),
+        lambda: write_table(describe(target, loans.FIELDS), f"{output}/summary"),
+        lambda: write_table(null_profile(target, loans.FIELDS), f"{output}/null_counts"),
+    )
     write_table(fills_table(area.spark, fills), f"{output}/fill_values")
     return write_table(apply_fills(target, fills).drop("n_imputed"), f"{output}/imputed")

@@ -1,21 +1,23 @@
 """The exploratory analysis of a table of loan applicants."""
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourmill import loans
-from hourmill.functions.numeric import present
-from hourmill.operators.frequencies import capped_counts, value_counts
+from hourmill.functions.numeric import constant
+from hourmill.operators.frequencies import capped_counts, frequency_table
 from hourmill.operators.histograms import histogram
 from hourmill.operators.outliers import box_from_quartiles
 from hourmill.operators.quantiles import QUARTILES
 from hourmill.operators.rates import positive_rate, with_label_value
 from hourmill.operators.reshape import named
 from hourmill.operators.selection import preview
-from hourmill.operators.summaries import describe, dtype_profile, null_profile
+from hourmill.operators.summaries import describe, dtype_profile
 from hourmill.sources.tables import write_table
+from hourmill.workspace import run_together
 
 
 def explore_applicants(applicants: DataFrame, report_folder: str) -> DataFrame:
@@ -24,41 +26,42 @@ def explore_applicants(applicants: DataFrame, report_folder: str) -> DataFrame:
     The report has one ``figure`` per ``field_name`` and ``metric``. Beside it lie a preview, the
     column types, the summary statistics and the numbers behind each chart.
     """
+
+    def store(name: str, analysis: Callable[..., DataFrame], *arguments: object) -> Callable:
+        return lambda: write_table(analysis(*arguments), f"{report_folder}/{name}")
+
     origin = [name for name in ("hour_key", *loans.ROW_KEY) if name in applicants.columns]
     labelled = with_label_value(applicants, loans.LABEL)
-    exhibits = {
-        "preview": lambda: preview(applicants, order_by=origin),
-        "column_types": lambda: dtype_profile(applicants.select(*loans.FIELDS)),
-        "histograms": lambda: histogram(applicants, loans.HISTOGRAM_FIELDS),
-        "age_histograms_by_class": lambda: histogram(labelled, ["age"], ["label_value"]),
-        "bar_charts": lambda: capped_counts(applicants, loans.BAR_CHART_FIELDS, loans.BAR_CHART_CAP),
-    }
-    for name, build in exhibits.items():
-        write_table(build(), f"{report_folder}/{name}")
-    summary = write_table(describe(applicants, loans.FIELDS), f"{report_folder}/summary")
+    summary, *_ = run_together(
+        applicants.sparkSession,
+        store("summary", describe, applicants, loans.FIELDS),
+        store("preview", preview, applicants, 5, origin),
+        store("column_types", dtype_profile, applicants.select(*loans.FIELDS)),
+        store("histograms", histogram, applicants, loans.HISTOGRAM_FIELDS),
+        store("age_histograms_by_class", histogram, labelled, ["age"], ["label_value"]),
+        store("bar_charts", capped_counts, applicants, loans.BAR_CHART_FIELDS, loans.BAR_CHART_CAP),
+    )
     return write_table(_report(applicants, summary), f"{report_folder}/report")
 
 
 def _report(applicants: DataFrame, summary: DataFrame) -> DataFrame:
-    numbers = applicants.select(*(present(name).alias(name) for name in loans.FIELDS))
-    quartiles = {row.field_name: row for row in summary.where("n_present > 0").collect()}
+    whole = positive_rate(applicants, loans.LABEL).first()
+    quartiles = {row.field_name: row for row in summary.collect() if row.n_present}
+    missing = whole.n_rows - F.col("n_present")
     counted = [loans.LABEL, *loans.COUNTED_FIELDS]
-    frequencies = value_counts(applicants.select(*(F.col(name).cast("int") for name in counted)), counted)
+    counts = applicants.select(*(F.col(name).cast("int") for name in counted))
     parts = [
         _as_metrics(
             summary,
             count=F.col("n_present"),
             **{name: F.col(f"{name}_value") for name in ("mean", "std", "min", "max")},
             **{name: F.col(name) for name in QUARTILES},
+            missing=missing,
+            missing_share=F.try_divide(missing, F.lit(whole.n_rows)),
         ),
         _as_metrics(
-            null_profile(numbers, loans.FIELDS),
-            missing=F.col("n_missing"),
-            missing_share=F.col("missing_share"),
-        ),
-        _as_metrics(
-            positive_rate(applicants, loans.LABEL).withColumn("field_name", F.lit(loans.LABEL)),
-            positive_rate=F.col("default_rate"),
+            summary.where(F.col("field_name") == loans.LABEL),
+            positive_rate=constant(whole.default_rate),
         ),
         _as_metrics(
             box_from_quartiles(applicants, [loans.OUTLIER_FIELD], quartiles),
@@ -66,7 +69,7 @@ def _report(applicants: DataFrame, summary: DataFrame) -> DataFrame:
             whisker_high=F.col("whisker_high"),
             outliers=F.col("n_below") + F.col("n_above"),
         ),
-        frequencies.select(
+        frequency_table(counts, counted).select(
             "field_name", F.concat(F.lit("count_"), "field_value"), F.col("n_rows").cast("double")
         ),
     ]
@@ -74,5 +77,6 @@ def _report(applicants: DataFrame, summary: DataFrame) -> DataFrame:
 
 
 def _as_metrics(df: DataFrame, **metrics: Column) -> DataFrame:
-    figures = named({name: figure.cast("double") for name, figure in metrics.items()})
-    return df.select("field_name", *figures).unpivot("field_name", list(metrics), "metric", "figure")
+    figures = {name: figure.cast("double") for name, figure in metrics.items()}
+    wide = df.select("field_name", *named(figures))
+    return wide.unpivot("field_name", list(metrics), "metric", "figure")

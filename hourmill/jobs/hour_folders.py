@@ -6,6 +6,7 @@ from pyspark.sql.types import TimestampType
 
 from hourmill.clock import HOUR_PARTS
 from hourmill.functions.hours import folder_of, hour_key, key_from_parts, parts_of, utc_time
+from hourmill.sources.tables import write_folders
 
 
 def partition_by_hour(
@@ -21,7 +22,7 @@ def partition_by_hour(
         parts_of(hour_key(utc_time(time) if zoned else time))
     )
     options = {"format": file_format, "header": True}
-    timed.hint("rebalance", *HOUR_PARTS).write.partitionBy(*HOUR_PARTS).save(f"{output}/hours", **options)
+    write_folders(timed, f"{output}/hours", list(HOUR_PARTS), **options)
     feed.where(time.isNull()).write.save(f"{output}/without_time", **options)
 
     stored = feed.sparkSession.read.load(f"{output}/hours", schema=timed.schema, **options)

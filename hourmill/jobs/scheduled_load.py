@@ -1,4 +1,4 @@
-"""The two jobs that a timer starts: one enqueues hours, the other loads the oldest of them."""
+"""The jobs that a timer starts: one enqueues hours, the others load them under a lock."""
 
 import logging
 import time
@@ -7,8 +7,10 @@ from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
 
+from hourmill.jobs.backlog import load_pending
 from hourmill.operators.schedule import next_hours, refused_ticks, tick_hours
 from hourmill.sources.queue import HourQueue, LoadLock
+from hourmill.sources.tables import HourlyTable, ParquetTable
 
 log = logging.getLogger(__name__)
 
@@ -53,10 +55,24 @@ def load_oldest_hour(
         if not acquired or next_hours(queue.hours()) != oldest:
             return RunResult("busy")
         n_rows = _load_with_retries(load, hour, retry_wait_seconds)
-        queue.remove(hour)
+        queue.remove([hour])
     return RunResult("loaded" if n_rows else "empty", hour, n_rows)
 
 
+def drain_queue(
+    queue: HourQueue, lock: LoadLock, landing: DataFrame, target: HourlyTable, ledger: ParquetTable
+) -> list[str]:
+    """Under the lock, load and dequeue all hours that the ledger lacks; return their keys."""
+    oldest = next_hours(queue.hours())
+    if not oldest:
+        return []
+    with lock.hold(oldest[0]) as acquired:
+        loaded = load_pending(landing, queue.hours(), target, ledger) if acquired else []
+        if loaded:
+            queue.remove(loaded)
+    return loaded
+
+
 def _load_with_retries(load: Callable[[str], int], hour: str, wait_seconds: float) -> int:
     for retry in range(1, RETRIES + 1):
         try:

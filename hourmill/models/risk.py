@@ -20,6 +20,7 @@ from hourmill.sources.tables import write_table
 log = logging.getLogger(__name__)
 
 _MAX_ITERATIONS = 500
+_TOLERANCE = 1e-5
 # A little shrinkage keeps rarely set terms from dominating the scores of a small table.
 _SCORING_PENALTY = 1e-4
 _EXPLANATION = "term string, weight double, log_loss double, n_rows bigint, n_defaults bigint"
@@ -119,5 +120,5 @@ def _class_sizes(applicants: DataFrame) -> tuple[int, int]:
 
 
 def _fit(applicants: DataFrame, terms: Mapping[str, Column], penalty: float) -> LinearModel:
-    estimator = LogisticRegression(family="binomial", regParam=penalty, maxIter=_MAX_ITERATIONS)
+    estimator = LogisticRegression(regParam=penalty, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE)
     return LinearModel.fit(estimator, applicants, terms, loans.LABEL)

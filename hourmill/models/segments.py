@@ -99,7 +99,7 @@ def _squared_distances(axes: Sequence[str], centres: Sequence[Point]) -> Column:
 def _draw_centre(
     points: DataFrame, axes: Sequence[str], centres: Sequence[Point], seed: int
 ) -> Point | None:
-    """Draw a distinct point with a chance in proportion to its squared distance from the centres."""
+    """Draw one of the distinct points, weighted by its squared distance from the centres."""
     weight = F.array_min(_squared_distances(axes, centres)) if centres else F.lit(1.0)
     # The shortest of exponential waiting times wins with a chance in proportion to its rate.
     wait = F.try_divide(-F.log(uniform_draw(row_hash(axes, seed), len(centres))), weight)

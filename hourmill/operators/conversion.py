@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hourmill.functions.casting import MISSING_MARKER, is_marker, is_sent, parse_as
+from hourmill.functions.casting import MISSING_MARKER, is_marker, parse_as
 from hourmill.functions.numeric import count_true, present
 
 
@@ -46,7 +46,8 @@ def cast_to_target(df: DataFrame, schema: StructType, strict: bool = False) -> D
         value = parse_as(text, field.dataType)
         if strict:
             problem = F.lit(f"field {field.name} is not a valid {field.dataType.simpleString()}: ")
-            value = F.coalesce(value, F.when(is_sent(text), F.raise_error(F.concat(problem, text))))
+            refusal = F.when(~is_marker(text), F.raise_error(F.concat(problem, text)))
+            value = F.coalesce(value, refusal)
         columns[field.name] = value
     return df.withColumns(columns)
 
@@ -63,8 +64,8 @@ def sent_text(name: str) -> Column:
 
 
 def is_uncastable(name: str) -> Column:
-    """Whether conversion lost a value that the sender gave, after ``cast_keeping_text``."""
-    return F.isnull(name) & is_sent(sent_text(name))
+    """True if ``cast_keeping_text`` lost a text that was neither null nor marked missing."""
+    return F.when(F.isnull(name), ~is_marker(sent_text(name)))
 
 
 def count_uncastable(fields: Iterable[str]) -> Column:

@@ -16,6 +16,7 @@ from hourmill.operators.quantiles import quantiles
 from hourmill.operators.reconcile import count_both
 from hourmill.operators.reshape import named
 from hourmill.operators.schedule import is_finished, queued_hours
+from hourmill.workspace import checkpoint
 
 # How often a scheduled run looks for work.
 SCHEDULING_INTERVAL = timedelta(minutes=5)
@@ -72,7 +73,8 @@ def lost_hours(
 
 def load_freshness(listing: DataFrame, runs: DataFrame) -> DataFrame:
     """Per hour, how many CSV files still wait for a load and how many seconds the others waited."""
-    files = _with_hour(listing).where(F.col("hour_key").isNotNull() & _is_csv())
+    csv_files = _with_hour(listing).where(F.col("hour_key").isNotNull() & _is_csv())
+    files = checkpoint(csv_files.select("hour_key", "landed_at"))
     landed_at, opens = F.col("landed_at"), F.col("opens")
     waits = (
         join_lookup(files, _service_periods(runs), ["hour_key"])

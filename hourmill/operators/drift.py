@@ -4,12 +4,12 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourmill.functions.numeric import present
 from hourmill.operators.quantiles import cuts_below, equal_count_cuts
-from hourmill.operators.reshape import per_field
+from hourmill.operators.reshape import named
 
 # Added to every bin's count, so that an empty bin has a finite logarithm.
 _SMOOTHING = 0.5
@@ -26,17 +26,18 @@ def population_stability(
     cuts = equal_count_cuts(baseline, fields, bins)
     bin_numbers = range(bins + 1)
 
-    def figures(name: str) -> dict[str, Column]:
-        total = F.count("*") + _SMOOTHING * len(bin_numbers)
-        shares = [(F.count_if(F.col(name) == i) + _SMOOTHING) / total for i in bin_numbers]
-        return {"n_rows": F.count("*"), "shares": F.array(*shares)}
-
     def bin_shares(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
-        binned = [
-            F.coalesce(cuts_below(present(name), cuts[name]), F.lit(bins)).alias(name)
-            for name in fields
-        ]
-        return per_field(rows.select(*groups, *binned), fields, figures, groups)
+        binned = {
+            name: F.coalesce(cuts_below(present(name), cuts[name]), F.lit(bins)) for name in fields
+        }
+        total = F.count("*") + _SMOOTHING * len(bin_numbers)
+        shares = [(F.count_if(F.col("bin") == i) + _SMOOTHING) / total for i in bin_numbers]
+        return (
+            rows.select(*groups, *named(binned))
+            .unpivot(list(groups), list(fields), "field_name", "bin")
+            .groupBy(*groups, "field_name")
+            .agg(F.count("*").alias("n_rows"), F.array(*shares).alias("shares"))
+        )
 
     # One row per field.
     expected = bin_shares(baseline, ()).select("field_name", F.col("shares").alias("expected"))

@@ -50,7 +50,9 @@ def _suspects(files: DataFrame) -> DataFrame:
     return join_lookup(files, groups, keys)
 
 
-def _compare_with_originals(df: DataFrame, suspects: DataFrame, content: Sequence[str]) -> DataFrame:
+def _compare_with_originals(
+    df: DataFrame, suspects: DataFrame, content: Sequence[str]
+) -> DataFrame:
     """Add ``same`` to each suspect but the first: whether all its rows are in the original too."""
     file_columns = suspects.columns
     rows = join_lookup(df.select("file_id", *content), suspects, ["file_id"])

@@ -1,6 +1,5 @@
 """How often values occur."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,20 +8,28 @@ from pyspark.sql import functions as F
 from hourmill.operators.ranking import number_rows
 from hourmill.operators.reshape import present_values
 from hourmill.operators.selection import filter_at_most
+from hourmill.operators.sketches import frequent_items
 
-# A frequent-items sketch with m counters miscounts by less than this many times n/m.
-_SKETCH_ERROR_FACTOR = 3.5
+
+def frequency_table(df: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """``n_rows`` for each ``field_name`` and non-null ``field_value``."""
+    return (
+        df.unpivot([], list(fields), "field_name", "field_value")
+        .dropna(subset="field_value")
+        .groupBy("field_name", "field_value")
+        .agg(F.count("*").alias("n_rows"))
+    )
 
 
 def value_counts(df: DataFrame, fields: Sequence[str]) -> DataFrame:
     """The rows per non-null value, with a ``frequency_rank`` in which smaller values win ties."""
     order: list[Column | str] = [F.desc("n_rows"), "field_value"]
-    return number_rows(_frequencies(df, fields), "frequency_rank", ["field_name"], order)
+    return number_rows(frequency_table(df, fields), "frequency_rank", ["field_name"], order)
 
 
 def capped_counts(df: DataFrame, fields: Sequence[str], cap: float) -> DataFrame:
     """The rows per value up to ``cap``, with a ``bar_no`` in the order of the values."""
-    bars = filter_at_most(_frequencies(df, fields), "field_value", cap)
+    bars = filter_at_most(frequency_table(df, fields), "field_value", cap)
     return number_rows(bars, "bar_no", ["field_name"], ["field_value"])
 
 
@@ -36,27 +43,8 @@ def frequent_values(
     """
     if not 0 < tolerance < share <= 1:
         raise ValueError("need 0 < tolerance < share <= 1")
-    leaders = F.call_function(
-        "approx_top_k",
-        F.col("value"),
-        F.lit(math.ceil(1 / (share - tolerance))),
-        F.lit(math.ceil(_SKETCH_ERROR_FACTOR / (tolerance / 2))),
-    )
-    return (
-        present_values(df, fields)
-        # Adding zero turns -0.0 into 0.0, which the sketch would count apart.
-        .withColumn("value", F.col("value") + 0.0)
-        .groupBy("field_name")
-        .agg(leaders.alias("leaders"), F.count("*").alias("n_present"))
-        .select("field_name", F.inline("leaders").alias("field_value", "n_rows"), "n_present")
-        .where(F.col("n_rows") >= (share - tolerance / 2) * F.col("n_present"))
-    )
-
-
-def _frequencies(df: DataFrame, fields: Sequence[str]) -> DataFrame:
-    return (
-        df.unpivot([], list(fields), "field_name", "field_value")
-        .dropna(subset="field_value")
-        .groupBy("field_name", "field_value")
-        .agg(F.count("*").alias("n_rows"))
-    )
+    # Adding zero turns -0.0 into 0.0, which the sketch would count apart.
+    values = present_values(df, fields).withColumn("field_value", F.col("value") + 0.0)
+    error = tolerance / 2
+    found = frequent_items(values, "field_value", share - error, error, ["field_name"])
+    return found.withColumnRenamed("n_total", "n_present")

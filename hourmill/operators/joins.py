@@ -9,17 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourmill.functions.numeric import row_hash
+from hourmill.operators.sketches import frequent_items
 from hourmill.workspace import checkpoint_measured
 
 # A lookup is broadcast only if it is measured to be within both limits.
 MAX_BROADCAST_ROWS = 500_000
 MAX_BROADCAST_TEXT_BYTES = 32 * 1024**2
 
-# A key with this many rows is hot, and its rows are spread over SALTS tasks.
-HOT_KEY_ROWS = 1_000_000
+# A key with this share and this number of rows is hot, so there are at most 1,000 such keys. The
+# rows of each are spread over SALTS tasks.
+HOT_KEY_SHARE = 0.001
+HOT_KEY_ROWS = 100_000
 SALTS = 1024
-# Any key beyond the most frequent ones holds less than 1/1000 of the rows and joins unsalted.
-_HOT_KEY_CANDIDATES = 1000
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -66,6 +67,6 @@ def salted_join(
 
 def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """Find hot keys with a fixed-size sketch, in one scan of the key columns."""
-    leaders = F.call_function("approx_top_k", row_hash(keys), F.lit(_HOT_KEY_CANDIDATES))
-    counted = rows.agg(leaders.alias("leaders")).select(F.inline("leaders"))
-    return [row["item"] for row in counted.where(F.col("count") >= HOT_KEY_ROWS).collect()]
+    hashes = rows.select(row_hash(keys).alias("key_hash"))
+    frequent = frequent_items(hashes, "key_hash", HOT_KEY_SHARE, error=HOT_KEY_SHARE / 2)
+    return [row.key_hash for row in frequent.where(F.col("n_rows") >= HOT_KEY_ROWS).collect()]

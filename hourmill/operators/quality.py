@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hourmill.functions.casting import is_marker, is_sent
+from hourmill.functions.casting import is_marker
 from hourmill.functions.numeric import present
 from hourmill.operators.conversion import cast_keeping_text, is_uncastable, sent_text
 from hourmill.operators.reshape import per_field
@@ -78,12 +78,13 @@ def schema_conformance(df: DataFrame, schema: StructType) -> DataFrame:
     actual = dict(df.dtypes)
 
     def figures(name: str) -> dict[str, Column]:
+        n_valid, n_uncastable = F.count(name), F.count_if(is_uncastable(name))
         return {
             "expected_type": F.lit(schema[name].dataType.simpleString()),
             "actual_type": F.lit(actual[name]),
-            "n_missing": F.count_if(F.isnull(name) & ~is_sent(sent_text(name))),
-            "n_valid": F.count(name),
-            "n_uncastable": F.count_if(is_uncastable(name)),
+            "n_missing": F.count("*") - n_valid - n_uncastable,
+            "n_valid": n_valid,
+            "n_uncastable": n_uncastable,
         }
 
     text = df.select(*(F.col(name).cast("string") for name in schema.names))

@@ -17,16 +17,12 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from hourmill.functions.numeric import count_true, present
-from hourmill.operators import joins
-from hourmill.operators.reshape import named, per_field, present_values
+from hourmill.operators import joins, sketches
+from hourmill.operators.reshape import named, present_values
 from hourmill.workspace import checkpoint_measured
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
-# Approximate quantiles are off by at most 1/APPROXIMATE_ACCURACY of the values in rank.
-APPROXIMATE_ACCURACY = 4000
-
 # These bound the rows of one window whatever the data: 32-bit floats fill at most 570,000
 # buckets, and a bucket of 32-bit integers has fewer distinct values than cells.
 _BUCKETS_PER_DOUBLING = 1024
@@ -62,16 +58,13 @@ def quantiles(
     return picked.select(*by, "field_name", "n_present", *named(columns))
 
 
-def approximate_quartiles(name: str) -> dict[str, Column]:
-    """Aggregates for a field's quartiles that share one sketch of bounded size."""
-    found = F.percentile_approx(present(name), list(QUARTILES.values()), APPROXIMATE_ACCURACY)
-    return {label: found[index] for index, label in enumerate(QUARTILES)}
-
-
 def field_quartiles(df: DataFrame, fields: Sequence[str], exact: bool = True) -> dict[str, Row]:
     """``p25``, ``p50`` and ``p75`` of every field that has values, for use as constants."""
-    found = quantiles(df, fields) if exact else per_field(df, fields, approximate_quartiles)
-    return {row.field_name: row for row in found.collect() if row.p50 is not None}
+    if exact:
+        found = quantiles(df, fields)
+    else:
+        found = sketches.estimate_quantiles(sketches.summarise(df, fields), QUARTILES)
+    return {row.field_name: row for row in found.collect() if row.n_present}
 
 
 def equal_count_cuts(df: DataFrame, fields: Sequence[str], bins: int) -> dict[str, list[float]]:
@@ -86,7 +79,10 @@ def equal_count_cuts(df: DataFrame, fields: Sequence[str], bins: int) -> dict[st
 
 def cuts_below(value: Column, cuts: Sequence[float]) -> Column:
     """The number of cuts strictly below a value; null for a null value."""
-    return F.when(value.isNotNull(), count_true(value > cut for cut in cuts))
+    position = F.when(value.isNull(), None)
+    for n_below, cut in enumerate(sorted(cuts)):
+        position = position.when(value <= cut, n_below)
+    return position.otherwise(len(cuts))
 
 
 def values_at_ranks(

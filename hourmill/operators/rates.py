@@ -5,7 +5,7 @@ A default rate divides the rows labelled 1 by all rows, so unlabelled rows lower
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourmill.functions.numeric import present
@@ -30,8 +30,15 @@ def with_label_value(df: DataFrame, label: str) -> DataFrame:
 
 def class_balance(df: DataFrame, label: str) -> DataFrame:
     """The rows per class and their share of the labelled rows."""
-    classes = with_label_value(df, label).groupBy("label_value").agg(F.count("*").alias("n_rows"))
-    return classes.withColumn("class_share", _share_of_all("n_rows"))
+    value = F.col(label).cast("int")
+    sizes = F.array(F.count_if(value == 0), F.count_if(value == 1))
+    return (
+        df.agg(sizes.alias("sizes"), F.count(value).alias("n_labelled"))
+        .select(F.posexplode("sizes").alias("label_value", "n_rows"), "n_labelled")
+        .where(F.col("n_rows") > 0)
+        .withColumn("class_share", F.col("n_rows") / F.col("n_labelled"))
+        .drop("n_labelled")
+    )
 
 
 def positive_rate(df: DataFrame, label: str) -> DataFrame:
@@ -76,7 +83,7 @@ def missing_patterns(df: DataFrame, fields: Sequence[str], label: str) -> DataFr
     return patterns.select(
         F.when(listed == "", "none").otherwise(listed).alias("missing_fields"),
         "n_rows",
-        _share_of_all("n_rows").alias("row_share"),
+        (F.col("n_rows") / df.count()).alias("row_share"),
         "default_rate",
     )
 
@@ -87,10 +94,11 @@ def ranking_quality(df: DataFrame, score: str, label: str) -> DataFrame:
     It is null unless both classes occur.
     """
     positives, negatives = F.col("positives"), F.col("negatives")
+    value = F.col("label_value")
     per_score = (
         with_label_value(df, label)
         .groupBy(score)
-        .agg(F.sum("label_value").alias("positives"), F.sum(1 - F.col("label_value")).alias("negatives"))
+        .agg(F.sum(value).alias("positives"), F.sum(1 - value).alias("negatives"))
     )
     ranked = running_total(per_score, "negatives_so_far", negatives, [], [score])
     wins = F.sum(positives * (F.col("negatives_so_far") - negatives / 2))
@@ -98,8 +106,3 @@ def ranking_quality(df: DataFrame, score: str, label: str) -> DataFrame:
         F.coalesce(F.sum(positives + negatives), F.lit(0)).alias("n_labelled"),
         F.try_divide(wins, F.sum(positives).cast("double") * F.sum(negatives)).alias("auc"),
     )
-
-
-def _share_of_all(count: str) -> Column:
-    """Only for groups whose number the schema bounds, since one task sums their counts."""
-    return F.col(count) / F.sum(count).over(Window.partitionBy())

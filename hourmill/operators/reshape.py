@@ -50,3 +50,8 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) ->
     schema = T.StructType.fromDDL(columns)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """A DataFrame without rows."""
+    return spark.createDataFrame(to_arrow_schema(schema).empty_table(), schema)

@@ -1,5 +1,10 @@
-"""Quantile summaries of bounded size that can be stored and merged in any order (KLL sketches)."""
+"""Summaries of bounded size that can be stored and merged in any order.
 
+Every task of a scan leaves one sketch per field, and a large scan has a million tasks. So sketches
+are merged in two steps: first into a fixed number of parts, in parallel, and then into one.
+"""
+
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -8,22 +13,36 @@ from pyspark.sql import functions as F
 from hourmill.functions.numeric import present
 from hourmill.operators.reshape import per_field
 
-# About 20 KB per summary, for a rank error of 0.35% at 99% confidence.
-SKETCH_SIZE = 800
+# Sizes of a quantile summary (a KLL sketch), with the rank error at 99% confidence.
+COMPACT = 800  # 0.35%, in about 20 KB
+FINE = 10_000  # 0.03%, in about 240 KB
+
+PART = "_part"
+_PARTS = 512
+
+# A frequent-items sketch with m counters miscounts by less than this many times n/m.
+_COUNTER_ERROR_FACTOR = 3.5
+
 
+def in_parts(df: DataFrame) -> DataFrame:
+    """Add the column ``PART``, by which the first step of a merge groups."""
+    return df.withColumn(PART, F.spark_partition_id() % _PARTS)
 
-def summarise(df: DataFrame, fields: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """One ``summary`` of the finite values of each group and field."""
+
+def summarise(
+    df: DataFrame, fields: Sequence[str], by: Sequence[str] = (), size: int = FINE
+) -> DataFrame:
+    """One quantile ``summary`` of the finite values of each group and field."""
 
     def figures(name: str) -> dict[str, Column]:
-        return {"summary": F.kll_sketch_agg_double(present(name), SKETCH_SIZE)}
+        return {"summary": F.kll_sketch_agg_double(present(name), size)}
 
-    return per_field(df, fields, figures, by)
+    return merge_summaries(per_field(in_parts(df), fields, figures, [*by, PART]), by)
 
 
 def merge_summaries(summaries: DataFrame, by: Sequence[Column | str]) -> DataFrame:
     """Combine each field's summaries into those of coarser groups."""
-    merged = F.kll_merge_agg_double("summary", SKETCH_SIZE)
+    merged = F.kll_merge_agg_double("summary")
     return summaries.groupBy(*by, "field_name").agg(merged.alias("summary"))
 
 
@@ -43,3 +62,26 @@ def daily_quantiles(hourly: DataFrame, probabilities: Mapping[str, float]) -> Da
     days = merge_summaries(hourly, [F.lit("day").alias("grain"), day.alias("day_key")])
     total = merge_summaries(hourly, [F.lit("total").alias("grain"), F.lit("ALL").alias("day_key")])
     return estimate_quantiles(days.union(total), probabilities)
+
+
+def frequent_items(
+    df: DataFrame, column: str, share: float, error: float, by: Sequence[str] = ()
+) -> DataFrame:
+    """The values whose estimated ``n_rows`` is at least ``share`` of their group's ``n_total``.
+
+    An estimate is off by less than ``error`` times the total. A group has at most 1/share rows.
+    """
+    counters = F.lit(math.ceil(_COUNTER_ERROR_FACTOR / error))
+    sketch = F.call_function("approx_top_k_accumulate", F.col(column), counters)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(math.ceil(1 / share)))
+    return (
+        in_parts(df)
+        .groupBy(*by, PART)
+        .agg(sketch.alias("sketch"), F.count("*").alias("n_total"))
+        # With the constant, no input gives no group; Spark cannot combine zero sketches.
+        .groupBy(*by, F.lit("all"))
+        .agg(merged.alias("sketch"), F.sum("n_total").alias("n_total"))
+        .select(*by, F.inline(leaders).alias(column, "n_rows"), "n_total")
+        .where(F.col("n_rows") >= share * F.col("n_total"))
+    )

@@ -7,14 +7,15 @@ from collections import Counter
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hourmill.functions.numeric import present
+from hourmill.operators import sketches
 from hourmill.operators.conversion import fractional_columns
 from hourmill.operators.joins import join_on
-from hourmill.operators.quantiles import QUARTILES, approximate_quartiles, quantiles
+from hourmill.operators.quantiles import QUARTILES, quantiles
 from hourmill.operators.reshape import per_field, small_table
 
 _DESCRIPTION = ("n_present", "mean_value", "std_value", "min_value", *QUARTILES, "max_value")
@@ -48,10 +49,35 @@ def describe_approx(df: DataFrame, fields: Sequence[str]) -> DataFrame:
     def figures(name: str) -> dict[str, Column]:
         value = present(name)
         hashes = F.when(value.isNotNull(), F.xxhash64(value))
-        distinct = F.hll_sketch_estimate(F.hll_sketch_agg(hashes, _DISTINCT_SKETCH_BITS))
-        return {**moments(value), **approximate_quartiles(name), "n_distinct": distinct}
-
-    return per_field(df, fields, figures).select("field_name", *_DESCRIPTION, "n_distinct")
+        return {
+            **moments(value),
+            "summary": F.kll_sketch_agg_double(value, sketches.FINE),
+            "distinct": F.hll_sketch_agg(hashes, _DISTINCT_SKETCH_BITS),
+        }
+
+    # A part's squared deviations from the field's mean are those from its own mean plus a shift.
+    n, mean, field = F.col("n_present"), F.col("mean_value"), Window.partitionBy("field_name")
+    field_mean = F.try_divide(F.sum(n * mean).over(field), F.sum(n).over(field))
+    squares = (n - 1) * F.coalesce(F.col("std_value") ** 2, F.lit(0)) + n * (mean - field_mean) ** 2
+    merged = (
+        per_field(sketches.in_parts(df), fields, figures, [sketches.PART])
+        .withColumn("squares", squares)
+        .groupBy("field_name")
+        .agg(
+            F.try_divide(F.sum(n * mean), F.sum(n)).alias("mean_value"),
+            F.sqrt(F.try_divide(F.sum("squares"), F.sum(n) - 1)).alias("std_value"),
+            F.min("min_value").alias("min_value"),
+            F.max("max_value").alias("max_value"),
+            F.kll_merge_agg_double("summary").alias("summary"),
+            F.hll_sketch_estimate(F.hll_union_agg("distinct")).alias("n_distinct"),
+        )
+    )
+    return (
+        small_table(df.sparkSession, zip(fields), "field_name string")
+        .join(sketches.estimate_quantiles(merged, QUARTILES), "field_name", "left")
+        .fillna(0, ["n_present", "n_distinct"])
+        .select("field_name", *_DESCRIPTION, "n_distinct")
+    )
 
 
 def skew_profile(df: DataFrame, fields: Sequence[str]) -> DataFrame:

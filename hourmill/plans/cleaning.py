@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hourmill import loans
 from hourmill.jobs import cleaning
-from hourmill.operators import imputation, outliers
+from hourmill.operators import imputation, outliers, trimming
 from hourmill.plans.inputs import applicants, landed_files
 from hourmill.workspace import new_folder
 
@@ -28,7 +28,7 @@ def remove_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trim_outliers_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat outlier removal on the skewed fields until none is left, showing each step's cost."""
-    return outliers.trim_until_stable(applicants(spark, data_dir), loans.SKEWED_FIELDS)
+    return trimming.trim_until_stable(applicants(spark, data_dir), loans.SKEWED_FIELDS)
 
 
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:

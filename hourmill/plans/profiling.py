@@ -111,7 +111,8 @@ def frequent_values_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_quantiles_from_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a small summary per hour, and answer daily and overall quantiles from those alone."""
-    hourly = sketches.summarise(applicants(spark, data_dir), loans.SKEWED_FIELDS, ["hour_key"])
+    rows = applicants(spark, data_dir)
+    hourly = sketches.summarise(rows, loans.SKEWED_FIELDS, ["hour_key"], sketches.COMPACT)
     stored = write_table(hourly, new_folder(spark, "hourly_summaries"))
     return sketches.daily_quantiles(stored, {**QUARTILES, "p95": 0.95})
 

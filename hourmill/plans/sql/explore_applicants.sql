@@ -8,7 +8,8 @@ SELECT field_name,
                n_rows - n_present, (n_rows - n_present) / nullif(n_rows, 0)]) AS figure
 FROM summary
 UNION ALL
-SELECT 'serious_dlqin2yrs', 'positive_rate', count(*) FILTER (serious_dlqin2yrs) / nullif(count(*), 0)
+SELECT 'serious_dlqin2yrs', 'positive_rate',
+       count(*) FILTER (serious_dlqin2yrs) / nullif(count(*), 0)
 FROM loan_applicants
 UNION ALL
 SELECT field_name, unnest(['whisker_low', 'whisker_high', 'outliers']),

@@ -11,4 +11,6 @@ WITH versions AS (
   SELECT field_name, 'after', coalesce(replacement, original), replacement FROM versions
 )
 SELECT * EXCLUDE (min_value, max_value)
-FROM (SELECT field_name, stage, count(replacement) AS n_imputed, $statistics FROM stages GROUP BY ALL)
+FROM (
+  SELECT field_name, stage, count(replacement) AS n_imputed, $statistics FROM stages GROUP BY ALL
+)

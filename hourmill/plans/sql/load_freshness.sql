@@ -1,7 +1,8 @@
 WITH waits AS (
   SELECT f.hour_key, (epoch_us(min(ended_at)) - epoch_us(landed_at)) / 1e6 AS wait
   FROM ($listed_files) f
-  LEFT JOIN load_runs r ON r.hour_key = f.hour_key AND outcome = 'loaded' AND started_at >= landed_at
+  LEFT JOIN load_runs r
+    ON r.hour_key = f.hour_key AND outcome = 'loaded' AND started_at >= landed_at
   WHERE f.hour_key IS NOT NULL AND is_csv
   GROUP BY f.hour_key, file_id, landed_at
 )

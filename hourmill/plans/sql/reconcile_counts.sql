@@ -3,6 +3,7 @@ SELECT *, source_rows - target_rows AS diff, source_rows = target_rows AS matche
 FROM (
   SELECT 'hour' AS grain, * FROM hours
   UNION ALL
-  SELECT 'total', 'ALL', coalesce(sum(source_rows), 0)::BIGINT, coalesce(sum(target_rows), 0)::BIGINT
+  SELECT 'total', 'ALL', coalesce(sum(source_rows), 0)::BIGINT,
+         coalesce(sum(target_rows), 0)::BIGINT
   FROM hours
 )

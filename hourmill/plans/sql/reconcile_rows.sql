@@ -5,4 +5,5 @@ FROM (SELECT hour_key, file_id, row_no, count(*) AS n FROM ($landed_text) GROUP
 FULL JOIN (SELECT hour_key, file_id, row_no, count(*) AS n FROM loan_applicants GROUP BY ALL) t
   USING (hour_key, file_id, row_no)
 WHERE row_no IS NOT NULL AND s.n IS DISTINCT FROM t.n
-  AND hour_key IN (SELECT hour_key FROM ($landed_text) INTERSECT SELECT hour_key FROM loan_applicants)
+  AND hour_key IN (SELECT hour_key FROM ($landed_text))
+  AND hour_key IN (SELECT hour_key FROM loan_applicants)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hourmill.operators.conversion import nonfinite_to_null, project_target
-from hourmill.operators.reshape import small_table
+from hourmill.operators.reshape import empty_table
 from hourmill.sources import files
 from hourmill.sources.catalog import checked_name
 from hourmill.workspace import checkpoint_measured, new_folder, runs_in_one_process, unique_name
@@ -18,8 +18,8 @@ from hourmill.workspace import checkpoint_measured, new_folder, runs_in_one_proc
 SETTINGS_PREFIX = "spark.hourmill.jdbc"
 
 _ROWS_PER_TRIP = 10_000
-_TEXT_TYPE = "VARCHAR(1000)"
 _ROW_ID = "staged_row_id"
+_COPY_ID = "staged_copy_id"
 
 
 @dataclass(frozen=True)
@@ -71,14 +71,16 @@ class DatabaseSettings:
 class DatabaseTable:
     """A typed table without a key. Appends are all or nothing, and reads run in parallel."""
 
-    def __init__(self, spark: SparkSession, settings: DatabaseSettings, schema: T.StructType) -> None:
+    def __init__(
+        self, spark: SparkSession, settings: DatabaseSettings, schema: T.StructType
+    ) -> None:
         self.spark = spark
         self.settings = settings
         self.schema = schema
 
     def create(self) -> None:
         """Create the table unless it exists."""
-        self._write(small_table(self.spark, [], self.schema.toDDL()), self.settings.table, "ignore")
+        self._write(empty_table(self.spark, self.schema), self.settings.table, "ignore")
 
     def append(self, rows: DataFrame) -> int:
         """Add the table's columns of the rows, and return how many rows that was.
@@ -92,7 +94,10 @@ class DatabaseTable:
         rows, size = checkpoint_measured(rows.withColumn(_ROW_ID, F.monotonically_increasing_id()))
         if size["n_rows"] == 0:
             return 0
-        with self._staging_table(rows) as staging:
+        # Unlike Spark's own random numbers, this one differs between the attempts of a task.
+        copy_id = F.xxhash64(F.java_method(F.lit("java.lang.Math"), F.lit("random")))
+        rows = rows.withColumn(_COPY_ID, copy_id)
+        with self._staging_table(rows.schema) as staging:
             self._write(rows, staging, "append")
             self._publish(staging, size["n_rows"])
         return size["n_rows"]
@@ -101,9 +106,10 @@ class DatabaseTable:
         """All rows of the table, divided among the connections by their integer columns."""
         options = {**self._options(), "fetchsize": str(_ROWS_PER_TRIP)}
         url, table = self.settings.url, self.settings.table
-        whole = self.spark.read.jdbc(url, table, properties=options)
-        shares = self._reader_shares()
-        stored = self.spark.read.jdbc(url, table, predicates=shares, properties=options) if shares else whole
+        # This first read also makes Spark load the JDBC classes, which a plain connection needs.
+        stored = self.spark.read.jdbc(url, table, properties=options)
+        if shares := self._reader_shares():
+            stored = self.spark.read.jdbc(url, table, predicates=shares, properties=options)
         return stored.select(*(F.col(column.name).cast(column.dataType) for column in self.schema))
 
     def _reader_shares(self) -> list[str]:
@@ -120,9 +126,9 @@ class DatabaseTable:
         return [f"MOD(ABS({mixed}), {n}) = {reader}" for reader in range(n)]
 
     @contextmanager
-    def _staging_table(self, like: DataFrame) -> Iterator[str]:
+    def _staging_table(self, schema: T.StructType) -> Iterator[str]:
         name = unique_name(self.settings.table)
-        self._write(like.limit(0), name, "errorifexists")
+        self._write(empty_table(self.spark, schema), name, "errorifexists")
         try:
             yield name
         finally:
@@ -130,22 +136,24 @@ class DatabaseTable:
                 connection.createStatement().executeUpdate(f"DROP TABLE {name}")
 
     def _publish(self, staging: str, n_rows: int) -> None:
+        """Move one copy of every staged row into the table, in one transaction."""
         with self._connection() as connection:
+            columns = ", ".join(_quoted(connection, self.schema.names))
+            move = f"INSERT INTO {self.settings.table} ({columns}) SELECT {columns} FROM {staging}"
             statement = connection.createStatement()
             staged = statement.executeQuery(f"SELECT COUNT(*) FROM {staging}")
             staged.next()
-            source = staging if staged.getLong(1) == n_rows else f"(SELECT DISTINCT * FROM {staging}) s"
-            columns = ", ".join(_quoted(connection, self.schema.names))
-            statement.executeLargeUpdate(
-                f"INSERT INTO {self.settings.table} ({columns}) SELECT {columns} FROM {source}"
-            )
+            if staged.getLong(1) != n_rows:
+                row, copy = _quoted(connection, [_ROW_ID, _COPY_ID])
+                move += (
+                    f" JOIN (SELECT {row} AS kept_row, MIN({copy}) AS kept_copy FROM {staging}"
+                    f" GROUP BY {row}) kept ON {row} = kept_row AND {copy} = kept_copy"
+                )
+            statement.execute(move)
 
     def _write(self, rows: DataFrame, table: str, mode: str) -> None:
-        writer = rows.write.options(batchsize=_ROWS_PER_TRIP, numPartitions=self.settings.connections)
-        texts = [f"`{name}` {_TEXT_TYPE}" for name, kind in rows.dtypes if kind == "string"]
-        if texts:
-            writer = writer.option("createTableColumnTypes", ", ".join(texts))
-        writer.jdbc(self.settings.url, table, mode, self._options())
+        limits = {"batchsize": _ROWS_PER_TRIP, "numPartitions": self.settings.connections}
+        rows.write.options(**limits).jdbc(self.settings.url, table, mode, self._options())
 
     def _options(self) -> dict[str, str]:
         return {"driver": self.settings.driver, **self.settings.credentials()}

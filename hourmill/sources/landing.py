@@ -20,11 +20,8 @@ from hourmill.sources import files
 from hourmill.sources.catalog import checked_name, create_database_of
 from hourmill.sources.tables import MAX_BATCH_BYTES
 
-# Objects with other endings, such as uploads in progress, are not read.
-_CSV_OPTIONS = {**DIALECT, "header": "true", "pathGlobFilter": "*.[cC][sS][vV]"}
-_HOUR_FOLDERS = "/".join(
-    f"{name}={'[0-9]' * (span.stop - span.start)}" for name, span in HOUR_PARTS.items()
-)
+_CSV_OPTIONS = {**DIALECT, "header": "true"}
+_HOUR_FOLDERS = "/".join(f"{name}={'[0-9]' * len(name)}" for name in HOUR_PARTS)
 _PARTITIONS_PER_STATEMENT = 500
 
 
@@ -34,7 +31,7 @@ def text_schema(names: Sequence[str]) -> T.StructType:
 
 
 class LandingArea:
-    """Reads the files of real hour folders; anything else under the root is ignored.
+    """Reads the ``.csv`` files of real hour folders, and nothing else that lies under the root.
 
     ``file_id`` is a hash of the file's path, unless ``file_folders`` says that each file lies in a
     ``file_id=N`` folder inside its hour.
@@ -49,6 +46,7 @@ class LandingArea:
         self.root = root.rstrip("/")
         self.fields = tuple(fields)
         self.file_folders = file_folders
+        self._options = {**_CSV_OPTIONS, "basePath": self.root, "pathGlobFilter": "*.[cC][sS][vV]"}
 
     @property
     def folder_columns(self) -> list[str]:
@@ -69,14 +67,14 @@ class LandingArea:
 
     def read(self, hours: Sequence[str] | None = None) -> DataFrame:
         """The landing rows of some hours, without listing any other folder, or of all hours."""
-        reader = self.spark.read.schema(self.schema()).options(basePath=self.root, **_CSV_OPTIONS)
+        reader = self.spark.read.schema(self.schema()).options(**self._options)
         return reader.csv(self._folders(hours)).select(self.landing_columns())
 
     def read_marked(self, hours: Sequence[str] | None = None) -> DataFrame:
         """``read`` plus ``malformed``: too few or too many values, or an unreadable row number."""
         # With column pruning the parser would only notice the loss of values that a query uses.
-        options = {"columnNameOfCorruptRecord": "_misfit", "columnPruning": "false", **_CSV_OPTIONS}
-        reader = self.spark.read.schema(self.schema("_misfit")).options(basePath=self.root, **options)
+        marking = {"columnNameOfCorruptRecord": "_misfit", "columnPruning": "false"}
+        reader = self.spark.read.schema(self.schema("_misfit")).options(**self._options, **marking)
         malformed = F.col("_misfit").isNotNull() | is_bad_row_number(F.col("row_no"))
         lines = reader.csv(self._folders(hours))
         return lines.select(*self.landing_columns(), malformed.alias("malformed"))
@@ -85,7 +83,7 @@ class LandingArea:
         """The landing rows of all present and future files, however late they come."""
         lines = (
             self.spark.readStream.schema(self.schema())
-            .options(basePath=self.root, maxBytesPerTrigger=MAX_BATCH_BYTES, **_CSV_OPTIONS)
+            .options(**self._options, maxBytesPerTrigger=MAX_BATCH_BYTES)
             # By default, a file that looks a week older than the newest one is skipped.
             .option("maxFileAge", "36500d")
             .csv(f"{self.root}/{_HOUR_FOLDERS}")
@@ -137,9 +135,11 @@ class LandingTable:
         self.register(self.area.hours())
 
     def read(self) -> DataFrame:
-        """The landing rows of the registered hours, files that came since the last read included."""
+        """The landing rows of the CSV files that the registered hours hold now."""
         self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name).select(self.area.landing_columns())
+        # Catalog tables ignore pathGlobFilter, but this filter skips whole files too.
+        is_csv = F.lower("_metadata.file_name").endswith(".csv")
+        return self.spark.table(self.name).where(is_csv).select(self.area.landing_columns())
 
     def partition_counts(self) -> DataFrame:
         """Each registered hour's parts, its ``folder`` and the ``n_rows`` that the table shows."""

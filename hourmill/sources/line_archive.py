@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 from hourmill.clock import hour_folder
 from hourmill.functions.casting import parse_row_number
 from hourmill.functions.csv_text import DIALECT, count_values, is_blank, split_values
-from hourmill.functions.hours import key_from_path, parts_of
+from hourmill.functions.hours import is_in_hour_folder, key_from_path, parts_of_path
 from hourmill.operators.reshape import named
 from hourmill.sources.landing import LandingArea, is_bad_row_number, text_schema
+from hourmill.sources.tables import write_folders
 
 # No line holds a carriage return. With that as its only special character, Spark's CSV writer
 # passes lines through unchanged, and still starts every file that it opens with a header.
 _VERBATIM = {
+    "format": "csv",
     **dict.fromkeys(("sep", "quote", "comment"), "\r"),
     **dict.fromkeys(("escapeQuotes", "ignoreLeadingWhiteSpace", "ignoreTrailingWhiteSpace"), False),
     "lineSep": "\n",
@@ -43,22 +45,28 @@ def restore_files(lines: DataFrame, area: LandingArea, header: Sequence[str]) ->
     protected = F.when(text.rlike(r"\A[\x00-\x20]*+\z"), F.format_string('"%s"', text))
     # Other lines stay as nulls, so that a file without data lines is restored too.
     line = F.when(is_data_line(), protected.otherwise(text)).alias(",".join(["row_no", *header]))
-    (
-        lines.withColumn("hour_key", key_from_path(F.col("file_path")))
-        .where(F.col("hour_key").isNotNull())
-        .withColumns(parts_of(F.col("hour_key")))
-        .select(*area.folder_columns, line)
-        .hint("rebalance", *area.folder_columns)
-        .write.partitionBy(*area.folder_columns)
-        .options(**_VERBATIM)
-        .csv(area.root, mode="append")
-    )
+    path = F.col("file_path")
+    placed = lines.where(is_in_hour_folder(path)).withColumns(parts_of_path(path))
+    folders = area.folder_columns
+    write_folders(placed.select(*folders, line), area.root, folders, mode="append", **_VERBATIM)
 
 
 def latest_hour(lines: DataFrame) -> str | None:
-    """The latest real hour that has a data line."""
-    paths = lines.where(is_data_line()).select("file_path").distinct()
-    return paths.agg(F.max(key_from_path(F.col("file_path")))).first()[0]
+    """The latest real hour that has a data line.
+
+    It is looked for by the paths alone. Only if that finds an hour of nothing but blank lines is
+    the text of the whole archive read.
+    """
+
+    def latest(candidates: DataFrame) -> str | None:
+        paths = candidates.select("file_path").distinct()
+        return paths.agg(F.max(key_from_path(F.col("file_path")))).first()[0]
+
+    data_lines = lines.where(is_data_line())
+    hour = latest(lines.where(F.col("line_no") != 1))
+    if hour is not None and lines_of_hour(data_lines, hour).isEmpty():
+        return latest(data_lines)
+    return hour
 
 
 def lines_of_hour(lines: DataFrame, hour: str) -> DataFrame:

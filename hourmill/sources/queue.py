@@ -1,6 +1,6 @@
 """The queue of hours to load, and the lock that lets one run at a time work on it."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 
 from py4j.protocol import Py4JJavaError
@@ -36,9 +36,9 @@ class HourQueue:
             return 0
         return self._added.append(new.withColumn("ticket", F.lit(unique_name("ticket"))))
 
-    def remove(self, hour: str) -> None:
-        """Take an hour off the queue."""
-        self._removed.append(self._entries().where(F.col("hour_key") == hour))
+    def remove(self, hours: Sequence[str]) -> None:
+        """Take hours off the queue."""
+        self._removed.append(self._entries().where(F.col("hour_key").isin(list(hours))))
 
     def _entries(self) -> DataFrame:
         return self._added.read().join(self._removed.read(), ["hour_key", "ticket"], "left_anti")

@@ -1,20 +1,24 @@
 """Parquet tables that are addressed by path."""
 
 from collections.abc import Callable, Sequence
-from typing import Protocol
+from typing import Any, Protocol
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hourmill.clock import parse_hour
 from hourmill.operators.conversion import project_target
-from hourmill.operators.reshape import small_table
+from hourmill.operators.reshape import empty_table
+from hourmill.session import default_settings
 from hourmill.sources import files
 
 # The most input that one batch of a stream takes, so that a backlog is worked off in steps.
 MAX_BATCH_BYTES = 256 * 1024**3
 
+# Opening a file costs more than writing a few rows, so even a small write should use all cores.
+_MANY_SMALL_FILES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+
 
 class Target(Protocol):
     """A typed table that loads append to."""
@@ -51,6 +55,28 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def write_folders(
+    rows: DataFrame,
+    path: str,
+    folders: Sequence[str],
+    measures: Sequence[Column] = (),
+    rebalance: bool = True,
+    **options: str | bool,
+) -> dict[str, Any]:
+    """Write rows into one level of folders per column; return ``n_rows`` and other aggregates.
+
+    Rebalancing makes one file of a small folder and splits a huge one among as many tasks as it
+    needs. Without it nothing is shuffled, which is better if there are only a few folders.
+    """
+    if rebalance:
+        rows = rows.hint("rebalance", *folders)
+    observation = Observation()
+    observed = rows.observe(observation, F.count("*").alias("n_rows"), *measures)
+    with default_settings(rows.sparkSession, _MANY_SMALL_FILES):
+        observed.write.partitionBy(*folders).save(path, **{"format": "parquet", **options})
+    return observation.get
+
+
 def loaded_count(rows: DataFrame, write: Callable[[DataFrameWriter], None]) -> int:
     """Run a write and return its number of rows, without a second pass over them."""
     observation = Observation()
@@ -71,7 +97,7 @@ class ParquetTable:
     def read(self) -> DataFrame:
         """The rows that are stored now."""
         if not files.exists(self.spark, self.path):
-            return small_table(self.spark, [], self.schema.toDDL())
+            return empty_table(self.spark, self.schema)
         return project_target(self.spark.read.schema(self.schema).parquet(self.path), self.schema)
 
     def append(self, rows: DataFrame) -> int:
@@ -81,11 +107,7 @@ class ParquetTable:
 
 
 class HourlyTable(ParquetTable):
-    """A table with one partition per ``hour_key``, in which whole hours can be replaced.
-
-    Writes rebalance the rows by hour: a small hour becomes one file, and a huge one is split
-    among as many tasks as it needs.
-    """
+    """A table with one partition per ``hour_key``, in which whole hours can be replaced."""
 
     def read(self) -> DataFrame:
         """The rows that are stored now."""
@@ -98,8 +120,8 @@ class HourlyTable(ParquetTable):
 
     def append(self, rows: DataFrame) -> int:
         """Add rows to their hours, and return how many rows that was."""
-        rows = project_target(rows, self.schema).hint("rebalance", "hour_key")
-        return loaded_count(rows, lambda writer: writer.parquet(self.path, "append", "hour_key"))
+        rows = project_target(rows, self.schema)
+        return write_folders(rows, self.path, ["hour_key"], mode="append")["n_rows"]
 
     def replace_hours(self, rows: DataFrame, hours: Sequence[str]) -> int:
         """Make the given hours hold exactly their part of ``rows``, and return its size.
@@ -109,13 +131,15 @@ class HourlyTable(ParquetTable):
         for hour in hours:
             parse_hour(hour)
         rows = project_target(rows, self.schema).where(F.col("hour_key").isin(list(hours)))
-        if len(hours) > 1:
-            rows = rows.hint("rebalance", "hour_key")
-        observation = Observation()
-        figures = [F.count("*").alias("n_rows"), F.collect_set("hour_key").alias("hours")]
-        writer = rows.observe(observation, *figures).write
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", "hour_key")
-        written = observation.get
+        written = write_folders(
+            rows,
+            self.path,
+            ["hour_key"],
+            measures=[F.collect_set("hour_key").alias("hours")],
+            rebalance=len(hours) > 1,
+            mode="overwrite",
+            partitionOverwriteMode="dynamic",
+        )
         self._empty_hours(sorted(set(hours) - set(written["hours"])))
         return written["n_rows"]
 
@@ -124,5 +148,5 @@ class HourlyTable(ParquetTable):
         for hour in hours:
             partition = f"{self.path}/hour_key={hour}"
             if files.exists(self.spark, partition):
-                nothing = small_table(self.spark, [], self.schema.toDDL()).drop("hour_key")
+                nothing = empty_table(self.spark, self.schema).drop("hour_key")
                 nothing.write.parquet(partition, "overwrite")

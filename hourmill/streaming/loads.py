@@ -9,9 +9,19 @@ from hourmill import loans
 from hourmill.jobs.backlog import load_pending, open_ledger
 from hourmill.operators.imputation import FILL_COLUMNS, Fill, apply_fills, fills_table, learn_fills
 from hourmill.operators.schedule import hours_before_ticks
+from hourmill.session import default_settings
 from hourmill.sources.landing import LandingArea
 from hourmill.sources.tables import HourlyTable, ParquetTable
-from hourmill.streaming.sinks import append_stream, run_stream, state_on_disk
+from hourmill.streaming.sinks import append_stream, run_stream
+
+# State in RocksDB instead of on the heap. Counting its rows would cost a second lookup per write.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 class StreamedLoad(NamedTuple):
@@ -58,9 +68,10 @@ def drop_repeats(landing: DataFrame, output: str, interval: str | None = None) -
     disk, and holds a 32-byte SHA-256 digest of each row instead of the row's text.
     """
     rows = loans.as_text(landing)
-    digest = F.unhex(F.sha2(F.to_json(F.array(*(F.col(c).cast("string") for c in rows.columns))), 256))
+    content = F.to_json(F.array(*(F.col(name).cast("string") for name in rows.columns)))
+    digest = F.unhex(F.sha2(content, 256))
     first_deliveries = rows.withColumn("digest", digest).dropDuplicates(["digest"]).drop("digest")
-    with state_on_disk(landing.sparkSession):
+    with default_settings(landing.sparkSession, _STATE_ON_DISK):
         return append_stream(first_deliveries, output, interval)
 
 

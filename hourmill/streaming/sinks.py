@@ -1,8 +1,7 @@
 """Running a stream into a table so that every batch takes effect exactly once."""
 
 import logging
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,13 +13,6 @@ from hourmill.sources.tables import ParquetTable
 log = logging.getLogger(__name__)
 
 _REPORT_EVERY_SECONDS = 10
-_STATE_STORE = "spark.sql.streaming.stateStore"
-_DISK_STATE = {
-    f"{_STATE_STORE}.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-}
 
 
 def run_stream(writer: DataStreamWriter, output: str, interval: str | None) -> dict[int, int]:
@@ -84,11 +76,12 @@ class LiveTable:
     def add(self, increments: DataFrame, batch_id: int) -> None:
         """Publish a batch's counts on top of those that the earlier batches left."""
         earlier = self.read(before_batch=batch_id).withColumn("changed", F.lit(False))
+        sums = [F.sum(name).alias(name) for name in self.figures]
         totals = (
             increments.withColumn("changed", F.lit(True))
             .unionByName(earlier)
             .groupBy(*self.keys)
-            .agg(*(F.sum(name).alias(name) for name in self.figures), F.max("changed").alias("changed"))
+            .agg(*sums, F.max("changed").alias("changed"))
         )
         self.publish(totals.where("changed").drop("changed"), batch_id)
 
@@ -99,19 +92,3 @@ class LiveTable:
             versions = versions.where(F.col("batch_id") < before_batch)
         latest = (F.max_by(name, "batch_id").alias(name) for name in self.figures)
         return versions.groupBy(*self.keys).agg(*latest)
-
-
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let streams that start in the block keep their state in RocksDB instead of on the heap.
-
-    Settings that the session has chosen itself are left alone.
-    """
-    unset = {name: value for name, value in _DISK_STATE.items() if not spark.conf.get(name, None)}
-    for name, value in unset.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

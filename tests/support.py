@@ -1,7 +1,9 @@
 """Helpers for building small inputs and comparing results."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -65,6 +67,18 @@ def rows_of(df: DataFrame) -> list[tuple]:
     return sorted((tuple(row) for row in df.collect()), key=_order)
 
 
+def plan_of(df: DataFrame, mode: str = "formatted") -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain(mode)
+    return text.getvalue()
+
+
+def files_in(folder: Path) -> set[Path]:
+    """All files under a folder. Spark gives every file that it writes a new name."""
+    return {path for path in folder.rglob("*") if path.is_file()}
+
+
 def applicant_numbers(data_dir: str) -> pd.DataFrame:
     """The applicants' fields as doubles in pandas, with NaN for every missing value."""
     frame = pd.read_parquet(f"{data_dir}/loan_applicants.parquet", columns=list(loans.FIELDS))
