@@ -62,8 +62,8 @@ def load_whole_files(landing: DataFrame, output: str) -> DataFrame:
         .agg(F.count("*").alias("n_rows"), lost.alias("n_uncastable"))
     )
     refused = F.col("n_uncastable") > 0
-    judged = join_lookup(source, files.where(refused), ["file_id"], "left")
-    rows = cast_keeping_text(judged, loans.SCHEMA).select(
+    marked = join_lookup(source, files.where(refused), ["file_id"], "left")
+    rows = cast_keeping_text(marked, loans.SCHEMA).select(
         *loans.TRACED_SCHEMA.names, _original_text(refused)
     )
     target, _ = _route(rows, F.col("text").isNotNull(), output)

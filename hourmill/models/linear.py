@@ -8,12 +8,12 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourmill.operators.reshape import named, small_table
+from hourmill.operators.reshape import small_table
 from hourmill.sources.tables import write_table
 
 INTERCEPT = "intercept"
@@ -37,9 +37,8 @@ class LinearModel:
     ) -> "LinearModel":
         """Learn ``outcome`` from the rows that have it. The terms must never be null."""
         known = df.where(F.col(outcome).isNotNull())
-        examples = known.select(F.col(outcome).cast("double").alias("label"), *named(terms))
-        vectors = VectorAssembler(inputCols=list(terms), outputCol="features").transform(examples)
-        fitted = estimator.fit(vectors)
+        features = array_to_vector(F.array(*terms.values())).alias("features")
+        fitted = estimator.fit(known.select(features, F.col(outcome).cast("double").alias("label")))
         weights = zip(terms, fitted.coefficients.toArray().tolist(), strict=True)
         return cls({INTERCEPT: fitted.intercept, **dict(weights)})
 

@@ -1,34 +1,23 @@
-"""Segments of similar applicants, by k-means.
+"""Segments of similar applicants."""
 
-MLlib's k-means seeds by partition and may leave a cluster empty. Here the seeds depend only on the
-points, so the segments don't change with the way that the table is stored, and none is empty.
-"""
-
-import math
-from collections.abc import Mapping, Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourmill import loans
-from hourmill.functions.numeric import present, row_hash, uniform_draw
+from hourmill.functions.numeric import present, row_hash
+from hourmill.models.kmeans import find_centres, nearest_centre, standardise
 from hourmill.operators.rates import default_figures
-from hourmill.operators.reshape import named, per_field, small_table
-from hourmill.operators.summaries import moments
+from hourmill.operators.reshape import named, small_table
 from hourmill.workspace import cached
 
-Point = tuple[float, ...]
-
-# The search ends when every centre is this close to the mean of its rows, in standard deviations.
-TOLERANCE = 0.04
-
 _INPUTS = ("age", "revolving_utilization", "monthly_income", "open_credit_lines")
 
 
 def segment_applicants(applicants: DataFrame, k: int = 5, seed: int = 0) -> DataFrame:
     """Each ``segment``'s centre in standardised coordinates, its size and its default rate.
 
-    Rows with a missing or negative age, utilization, income or number of lines are left out.
+    Utilization is capped and income is taken as a logarithm, so that their outliers don't become
+    segments of their own. Rows with a missing or negative input are left out.
     """
     usable = applicants
     for name in _INPUTS:
@@ -39,74 +28,15 @@ def segment_applicants(applicants: DataFrame, k: int = 5, seed: int = 0) -> Data
         "z_income": F.log1p("monthly_income"),
         "z_lines": F.col("open_credit_lines"),
     }
-    axes = list(coordinates)
-    with cached(usable.select(loans.LABEL, *named(standardise(usable, coordinates)))) as points:
-        centres = find_centres(points, axes, k, seed)
-        sizes = points.groupBy(nearest_centre(axes, centres).alias("segment"))
+    axes, draw_key = list(coordinates), row_hash(_INPUTS, seed).alias("draw_key")
+    points = usable.select(loans.LABEL, draw_key, *named(standardise(usable, coordinates)))
+    with cached(points):
+        centres = find_centres(points, axes, k, F.col("draw_key"))
+        members = points.groupBy(nearest_centre(axes, centres).alias("segment"))
         rows = [
             (row.segment, *centres[row.segment - 1], row.n_rows, row.default_rate)
-            for row in sizes.agg(*default_figures(loans.LABEL)).collect()
+            for row in members.agg(*default_figures(loans.LABEL)).collect()
         ]
     centre_columns = ", ".join(f"{axis} double" for axis in axes)
     columns = f"segment int, {centre_columns}, n_rows bigint, default_rate double"
     return small_table(applicants.sparkSession, sorted(rows), columns)
-
-
-def standardise(df: DataFrame, columns: Mapping[str, Column]) -> dict[str, Column]:
-    """The columns scaled to mean 0 and sample standard deviation 1; a constant one becomes 0."""
-    scaled = {}
-    for row in per_field(df, columns, lambda name: moments(columns[name].cast("double"))).collect():
-        name = row.field_name
-        if row.min_value == row.max_value:
-            scaled[name] = F.lit(0.0)
-        else:
-            scaled[name] = (columns[name] - _stable(row.mean_value)) / _stable(row.std_value)
-    return scaled
-
-
-def find_centres(points: DataFrame, axes: Sequence[str], k: int, seed: int = 0) -> list[Point]:
-    """Lloyd's algorithm from k-means++ seeds; fewer centres only if there are fewer points.
-
-    Every step is one aggregation that returns at most ``k`` rows.
-    """
-    centres: list[Point] = []
-    while True:
-        while len(centres) < k and (drawn := _draw_centre(points, axes, centres, seed)):
-            centres.append(drawn)
-        clusters = points.groupBy(nearest_centre(axes, centres)).agg(*map(F.avg, axes)).collect()
-        means = [tuple(_stable(value) for value in mean) for _, *mean in sorted(clusters)]
-        if len(means) == len(centres) and all(
-            math.dist(mean, centre) <= TOLERANCE for mean, centre in zip(means, centres)
-        ):
-            return centres
-        centres = means
-
-
-def nearest_centre(axes: Sequence[str], centres: Sequence[Point]) -> Column:
-    """The number, from 1, of the nearest centre; the lowest on ties."""
-    distances = _squared_distances(axes, centres)
-    return F.array_position(distances, F.array_min(distances)).cast("int")
-
-
-def _squared_distances(axes: Sequence[str], centres: Sequence[Point]) -> Column:
-    def to(centre: Point) -> Column:
-        gaps = [F.col(axis) - position for axis, position in zip(axes, centre, strict=True)]
-        return sum((gap * gap for gap in gaps), F.lit(0.0))
-
-    return F.array(*map(to, centres)).cast("array<double>")
-
-
-def _draw_centre(
-    points: DataFrame, axes: Sequence[str], centres: Sequence[Point], seed: int
-) -> Point | None:
-    """Draw one of the distinct points, weighted by its squared distance from the centres."""
-    weight = F.array_min(_squared_distances(axes, centres)) if centres else F.lit(1.0)
-    # The shortest of exponential waiting times wins with a chance in proportion to its rate.
-    wait = F.try_divide(-F.log(uniform_draw(row_hash(axes, seed), len(centres))), weight)
-    winner = points.agg(F.min_by(F.array(*axes), wait)).first()[0]
-    return None if winner is None else tuple(winner)
-
-
-def _stable(value: float) -> float:
-    """Drop the last digits of a mean, which vary with the order in which tasks finish."""
-    return float(f"{value:.11g}")

@@ -7,9 +7,7 @@ from operator import add
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourmill.functions.numeric import present
-from hourmill.operators.quantiles import cuts_below, equal_count_cuts
-from hourmill.operators.reshape import named
+from hourmill.operators.quantiles import binned_values, equal_count_cuts
 
 # Added to every bin's count, so that an empty bin has a finite logarithm.
 _SMOOTHING = 0.5
@@ -27,14 +25,11 @@ def population_stability(
     bin_numbers = range(bins + 1)
 
     def bin_shares(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
-        binned = {
-            name: F.coalesce(cuts_below(present(name), cuts[name]), F.lit(bins)) for name in fields
-        }
+        position = F.coalesce("bin", F.lit(bins))
         total = F.count("*") + _SMOOTHING * len(bin_numbers)
-        shares = [(F.count_if(F.col("bin") == i) + _SMOOTHING) / total for i in bin_numbers]
+        shares = [(F.count_if(position == i) + _SMOOTHING) / total for i in bin_numbers]
         return (
-            rows.select(*groups, *named(binned))
-            .unpivot(list(groups), list(fields), "field_name", "bin")
+            binned_values(rows, cuts, groups)
             .groupBy(*groups, "field_name")
             .agg(F.count("*").alias("n_rows"), F.array(*shares).alias("shares"))
         )

@@ -5,7 +5,7 @@ In all of them null keys match each other, and the key columns appear once in th
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourmill.functions.numeric import row_hash
@@ -38,15 +38,19 @@ def join_lookup(
     The lookup is computed once and measured. A small one is broadcast, so the rows are not
     shuffled at all; a large one goes through ``salted_join``.
     """
-    texts = [name for name, kind in lookup.dtypes if kind == "string"]
-    lookup, size = checkpoint_measured(
-        lookup, text_bytes=F.coalesce(F.sum(F.octet_length(F.concat_ws("", *texts))), F.lit(0))
-    )
-    if size["n_rows"] <= MAX_BROADCAST_ROWS and size["text_bytes"] <= MAX_BROADCAST_TEXT_BYTES:
+    lookup, size = checkpoint_measured(lookup, small=fits_broadcast(lookup))
+    if size["small"]:
         return join_on(rows, F.broadcast(lookup), keys, how)
     return salted_join(rows, lookup, keys, how)
 
 
+def fits_broadcast(df: DataFrame) -> Column:
+    """An aggregate that says whether a table of text and fixed-size columns may be broadcast."""
+    texts = F.concat_ws("", *(name for name, kind in df.dtypes if kind == "string"))
+    text_bytes = F.coalesce(F.sum(F.octet_length(texts)), F.lit(0))
+    return (F.count("*") <= MAX_BROADCAST_ROWS) & (text_bytes <= MAX_BROADCAST_TEXT_BYTES)
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -17,8 +17,9 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from hourmill.functions.numeric import count_true
 from hourmill.operators import joins, sketches
-from hourmill.operators.reshape import named, present_values
+from hourmill.operators.reshape import field_values, named, present_values, small_table
 from hourmill.workspace import checkpoint_measured
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -77,12 +78,20 @@ def equal_count_cuts(df: DataFrame, fields: Sequence[str], bins: int) -> dict[st
     return {name: found.get(name, []) for name in fields}
 
 
-def cuts_below(value: Column, cuts: Sequence[float]) -> Column:
-    """The number of cuts strictly below a value; null for a null value."""
-    position = F.when(value.isNull(), None)
-    for n_below, cut in enumerate(sorted(cuts)):
-        position = position.when(value <= cut, n_below)
-    return position.otherwise(len(cuts))
+def binned_values(
+    df: DataFrame, cuts: Mapping[str, Sequence[float]], keep: Sequence[str] = ()
+) -> DataFrame:
+    """``field_values`` plus ``bin``: how many of the field's cuts lie strictly below the value."""
+    # One row per field.
+    table = small_table(df.sparkSession, cuts.items(), "field_name string, cuts array<double>")
+    value, most = F.col("value"), max(map(len, cuts.values()))
+    n_below = count_true(value > F.get("cuts", index) for index in range(most))
+    return (
+        field_values(df, list(cuts), keep)
+        .join(F.broadcast(table), "field_name")
+        .withColumn("bin", F.when(value.isNotNull(), n_below))
+        .drop("cuts")
+    )
 
 
 def values_at_ranks(
@@ -104,13 +113,14 @@ def values_at_ranks(
     searches = _first_searches(_bucketed(df, fields, by), keys, wanted)
     while True:
         searches, state = checkpoint_measured(
-            searches, fields=F.collect_set(F.when(undecided, F.col("field_name")))
+            searches,
+            fields=F.collect_set(F.when(undecided, F.col("field_name"))),
+            few=joins.fits_broadcast(searches),
         )
         if not state["fields"]:
             break
         values = _bucketed(df, sorted(state["fields"]), by)
-        few = state["n_rows"] <= joins.MAX_BROADCAST_ROWS
-        narrowed = _narrow_searches(values, keys, searches.where(undecided), few)
+        narrowed = _narrow_searches(values, keys, searches.where(undecided), state["few"])
         searches = searches.where(~undecided).unionByName(narrowed)
 
     answers = [F.max(F.when(F.col("slot") == slot, F.col("low"))) for slot in range(len(wanted))]

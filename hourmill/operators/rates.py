@@ -5,11 +5,11 @@ A default rate divides the rows labelled 1 by all rows, so unlabelled rows lower
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourmill.functions.numeric import present
-from hourmill.operators.quantiles import cuts_below, equal_count_cuts
+from hourmill.operators.quantiles import binned_values, equal_count_cuts
 from hourmill.operators.ranking import running_total
 
 
@@ -54,24 +54,32 @@ def rate_by_band(df: DataFrame, field: str, label: str, width: int = 10) -> Data
 
 
 def rate_by_decile(df: DataFrame, fields: Sequence[str], label: str) -> DataFrame:
-    """The default rate in each field's deciles 1 to 10, with missing values as decile 0.
+    """The default rate in each field's deciles 1 to 10, with missing values as decile 0."""
+    extent = [F.min("value").alias("min_value"), F.max("value").alias("max_value")]
+    deciles = _in_deciles(df, fields, label).groupBy("field_name", "decile")
+    return deciles.agg(*extent, *default_figures(label))
 
-    A value with s smaller ones among n is in decile 1 + floor(10s/n). That is one more than the
-    number of decile cuts below it, so nine exact cuts replace a ranking of all rows.
+
+def information_value(df: DataFrame, fields: Sequence[str], label: str) -> DataFrame:
+    """How differently the two classes spread over each field's deciles and missing values.
+
+    This is the measure by which credit scorecards choose their fields: below 0.02 is useless and
+    above 0.3 is strong. Unlike a correlation, it is not distorted by outliers and placeholder
+    codes. Half a row of each class is added to every bin that has labelled rows.
     """
-    placed = [
-        F.struct(
-            F.lit(name).alias("field_name"),
-            F.coalesce(cuts_below(present(name), cuts) + 1, F.lit(0)).alias("decile"),
-            present(name).alias("value"),
-        )
-        for name, cuts in equal_count_cuts(df, fields, 10).items()
-    ]
-    extent = [F.min("value").alias("min_value"), F.max("value").alias("max_value")]
+    field = Window.partitionBy("field_name")
+    counts = [F.count_if(F.col("label_value") == value) + 0.5 for value in (0, 1)]
+    good, bad = F.col("good"), F.col("bad")
     return (
-        df.select(label, F.inline(F.array(*placed)))
+        with_label_value(_in_deciles(df, fields, label), label)
         .groupBy("field_name", "decile")
-        .agg(*extent, *default_figures(label))
+        .agg(counts[0].alias("good"), counts[1].alias("bad"))
+        .withColumns({name: F.col(name) / F.sum(name).over(field) for name in ("good", "bad")})
+        .groupBy("field_name")
+        .agg(
+            F.count("*").alias("n_bins"),
+            F.sum((bad - good) * F.log(bad / good)).alias("information_value"),
+        )
     )
 
 
@@ -106,3 +114,13 @@ def ranking_quality(df: DataFrame, score: str, label: str) -> DataFrame:
         F.coalesce(F.sum(positives + negatives), F.lit(0)).alias("n_labelled"),
         F.try_divide(wins, F.sum(positives).cast("double") * F.sum(negatives)).alias("auc"),
     )
+
+
+def _in_deciles(df: DataFrame, fields: Sequence[str], label: str) -> DataFrame:
+    """One row per row and ``field_name``, with the label, the ``value`` and its ``decile``.
+
+    A value with s smaller ones among n is in decile 1 + floor(10s/n). That is one more than the
+    number of decile cuts below it, so nine exact cuts replace a ranking of all rows.
+    """
+    values = binned_values(df, equal_count_cuts(df, fields, 10), [label])
+    return values.withColumn("decile", F.coalesce(F.col("bin") + 1, F.lit(0)))

@@ -16,7 +16,7 @@ from hourmill.operators import sketches
 from hourmill.operators.conversion import fractional_columns
 from hourmill.operators.joins import join_on
 from hourmill.operators.quantiles import QUARTILES, quantiles
-from hourmill.operators.reshape import per_field, small_table
+from hourmill.operators.reshape import named, per_field, present_values, small_table
 
 _DESCRIPTION = ("n_present", "mean_value", "std_value", "min_value", *QUARTILES, "max_value")
 
@@ -45,23 +45,22 @@ def describe(df: DataFrame, fields: Sequence[str], by: Sequence[str] = ()) -> Da
 
 def describe_approx(df: DataFrame, fields: Sequence[str]) -> DataFrame:
     """``describe`` in a single scan, with sketched quartiles and a sketched ``n_distinct``."""
-
-    def figures(name: str) -> dict[str, Column]:
-        value = present(name)
-        hashes = F.when(value.isNotNull(), F.xxhash64(value))
-        return {
-            **moments(value),
-            "summary": F.kll_sketch_agg_double(value, sketches.FINE),
-            "distinct": F.hll_sketch_agg(hashes, _DISTINCT_SKETCH_BITS),
-        }
-
+    value = F.col("value")
+    parts = (
+        sketches.in_parts(present_values(df, fields))
+        .groupBy("field_name", sketches.PART)
+        .agg(
+            *named(moments(value)),
+            F.kll_sketch_agg_double(value, sketches.FINE).alias("summary"),
+            F.hll_sketch_agg(F.xxhash64(value), _DISTINCT_SKETCH_BITS).alias("distinct"),
+        )
+    )
     # A part's squared deviations from the field's mean are those from its own mean plus a shift.
     n, mean, field = F.col("n_present"), F.col("mean_value"), Window.partitionBy("field_name")
     field_mean = F.try_divide(F.sum(n * mean).over(field), F.sum(n).over(field))
     squares = (n - 1) * F.coalesce(F.col("std_value") ** 2, F.lit(0)) + n * (mean - field_mean) ** 2
     merged = (
-        per_field(sketches.in_parts(df), fields, figures, [sketches.PART])
-        .withColumn("squares", squares)
+        parts.withColumn("squares", squares)
         .groupBy("field_name")
         .agg(
             F.try_divide(F.sum(n * mean), F.sum(n)).alias("mean_value"),

@@ -9,7 +9,7 @@ from hourmill.operators import quality
 from hourmill.operators.conversion import cast_to_target
 from hourmill.operators.drift import population_stability
 from hourmill.plans import inputs
-from hourmill.sources import line_archive
+from hourmill.sources.headers import check_headers
 from hourmill.sources.tables import read_table
 
 
@@ -25,7 +25,7 @@ def hourly_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's header against the agreed layout, which reading by position relies on."""
-    return line_archive.check_headers(read_table(spark, data_dir, "csv_lines"), loans.HEADER_NAMES)
+    return check_headers(read_table(spark, data_dir, "csv_lines"), loans.HEADER_NAMES)
 
 
 def schema_conformance(spark: SparkSession, data_dir: str) -> DataFrame:

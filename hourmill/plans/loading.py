@@ -3,9 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hourmill import loans
+from hourmill.functions.hours import key_from_path
 from hourmill.jobs import checked_load, hourly_load
 from hourmill.jobs.hour_folders import partition_by_hour
 from hourmill.operators import conversion
@@ -13,6 +15,7 @@ from hourmill.operators.selection import select_hours
 from hourmill.plans import inputs
 from hourmill.sources.catalog import CatalogTable, create_database
 from hourmill.sources.database import SETTINGS_PREFIX, DatabaseSettings, DatabaseTable
+from hourmill.sources.headers import parse_by_header
 from hourmill.sources.landing import LandingTable
 from hourmill.sources.tables import HourlyTable, read_table, write_table
 from hourmill.workspace import new_folder, unique_name
@@ -53,6 +56,15 @@ def read_landing_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return loans.as_text(area.read_marked(), "malformed")
 
 
+def read_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type all landed CSV files by their header names, rescuing reordered and headerless ones."""
+    lines = read_table(spark, data_dir, "csv_lines")
+    placed = lines.withColumn("hour_key", key_from_path(F.col("file_path"))).dropna()
+    parsed = parse_by_header(placed, loans.FIELDS, loans.HEADER_NAMES)
+    typed = conversion.cast_to_target(parsed, loans.SCHEMA)
+    return typed.select("file_id", "line_no", "hour_key", *loans.FIELDS, "rearranged")
+
+
 def register_hour_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declare the landing table, register every hour folder and count each one's rows."""
     _, table = _landing_table(spark, data_dir, "register_hour_partitions")

@@ -137,6 +137,11 @@ def rate_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.rate_by_decile(applicants(spark, data_dir), loans.SKEWED_FIELDS, loans.LABEL)
 
 
+def information_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each field says about default, measured in a way that outliers cannot distort."""
+    return rates.information_value(applicants(spark, data_dir), loans.FEATURES, loans.LABEL)
+
+
 def missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields go missing together, and whether that bears on default."""
     return rates.missing_patterns(applicants(spark, data_dir), loans.FEATURES, loans.LABEL)

@@ -1,19 +1,7 @@
-WITH files AS (
-  SELECT file_id, count(*) FILTER (is_data) AS n_data_lines,
-         [lower(trim(name, ' ')) FOR name IN coalesce(first(parts[2:]) FILTER (line_no = 1), [])]
-           AS given,
-         ['seriousdlqin2yrs', 'revolvingutilizationofunsecuredlines', 'age',
-          'numberoftime30-59dayspastduenotworse', 'debtratio', 'monthlyincome',
-          'numberofopencreditlinesandloans', 'numberoftimes90dayslate',
-          'numberrealestateloansorlines', 'numberoftime60-89dayspastduenotworse',
-          'numberofdependents'] AS agreed
-  FROM ($split_lines)
-  GROUP BY file_id
-)
 SELECT file_id,
        CASE WHEN given = agreed THEN 'ok' WHEN list_sort(given) = list_sort(agreed) THEN 'reordered'
             WHEN NOT list_has_any(given, agreed) THEN 'no_header' ELSE 'different' END AS verdict,
        len([name FOR name IN agreed IF NOT list_contains(given, name)])::INTEGER AS n_missing,
        len([name FOR name IN given IF NOT list_contains(agreed, name)])::INTEGER AS n_unknown,
        n_data_lines
-FROM files
+FROM ($file_headers)

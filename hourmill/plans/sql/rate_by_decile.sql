@@ -1,11 +1,5 @@
-WITH ranked AS (
-  SELECT *, rank() OVER (PARTITION BY field_name ORDER BY x NULLS LAST) - 1 AS smaller,
-         count(x) OVER (PARTITION BY field_name) AS n
-  FROM ($applicant_values)
-  WHERE field_name IN $skewed_fields
-)
-SELECT field_name, (CASE WHEN x IS NULL THEN 0 ELSE 1 + 10 * smaller // n END)::INTEGER AS decile,
-       min(x) AS min_value, max(x) AS max_value, count(*) AS n_rows,
+SELECT field_name, decile, min(x) AS min_value, max(x) AS max_value, count(*) AS n_rows,
        count(*) FILTER (label) AS n_defaults, n_defaults / n_rows AS default_rate
-FROM ranked
+FROM ($applicant_deciles)
+WHERE field_name IN $skewed_fields
 GROUP BY field_name, decile

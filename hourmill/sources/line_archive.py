@@ -4,7 +4,6 @@ An archive has ``file_id``, ``line_no`` (from 1), ``file_path`` (relative to the
 ``line_text``. Line 1 is the header; the other lines that aren't blank are *data lines*.
 """
 
-import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,9 +11,8 @@ from pyspark.sql import functions as F
 
 from hourmill.clock import hour_folder
 from hourmill.functions.casting import parse_row_number
-from hourmill.functions.csv_text import DIALECT, count_values, is_blank, split_values
+from hourmill.functions.csv_text import DIALECT, count_values, is_blank
 from hourmill.functions.hours import is_in_hour_folder, key_from_path, parts_of_path
-from hourmill.operators.reshape import named
 from hourmill.sources.landing import LandingArea, is_bad_row_number, text_schema
 from hourmill.sources.tables import write_folders
 
@@ -60,7 +58,9 @@ def latest_hour(lines: DataFrame) -> str | None:
 
     def latest(candidates: DataFrame) -> str | None:
         paths = candidates.select("file_path").distinct()
-        return paths.agg(F.max(key_from_path(F.col("file_path")))).first()[0]
+        hours = paths.select(key_from_path(F.col("file_path")).alias("hour_key"))
+        last = hours.orderBy(F.desc_nulls_last("hour_key")).first()
+        return last and last.hour_key
 
     data_lines = lines.where(is_data_line())
     hour = latest(lines.where(F.col("line_no") != 1))
@@ -103,35 +103,3 @@ def diagnose_lines(lines: DataFrame, fields: Sequence[str], header: Sequence[str
         .withColumn("n_values", count_values(F.col("line_text")))
         .withColumn("reason", reason)
     )
-
-
-def check_headers(lines: DataFrame, header: Sequence[str]) -> DataFrame:
-    """Give each file's header a ``verdict``: ok, reordered, no_header or different.
-
-    The name over the row number, surrounding spaces and ASCII case don't matter.
-    """
-    expected_names = [name.lower() for name in header]
-    expected, names = F.lit(expected_names), F.coalesce("names", F.array())
-
-    def normalise(name: Column) -> Column:
-        return F.translate(F.trim(name), string.ascii_uppercase, string.ascii_lowercase)
-
-    after_first = F.filter(split_values(F.col("line_text")), lambda _, position: position > 0)
-    headers = lines.where(F.col("line_no") == 1).select(
-        "file_id", F.transform(after_first, normalise).alias("names")
-    )
-    n_missing = F.size(F.array_except(expected, names))
-    figures = {
-        "verdict": F.when(names == expected, "ok")
-        .when((n_missing == 0) & (F.size(names) == len(header)), "reordered")
-        .when(n_missing == len(header), "no_header")
-        .otherwise("different"),
-        "n_missing": n_missing,
-        "n_unknown": F.size(F.filter(names, lambda name: ~name.isin(expected_names))),
-    }
-    return (
-        lines.groupBy("file_id")
-        .agg(F.count_if(is_data_line()).alias("n_data_lines"))
-        .join(headers, "file_id", "left")
-        .select("file_id", *named(figures), "n_data_lines")
-    )

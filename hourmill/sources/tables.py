@@ -1,6 +1,6 @@
 """Parquet tables that are addressed by path."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import Any, Protocol
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
@@ -115,8 +115,9 @@ class HourlyTable(ParquetTable):
         return super().read().fillna("", "hour_key")
 
     def read_hours(self, hours: Sequence[str]) -> DataFrame:
-        """The rows of some hours; no other hour's files are opened."""
-        return self.read().where(F.col("hour_key").isin(list(hours)))
+        """The rows of some real hours; no other hour's files are listed or opened."""
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return project_target(reader.parquet(*self._partitions(hours)), self.schema)
 
     def append(self, rows: DataFrame) -> int:
         """Add rows to their hours, and return how many rows that was."""
@@ -140,13 +141,14 @@ class HourlyTable(ParquetTable):
             mode="overwrite",
             partitionOverwriteMode="dynamic",
         )
-        self._empty_hours(sorted(set(hours) - set(written["hours"])))
+        # A dynamic overwrite skips the hours that have no new rows.
+        for partition in self._partitions(set(hours) - set(written["hours"])):
+            nothing = empty_table(self.spark, self.schema).drop("hour_key")
+            nothing.write.parquet(partition, "overwrite")
         return written["n_rows"]
 
-    def _empty_hours(self, hours: Sequence[str]) -> None:
-        """A dynamic overwrite skips hours without new rows, so their old rows are replaced here."""
-        for hour in hours:
-            partition = f"{self.path}/hour_key={hour}"
-            if files.exists(self.spark, partition):
-                nothing = empty_table(self.spark, self.schema).drop("hour_key")
-                nothing.write.parquet(partition, "overwrite")
+    def _partitions(self, hours: Collection[str]) -> list[str]:
+        """The folders of those hours that have one."""
+        if not hours:
+            return []
+        return files.matching_paths(self.spark, f"{self.path}/hour_key={{{','.join(hours)}}}")

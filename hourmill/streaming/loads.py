@@ -9,7 +9,6 @@ from hourmill import loans
 from hourmill.jobs.backlog import load_pending, open_ledger
 from hourmill.operators.imputation import FILL_COLUMNS, Fill, apply_fills, fills_table, learn_fills
 from hourmill.operators.schedule import hours_before_ticks
-from hourmill.session import default_settings
 from hourmill.sources.landing import LandingArea
 from hourmill.sources.tables import HourlyTable, ParquetTable
 from hourmill.streaming.sinks import append_stream, run_stream
@@ -71,8 +70,7 @@ def drop_repeats(landing: DataFrame, output: str, interval: str | None = None) -
     content = F.to_json(F.array(*(F.col(name).cast("string") for name in rows.columns)))
     digest = F.unhex(F.sha2(content, 256))
     first_deliveries = rows.withColumn("digest", digest).dropDuplicates(["digest"]).drop("digest")
-    with default_settings(landing.sparkSession, _STATE_ON_DISK):
-        return append_stream(first_deliveries, output, interval)
+    return append_stream(first_deliveries, output, interval, _STATE_ON_DISK)
 
 
 def clean_rows(

@@ -22,9 +22,11 @@ def hourly_counts(
     def count(rows: DataFrame) -> DataFrame:
         return deliveries.punctuality(loans.as_text(rows), listing)
 
-    table = LiveTable(landing.sparkSession, f"{output}/table", count(landing).schema, ["hour_key"])
-    writer = landing.writeStream.foreachBatch(lambda rows, batch: table.add(count(rows), batch))
-    run_stream(writer, output, interval)
+    def update(rows: DataFrame, batch_id: int) -> None:
+        table.add(count(rows), ["hour_key"], batch_id)
+
+    table = LiveTable(landing.sparkSession, f"{output}/table", count(landing).schema)
+    run_stream(landing.writeStream.foreachBatch(update), output, interval)
     return table.read()
 
 
@@ -37,7 +39,7 @@ def running_profile(landing: DataFrame, output: str, interval: str | None = None
     counts = {"n_present": figures.pop("n_present"), "n_missing": F.count_if(F.isnull("value"))}
     values = field_values(loans.as_typed(landing), loans.FIELDS)
     profile = values.groupBy("field_name").agg(*named(counts), *named(figures))
-    return publish_stream(profile, ["field_name"], output, interval)
+    return publish_stream(profile, output, interval)
 
 
 def quality_alerts(landing: DataFrame, output: str, interval: str | None = None) -> DataFrame:
@@ -48,4 +50,4 @@ def quality_alerts(landing: DataFrame, output: str, interval: str | None = None)
 
 def file_arrivals(listing: DataFrame, output: str, interval: str | None = None) -> DataFrame:
     """Keep five-minute totals of a stream of listed objects. The state is one row per window."""
-    return publish_stream(deliveries.file_arrivals(listing), ["window_start"], output, interval)
+    return publish_stream(deliveries.file_arrivals(listing), output, interval)

@@ -1,94 +1,106 @@
 """Running a stream into a table so that every batch takes effect exactly once."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from hourmill.session import default_settings
 from hourmill.sources.tables import ParquetTable
 
 log = logging.getLogger(__name__)
 
 _REPORT_EVERY_SECONDS = 10
 
+# An aggregate that fits into a live table has too few keys for Spark's 200 state stores.
+_SMALL_STATE = {"spark.sql.shuffle.partitions": "8"}
+
 
 def run_stream(writer: DataStreamWriter, output: str, interval: str | None) -> dict[int, int]:
     """Run a stream with its progress saved under ``output``; return the input rows per batch."""
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    query = writer.option("checkpointLocation", f"{output}/progress").trigger(**trigger).start()
-    rows_per_batch: dict[int, int] = {}
-    try:
-        while True:
-            finished = query.awaitTermination(_REPORT_EVERY_SECONDS)
-            for batch in query.recentProgress:
-                if batch.numInputRows and batch.batchId not in rows_per_batch:
-                    rows_per_batch[batch.batchId] = batch.numInputRows
-                    log.info("batch %d: %d rows", batch.batchId, batch.numInputRows)
-            if finished:
-                return rows_per_batch
-    finally:
-        query.stop()
+    return _follow(_start(writer, output, interval))
 
 
-def append_stream(rows: DataFrame, output: str, interval: str | None) -> DataFrame:
+def append_stream(
+    rows: DataFrame, output: str, interval: str | None, settings: Mapping[str, str] | None = None
+) -> DataFrame:
     """Append a stream to the ``table`` under ``output``, and return that table.
 
-    Readers see only the files of committed batches, so a batch that runs twice counts once.
+    Readers see only the files of committed batches, so a batch that runs twice counts once. The
+    stream keeps the default ``settings`` that it is started with; the session doesn't.
     """
     table = ParquetTable(rows.sparkSession, f"{output}/table", rows.schema)
-    run_stream(rows.writeStream.format("parquet").option("path", table.path), output, interval)
+    writer = rows.writeStream.format("parquet").option("path", table.path)
+    with default_settings(rows.sparkSession, settings or {}):
+        query = _start(writer, output, interval)
+    _follow(query)
     return table.read()
 
 
-def publish_stream(
-    aggregates: DataFrame, keys: Sequence[str], output: str, interval: str | None
-) -> DataFrame:
+def publish_stream(aggregates: DataFrame, output: str, interval: str | None) -> DataFrame:
     """Keep a streaming aggregate's ``LiveTable`` under ``output`` current, and return its rows."""
-    table = LiveTable(aggregates.sparkSession, f"{output}/table", aggregates.schema, keys)
-    writer = aggregates.writeStream.outputMode("update").foreachBatch(table.publish)
-    run_stream(writer, output, interval)
+    table = LiveTable(aggregates.sparkSession, f"{output}/table", aggregates.schema)
+    writer = aggregates.writeStream.outputMode("complete").foreachBatch(table.publish)
+    with default_settings(aggregates.sparkSession, _SMALL_STATE):
+        query = _start(writer, output, interval)
+    _follow(query)
     return table.read()
 
 
 class LiveTable:
-    """Keyed figures that a stream updates.
+    """Figures per field, hour or window that a stream replaces after every batch.
 
-    Each batch stores the rows that it changed in a partition of its own, and the latest version of
-    a key counts. A batch that runs again replaces only that partition.
+    Batches write to a few slots in turn. So the table never grows with the number of batches, and
+    readers, or a batch that has to run again, always find the previous version intact.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]
-    ) -> None:
-        self.keys = list(keys)
-        self.figures = [name for name in schema.names if name not in keys]
-        versioned = T.StructType([*schema, T.StructField("batch_id", T.LongType())])
+    _SLOTS = 3
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType) -> None:
+        self.columns = schema.names
+        versioned = T.StructType(list(schema)).add("batch_id", "long").add("slot", "integer")
         self._versions = ParquetTable(spark, path, versioned)
 
-    def publish(self, changes: DataFrame, batch_id: int) -> None:
-        """Store the new rows of the keys that a batch changed."""
-        writer = changes.withColumn("batch_id", F.lit(batch_id)).write.partitionBy("batch_id")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self._versions.path, "overwrite")
+    def publish(self, figures: DataFrame, batch_id: int) -> None:
+        """Store the table's rows as they are after a batch."""
+        version = {"batch_id": F.lit(batch_id).cast("long"), "slot": F.lit(batch_id % self._SLOTS)}
+        writer = figures.withColumns(version).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self._versions.path, "overwrite", partitionBy="slot")
 
-    def add(self, increments: DataFrame, batch_id: int) -> None:
+    def add(self, increments: DataFrame, keys: Sequence[str], batch_id: int) -> None:
         """Publish a batch's counts on top of those that the earlier batches left."""
-        earlier = self.read(before_batch=batch_id).withColumn("changed", F.lit(False))
-        sums = [F.sum(name).alias(name) for name in self.figures]
-        totals = (
-            increments.withColumn("changed", F.lit(True))
-            .unionByName(earlier)
-            .groupBy(*self.keys)
-            .agg(*sums, F.max("changed").alias("changed"))
-        )
-        self.publish(totals.where("changed").drop("changed"), batch_id)
+        sums = [F.sum(name).alias(name) for name in self.columns if name not in keys]
+        both = self.read(before_batch=batch_id).unionByName(increments)
+        self.publish(both.groupBy(*keys).agg(*sums), batch_id)
 
     def read(self, before_batch: int | None = None) -> DataFrame:
-        """The latest row of every key, now or as it was before a batch."""
+        """The latest version, or the latest one before a batch."""
         versions = self._versions.read()
         if before_batch is not None:
             versions = versions.where(F.col("batch_id") < before_batch)
-        latest = (F.max_by(name, "batch_id").alias(name) for name in self.figures)
-        return versions.groupBy(*self.keys).agg(*latest)
+        latest = versions.agg(F.max("batch_id")).first()[0]
+        return versions.where(F.col("batch_id") == F.lit(latest)).select(self.columns)
+
+
+def _start(writer: DataStreamWriter, output: str, interval: str | None) -> StreamingQuery:
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return writer.option("checkpointLocation", f"{output}/progress").trigger(**trigger).start()
+
+
+def _follow(query: StreamingQuery) -> dict[int, int]:
+    """Log each batch until the stream ends, and stop it if the wait is interrupted."""
+    rows_per_batch: dict[int, int] = {}
+    try:
+        while True:
+            finished = query.awaitTermination(_REPORT_EVERY_SECONDS)
+            for batch in query.recentProgress:
+                if batch.numInputRows and batch.batchId not in rows_per_batch:
+                    rows_per_batch[batch.batchId] = batch.numInputRows
+                    log.info("batch %d: %d rows", batch.batchId, batch.numInputRows)
+            if finished:
+                return rows_per_batch
+    finally:
+        query.stop()

@@ -1,5 +1,6 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive executors."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -11,6 +12,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -42,7 +45,9 @@ def unique_name(prefix: str) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """The path of an unused folder inside the shared folder."""
-    return f"{shared_folder(spark)}/hourmill/{unique_name(purpose)}"
+    folder = f"{shared_folder(spark)}/hourmill/{unique_name(purpose)}"
+    log.info("working in %s", folder)
+    return folder
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
