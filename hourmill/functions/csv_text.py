@@ -3,8 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The sender's CSV format, as options of Spark's reader.
-DIALECT = {"sep": ",", "quote": '"', "escape": "\\"}
+# The sender's CSV format, as options of Spark's reader. A line with more than maxColumns values
+# fails the job, and a file that has lost its line breaks easily exceeds the default of 20,480.
+DIALECT = {"sep": ",", "quote": '"', "escape": "\\", "maxColumns": "500000"}
 
 # One value with the comma before it. Commas inside leading quotes belong to the value.
 _VALUE = r'(?s),((?:"(?:[^"\\]++|\\.)*+")?[^,]*+)'

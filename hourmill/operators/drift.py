@@ -36,10 +36,12 @@ def population_stability(
 
     # One row per field.
     expected = bin_shares(baseline, ()).select("field_name", F.col("shares").alias("expected"))
-    new, old = F.col("shares"), F.col("expected")
+    # An empty baseline has only the smoothing in each bin.
+    even = F.array_repeat(F.lit(1 / len(bin_numbers)), len(bin_numbers))
+    new, old = F.col("shares"), F.coalesce("expected", even)
     drift = reduce(add, ((new[i] - old[i]) * F.log(new[i] / old[i]) for i in bin_numbers))
     return (
         bin_shares(df, by)
-        .join(F.broadcast(expected), "field_name")
+        .join(F.broadcast(expected), "field_name", "left")
         .select(*by, "field_name", "n_rows", drift.alias("drift"))
     )

@@ -9,7 +9,7 @@ counting instead:
    other is divided into cells, and a further scan counts only the values inside it.
 
 Only counts are shuffled, so a value that fills a third of the table costs nothing extra. Columns
-of 32 bits need at most two scans, and doubles at most four.
+of 32 bits need at most two scans; doubles that lie very close together take a few more.
 """
 
 from collections.abc import Callable, Mapping, Sequence

@@ -39,6 +39,8 @@ def hours_before_ticks(ticks: DataFrame) -> DataFrame:
     return (
         ticks.where(time.isNotNull())
         .select(hour_key(time).alias("run_hour"), hour_key(time - ONE_HOUR).alias("hour_key"))
+        # The zero time of many systems, 0001-01-01T00:00:00Z, has no hour before it.
+        .where(is_real_hour(F.col("hour_key")))
         .distinct()
     )
 

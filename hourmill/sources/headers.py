@@ -47,22 +47,34 @@ def parse_by_header(lines: DataFrame, fields: Sequence[str], header: Sequence[st
     read by position, and that line is kept as data. ``rearranged`` marks the lines of all files
     that reading by position would get wrong.
     """
-    in_order = F.lit(list(range(1, len(fields) + 1)))
-    found = F.array(*(F.array_position("names", name.lower()).cast("int") for name in header))
-    layouts = _header_names(lines).select("file_id", found.alias("found"))
-    departures = layouts.where(F.col("found") != in_order)
-
-    last_found = F.array_max("found")
-    positions = F.when(last_found > 0, F.col("found")).otherwise(in_order)
-    texts = {
-        name: F.when(positions[index] > 0, F.nullif(F.get("values", positions[index]), F.lit("")))
-        for index, name in enumerate(fields)
-    }
+    positions, values = F.col("positions"), F.col("values")
+    # Null for the files in the agreed order, which the lookup leaves out.
+    has_header = F.array_max(positions) > 0
+    rearranged = F.transform(positions, lambda place: F.when(place > 0, F.get(values, place)))
+    in_order = F.when(has_header, rearranged).otherwise(F.slice(values, 2, len(fields)))
+    texts = {name: F.get(values, index) for index, name in enumerate(fields)}
+    filled = lines.where(~is_blank(F.col("line_text")))
     return (
-        join_lookup(lines.where(~is_blank(F.col("line_text"))), departures, ["file_id"], "left")
-        .where((F.col("line_no") != 1) | (last_found == 0))
+        join_lookup(filled, _departing_layouts(lines, header), ["file_id"], "left")
+        .where((F.col("line_no") != 1) | ~has_header)
         .withColumn("values", split_values(F.col("line_text")))
-        .select(*lines.columns, *named(texts), last_found.isNotNull().alias("rearranged"))
+        .withColumn("values", in_order)
+        .select(*lines.columns, *named(texts), positions.isNotNull().alias("rearranged"))
+    )
+
+
+def _departing_layouts(lines: DataFrame, header: Sequence[str]) -> DataFrame:
+    """The ``positions`` of the agreed names, 0 for an absent one, in files where they differ."""
+    places = [
+        F.coalesce(F.min(F.when(F.col("name") == name.lower(), F.col("index") + 1)), F.lit(0))
+        for name in header
+    ]
+    return (
+        _header_names(lines)
+        .select("file_id", F.posexplode_outer("names").alias("index", "name"))
+        .groupBy("file_id")
+        .agg(F.array(*places).alias("positions"))
+        .where(F.col("positions") != F.lit(list(range(1, len(header) + 1))))
     )
 
 

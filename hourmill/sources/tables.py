@@ -10,14 +10,16 @@ from pyspark.sql.types import StructType
 from hourmill.clock import parse_hour
 from hourmill.operators.conversion import project_target
 from hourmill.operators.reshape import empty_table
-from hourmill.session import default_settings
+from hourmill.session import temporary_settings, unless_chosen
 from hourmill.sources import files
 
 # The most input that one batch of a stream takes, so that a backlog is worked off in steps.
 MAX_BATCH_BYTES = 256 * 1024**3
 
 # Opening a file costs more than writing a few rows, so even a small write should use all cores.
-_MANY_SMALL_FILES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+_MANY_FOLDERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+# A task that may keep a few files open need not sort its rows by folder first.
+_FEW_FOLDERS = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
 
 
 class Target(Protocol):
@@ -66,13 +68,14 @@ def write_folders(
     """Write rows into one level of folders per column; return ``n_rows`` and other aggregates.
 
     Rebalancing makes one file of a small folder and splits a huge one among as many tasks as it
-    needs. Without it nothing is shuffled, which is better if there are only a few folders.
+    needs. Without it nothing is shuffled or sorted, which is better for a few folders.
     """
     if rebalance:
         rows = rows.hint("rebalance", *folders)
     observation = Observation()
     observed = rows.observe(observation, F.count("*").alias("n_rows"), *measures)
-    with default_settings(rows.sparkSession, _MANY_SMALL_FILES):
+    settings = unless_chosen(rows.sparkSession, _MANY_FOLDERS if rebalance else _FEW_FOLDERS)
+    with temporary_settings(rows.sparkSession, settings):
         observed.write.partitionBy(*folders).save(path, **{"format": "parquet", **options})
     return observation.get
 

@@ -9,9 +9,12 @@ from hourmill import loans
 from hourmill.jobs.backlog import load_pending, open_ledger
 from hourmill.operators.imputation import FILL_COLUMNS, Fill, apply_fills, fills_table, learn_fills
 from hourmill.operators.schedule import hours_before_ticks
+from hourmill.session import temporary_settings, unless_chosen
 from hourmill.sources.landing import LandingArea
 from hourmill.sources.tables import HourlyTable, ParquetTable
-from hourmill.streaming.sinks import append_stream, run_stream
+from hourmill.streaming.sinks import append_stream, follow_stream, start_stream
+
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # State in RocksDB instead of on the heap. Counting its rows would cost a second lookup per write.
 _STATE_ON_DISK = {
@@ -36,8 +39,12 @@ def ingest_files(area: LandingArea, output: str, interval: str | None = None) ->
     Progress is kept per file, so a file that lands in an hour already loaded is picked up too.
     """
     target = HourlyTable(area.spark, f"{output}/table", loans.TRACED_SCHEMA)
-    writer = loans.as_typed(area.stream()).writeStream.format("parquet").partitionBy("hour_key")
-    rows_per_batch = run_stream(writer.option("path", target.path), output, interval)
+    # Every batch lists all hour folders, by default in one task for each.
+    n_cores = str(area.spark.sparkContext.defaultParallelism)
+    with temporary_settings(area.spark, unless_chosen(area.spark, {_LISTING_TASKS: n_cores})):
+        writer = loans.as_typed(area.stream()).writeStream.format("parquet").partitionBy("hour_key")
+        query = start_stream(writer.option("path", target.path), output, interval)
+    rows_per_batch = follow_stream(query)
     return StreamedLoad(target.read(), rows_per_batch)
 
 
@@ -56,7 +63,7 @@ def load_on_ticks(
         rows = landing.read() if isinstance(landing, LandingArea) else landing
         load_pending(rows, hours_before_ticks(batch), target, ledger)
 
-    run_stream(ticks.writeStream.foreachBatch(load), output, interval)
+    follow_stream(start_stream(ticks.writeStream.foreachBatch(load), output, interval))
     return ledger.read()
 
 
@@ -70,7 +77,8 @@ def drop_repeats(landing: DataFrame, output: str, interval: str | None = None) -
     content = F.to_json(F.array(*(F.col(name).cast("string") for name in rows.columns)))
     digest = F.unhex(F.sha2(content, 256))
     first_deliveries = rows.withColumn("digest", digest).dropDuplicates(["digest"]).drop("digest")
-    return append_stream(first_deliveries, output, interval, _STATE_ON_DISK)
+    settings = unless_chosen(landing.sparkSession, _STATE_ON_DISK)
+    return append_stream(first_deliveries, output, interval, settings)
 
 
 def clean_rows(

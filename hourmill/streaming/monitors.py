@@ -7,7 +7,13 @@ from hourmill import loans
 from hourmill.operators import deliveries, quality
 from hourmill.operators.reshape import field_values, named
 from hourmill.operators.summaries import moments
-from hourmill.streaming.sinks import LiveTable, append_stream, publish_stream, run_stream
+from hourmill.streaming.sinks import (
+    LiveTable,
+    append_stream,
+    follow_stream,
+    publish_stream,
+    start_stream,
+)
 
 
 def hourly_counts(
@@ -26,7 +32,7 @@ def hourly_counts(
         table.add(count(rows), ["hour_key"], batch_id)
 
     table = LiveTable(landing.sparkSession, f"{output}/table", count(landing).schema)
-    run_stream(landing.writeStream.foreachBatch(update), output, interval)
+    follow_stream(start_stream(landing.writeStream.foreachBatch(update), output, interval))
     return table.read()
 
 

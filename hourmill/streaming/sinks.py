@@ -8,20 +8,40 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from hourmill.session import default_settings
+from hourmill.session import temporary_settings
 from hourmill.sources.tables import ParquetTable
 
 log = logging.getLogger(__name__)
 
 _REPORT_EVERY_SECONDS = 10
 
-# An aggregate that fits into a live table has too few keys for Spark's 200 state stores.
+# Every shuffle partition gets a state store. A live table's few keys need only a few of them.
 _SMALL_STATE = {"spark.sql.shuffle.partitions": "8"}
 
 
-def run_stream(writer: DataStreamWriter, output: str, interval: str | None) -> dict[int, int]:
-    """Run a stream with its progress saved under ``output``; return the input rows per batch."""
-    return _follow(_start(writer, output, interval))
+def start_stream(writer: DataStreamWriter, output: str, interval: str | None) -> StreamingQuery:
+    """Start a stream, or continue it from the ``progress`` that it saved under ``output``."""
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return writer.option("checkpointLocation", f"{output}/progress").trigger(**trigger).start()
+
+
+def follow_stream(query: StreamingQuery) -> dict[int, int]:
+    """Log each batch until the stream ends, and return the input rows per batch.
+
+    The stream is stopped if the wait is interrupted.
+    """
+    rows_per_batch: dict[int, int] = {}
+    try:
+        while True:
+            finished = query.awaitTermination(_REPORT_EVERY_SECONDS)
+            for batch in query.recentProgress:
+                if batch.numInputRows and batch.batchId not in rows_per_batch:
+                    rows_per_batch[batch.batchId] = batch.numInputRows
+                    log.info("batch %d: %d rows", batch.batchId, batch.numInputRows)
+            if finished:
+                return rows_per_batch
+    finally:
+        query.stop()
 
 
 def append_stream(
@@ -30,13 +50,13 @@ def append_stream(
     """Append a stream to the ``table`` under ``output``, and return that table.
 
     Readers see only the files of committed batches, so a batch that runs twice counts once. The
-    stream keeps the default ``settings`` that it is started with; the session doesn't.
+    stream keeps the ``settings`` that it is started with; the session doesn't.
     """
     table = ParquetTable(rows.sparkSession, f"{output}/table", rows.schema)
     writer = rows.writeStream.format("parquet").option("path", table.path)
-    with default_settings(rows.sparkSession, settings or {}):
-        query = _start(writer, output, interval)
-    _follow(query)
+    with temporary_settings(rows.sparkSession, settings or {}):
+        query = start_stream(writer, output, interval)
+    follow_stream(query)
     return table.read()
 
 
@@ -44,9 +64,9 @@ def publish_stream(aggregates: DataFrame, output: str, interval: str | None) ->
     """Keep a streaming aggregate's ``LiveTable`` under ``output`` current, and return its rows."""
     table = LiveTable(aggregates.sparkSession, f"{output}/table", aggregates.schema)
     writer = aggregates.writeStream.outputMode("complete").foreachBatch(table.publish)
-    with default_settings(aggregates.sparkSession, _SMALL_STATE):
-        query = _start(writer, output, interval)
-    _follow(query)
+    with temporary_settings(aggregates.sparkSession, _SMALL_STATE):
+        query = start_stream(writer, output, interval)
+    follow_stream(query)
     return table.read()
 
 
@@ -83,24 +103,3 @@ class LiveTable:
             versions = versions.where(F.col("batch_id") < before_batch)
         latest = versions.agg(F.max("batch_id")).first()[0]
         return versions.where(F.col("batch_id") == F.lit(latest)).select(self.columns)
-
-
-def _start(writer: DataStreamWriter, output: str, interval: str | None) -> StreamingQuery:
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{output}/progress").trigger(**trigger).start()
-
-
-def _follow(query: StreamingQuery) -> dict[int, int]:
-    """Log each batch until the stream ends, and stop it if the wait is interrupted."""
-    rows_per_batch: dict[int, int] = {}
-    try:
-        while True:
-            finished = query.awaitTermination(_REPORT_EVERY_SECONDS)
-            for batch in query.recentProgress:
-                if batch.numInputRows and batch.batchId not in rows_per_batch:
-                    rows_per_batch[batch.batchId] = batch.numInputRows
-                    log.info("batch %d: %d rows", batch.batchId, batch.numInputRows)
-            if finished:
-                return rows_per_batch
-    finally:
-        query.stop()

@@ -122,7 +122,7 @@ def _lines(rng: random.Random) -> list[tuple]:
     ]
     odd_lines = [
         *("", "   ", "\t", "#remark", "end of export", ",", "," * 11, '""', HEADER),
-        *(csv_line(1) + tail for tail in (",", ',""', ',"north, annex"')),
+        *(csv_line(1) + tail for tail in (",", ',""', ',"north, annex"', ",x" * 30_000)),
         *(csv_line(first) for first in ("", '""', '"7"', "+7", " 7", "r7", "7.0", "７", 2**63)),
         csv_line(1, age='"back\\\\"'),
         csv_line(1).rpartition(",")[0],

@@ -48,9 +48,16 @@ def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
     return write_tables(spark, tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(scope="session")
+def unloaded_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The awkward tables before anything was listed or loaded."""
+    nothing = dict.fromkeys(["loan_applicants", "load_runs", "landing_files"], [])
+    return write_tables(spark, tmp_path_factory.mktemp("unloaded"), awkward_tables() | nothing)
+
+
 @pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
 def data_dir(request: pytest.FixtureRequest) -> str:
-    """Each of the folders in turn."""
+    """The sample, the awkward and the empty tables in turn."""
     return request.getfixturevalue(request.param)
 
 

@@ -3,7 +3,7 @@
 import pytest
 
 from hourmill.cli import main
-from hourmill.session import default_settings
+from hourmill.session import temporary_settings
 from hourmill.sources.database import DatabaseSettings
 from hourmill.workspace import unique_name
 from tests.support import csv_line, land_file, rows_of
@@ -41,7 +41,7 @@ def test_files_go_to_a_database_that_is_then_explored(spark, tmp_path, run):
         "spark.hourmill.jdbc.driver": embedded.driver,
     }
     landing = f"--landing @/in --landing-table {unique_name('landing')}"
-    with default_settings(spark, settings):
+    with temporary_settings(spark, settings):
         run(f"load-hour {landing} --database-table applicants --hour {FIRST}")
         run(f"enqueue --queue @/queue --hour {SECOND}")
         run("load-next --landing @/in --queue @/queue --database-table applicants")

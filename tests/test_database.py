@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hourmill import loans
 from hourmill.jobs.hourly_load import append_hour
-from hourmill.session import default_settings
+from hourmill.session import temporary_settings
 from hourmill.sources import database
 from hourmill.sources.database import DatabaseSettings, DatabaseTable
 from tests.support import applicant_row, landing_row, rows_of, table
@@ -107,7 +107,7 @@ def test_settings_come_from_the_session_and_hide_the_password(spark):
         DatabaseSettings.from_session(spark, "applicants")
     # The address and credentials are made up for the test.
     given = {"url": "jdbc:x://db.invalid", "driver": "x.Y", "user": "u", "password": "made-up"}
-    with default_settings(spark, {f"spark.hourmill.jdbc.{k}": v for k, v in given.items()}):
+    with temporary_settings(spark, {f"spark.hourmill.jdbc.{k}": v for k, v in given.items()}):
         settings = DatabaseSettings.from_session(spark, "applicants")
     assert settings == DatabaseSettings(table="applicants", **given)
     assert "made-up" not in repr(settings)

@@ -119,3 +119,10 @@ def test_backfill_replaces_exactly_its_range(spark, tmp_path, area):
     assert len(area.read([SECOND, SILENT]).inputFiles()) == 1
     with pytest.raises(ValueError, match="comes after"):
         hourly_load.backfill(area, target, SILENT, SECOND)
+
+
+@pytest.mark.parametrize("last", [SILENT, "2023010103"])
+def test_backfill_of_hours_without_folders_reports_them_empty(spark, tmp_path, area, last):
+    target = HourlyTable(spark, f"{tmp_path}/target", loans.TRACED_SCHEMA)
+    report = hourly_load.backfill(area, target, SILENT, last)
+    assert {row[1:] for row in report.collect()} == {("empty", 0)} and target.read().isEmpty()

@@ -9,7 +9,7 @@ from hourmill import clock
 from hourmill.functions import hours
 from hourmill.jobs.hour_folders import partition_by_hour
 from hourmill.operators.reshape import small_table
-from hourmill.operators.schedule import hours_spanning
+from hourmill.operators.schedule import hours_before_ticks, hours_spanning
 from tests.support import rows_of
 
 REAL = ["2023010100", "2024022923", "2023031202", "0001010100", "9999123123"]
@@ -48,6 +48,12 @@ def test_calendar_has_no_gaps(spark, last):
     assert rows_of(hours_spanning(ends)) == list(zip(clock.hour_range("2023031105", last)))
 
 
+def test_first_hour_of_the_calendar_has_no_hour_before_it(spark):
+    times = ["0001-01-01T00:00:00Z", "2024-03-01T00:00:03Z"]
+    ticks = small_table(spark, zip(times), "tick_time string")
+    assert rows_of(hours_before_ticks(ticks)) == [("2024030100", "2024022923")]
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
 def test_zoned_times_go_to_their_utc_folder(spark, tmp_path, file_format):
     rows = [(1, datetime(2023, 3, 12, 2, 59, tzinfo=UTC)), (2, None)]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from hourmill.operators import duplicates, joins
 from hourmill.operators.ranking import running_total
 from hourmill.plans.index import all_queries, equivalent_sql
-from hourmill.session import default_settings
+from hourmill.session import temporary_settings
 from hourmill.sources.tables import write_folders
 from tests.support import assert_matches_sql, plan_of, rows_of
 
@@ -22,7 +22,7 @@ def as_if_large(spark, monkeypatch):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    with default_settings(spark, settings):
+    with temporary_settings(spark, settings):
         yield
 
 
@@ -58,7 +58,7 @@ def test_lookup_is_broadcast_only_while_its_text_is_small(spark, monkeypatch):
     def plan():
         return plan_of(joins.join_lookup(lopsided(spark), lookup(spark), ["key"]))
 
-    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert "Broadcast" in plan()
         monkeypatch.setattr(joins, "MAX_BROADCAST_TEXT_BYTES", 99)
         assert "Broadcast" not in plan()
@@ -74,7 +74,7 @@ def test_running_total_over_many_slices_equals_a_window(spark, as_if_large):
 
 def test_huge_folder_is_written_by_several_tasks(spark, tmp_path):
     rows = lopsided(spark).select(F.coalesce(F.col("key") % 50, F.lit(0)).alias("hour"), "id")
-    with default_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"}):
+    with temporary_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"}):
         assert write_folders(rows, f"{tmp_path}/table", ["hour"])["n_rows"] == 30_000
     assert len(list(tmp_path.glob("table/hour=0/*.parquet"))) > 2
 

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from hourmill import workspace
-from hourmill.session import default_settings
+from hourmill.session import temporary_settings, unless_chosen
 
 
 def test_new_folders_lie_in_the_shared_folder(spark):
@@ -20,11 +20,13 @@ def test_cluster_without_a_shared_folder_is_refused(master):
         workspace.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_settings_of_the_session_win_and_others_are_put_back(spark):
+def test_settings_are_put_back(spark):
     chosen, unset = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
     before = spark.conf.get(chosen)
-    with default_settings(spark, {chosen: "3", unset: "5"}):
+    with temporary_settings(spark, unless_chosen(spark, {chosen: "3", unset: "5"})):
         assert (spark.conf.get(chosen), spark.conf.get(unset)) == (before, "5")
+    with temporary_settings(spark, {chosen: "3"}):
+        assert spark.conf.get(chosen) == "3"
     assert (spark.conf.get(chosen), spark.conf.get(unset, None)) == (before, None)
 
 
