@@ -25,7 +25,7 @@ _SHOWN_ROWS = 100
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit status. Bad arguments end it before Spark starts."""
+    """Run one command and return its exit status. Bad arguments or settings exit with 2."""
     parser = _build_parser()
     options = parser.parse_args(arguments)
     if options.command is _backfill and options.first > options.last:
@@ -33,7 +33,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("hourmill").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
-    return options.command(spark, options) or 0
+    spark.sparkContext.setLogLevel(options.spark_log_level)
+    try:
+        return options.command(spark, options) or 0
+    except (ValueError, FileNotFoundError) as refusal:
+        parser.error(str(refusal))
 
 
 def _load_hour(spark: SparkSession, options: Namespace) -> None:
@@ -144,6 +148,12 @@ def _hour(text: str) -> str:
 
 def _build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="hourmill", description=__doc__)
+    parser.add_argument(
+        "--spark-log-level",
+        choices=("ERROR", "WARN", "INFO"),
+        default="ERROR",
+        help="at WARN, Spark reports every file whose header differs from the column names",
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     meanings = {
         "--landing": "root folder of the CSV files",

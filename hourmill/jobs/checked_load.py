@@ -14,7 +14,7 @@ from hourmill.operators.joins import join_lookup
 from hourmill.operators.quality import with_reasons
 from hourmill.operators.reconcile import require_equal_counts
 from hourmill.sources.line_archive import diagnose_lines
-from hourmill.sources.tables import ParquetTable, write_folders
+from hourmill.sources.tables import HourlyTable, ParquetTable, write_folders
 from hourmill.workspace import checkpoint
 
 
@@ -42,7 +42,7 @@ def load_valid_rows(landing: DataFrame, output: str) -> DataFrame:
     rows = with_reasons(source, loans.SCHEMA, loans.ROW_CHECKS).select(
         *loans.TRACED_SCHEMA.names, "reasons", _original_text(rejected)
     )
-    target, quarantine = _route(rows, rejected, output, "hour_key")
+    target, quarantine = _route(rows, rejected, output, by_hour=True)
     stored = target.union(quarantine)
     require_equal_counts(source, stored, "hour_key")
     return stored.select(*loans.ORIGIN, (~rejected).alias("accepted"), "reasons")
@@ -83,14 +83,15 @@ def _original_text(rejected: Column) -> Column:
 
 
 def _route(
-    rows: DataFrame, rejected: Column, output: str, *partitions: str
+    rows: DataFrame, rejected: Column, output: str, by_hour: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """Write each row to one of the two tables, and return the accepted and the quarantined rows."""
     routed = rows.withColumn("destination", F.when(rejected, "quarantine").otherwise("accepted"))
-    write_folders(routed, output, ["destination", *partitions], rebalance=bool(partitions))
+    folders = ["destination", "hour_key"] if by_hour else ["destination"]
+    write_folders(routed, output, folders, rebalance=by_hour)
 
     def stored(destination: str) -> DataFrame:
-        path = f"{output}/destination={destination}"
-        return ParquetTable(rows.sparkSession, path, rows.schema).read()
+        table = HourlyTable if by_hour else ParquetTable
+        return table(rows.sparkSession, f"{output}/destination={destination}", rows.schema).read()
 
     return stored("accepted"), stored("quarantine")

@@ -1,5 +1,6 @@
 """Filling gaps. Fill values are learned once and then applied as constants, without a shuffle."""
 
+import math
 from collections.abc import Iterable, Sequence
 from decimal import ROUND_HALF_UP, Decimal
 from typing import Literal, NamedTuple
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from hourmill.functions.numeric import (
+    clamp,
     constant,
     count_true,
     nearest_int,
@@ -86,15 +88,19 @@ def replace_with_median(df: DataFrame, field: str, value: float = 0) -> DataFram
     return _impute(df, FillRule(field, "median", value))
 
 
-def impute_normal(df: DataFrame, field: str, output: str, seed: int = 0) -> DataFrame:
+def impute_normal(
+    df: DataFrame, field: str, output: str, seed: int = 0, minimum: float | None = None
+) -> DataFrame:
     """Add ``output``: the field, or else a normal draw with its mean and standard deviation.
 
     A draw depends only on the seed and the row's content, so partitioning and retried tasks
-    don't change it. Draws are marked in ``imputed`` and may be negative.
+    don't change it. Draws are marked in ``imputed``, and may be negative without a ``minimum``.
     """
     value = present(field)
     mean, spread = df.agg(F.avg(value), F.coalesce(F.stddev_samp(value), F.lit(0.0))).first()
     draw = constant(mean) + spread * normal_draw(row_hash(df.columns, seed))
+    if minimum is not None:
+        draw = clamp(draw, minimum, math.inf)
     data_type = df.schema[field].dataType
     draw = nearest_int(draw) if isinstance(data_type, IntegralType) else draw.cast(data_type)
     drawn = value.isNull() & F.lit(mean is not None)

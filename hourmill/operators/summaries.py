@@ -57,13 +57,13 @@ def describe_approx(df: DataFrame, fields: Sequence[str]) -> DataFrame:
     )
     # A part's squared deviations from the field's mean are those from its own mean plus a shift.
     n, mean, field = F.col("n_present"), F.col("mean_value"), Window.partitionBy("field_name")
-    field_mean = F.try_divide(F.sum(n * mean).over(field), F.sum(n).over(field))
+    field_mean = F.sum(n * mean).over(field) / F.sum(n).over(field)
     squares = (n - 1) * F.coalesce(F.col("std_value") ** 2, F.lit(0)) + n * (mean - field_mean) ** 2
     merged = (
         parts.withColumn("squares", squares)
         .groupBy("field_name")
         .agg(
-            F.try_divide(F.sum(n * mean), F.sum(n)).alias("mean_value"),
+            (F.sum(n * mean) / F.sum(n)).alias("mean_value"),
             F.sqrt(F.try_divide(F.sum("squares"), F.sum(n) - 1)).alias("std_value"),
             F.min("min_value").alias("min_value"),
             F.max("max_value").alias("max_value"),

@@ -37,5 +37,5 @@ def landed_files(
 ) -> LandingArea:
     """The CSV files of the line archive, restored to their hour folders under a new root."""
     area = LandingArea(spark, root, loans.FIELDS, file_folders)
-    restore_files(read_table(spark, data_dir, "csv_lines"), area, loans.HEADER_NAMES)
+    restore_files(read_table(spark, data_dir, "csv_lines"), area)
     return area

@@ -27,7 +27,7 @@ def ingest_stream(spark: SparkSession, data_dir: str, waves: int = 2) -> DataFra
     lines = read_table(spark, data_dir, "csv_lines")
     wave_of_file = F.pmod(F.xxhash64("file_id"), waves)
     for wave in range(waves):
-        restore_files(lines.where(wave_of_file == wave), area, loans.HEADER_NAMES)
+        restore_files(lines.where(wave_of_file == wave), area)
         load = loads.ingest_files(area, folder)
     return load.target.drop("row_no")
 

@@ -18,7 +18,7 @@ from hourmill.functions.casting import parse_row_number
 from hourmill.functions.csv_text import DIALECT
 from hourmill.sources import files
 from hourmill.sources.catalog import checked_name, create_database_of
-from hourmill.sources.tables import MAX_BATCH_BYTES
+from hourmill.sources.tables import file_stream_reader
 
 _CSV_OPTIONS = {**DIALECT, "header": "true"}
 _HOUR_FOLDERS = "/".join(f"{name}={'[0-9]' * len(name)}" for name in HOUR_PARTS)
@@ -43,7 +43,8 @@ class LandingArea:
         if not root:
             raise ValueError("a landing area needs a root folder")
         self.spark = spark
-        self.root = root.rstrip("/")
+        # The catalog would take a relative root to lie inside the table's database.
+        self.root = files.qualified(spark, root)
         self.fields = tuple(fields)
         self.file_folders = file_folders
         self._options = {**_CSV_OPTIONS, "basePath": self.root, "pathGlobFilter": "*.[cC][sS][vV]"}
@@ -58,6 +59,11 @@ class LandingArea:
         schema = text_schema(["row_no", *self.fields, *extra, *HOUR_PARTS])
         return schema.add("file_id", T.LongType()) if self.file_folders else schema
 
+    def require_root(self) -> None:
+        """Fail if the root is missing, so that a mistyped one cannot make all hours look empty."""
+        if not files.exists(self.spark, self.root):
+            raise FileNotFoundError(f"the landing root {self.root} does not exist")
+
     def hours(self) -> list[str]:
         """The hours that have a folder, oldest first."""
         found = files.matching_paths(self.spark, f"{self.root}/{_HOUR_FOLDERS}")
@@ -81,13 +87,8 @@ class LandingArea:
 
     def stream(self) -> DataFrame:
         """The landing rows of all present and future files, however late they come."""
-        lines = (
-            self.spark.readStream.schema(self.schema())
-            .options(**self._options, maxBytesPerTrigger=MAX_BATCH_BYTES)
-            # By default, a file that looks a week older than the newest one is skipped.
-            .option("maxFileAge", "36500d")
-            .csv(f"{self.root}/{_HOUR_FOLDERS}")
-        )
+        reader = file_stream_reader(self.spark, self.schema()).options(**self._options)
+        lines = reader.csv(f"{self.root}/{_HOUR_FOLDERS}")
         in_real_hour = hour_columns.is_real_hour(hour_columns.key_from_parts())
         return lines.where(in_real_hour).select(self.landing_columns())
 
@@ -98,6 +99,7 @@ class LandingArea:
         return [file_id.alias("file_id"), row_no.alias("row_no"), *self.fields, *HOUR_PARTS]
 
     def _folders(self, hours: Sequence[str] | None) -> list[str]:
+        self.require_root()
         if hours is None:
             return [f"{self.root}/{hour_folder(hour)}" for hour in self.hours()]
         wanted = (f"{self.root}/{hour_folder(hour)}" for hour in sorted(set(hours)))
@@ -116,6 +118,7 @@ class LandingTable:
 
     def create(self) -> None:
         """Declare the table and its database unless they exist."""
+        self.area.require_root()
         create_database_of(self.spark, self.name)
         options = ", ".join(f"{option} = :{option}" for option in _CSV_OPTIONS)
         self.spark.sql(

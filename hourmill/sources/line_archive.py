@@ -32,17 +32,17 @@ def is_data_line() -> Column:
     return (F.col("line_no") != 1) & ~is_blank(F.col("line_text"))
 
 
-def restore_files(lines: DataFrame, area: LandingArea, header: Sequence[str]) -> None:
+def restore_files(lines: DataFrame, area: LandingArea) -> None:
     """Write the archived files of real hours into a landing area, adding to what is there.
 
-    Every file gets the given field names as its header. A huge file is split into several, and
-    without ``file_folders`` the small files of an hour are combined.
+    A huge file is split into several, and without ``file_folders`` the small files of an hour are
+    combined. So that each still starts with one header line, all get the area's column names.
     """
-    text = F.col("line_text")
+    text, header = F.col("line_text"), ",".join(["row_no", *area.fields])
     # The reader would take a line of tabs for blank; quotes keep it a line with one value.
     protected = F.when(text.rlike(r"\A[\x00-\x20]*+\z"), F.format_string('"%s"', text))
     # Other lines stay as nulls, so that a file without data lines is restored too.
-    line = F.when(is_data_line(), protected.otherwise(text)).alias(",".join(["row_no", *header]))
+    line = F.when(is_data_line(), protected.otherwise(text)).alias(header)
     path = F.col("file_path")
     placed = lines.where(is_in_hour_folder(path)).withColumns(parts_of_path(path))
     folders = area.folder_columns

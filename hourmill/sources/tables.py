@@ -5,6 +5,7 @@ from typing import Any, Protocol
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from hourmill.clock import parse_hour
@@ -44,11 +45,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``NAME.parquet`` as a stream of its present and future files."""
-    reader = spark.readStream.schema(read_table(spark, folder, name).schema)
+    reader = file_stream_reader(spark, read_table(spark, folder, name).schema)
     # Spark streams a single file only if a pattern selects it, hence the braces.
-    return reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(
-        f"{folder}/{{{name}.parquet}}"
-    )
+    return reader.parquet(f"{folder}/{{{name}.parquet}}")
+
+
+def file_stream_reader(spark: SparkSession, schema: StructType) -> DataStreamReader:
+    """A reader that takes files in batches of bounded size, however late they come."""
+    # By default, a file that looks a week older than the newest one is skipped.
+    limits = {"maxBytesPerTrigger": MAX_BATCH_BYTES, "maxFileAge": "36500d"}
+    return spark.readStream.schema(schema).options(**limits)
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:

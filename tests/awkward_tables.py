@@ -19,7 +19,7 @@ ODD_TEXTS = [
     *("y", "N", " 1 ", "2", "true", "1.0", "+4", "007", "-0", "-0.0", "5.", ".5", ".", "+", "e5"),
     *("2.5", "-2.5", "0.49", "1e+05", "2.4E3", "3.2e-05", "1e", "1e+60", "0e99", "1e-99999"),
     *("1e2147483647", "2147483647", "2147483647.5", "-2147483648", "3000000000", "98", "-1", "0"),
-    *("5,400", "45%", "1d", "1f", "0x10", "1 2", "7\t", " 7", "４２", "不明", 'a "b"', "9" * 400),
+    *("5,400", "45%", "1d", "1f", "0x10", "1 2", "7\t", "\u00a07", "４２", "不明", 'a "b"', "9" * 400),
 ]
 ODD_RATIOS = [None, math.nan, math.inf, -math.inf, 0.0, -0.125, 1.0, 1e-30, 29110.0]
 ODD_COUNTS = [None, 0, 0, -1, -11, 9, 10, 11, 13, 25, 98, 121]
@@ -79,7 +79,8 @@ def _landing(rng: random.Random) -> list[tuple]:
     }
     for file_id, changes in contents.items():
         rows += [landing_row(file_id, None, _hour_of(file_id), **change) for change in changes]
-    return [*rows, landing_row(40, 1, "2023023009"), landing_row(41, 1, "2023010124")]
+    unreal = ["2023023009", "2023010124", "202301019", ""]
+    return rows + [landing_row(40 + index, 1, hour) for index, hour in enumerate(unreal)]
 
 
 def _applicants(rng: random.Random) -> list[tuple]:
@@ -101,7 +102,7 @@ def _applicants(rng: random.Random) -> list[tuple]:
         *rows,
         applicant_row(1, None, HOURS[1], **dict.fromkeys(loans.FIELDS)),
         applicant_row(1, 1, "", late_30_59=2**31 - 1, real_estate_loans=-(2**31)),
-        applicant_row(1, 1, "hour 9/x=y", debt_ratio=math.nan),
+        applicant_row(1, 1, " hour 9/x=%41", debt_ratio=math.nan),
     ]
 
 
@@ -112,7 +113,7 @@ def _lines(rng: random.Random) -> list[tuple]:
     names = list(loans.HEADER_NAMES)
     headers = [
         HEADER,
-        "﻿row_no," + ", ".join(names).lower(),
+        "\ufeffrow_no," + ", ".join(names).lower(),
         "," + ",".join(reversed(names)),
         "," + ",".join(names[:-1]),
         HEADER + ",age,",

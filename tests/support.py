@@ -2,6 +2,7 @@
 
 import io
 import math
+import threading
 from collections.abc import Iterable, Sequence
 from contextlib import redirect_stdout
 from pathlib import Path
@@ -33,6 +34,8 @@ SENT = dict(zip(loans.FIELDS, ["0", "0.25", "40", "0", "0.5", "5000", "7", "0",
 TYPED = dict(zip(loans.FIELDS, [False, 0.25, 40, 0, 0.5, 5000, 7, 0, 1, 0, 2]))
 HEADER = ",".join(['""', *(f'"{name}"' for name in loans.HEADER_NAMES)])
 
+_PRINTING = threading.Lock()
+
 
 def landing_row(file_id: int, row_no: int | None, hour: str, **texts: str | None) -> tuple:
     """A row of ``loan_landing`` that differs from ``SENT`` in the given fields."""
@@ -69,7 +72,7 @@ def rows_of(df: DataFrame) -> list[tuple]:
 
 def plan_of(df: DataFrame, mode: str = "formatted") -> str:
     """What ``explain`` prints."""
-    with redirect_stdout(io.StringIO()) as text:
+    with _PRINTING, redirect_stdout(io.StringIO()) as text:
         df.explain(mode)
     return text.getvalue()
 

@@ -67,6 +67,8 @@ def test_query_by_name(spark, tmp_path, awkward_dir, run, capsys):
         "load-hour --landing @/in --landing-table a --table b --hour 2023023000",
         "load-hour --landing @/in --landing-table a",
         "load-hour --landing-table a --table b",
+        "load-hour --landing @/in --landing-table a --database-table without_settings",
+        "load-hour --landing @/mistyped --landing-table a --table b",
         f"backfill --landing @/in --path @/target {SECOND} {FIRST}",
         "query nothing --data @",
     ],

@@ -1,5 +1,7 @@
 """Loading hours from real CSV files. The files and their defects are made up for the tests."""
 
+import os
+
 import pytest
 
 from hourmill import loans
@@ -83,6 +85,20 @@ def test_missing_settings_are_refused(spark, area):
             LandingTable(area, name)
 
 
+def test_relative_root_is_found_through_the_catalog(spark, root, target):
+    area = LandingArea(spark, os.path.relpath(root), loans.FIELDS)
+    assert hourly_load.load_hour(LandingTable(area, unique_name("landing")), target, SECOND) == 1
+
+
+def test_mistyped_root_empties_no_hour(spark, tmp_path):
+    target = HourlyTable(spark, f"{tmp_path}/target", loans.TRACED_SCHEMA)
+    target.append(table(spark, "loan_applicants", [applicant_row(1, 1, FIRST)]))
+    mistyped = LandingArea(spark, f"{tmp_path}/mistyped", loans.FIELDS)
+    with pytest.raises(FileNotFoundError, match="mistyped"):
+        hourly_load.backfill(mistyped, target, FIRST, FIRST)
+    assert target.read().count() == 1
+
+
 def test_registering_all_hours_skips_stray_folders_and_can_be_repeated(source):
     for _ in range(2):
         source.create()

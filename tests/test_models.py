@@ -110,7 +110,7 @@ def test_income_prediction_is_as_good_as_least_squares(spark, data_dir):
     original = inputs.applicants(spark, data_dir)
     assert_same_rows(imputed.select(original.columns).collect(), original.collect())
 
-    frame = imputed.toPandas()
+    frame = imputed.toPandas().astype({"monthly_income": float})
     predictors, known = list(income.PREDICTORS), frame.dropna(subset="monthly_income")
     assert (frame.filled_income == frame.monthly_income.fillna(frame.predicted_income)).all()
     assert (frame.imputed == frame.monthly_income.isna()).all()
@@ -195,8 +195,10 @@ def test_normal_draws_from_almost_nothing(spark, incomes, fill):
     assert (gap.x, gap.imputed) == (fill, fill is not None)
 
 
-def test_normal_draws_stop_at_the_ends_of_the_type(spark):
+def test_normal_draws_stop_at_the_ends_of_the_type_or_at_a_minimum(spark):
     incomes = [2**31 - 1, -(2**31), *[None] * 50]
     rows = applicants_with(spark, *({"monthly_income": value} for value in incomes))
     drawn = impute_normal(rows, "monthly_income", "x").where("imputed")
     assert drawn.agg(F.min("x"), F.max("x")).first() == (-(2**31), 2**31 - 1)
+    floored = impute_normal(rows, "monthly_income", "x", minimum=0).where("imputed")
+    assert floored.agg(F.min("x"), F.max("x")).first() == (0, 2**31 - 1)
