@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourmill.operators.joins import join_on
-from hourmill.workspace import checkpoint
+from hourmill.operators.joins import join_lookup
+from hourmill.workspace import checkpoint_measured
 
 
 def running_total(
@@ -19,23 +19,27 @@ def running_total(
     before it. ``order`` must not have ties within a group.
     """
     # The checkpoint fixes the slice boundaries, which Spark picks anew on every evaluation.
-    sliced = checkpoint(
-        df.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
+    sliced, size = checkpoint_measured(
+        df.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()),
+        n_slices=F.coalesce(F.max("_slice"), F.lit(0)) + 1,
     )
     keys = [*by, "_slice"]
     so_far = (Window.unboundedPreceding, Window.currentRow)
     across_slices = Window.partitionBy(*by).orderBy("_slice").rowsBetween(*so_far)
     within_slice = Window.partitionBy(*keys).orderBy(*order).rowsBetween(*so_far)
+    # By id, each slice gets a task of its own; hashing would pile several onto one.
+    totals = sliced.repartitionById(size["n_slices"], "_slice").withColumn(
+        name, F.sum(weight).over(within_slice)
+    )
+    if size["n_slices"] == 1:
+        return totals.drop("_slice")
     offsets = (
         sliced.groupBy(*keys)
         .agg(F.sum(weight).alias("_total"))
         .select(*keys, (F.sum("_total").over(across_slices) - F.col("_total")).alias("_offset"))
     )
-    return (
-        join_on(sliced, offsets, keys, "inner")
-        .withColumn(name, F.col("_offset") + F.sum(weight).over(within_slice))
-        .drop("_slice", "_offset")
-    )
+    shifted = join_lookup(totals, offsets, keys).withColumn(name, F.col(name) + F.col("_offset"))
+    return shifted.drop("_slice", "_offset")
 
 
 def number_rows(

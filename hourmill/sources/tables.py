@@ -18,7 +18,7 @@ from hourmill.sources import files
 MAX_BATCH_BYTES = 256 * 1024**3
 
 # Opening a file costs more than writing a few rows, so even a small write should use all cores.
-_MANY_FOLDERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+MANY_FOLDERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 # A task that may keep a few files open need not sort its rows by folder first.
 _FEW_FOLDERS = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
 
@@ -80,7 +80,7 @@ def write_folders(
         rows = rows.hint("rebalance", *folders)
     observation = Observation()
     observed = rows.observe(observation, F.count("*").alias("n_rows"), *measures)
-    settings = unless_chosen(rows.sparkSession, _MANY_FOLDERS if rebalance else _FEW_FOLDERS)
+    settings = unless_chosen(rows.sparkSession, MANY_FOLDERS if rebalance else _FEW_FOLDERS)
     with temporary_settings(rows.sparkSession, settings):
         observed.write.partitionBy(*folders).save(path, **{"format": "parquet", **options})
     return observation.get

@@ -11,7 +11,7 @@ from hourmill.operators.imputation import FILL_COLUMNS, Fill, apply_fills, fills
 from hourmill.operators.schedule import hours_before_ticks
 from hourmill.session import temporary_settings, unless_chosen
 from hourmill.sources.landing import LandingArea
-from hourmill.sources.tables import HourlyTable, ParquetTable
+from hourmill.sources.tables import MANY_FOLDERS, HourlyTable, ParquetTable
 from hourmill.streaming.sinks import append_stream, follow_stream, start_stream
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -39,12 +39,14 @@ def ingest_files(area: LandingArea, output: str, interval: str | None = None) ->
     Progress is kept per file, so a file that lands in an hour already loaded is picked up too.
     """
     target = HourlyTable(area.spark, f"{output}/table", loans.TRACED_SCHEMA)
-    # Every batch lists all hour folders, by default in one task for each.
-    n_cores = str(area.spark.sparkContext.defaultParallelism)
-    with temporary_settings(area.spark, unless_chosen(area.spark, {_LISTING_TASKS: n_cores})):
-        writer = loans.as_typed(area.stream()).writeStream.format("parquet").partitionBy("hour_key")
-        query = start_stream(writer.option("path", target.path), output, interval)
-    rows_per_batch = follow_stream(query)
+    # Every batch lists the hour folders and its new files, by default in one task for each.
+    settings = {**MANY_FOLDERS, _LISTING_TASKS: str(area.spark.sparkContext.defaultParallelism)}
+    with temporary_settings(area.spark, unless_chosen(area.spark, settings)):
+        # Without the rebalance, nearly every small CSV file would become a small Parquet file.
+        rows = loans.as_typed(area.stream()).hint("rebalance", "hour_key")
+        writer = rows.writeStream.format("parquet").option("path", target.path)
+        query = start_stream(writer.partitionBy("hour_key"), output, interval)
+        rows_per_batch = follow_stream(query)
     return StreamedLoad(target.read(), rows_per_batch)
 
 

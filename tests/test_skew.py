@@ -72,6 +72,15 @@ def test_running_total_over_many_slices_equals_a_window(spark, as_if_large):
     assert rows_of(sliced) == rows_of(rows.withColumn("total", by_window))
 
 
+def test_each_slice_of_a_running_total_has_its_own_task(spark):
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        sliced = running_total(spark.range(8000), "total", F.lit(1), [], ["id"])
+        assert "hashpartitioning" not in plan_of(sliced)
+        rows = sliced.withColumn("task", F.spark_partition_id()).collect()
+    assert all(row.total == row.id + 1 for row in rows)
+    assert len({row.task for row in rows}) == 8
+
+
 def test_huge_folder_is_written_by_several_tasks(spark, tmp_path):
     rows = lopsided(spark).select(F.coalesce(F.col("key") % 50, F.lit(0)).alias("hour"), "id")
     with temporary_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"}):

@@ -10,6 +10,7 @@ import pytest
 from hourmill import loans
 from hourmill.plans import streams
 from hourmill.plans.index import equivalent_sql
+from hourmill.session import temporary_settings
 from hourmill.sources import tables
 from hourmill.sources.landing import LandingArea
 from hourmill.streaming import loads
@@ -92,6 +93,21 @@ def test_every_file_is_ingested_once_however_late(spark, tmp_path):
     ]
 
 
+def test_ingestion_combines_small_files_and_splits_a_huge_hour(spark, tmp_path):
+    for number in range(16):
+        lines = [csv_line(row, monthly_income=str(row * number)) for row in range(500)]
+        land_file(tmp_path / "landing", HOUR, f"{number}.csv", lines)
+        land_file(tmp_path / "landing", "2023010110", f"{number}.csv", lines[:1])
+    area = LandingArea(spark, f"{tmp_path}/landing", loans.FIELDS)
+
+    with temporary_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"}):
+        load = loads.ingest_files(area, f"{tmp_path}/output")
+
+    assert load.rows_per_batch == {0: 16 * 501}
+    assert len(list(tmp_path.glob(f"output/table/hour_key={HOUR}/*.parquet"))) > 1
+    assert len(list(tmp_path.glob("output/table/hour_key=2023010110/*.parquet"))) == 1
+
+
 def test_ticks_load_straight_from_csv_files(spark, tmp_path):
     land_file(tmp_path / "landing", HOUR, "a.csv", [csv_line(1, serious_dlqin2yrs="Y")])
     ticks = table(spark, "clock_ticks", [("a", "2023-01-01T10:00:03Z", None)])
