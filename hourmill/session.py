@@ -28,7 +28,11 @@ def build_session(
 
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings within a block, and put the session's own back after it."""
+    """Apply SQL settings within a block, and put the session's own back after it.
+
+    Other threads of the session see them too. So this is only for settings that may change in the
+    middle of any query, such as numbers and sizes of tasks.
+    """
     before = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)

@@ -19,8 +19,6 @@ MAX_BATCH_BYTES = 256 * 1024**3
 
 # Opening a file costs more than writing a few rows, so even a small write should use all cores.
 MANY_FOLDERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
-# A task that may keep a few files open need not sort its rows by folder first.
-_FEW_FOLDERS = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
 
 
 class Target(Protocol):
@@ -74,14 +72,13 @@ def write_folders(
     """Write rows into one level of folders per column; return ``n_rows`` and other aggregates.
 
     Rebalancing makes one file of a small folder and splits a huge one among as many tasks as it
-    needs. Without it nothing is shuffled or sorted, which is better for a few folders.
+    needs. Without it nothing is shuffled, which is better for a few folders.
     """
     if rebalance:
         rows = rows.hint("rebalance", *folders)
     observation = Observation()
     observed = rows.observe(observation, F.count("*").alias("n_rows"), *measures)
-    settings = unless_chosen(rows.sparkSession, MANY_FOLDERS if rebalance else _FEW_FOLDERS)
-    with temporary_settings(rows.sparkSession, settings):
+    with temporary_settings(rows.sparkSession, unless_chosen(rows.sparkSession, MANY_FOLDERS)):
         observed.write.partitionBy(*folders).save(path, **{"format": "parquet", **options})
     return observation.get
 

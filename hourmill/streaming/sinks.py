@@ -1,6 +1,7 @@
 """Running a stream into a table so that every batch takes effect exactly once."""
 
 import logging
+import threading
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from hourmill.session import temporary_settings
+from hourmill.session import temporary_settings, unless_chosen
 from hourmill.sources.tables import ParquetTable
 
 log = logging.getLogger(__name__)
@@ -18,6 +19,9 @@ _REPORT_EVERY_SECONDS = 10
 # Every shuffle partition gets a state store. A live table's few keys need only a few of them.
 _SMALL_STATE = {"spark.sql.shuffle.partitions": "8"}
 
+# Streams start one at a time, so that none takes another's temporary settings for the session's.
+_STARTING = threading.Lock()
+
 
 def start_stream(writer: DataStreamWriter, output: str, interval: str | None) -> StreamingQuery:
     """Start a stream, or continue it from the ``progress`` that it saved under ``output``."""
@@ -45,16 +49,17 @@ def follow_stream(query: StreamingQuery) -> dict[int, int]:
 
 
 def append_stream(
-    rows: DataFrame, output: str, interval: str | None, settings: Mapping[str, str] | None = None
+    rows: DataFrame, output: str, interval: str | None, defaults: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Append a stream to the ``table`` under ``output``, and return that table.
 
     Readers see only the files of committed batches, so a batch that runs twice counts once. The
-    stream keeps the ``settings`` that it is started with; the session doesn't.
+    stream runs with the ``defaults`` for settings that the session hasn't chosen itself.
     """
-    table = ParquetTable(rows.sparkSession, f"{output}/table", rows.schema)
+    spark = rows.sparkSession
+    table = ParquetTable(spark, f"{output}/table", rows.schema)
     writer = rows.writeStream.format("parquet").option("path", table.path)
-    with temporary_settings(rows.sparkSession, settings or {}):
+    with _STARTING, temporary_settings(spark, unless_chosen(spark, defaults or {})):
         query = start_stream(writer, output, interval)
     follow_stream(query)
     return table.read()
@@ -64,7 +69,7 @@ def publish_stream(aggregates: DataFrame, output: str, interval: str | None) ->
     """Keep a streaming aggregate's ``LiveTable`` under ``output`` current, and return its rows."""
     table = LiveTable(aggregates.sparkSession, f"{output}/table", aggregates.schema)
     writer = aggregates.writeStream.outputMode("complete").foreachBatch(table.publish)
-    with temporary_settings(aggregates.sparkSession, _SMALL_STATE):
+    with _STARTING, temporary_settings(aggregates.sparkSession, _SMALL_STATE):
         query = start_stream(writer, output, interval)
     follow_stream(query)
     return table.read()
