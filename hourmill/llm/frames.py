@@ -51,12 +51,15 @@ def batches(rows: pa.RecordBatch, max_bytes: int = BATCH_BYTES) -> Iterator[pa.R
 
 
 def map_batches(
-    df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
+    df: DataFrame,
+    work: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: str,
+    max_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Replace each bounded batch of rows, which have a ``text``, by what ``work`` makes of it."""
 
     def run(partition: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (work(batch) for rows in partition for batch in batches(rows))
+        return (work(batch) for rows in partition for batch in batches(rows, max_bytes))
 
     return df.mapInArrow(run, schema)
 

@@ -4,6 +4,7 @@ Only the number of pieces of each length leaves the executors. The plan that is
 counts says where the n-th shortest piece goes, and the pieces are ranked in parallel.
 """
 
+from collections.abc import Sequence
 from functools import partial
 from pathlib import Path
 
@@ -19,6 +20,11 @@ from hourmill.llm.linear_grouping import Batch, plan_batches
 from hourmill.llm.tokens import Encoder
 from hourmill.operators.ranking import running_total
 
+# Groupings to try: the number of groups, and the share of the capacity up to which a piece is small.
+GROUPINGS = ((400, 1 / 3), (128, 1 / 4))
+
+_TOKENIZED_AT_ONCE_BYTES = 6 * 1024**2
+
 
 def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
     """Tokenize documents, end each with ``end_id``, and cut those longer than ``capacity``.
@@ -33,17 +39,18 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int)
         docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text")),
         partial(_cut_batch, tokenizer, capacity, end_id),
         "doc_id long, piece int, start long, length long, ids binary",
+        _TOKENIZED_AT_ONCE_BYTES,
     )
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int, n_groups: int = 400, small_share: float = 0.125
+    pieces: DataFrame, capacity: int, groupings: Sequence[tuple[int, float]] = GROUPINGS
 ) -> DataFrame:
     """Add each piece's ``sequence_id``, from 0, and its ``offset`` there, gapless from 0.
 
     ``pieces`` has ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``; any other length
-    is an error. Equal lengths are placed in the order of ``doc_id`` and ``piece``. See
-    ``plan_batches`` for the method and its two settings.
+    is an error. Equal lengths are placed in the order of ``doc_id`` and ``piece``.
+    ``plan_batches`` makes a plan for each grouping, and that with the fewest sequences is used.
     """
     pieces = settle(pieces.select("length", "doc_id", "piece", F.struct("*").alias("row")))
     counts = np.zeros(capacity + 1, np.int64)
@@ -52,8 +59,9 @@ def pack_pieces(
         if length is None:
             raise ValueError(f"{count} pieces have no length from 1 to {capacity}")
         counts[length] = count
-    places = _places(plan_batches(counts, n_groups, small_share))
-    shared = pieces.sparkSession.sparkContext.broadcast(places)
+    plans = [plan_batches(counts, *grouping) for grouping in groupings]
+    best = min(plans, key=lambda batches: sum(batch.n_sequences for batch in batches))
+    shared = pieces.sparkSession.sparkContext.broadcast(_places(best))
 
     def place(ranks: pa.Array) -> pa.Array:
         first_ranks, table = shared.value

@@ -10,6 +10,7 @@ from hourmill.llm.line_chunks import remove_repeated_chunks
 from hourmill.llm.packing import cut_pieces, pack_pieces
 from hourmill.llm.sharding import assign_shards
 from hourmill.llm.url_filter import judge_urls
+from hourmill.operators.reshape import small_table
 from hourmill.sources.tables import read_table
 
 # Host, path and verdict of the crawl's URL rules.
@@ -42,8 +43,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed or blocked, and by which rule."""
-    listed = F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))
-    rules = spark.range(1, numPartitions=1).select(F.inline(listed)).toDF("host", "path", "verdict")
+    rules = small_table(spark, URL_RULES, "host string, path string, verdict string")
     judged = judge_urls(read_table(spark, data_dir, "pages"), rules)
     return judged.select("page_id", "host", "path", "rule", "verdict")
 

@@ -1,6 +1,7 @@
 """Tokenizing large batches of text by encoding each distinct word only once."""
 
 import json
+import string
 from collections.abc import Sequence
 from itertools import chain
 
@@ -11,38 +12,69 @@ from tokenizers import Tokenizer
 
 from hourmill.llm.arrays import as_binary, as_lists, bounds_of
 
-# Words that an encoder remembers. Beyond that it keeps the earliest half, which has the common ones.
+# Words that an encoder remembers. Beyond that it keeps the earlier half, with the common words.
 MAX_REMEMBERED = 1_500_000
 
-_WORDS_PER_CALL = 4096
+# New words go to the tokenizer in strings of this many, which halves its time.
+_WORDS_PER_STRING = 128
 
 # The last byte but one of each white space character outside ASCII, in UTF-8.
 _INSIDE_WIDE_SPACE = [0x80, 0x81, 0x9A, 0xA0, 0xC2]
 
+_LETTERS = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+
 
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    A byte-level tokenizer never merges a visible character with the white space after it, so a
-    text can be cut there and the parts looked up. Any other tokenizer gets whole texts.
+    A byte-level tokenizer never merges a visible character with the white space after it, or a
+    letter with the punctuation after it. So a text can be cut there, and the parts looked up. Any
+    other tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_words = _splits_before_spaces(json.loads(definition))
+        self._by_words = _is_byte_level(json.loads(definition))
         self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        breaks = set(f" \n{string.punctuation}".encode())
+        for number, token in self._tokenizer.get_added_tokens_decoder().items():
+            self._token_bytes[number] = len(token.content.encode())
+            breaks -= set(token.content.encode())
+        self._breaks = bytes(byte in breaks for byte in range(256))
 
     def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each text has."""
-        parts, bounds = _cut(texts, self._by_words)
-        distinct = parts.dictionary_encode()
-        look_up = self._recall if self._by_words else self._tokenize
-        ids = look_up(distinct.dictionary).take(distinct.indices)
-        return ids.flatten().to_numpy(), np.diff(ids.offsets.to_numpy()[bounds]).astype(np.int64)
+        if not self._by_words:
+            each = [self._encode_whole(text) for text in texts]
+            return np.fromiter(chain(*each), np.uint32), np.array(list(map(len, each)), np.int64)
+        joined, text_bounds = b"".join(texts), bounds_of(list(map(len, texts)))
+        is_cut = self._safe_cuts(joined)
+        is_cut[text_bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        words = as_binary(np.frombuffer(joined, np.uint8), cuts).dictionary_encode()
+        ids = self._recall(words.dictionary).take(words.indices)
+        id_bounds = ids.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
+        return ids.flatten().to_numpy(), np.diff(id_bounds).astype(np.int64)
+
+    def _encode_whole(self, text: bytes) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids
+
+    def _safe_cuts(self, text: bytes) -> np.ndarray:
+        """For each position, and the end, whether no token can span it."""
+        data, is_cut = np.frombuffer(text, np.uint8), np.zeros(len(text) + 1, bool)
+        breaks = np.flatnonzero(np.frombuffer(text.translate(self._breaks), bool)[2:]) + 2
+        last = data[breaks - 1]
+        visible = (last > 0x20) & ~((last > 0x7F) & np.isin(data[breaks - 2], _INSIDE_WIDE_SPACE))
+        is_cut[breaks] = np.where(data[breaks] <= 0x20, visible, _LETTERS[last])
+        return is_cut
 
     def _recall(self, words: pa.Array) -> pa.Array:
+        """The ids of each of some distinct words."""
         if len(self._words) > MAX_REMEMBERED:
             self._words = self._words[: MAX_REMEMBERED // 2]
             self._ids = self._ids[: MAX_REMEMBERED // 2]
@@ -52,20 +84,22 @@ class Encoder:
         places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
-        self._ids = pa.concat_arrays([self._ids, self._tokenize(new)])
+        self._ids = pa.concat_arrays([self._ids, self._encode_words(new)])
         self._words = pa.concat_arrays([self._words, new])
         return self._ids.take(places)
 
-    def _tokenize(self, parts: pa.Array) -> pa.Array:
-        strings, ids = parts.cast(pa.string()).to_pylist(), []
-        for start in range(0, len(strings), _WORDS_PER_CALL):
-            some = strings[start : start + _WORDS_PER_CALL]
-            encoded = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            ids.extend(each.ids for each in encoded)
-        return as_lists(np.fromiter(chain.from_iterable(ids), np.uint32), list(map(len, ids)))
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Encode words in strings of several, joined only where no token can span the joint."""
+        joined = pc.binary_join(as_lists(words, [len(words)]), b"")[0].as_py()
+        joints = bounds_of(pc.binary_length(words).to_numpy())
+        apart = ~self._safe_cuts(joined)[joints]
+        apart[::_WORDS_PER_STRING] = True
+        strings = as_binary(np.frombuffer(joined, np.uint8), joints[apart]).to_pylist()
+        ids = np.fromiter(chain.from_iterable(map(self._encode_whole, strings)), np.uint32)
+        return as_lists(ids, np.diff(np.searchsorted(bounds_of(self._token_bytes[ids]), joints)))
 
 
-def _splits_before_spaces(definition: dict) -> bool:
+def _is_byte_level(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
     return (
         definition.get("normalizer") is None
@@ -73,20 +107,8 @@ def _splits_before_spaces(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and all(
-            token["content"].split() == [token["content"]] and not token.get("rstrip")
+            token["content"].split() == [token["content"]]
+            and not (token.get("rstrip") or token.get("single_word"))
             for token in definition.get("added_tokens", [])
         )
     )
-
-
-def _cut(texts: Sequence[bytes], by_words: bool) -> tuple[pa.Array, np.ndarray]:
-    """The parts of all texts, and the number of each text's first part."""
-    data, text_bounds = np.frombuffer(b"".join(texts), np.uint8), bounds_of(list(map(len, texts)))
-    is_cut = np.zeros(len(data) + 1, bool)
-    if by_words:
-        spaces = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
-        last, before_last = data[spaces - 1], data[spaces - 2]
-        is_cut[spaces] = (last > 0x20) & ~((last > 0x7F) & np.isin(before_last, _INSIDE_WIDE_SPACE))
-    is_cut[text_bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    return as_binary(data, cuts), np.searchsorted(cuts, text_bounds)
