@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourmill.llm.frames import long_array, settle_measured
+from hourmill.llm.frames import counted, long_array, settle
 
 
 @dataclass(frozen=True)
@@ -69,10 +69,10 @@ class BloomCascade:
         )
         while True:
             mistaken = F.col("listed") == (len(levels) % 2 == 0)
-            undecided, found = settle_measured(undecided, n=F.count_if(mistaken))
-            if not found["n"]:
+            undecided, n_mistaken = counted(settle, undecided, mistaken)
+            if not n_mistaken:
                 return cls(tuple(levels))
-            level = BloomFilter.of(undecided.where(mistaken), found["n"], len(levels), n_hashes)
+            level = BloomFilter.of(undecided.where(mistaken), n_mistaken, len(levels), n_hashes)
             levels.append(level)
             undecided = undecided.where(level.passes(F.col("key")))
 

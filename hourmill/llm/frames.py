@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from hourmill.llm.arrays import runs
 from hourmill.session import temporary_settings
-from hourmill.workspace import checkpoint, unique_name
+from hourmill.workspace import checkpoint, new_folder, unique_name
 
 # Tasks work on this much text at a time, or on one longer text.
 BATCH_BYTES = 2 * 1024**2
 
+_BINARY = (pa.binary(), pa.large_binary())
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -36,16 +37,29 @@ def settle(df: DataFrame) -> DataFrame:
     return checkpoint(released)
 
 
-def settle_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Settle ``df`` and take aggregates of it in the same pass."""
+def store(df: DataFrame) -> DataFrame:
+    """Write ``df`` to a new table in the shared folder and read it back.
+
+    Loops with joins need this: a checkpoint keeps Spark's size estimate, which each join squares.
+    """
+    path = new_folder(df.sparkSession, "step")
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def counted(
+    keep: Callable[[DataFrame], DataFrame], df: DataFrame, condition: Column | None = None
+) -> tuple[DataFrame, int]:
+    """``settle`` or ``store`` rows and, in the same pass, count those that meet a condition."""
     observation = Observation()
-    aggregates = [column.alias(name) for name, column in measures.items()]
-    return settle(df.observe(observation, *aggregates)), observation.get
+    count = F.count("*") if condition is None else F.count_if(condition)
+    return keep(df.observe(observation, count.alias("n"))), observation.get.get("n", 0)
 
 
 def batches(rows: pa.RecordBatch, max_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut rows into slices whose ``text`` columns hold about ``max_bytes``. No text is cut."""
-    ends = np.cumsum(pc.binary_length(rows["text"]).to_numpy().astype(np.int64) + 16)
+    """Cut rows into slices whose binary columns hold about ``max_bytes``. No value is cut."""
+    lengths = [pc.binary_length(column) for column in rows.columns if column.type in _BINARY]
+    ends = np.cumsum(np.sum(lengths, axis=0, dtype=np.int64) + 16)
     for start, count in zip(*runs(ends // max_bytes)):
         yield rows.slice(start, count)
 
@@ -56,7 +70,7 @@ def map_batches(
     schema: str,
     max_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """Replace each bounded batch of rows, which have a ``text``, by what ``work`` makes of it."""
+    """Replace each bounded batch of rows by what ``work`` makes of it."""
 
     def run(partition: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (work(batch) for rows in partition for batch in batches(rows, max_bytes))
@@ -108,16 +122,19 @@ def long_array(values: Iterable[int]) -> Column:
     return F.array_remove(F.split(F.lit(",".join(map(str, values))), ","), "").cast("array<long>")
 
 
-def without_spans(spans: Column) -> Column:
-    """The ``text`` without the code points of ``spans``: structs of ``start`` and ``end``."""
+def without_spans(spans: Column, placeholder: str = "") -> Column:
+    """The ``text`` without the code points of ``spans``: structs with ``start`` and ``end``.
+
+    Each span leaves the placeholder behind, with its fields filled in.
+    """
 
-    def cut(text: bytes, spans: Sequence[dict[str, int]] | None) -> str | None:
+    def cut(text: bytes, spans: Sequence[dict[str, Any]] | None) -> str | None:
         if not spans:
             return None
         characters, kept, done = text.decode(), [], 0
-        for start, end in sorted((span["start"], span["end"]) for span in spans):
-            kept.append(characters[done:start])
-            done = max(done, end)
+        for span in sorted(spans, key=lambda span: span["start"]):
+            kept += [characters[done : span["start"]], placeholder.format(**span)]
+            done = max(done, span["end"])
         return "".join([*kept, characters[done:]])
 
     def run(texts: pa.Array, spans: pa.Array) -> pa.Array:

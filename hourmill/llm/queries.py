@@ -2,12 +2,18 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourmill.llm.decontamination import find_contamination
+from hourmill.llm.jaccard_join import jaccard_components
 from hourmill.llm.line_chunks import remove_repeated_chunks
 from hourmill.llm.packing import cut_pieces, pack_pieces
+from hourmill.llm.passages import remove_repeated_passages
+from hourmill.llm.pii import find_personal_data
+from hourmill.llm.pii_patterns import PATTERN_KINDS
+from hourmill.llm.quality_classifier import classify_quality
+from hourmill.llm.quality_rules import judge_quality
 from hourmill.llm.sharding import assign_shards
 from hourmill.llm.url_filter import judge_urls
 from hourmill.operators.reshape import small_table
@@ -22,6 +28,8 @@ URL_RULES = (
 )
 
 N_SHARDS = 40
+N_FOLDS = 5
+GOOD_SCORE = 0.3
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT_ID = 0
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -48,6 +56,36 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
+def similarity_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, linking those that share 85 percent of their four-word shingles."""
+    docs = read_table(spark, data_dir, "documents")
+    return jaccard_components(docs, shingle_words=4, percent=85).drop("row_key")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in each document, with counts and a digest of what patterns found."""
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(each, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(matched, lambda span: span.kind == kind)).cast("long")
+
+    matched = F.filter("spans", lambda span: span.by_pattern)
+    return find_personal_data(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(listed(matched), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts of words and repetition, its perplexity, and whether it is kept."""
+    return judge_quality(read_table(spark, data_dir, "documents")).drop("row_key")
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in forty shards of nearly equal bytes, with a checksum of its text."""
     checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
@@ -63,12 +101,36 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without its passages of fifty words or more that an earlier one holds."""
+    return remove_repeated_passages(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.size("passages").cast("long").alias("n_passages"),
+        "n_removed_chars",
+        F.array_sort(F.array_distinct(F.col("passages").source_id)).alias("source_doc_ids"),
+        "passages",
+        "text",
+    )
+
+
 def line_chunk_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the blocks of lines that occur earlier in the corpus."""
     cleaned = remove_repeated_chunks(read_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "n_lines", "n_removed_lines", "text")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score, learned without the labels of one fifth of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % N_FOLDS == 0
+    trusted = read_table(spark, data_dir, "labels").where((F.col("quality") == 1) & ~held_out)
+    return classify_quality(read_table(spark, data_dir, "documents"), trusted).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"),
+    )
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each tokenized document lies in sequences of 2,048 tokens."""
     return packing_manifest(read_table(spark, data_dir, "documents"))

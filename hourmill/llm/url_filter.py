@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourmill.llm.bloom_cascade import BloomCascade
-from hourmill.llm.frames import long_array, settle, settle_measured
+from hourmill.llm.frames import counted, long_array, settle
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
@@ -40,8 +40,8 @@ def judge_urls(
             "verdict": F.lit(default),
         }
     )
-    listed, size = settle_measured(_listed_keys(rules), n_rules=F.count("*"))
-    n_passes = math.ceil(size["n_rules"] / rules_per_pass)
+    listed, n_rules = counted(settle, _listed_keys(rules))
+    n_passes = math.ceil(n_rules / rules_per_pass)
     for number in range(n_passes):
         chosen = listed.where(F.pmod(F.xxhash64("key"), F.lit(n_passes)) == number)
         judged = _apply_rules(settle(judged) if number else judged, chosen)
