@@ -66,8 +66,8 @@ def fit_tagger(examples: Sequence[Example]) -> SkipChainField:
     return SkipChainField.fit(tokens.graph(), labels[tokens.open], len(_LABELS))
 
 
-def bootstrap_tagger(docs: DataFrame, n_examples: int = 1350) -> SkipChainField:
-    """Train on made-up mentions planted in ``n_examples`` lines, drawn from all of ``docs``."""
+def bootstrap_tagger(docs: DataFrame, n_examples: int = 1000) -> SkipChainField:
+    """Train on made-up mentions planted among at most ``n_examples`` lines of ``docs``."""
     lines = docs.select("doc_id", F.explode(F.split(text_bytes().cast("string"), "\n")).alias("line"))
     usable = lines.where(F.octet_length("line").between(1, _MAX_LINE_BYTES))
     drawn = usable.select(F.xxhash64("doc_id", "line").alias("draw"), "line").orderBy("draw")

@@ -63,12 +63,12 @@ def planted_examples(lines: Sequence[str], n_examples: int, seed: int = 0) -> li
     """Texts with spans in bytes, the same for the same lines. Invented words pad short lines."""
     draw, examples = random.Random(seed), []
     for number in range(n_examples):
-        pieces = [[word] for word in lines[number % len(lines)].split()] if lines else []
-        pieces += [[_word(draw)] for _ in range(24 - len(pieces))]
+        pieces = [[word] for word in re.findall(r"\S+\s+", _carrier(lines, draw))]
+        pieces += [[f"{_word(draw)} "] for _ in range(24 - len(pieces))]
         for scene in (_SCENES[number % len(_SCENES)], draw.choice(_DECOYS)):
             values, places = _values(draw), draw.sample(range(len(pieces) + 1), len(scene))
             for place, mention in sorted(zip(places, scene), reverse=True):
-                punctuation = draw.choice(["", "", ".", ","])
+                punctuation = draw.choice([" ", " ", " ", ". ", ", ", ".\n"])
                 pieces.insert(place, _MARK.split(mention.format(**values) + punctuation))
         examples.append(_assemble(pieces))
     return examples
@@ -82,8 +82,13 @@ def _assemble(pieces: list[list[str]]) -> Example:
         for kind, mention, after in zip(marked[0::3], marked[1::3], marked[2::3]):
             spans.append(Span(kind, len(text), len(text) + len(mention.encode())))
             text += (mention + after).encode()
-        text += b" "
-    return bytes(text[:-1]), spans
+    return bytes(text), spans
+
+
+def _carrier(lines: Sequence[str], draw: random.Random) -> str:
+    """Two lines, the shorter of which often recurs, as headers and footers do."""
+    short, long = sorted(draw.choices(lines or [""], k=2), key=len)
+    return f"{short}\n{long}\n" + f"{short}\n" * draw.choice([0, 0, 1, 3])
 
 
 def _word(draw: random.Random) -> str:

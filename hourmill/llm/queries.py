@@ -1,6 +1,7 @@
 """Ready-made corpus queries: each applies one operator to whole tables in a folder."""
 
 import os
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,10 @@ SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT_ID = 0
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
+# DuckDB SQL that states the results of two of the queries.
+URL_VERDICTS_SQL = (files(__package__) / "sql/url_verdicts.sql").read_text()
+SIMILARITY_COMPONENTS_SQL = (files(__package__) / "sql/similarity_components.sql").read_text()
+
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats benchmark items, which ones, and the spans to remove."""
