@@ -103,13 +103,11 @@ def with_fields(df: DataFrame, struct: Column) -> DataFrame:
     return df.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
-def attach(docs: DataFrame, notes: DataFrame, key: Column | None = None) -> DataFrame:
+def attach(docs: DataFrame, notes: DataFrame) -> DataFrame:
     """Add the columns of ``notes``, which has at most one row per ``row_key``; else nulls."""
-    name = unique_name("note")
-    fields = [column for column in notes.columns if column != "row_key"]
-    packed = notes.select(F.struct("*").alias(name))
-    joined = docs.join(packed, (row_key() if key is None else key) == F.col(name).row_key, "left")
-    return joined.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
+    key, fields = unique_name("key"), notes.drop("row_key").columns
+    keyed = docs.withColumn(key, row_key()).drop(*fields)
+    return keyed.join(notes.withColumnRenamed("row_key", key), key, "left").drop(key)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
