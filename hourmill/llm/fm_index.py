@@ -78,8 +78,7 @@ class FmIndex:
     ) -> tuple[np.ndarray, np.ndarray]:
         """Backward search for the phrases ``symbols[start:start + length]``.
 
-        Returns each phrase's first row in the index and its number of occurrences. A symbol that
-        the text lacks must be given as a negative number.
+        Returns each phrase's first row in the index and its number of occurrences.
         """
         rows = np.array([[0], [self._size]]).repeat(len(starts), axis=1)
         alive, matched = np.arange(len(starts)), 0
@@ -88,7 +87,7 @@ class FmIndex:
             wanted, edges = symbols[starts[alive] + lengths[alive] - matched], rows[:, alive]
             for bit, level in enumerate(self._levels):
                 edges = level.descend(edges, wanted & (1 << bit) != 0)
-            rows[:, alive] = edges = edges * (wanted > 0)
+            rows[:, alive] = edges = edges * ((wanted > 0) & (wanted < 2 ** len(self._levels)))
             alive = alive[(edges[0] < edges[1]) & (lengths[alive] > matched)]
         return rows[0], rows[1] - rows[0]
 

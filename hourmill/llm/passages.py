@@ -106,19 +106,22 @@ class _WindowBlock:
         self.values = rows["doc_id"].to_numpy()[self._owners]
 
     def conclude(self, first_ids: np.ndarray) -> pa.Table:
-        words, rule, repeated = self._words, self._rule, first_ids < self.values
-        source_ids, sources = np.unique(first_ids[repeated], return_inverse=True)
-        # One axis serves all pairs of a source and a document, with room between the documents.
+        """The stretches in which enough min-hashes are old, once for each likely source."""
+        words, rule, old = self._words, self._rule, first_ids < self.values
+        # All documents lie on one axis, with room between them.
         room = 2 * rule.length
         origins = bounds_of(self._counts + room)
-        windows = self._windows[:, repeated] + room * self._owners[repeated] + origins[-1] * sources
+        windows = self._windows[:, old] + room * self._owners[old]
         starts, ends = agreeing_starts(windows, rule.length, rule.min_agreeing)
         starts, ends = merge_intervals(starts, ends - 1 + room)
-        sources, places = np.divmod(starts, origins[-1])
-        owners = np.searchsorted(origins, places, "right") - 1
+        places, source_ids = _likely_sources(windows, first_ids[old], origins[-1], rule)
+        stretches = np.searchsorted(starts, places, "right") - 1
+        stretches, source_ids = np.unique([stretches, source_ids], axis=1)
+        starts, ends = starts[stretches], ends[stretches]
+        owners = np.searchsorted(origins, starts, "right") - 1
 
         # Half a passage more on either side lets verification find the true ends.
-        firsts = places - origins[owners] - rule.length // 2
+        firsts = starts - origins[owners] - rule.length // 2
         lasts = np.minimum(firsts + ends - starts, self._counts[owners]) + rule.shingle_words - 2
         begins = words.starts[words.bounds[owners] + np.maximum(firsts, 0)]
         stops = words.ends[words.bounds[owners] + lasts]
@@ -127,13 +130,29 @@ class _WindowBlock:
             {
                 "doc_id": self._rows["doc_id"].take(owners),
                 "row_key": self._rows["row_key"].take(owners),
-                "source_id": source_ids[sources],
+                "source_id": source_ids,
                 "origin": words.code_points(owners, begins)[0],
                 "text": pa.array(texts, pa.binary()),
             }
         )
 
 
+def _likely_sources(
+    windows: np.ndarray, first_ids: np.ndarray, axis_length: int, rule: PassageRule
+) -> tuple[np.ndarray, np.ndarray]:
+    """Starts of passages, each with a document to compare it with."""
+    distinct, sources = np.unique(first_ids, return_inverse=True)
+    agreed, _ = agreeing_starts(windows + axis_length * sources, rule.length, rule.min_agreeing)
+    sources, agreed = np.divmod(agreed, axis_length)
+    # A passage of stock phrases names many documents. It cannot be older than the latest of them.
+    starts, ends = agreeing_starts(windows, rule.length, rule.n_hashes)
+    starts, ends = merge_intervals(starts, ends - 1 + rule.length)
+    order = np.argsort(windows[1])
+    edges = np.searchsorted(windows[1, order], np.stack([starts, ends], axis=1).ravel())
+    latest = np.maximum.reduceat(np.append(first_ids[order], 0), edges)[::2]
+    return np.append(agreed, starts), np.append(distinct[sources], latest)
+
+
 def _verify(rule: PassageRule, pairs: pa.RecordBatch) -> pa.RecordBatch:
     """Compare candidate passages with the whole texts of their sources."""
     distinct = pairs["source"].dictionary_encode()
