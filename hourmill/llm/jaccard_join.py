@@ -73,7 +73,7 @@ def jaccard_components(
     regions = _divide(_open_members(around, sets, space), space, region_shingles)
     joined = _tiles(regions, region_shingles).groupBy("region", "row", "column")
     links = (
-        copies.select("a", "b")
+        settle(copies.select("a", "b"))
         .union(around.where("linked").select("doc_id", "pivot_id"))
         .union(joined.applyInArrow(lambda tile: _join_tile(space, tile), "a long, b long"))
     )
