@@ -6,7 +6,11 @@ import numpy as np
 
 
 def minimise(
-    gradient: Callable[[np.ndarray], np.ndarray], size: int, n_steps: int, rate: float
+    gradient: Callable[[np.ndarray], np.ndarray],
+    size: int,
+    n_steps: int,
+    rate: float,
+    constrain: Callable[[np.ndarray], None] | None = None,
 ) -> np.ndarray:
     """Adam (Kingma and Ba) from zero weights, with a rate that falls linearly to zero."""
     weights, mean, square = np.zeros((3, size))
@@ -16,4 +20,6 @@ def minimise(
         square += 0.01 * (slope**2 - square)
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
         weights -= rate * (1 - (step - 1) / n_steps) * direction
+        if constrain:
+            constrain(weights)
     return weights

@@ -18,7 +18,7 @@ _DAMPING = 0.25
 
 
 class Graph(NamedTuple):
-    """Tokens with one row of ``features`` per template, and the ends of each kind of edge.
+    """Tokens with one row of ``features`` per template, and the ends of chain and skip edges.
 
     A token begins at most one edge of a kind, and ends at most one.
     """
@@ -63,9 +63,13 @@ class SkipChainField(NamedTuple):
 
     @classmethod
     def fit(
-        cls, graph: Graph, labels: np.ndarray, n_labels: int, n_steps: int = 50, decay: float = 0.3
+        cls, graph: Graph, labels: np.ndarray, n_labels: int, n_steps: int = 50, decay: float = 1.0
     ) -> "SkipChainField":
-        """Maximise the likelihood of the labels under a Gaussian prior on the weights."""
+        """Maximise the likelihood of the labels under a Gaussian prior on the weights.
+
+        Label 0 is the ordinary one. No pair of labels may gain more from a skip edge than two
+        ordinary ones, or else a word that is merely repeated would talk itself into a label.
+        """
         used, features = np.unique(graph.features, return_inverse=True)
         graph = graph._replace(features=features.reshape(graph.features.shape))
         truth = np.eye(n_labels, dtype=np.float32)[:, labels]
@@ -87,8 +91,13 @@ class SkipChainField(NamedTuple):
                 slopes.append((expected - truth[:, begins] @ truth[:, ends].T).ravel())
             return np.concatenate(slopes) + decay * weights
 
+        def constrain(weights: np.ndarray) -> None:
+            skips = weights[-n_labels * n_labels :]
+            skips[above] = skips[above := skips >= skips[0]].mean()
+            np.minimum(skips, skips[0], out=skips)
+
         size = n_labels * (len(used) + len(graph.edges) * n_labels)
-        fitted = unpack(minimise(gradient, size, n_steps, rate=0.3))
+        fitted = unpack(minimise(gradient, size, n_steps, 0.3, constrain))
         emissions = np.zeros((n_labels, N_FEATURES), np.float32)
         emissions[:, used] = fitted.emissions
         return cls(emissions, fitted.transitions)
