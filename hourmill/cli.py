@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hourmill import clock, loans
 from hourmill.jobs import backlog, cleaning, exploration, hourly_load, scheduled_load
-from hourmill.operators.reconcile import reconcile_counts
+from hourmill.jobs.backups import Backups
+from hourmill.jobs.compaction import MAX_FILE_ROWS, DailyTable
+from hourmill.operators.reconcile import control_totals, reconcile_counts
 from hourmill.operators.reshape import small_table
 from hourmill.plans.index import all_queries
 from hourmill.session import build_session
+from hourmill.sources.attempts import AttemptLog
 from hourmill.sources.catalog import CatalogTable
 from hourmill.sources.database import DatabaseSettings, DatabaseTable
 from hourmill.sources.landing import LandingArea, LandingTable
@@ -43,13 +46,15 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _load_hour(spark: SparkSession, options: Namespace) -> None:
     """Append one hour's CSV files to a catalog or database table."""
     source = LandingTable(_area(spark, options), options.landing_table)
-    hourly_load.load_hour(source, _named_table(spark, options), options.hour)
+    hourly_load.load_hour(source, _named_table(spark, options), options.hour, options.verify)
 
 
 def _backfill(spark: SparkSession, options: Namespace) -> None:
     """Replace a range of hours with what their folders hold now."""
     area, target = _area(spark, options), _hourly_table(spark, options)
-    _show(hourly_load.backfill(area, target, options.first, options.last).orderBy("hour_key"))
+    report = hourly_load.backfill(area, target, options.first, options.last)
+    for row in report.orderBy("hour_key").toLocalIterator():
+        print(f"{row.hour_key}: {row.status}, {row.n_rows} rows")
 
 
 def _enqueue(spark: SparkSession, options: Namespace) -> None:
@@ -64,21 +69,26 @@ def _load_next(spark: SparkSession, options: Namespace) -> None:
 
     def load(hour: str) -> int:
         if options.path:
-            return backlog.reload_hours(area.read([hour]), [hour], _hourly_table(spark, options))
+            return backlog.reload_hours(area, [hour], _hourly_table(spark, options))
         target = _named_table(spark, options)
         target.create()
         return hourly_load.append_hour(area.read([hour]), target, hour)
 
     queue, lock = HourQueue(spark, options.queue), LoadLock(spark, options.queue)
-    print(scheduled_load.load_oldest_hour(queue, lock, load))
+    attempts = AttemptLog(spark, f"{options.queue}/attempts")
+    print(scheduled_load.load_oldest_hour(queue, lock, load, options.retry_wait, attempts))
 
 
 def _drain(spark: SparkSession, options: Namespace) -> None:
     """Load all queued hours at once, recording them in a ledger."""
     queue, lock = HourQueue(spark, options.queue), LoadLock(spark, options.queue)
-    landing, target = _area(spark, options).read(), _hourly_table(spark, options)
+    area, target = _area(spark, options), _hourly_table(spark, options)
     ledger = backlog.open_ledger(spark, options.ledger)
-    print(f"loaded {len(scheduled_load.drain_queue(queue, lock, landing, target, ledger))} hour(s)")
+    attempts = AttemptLog(spark, f"{options.queue}/attempts")
+    loaded = scheduled_load.drain_queue(
+        queue, lock, area, target, ledger, options.retry_wait, attempts
+    )
+    print(f"loaded {len(loaded)} hour(s)")
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
@@ -87,13 +97,38 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
 
 
 def _reconcile(spark: SparkSession, options: Namespace) -> int:
-    """Compare row counts of files and target per hour; exit with 1 if they differ."""
-    source, target = loans.as_text(_area(spark, options).read()), _hourly_table(spark, options)
-    counts = reconcile_counts(source, target.read(), "hour_key", grain="hour")
-    differing = counts.where("NOT matches").orderBy("hour_key").take(_SHOWN_ROWS)
-    for row in differing:
-        print(f"{row.hour_key}: {row.source_rows} rows in files, {row.target_rows} in the target")
-    return 1 if differing else 0
+    """Compare files and target by hour, or a keyless table in total; exit with 1 if rows differ."""
+    source, status = loans.as_typed(_area(spark, options).read()), 0
+    if options.path:
+        counts = reconcile_counts(source, _hourly_table(spark, options).read(), "hour_key")
+        for row in counts.where("NOT matches").orderBy("hour_key").toLocalIterator():
+            print(f"{row.hour_key}: {row.source_rows} rows in files, {row.target_rows} in the target")
+            status = 1
+        return status
+    target = loans.with_field_names(_named_table(spark, options).read())
+    for name, measure, sent, stored, *_ in control_totals(source, target, loans.FIELDS).collect():
+        print(f"{name} {measure}: {sent} in files, {stored} in the target")
+        status |= measure == "rows" and sent != stored
+    return status
+
+
+def _backup(spark: SparkSession, options: Namespace) -> None:
+    """Back up the hours of a table that have changed since the last backup."""
+    backups = Backups(spark, options.backups, loans.TRACED_SCHEMA)
+    table = spark.read.schema(loans.TRACED_SCHEMA).parquet(options.path)
+    print(f"took backup {backups.take(table)}")
+
+
+def _restore(spark: SparkSession, options: Namespace) -> None:
+    """Write a table as it stood at one of its backups."""
+    backups = Backups(spark, options.backups, loans.TRACED_SCHEMA)
+    backups.restore(options.number, options.output)
+
+
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Merge the small files of a table that is stored by day."""
+    table = DailyTable(spark, options.daily_path, loans.TRACED_SCHEMA)
+    print(f"replaced {table.compact(options.max_file_rows)} file(s)")
 
 
 def _explore(spark: SparkSession, options: Namespace) -> None:
@@ -114,7 +149,9 @@ def _query(spark: SparkSession, options: Namespace) -> None:
 
 
 def _area(spark: SparkSession, options: Namespace) -> LandingArea:
-    return LandingArea(spark, options.landing, loans.FIELDS)
+    area = LandingArea(spark, options.landing, loans.FIELDS)
+    area.require_root()
+    return area
 
 
 def _hourly_table(spark: SparkSession, options: Namespace) -> HourlyTable:
@@ -122,10 +159,12 @@ def _hourly_table(spark: SparkSession, options: Namespace) -> HourlyTable:
 
 
 def _named_table(spark: SparkSession, options: Namespace) -> Target:
+    if options.daily_path:
+        return DailyTable(spark, options.daily_path, loans.TRACED_SCHEMA)
     if options.table:
-        return CatalogTable(spark, options.table, loans.SCHEMA)
+        return CatalogTable(spark, options.table, loans.SCHEMA, loans.SENDER_NAMES)
     settings = DatabaseSettings.from_session(spark, options.database_table)
-    return DatabaseTable(spark, settings, loans.SCHEMA)
+    return DatabaseTable(spark, settings, loans.SCHEMA, loans.SENDER_NAMES)
 
 
 def _any_table(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -137,6 +176,7 @@ def _any_table(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _show(df: DataFrame) -> None:
+    """Print the start of a result that is, or can be, stored whole. Spark says if there is more."""
     df.show(_SHOWN_ROWS, truncate=False)
 
 
@@ -148,21 +188,18 @@ def _hour(text: str) -> str:
 
 def _build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="hourmill", description=__doc__)
-    parser.add_argument(
-        "--spark-log-level",
-        choices=("ERROR", "WARN", "INFO"),
-        default="ERROR",
-        help="at WARN, Spark reports every file whose header differs from the column names",
-    )
+    parser.add_argument("--spark-log-level", choices=("ERROR", "WARN", "INFO"), default="ERROR")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     meanings = {
         "--landing": "root folder of the CSV files",
         "--landing-table": "catalog name of the table over the CSV files",
-        "--queue": "folder of the queue and its lock",
+        "--queue": "folder of the queue, its lock and the log of attempts",
+        "--backups": "folder of a table's backups",
         "--ledger": "folder of the record of loaded hours",
         "--data": "folder of the feed's tables",
         "--output": "folder to write to",
         "--path": "folder of a typed Parquet table, partitioned by hour",
+        "--daily-path": "folder of a typed Parquet table that is stored by day",
         "--table": "name of a typed table in the catalog",
         "--database-table": "name of a typed table in the database at spark.hourmill.jdbc.url",
     }
@@ -179,19 +216,28 @@ def _build_parser() -> ArgumentParser:
                 choice.add_argument(option, help=meanings[option])
         return subparser
 
-    named = ("--table", "--database-table")
+    named = ("--table", "--database-table", "--daily-path")
     load_hour = add(_load_hour, "--landing", "--landing-table", one_of=named)
     load_hour.add_argument("--hour", type=_hour, help="default: the current UTC hour")
+    load_hour.add_argument("--verify", action="store_true", help="check by how much the table grew")
     backfill = add(_backfill, "--landing", "--path")
     backfill.add_argument("first", type=_hour)
     backfill.add_argument("last", type=_hour)
     enqueue = add(_enqueue, "--queue")
     enqueue.add_argument("--hour", type=_hour, help="default: the UTC hour that just ended")
-    add(_load_next, "--landing", "--queue", one_of=("--path", *named))
-    add(_drain, "--landing", "--queue", "--path", "--ledger")
+    for loader in (
+        add(_load_next, "--landing", "--queue", one_of=("--path", *named)),
+        add(_drain, "--landing", "--queue", "--path", "--ledger"),
+    ):
+        wait = scheduled_load.RETRY_WAIT_SECONDS
+        loader.add_argument("--retry-wait", type=float, default=wait, help="seconds before a retry")
     stream = add(_stream, "--landing", "--output")
     stream.add_argument("--interval", help="such as '5 minutes'; default: stop when caught up")
-    add(_reconcile, "--landing", "--path")
+    add(_reconcile, "--landing", one_of=("--path", *named))
+    add(_backup, "--path", "--backups")
+    add(_restore, "--backups", "--output").add_argument("number", type=int)
+    compact = add(_compact, "--daily-path")
+    compact.add_argument("--max-file-rows", type=int, default=MAX_FILE_ROWS)
     add(_explore, "--output", one_of=("--path", *named))
     add(_clean, "--output", one_of=("--path", *named))
     query = add(_query, "--data")

@@ -1,12 +1,12 @@
-"""Expressions over unparsed CSV lines, for questions that a fixed schema cannot answer."""
+"""Expressions that parse the sender's CSV lines, in files and in archives alike.
+
+Values are separated by commas and may stand in double quotes, with a backslash as the escape.
+Spark's CSV parser fails the job on a line with very many values; these take a line of any length.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The sender's CSV format, as options of Spark's reader. A line with more than maxColumns values
-# fails the job, and a file that has lost its line breaks easily exceeds the default of 20,480.
-DIALECT = {"sep": ",", "quote": '"', "escape": "\\", "maxColumns": "500000"}
-
 # One value with the comma before it. Commas inside leading quotes belong to the value.
 _VALUE = r'(?s),((?:"(?:[^"\\]++|\\.)*+")?[^,]*+)'
 _QUOTED = r'(?s)\A"(.*)" *\z'
@@ -17,25 +17,14 @@ def is_blank(line: Column) -> Column:
     return F.trim(line) == ""
 
 
-def count_values(line: Column) -> Column:
-    """The number of values on a line, empty ones included."""
-    return F.size(_split(line, _with_quotes(line)))
-
-
 def split_values(line: Column) -> Column:
-    """All values of a line, however many, as an array with the quoting removed."""
-    return _split(line, F.transform(_with_quotes(line), _unquote))
-
-
-def _split(line: Column, if_quoted: Column) -> Column:
-    """Most lines have no quotes, and splitting those at every comma is three times as fast."""
-    return F.when(line.contains('"'), if_quoted).otherwise(F.split(line, ","))
-
-
-def _with_quotes(line: Column) -> Column:
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_VALUE))
+    """All values of a line, empty ones included, as an array with the quoting removed."""
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_VALUE))
+    # Most lines have no quotes, and splitting those at every comma is three times as fast.
+    plain = F.split(line, ",")
+    return F.when(line.contains('"'), F.transform(with_quotes, _unquote)).otherwise(plain)
 
 
 def _unquote(value: Column) -> Column:
     unescaped = F.regexp_replace(F.regexp_extract(value, _QUOTED, 1), r'\\(["\\])', "$1")
-    return F.when(value.rlike(_QUOTED), unescaped).otherwise(value)
+    return F.when(value.startswith('"') & value.rlike(_QUOTED), unescaped).otherwise(value)

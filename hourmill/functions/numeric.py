@@ -11,9 +11,14 @@ from pyspark.sql import functions as F
 _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 
 
+def column(name: str) -> Column:
+    """The column of exactly this name, even if it has dots."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def present(name: str) -> Column:
     """A column as a double, with flags as 0/1 and with NaN and infinities as null."""
-    value = F.col(name).cast("double")
+    value = column(name).cast("double")
     # Spark orders NaN above infinity, so one comparison excludes both.
     return F.when(F.abs(value) < math.inf, value)
 
@@ -40,7 +45,7 @@ def nearest_int(value: Column) -> Column:
 
 def row_hash(names: Sequence[str], seed: int = 0) -> Column:
     """A 64-bit hash of some columns in which the position of a null matters."""
-    marked = [part for name in names for part in (F.isnull(name), F.col(name))]
+    marked = [part for name in names for part in (column(name).isNull(), column(name))]
     return F.xxhash64(F.lit(seed), *marked)
 
 

@@ -7,13 +7,13 @@ ledger. A run that stops in between leaves the hour pending, and the next one re
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hourmill import loans
 from hourmill.operators.reshape import small_table
 from hourmill.operators.schedule import next_hours
-from hourmill.operators.selection import select_hours
+from hourmill.sources.landing import Landing, rows_of_hours
 from hourmill.sources.tables import HourlyTable, ParquetTable
 
 log = logging.getLogger(__name__)
@@ -33,7 +33,7 @@ def open_ledger(spark: SparkSession, path: str) -> ParquetTable:
 
 
 def load_pending(
-    landing: DataFrame,
+    landing: Landing,
     hours: DataFrame,
     target: HourlyTable,
     ledger: ParquetTable,
@@ -51,17 +51,20 @@ def load_pending(
 
 
 def commit_hours(
-    landing: DataFrame, hours: Sequence[str], target: HourlyTable, ledger: ParquetTable
-) -> None:
-    """Replace some hours of the target in one write, then record them in the ledger."""
+    landing: Landing, hours: Sequence[str], target: HourlyTable, ledger: ParquetTable
+) -> dict[str, int]:
+    """Replace some hours in one write, then record them in the ledger; return each one's rows."""
     n_rows = reload_hours(landing, hours, target)
-    ledger.append(summarise_hours(target, hours, first_number=ledger.read().count() + 1))
+    entries = summarise_hours(target, hours, first_number=ledger.read().count() + 1)
+    sizes = Observation()
+    ledger.append(entries.observe(sizes, F.collect_list(F.struct("hour_key", "n_rows")).alias("all")))
     log.info("loaded %d rows in %d hours from %s to %s", n_rows, len(hours), hours[0], hours[-1])
+    return dict(sizes.get["all"])
 
 
-def reload_hours(landing: DataFrame, hours: Sequence[str], target: HourlyTable) -> int:
+def reload_hours(landing: Landing, hours: Sequence[str], target: HourlyTable) -> int:
     """Replace some hours of the target with their typed landing rows; return how many rows."""
-    return target.replace_hours(loans.as_typed(select_hours(landing, hours)), hours)
+    return target.replace_hours(loans.as_typed(rows_of_hours(landing, hours)), hours)
 
 
 def summarise_hours(target: HourlyTable, hours: Sequence[str], first_number: int = 1) -> DataFrame:

@@ -2,12 +2,13 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hourmill import loans
 from hourmill.operators.imputation import apply_fills, fills_table, learn_fills
-from hourmill.operators.outliers import find_fences, is_outlier
+from hourmill.operators.outliers import Fences, is_outlier
+from hourmill.operators.quantiles import field_quartiles
 from hourmill.operators.reconcile import require_equal_counts
 from hourmill.operators.reshape import small_table
 from hourmill.operators.summaries import describe, null_profile
@@ -22,16 +23,21 @@ def clean_applicants(applicants: DataFrame, output: str) -> DataFrame:
     """Fill gaps, replace age 0 and drop utilization outliers; return the table ``cleaned``.
 
     All statistics come from the table before any change. They are stored as ``fill_values`` and
-    ``outlier_limits``, and ``row_counts`` has the rows read, dropped and written.
+    ``outlier_limits``, and ``row_counts`` has the rows read, dropped and written. A table with the
+    sender's column names keeps them. It is scanned four times.
     """
-    spark = applicants.sparkSession
-    fills, fences = run_together(
-        spark,
-        lambda: learn_fills(applicants, loans.FILL_RULES),
-        lambda: find_fences(applicants, loans.OUTLIER_FIELD),
-    )
-    dropped = is_outlier(loans.OUTLIER_FIELD, fences)
-    cleaned = write_table(apply_fills(applicants.where(~dropped), fills), f"{output}/cleaned")
+    spark, stored_names = applicants.sparkSession, applicants.columns
+    applicants = loans.with_field_names(applicants)
+    medians = {rule.field_name for rule in loans.FILL_RULES if rule.statistic == "median"}
+    quartiles = field_quartiles(applicants, sorted({*medians, loans.OUTLIER_FIELD}))
+    fills = learn_fills(applicants, loans.FILL_RULES, quartiles)
+    fences = Fences.of(quartiles.get(loans.OUTLIER_FIELD))
+
+    dropped, seen = is_outlier(loans.OUTLIER_FIELD, fences), Observation()
+    counted = applicants.observe(seen, F.count("*").alias("read"), F.count_if(dropped).alias("out"))
+    filled = apply_fills(counted.where(~dropped), fills)
+    renamed = filled.withColumnsRenamed(dict(zip(applicants.columns, stored_names)))
+    cleaned = write_table(renamed, f"{output}/cleaned")
 
     write_table(fills_table(spark, fills), f"{output}/fill_values")
     limits = [(loans.OUTLIER_FIELD, *fences)]
@@ -39,7 +45,7 @@ def clean_applicants(applicants: DataFrame, output: str) -> DataFrame:
         small_table(spark, limits, "field_name string, fence_low double, fence_high double"),
         f"{output}/outlier_limits",
     )
-    counts = (*applicants.agg(F.count("*"), F.count_if(dropped)).first(), cleaned.count())
+    counts = (seen.get["read"], seen.get["out"], seen.get["read"] - seen.get["out"])
     write_table(
         small_table(spark, [counts], "rows_read bigint, rows_dropped bigint, rows_written bigint"),
         f"{output}/row_counts",

@@ -1,55 +1,97 @@
 """The exploratory analysis of a table of loan applicants."""
 
-from collections.abc import Callable
-from functools import reduce
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourmill import loans
-from hourmill.functions.numeric import constant
-from hourmill.operators.frequencies import capped_counts, frequency_table
+from hourmill.operators.frequencies import bars_up_to
 from hourmill.operators.histograms import histogram
-from hourmill.operators.outliers import box_from_quartiles
+from hourmill.operators.outliers import Fences
 from hourmill.operators.quantiles import QUARTILES
-from hourmill.operators.rates import positive_rate, with_label_value
-from hourmill.operators.reshape import named
+from hourmill.operators.reshape import field_values, named
 from hourmill.operators.selection import preview
 from hourmill.operators.summaries import describe, dtype_profile
 from hourmill.sources.tables import write_table
-from hourmill.workspace import run_together
+from hourmill.workspace import checkpoint_measured, run_together
 
 
 def explore_applicants(applicants: DataFrame, report_folder: str) -> DataFrame:
     """Analyse a typed table and write the findings into a new folder; return the table ``report``.
 
     The report has one ``figure`` per ``field_name`` and ``metric``. Beside it lie a preview, the
-    column types, the summary statistics and the numbers behind each chart.
+    column types, the summary statistics and the numbers behind each chart. A table with the
+    sender's column names is reported under those. It is scanned four times: twice for the summary,
+    once for the preview, and once for the frequencies from which everything else follows.
     """
+    spark, rows = applicants.sparkSession, loans.with_field_names(applicants)
+    stored_names = dict(zip(rows.columns, applicants.columns))
 
     def store(name: str, analysis: Callable[..., DataFrame], *arguments: object) -> Callable:
-        return lambda: write_table(analysis(*arguments), f"{report_folder}/{name}")
+        def write() -> DataFrame:
+            found = analysis(*arguments)
+            if "field_name" in found.columns:
+                found = found.replace(stored_names, subset="field_name")
+            return write_table(found, f"{report_folder}/{name}")
 
-    origin = [name for name in ("hour_key", *loans.ROW_KEY) if name in applicants.columns]
-    labelled = with_label_value(applicants, loans.LABEL)
+        return write
+
+    origin = [name for name in ("hour_key", *loans.ROW_KEY) if name in rows.columns]
     summary, *_ = run_together(
-        applicants.sparkSession,
-        store("summary", describe, applicants, loans.FIELDS),
+        spark,
+        lambda: spark.createDataFrame(describe(rows, loans.FIELDS).toArrow()),
         store("preview", preview, applicants, 5, origin),
-        store("column_types", dtype_profile, applicants.select(*loans.FIELDS)),
-        store("histograms", histogram, applicants, loans.HISTOGRAM_FIELDS),
-        store("age_histograms_by_class", histogram, labelled, ["age"], ["label_value"]),
-        store("bar_charts", capped_counts, applicants, loans.BAR_CHART_FIELDS, loans.BAR_CHART_CAP),
+        store("column_types", dtype_profile, applicants.select(*map(stored_names.get, loans.FIELDS))),
+    )
+    counts, n_rows = _frequencies(rows, summary)
+    charted = counts.withColumns(
+        {name: F.when(_is(name), F.col("value")).cast("int") for name in loans.HISTOGRAM_FIELDS}
+    )
+    labelled, weighted = charted.dropna(subset="label_value"), partial(histogram, weight="n_rows")
+    bars = _frequency_table(counts, loans.BAR_CHART_FIELDS)
+    report, *_ = run_together(
+        spark,
+        store("report", _report, summary, counts, n_rows),
+        store("summary", lambda: summary),
+        store("histograms", weighted, charted, loans.HISTOGRAM_FIELDS),
+        store("age_histograms_by_class", weighted, labelled, ["age"], ["label_value"]),
+        store("bar_charts", bars_up_to, bars, loans.BAR_CHART_CAP),
+    )
+    return report
+
+
+def _frequencies(rows: DataFrame, summary: DataFrame) -> tuple[DataFrame, int]:
+    """The rows per field, label and value, and the table's number of rows.
+
+    The outlier field has just the values 1 and 0, for inside and outside of its fences.
+    """
+    fences = Fences.of(summary.where(_is(loans.OUTLIER_FIELD) & (F.col("n_present") > 0)).first())
+    fields = {loans.LABEL, loans.OUTLIER_FIELD, *loans.HISTOGRAM_FIELDS, *loans.COUNTED_FIELDS}
+    labelled = rows.withColumn("label_value", F.col(loans.LABEL).cast("int"))
+    value = F.col("value")
+    grouped = F.when(_is(loans.OUTLIER_FIELD), value.between(*fences).cast("int")).otherwise(value)
+    counts, size = checkpoint_measured(
+        field_values(labelled, sorted(fields), ["label_value"])
+        .groupBy("field_name", "label_value", grouped.alias("value"))
+        .agg(F.count("*").alias("n_rows"), F.min(value).alias("low"), F.max(value).alias("high")),
+        n_applicants=_rows_where(_is(loans.LABEL)),
+    )
+    return counts, size["n_applicants"]
+
+
+def _frequency_table(counts: DataFrame, fields: Sequence[str]) -> DataFrame:
+    return (
+        counts.where(_is(*fields) & F.col("value").isNotNull())
+        .groupBy("field_name", F.col("value").cast("int").alias("field_value"))
+        .agg(F.sum("n_rows").alias("n_rows"))
     )
-    return write_table(_report(applicants, summary), f"{report_folder}/report")
 
 
-def _report(applicants: DataFrame, summary: DataFrame) -> DataFrame:
-    whole = positive_rate(applicants, loans.LABEL).first()
-    quartiles = {row.field_name: row for row in summary.collect() if row.n_present}
-    missing = whole.n_rows - F.col("n_present")
-    counted = [loans.LABEL, *loans.COUNTED_FIELDS]
-    counts = applicants.select(*(F.col(name).cast("int") for name in counted))
+def _report(summary: DataFrame, counts: DataFrame, n_rows: int) -> DataFrame:
+    missing, value = n_rows - F.col("n_present"), F.col("value")
+    defaults = _rows_where(value == 1)
     parts = [
         _as_metrics(
             summary,
@@ -57,25 +99,36 @@ def _report(applicants: DataFrame, summary: DataFrame) -> DataFrame:
             **{name: F.col(f"{name}_value") for name in ("mean", "std", "min", "max")},
             **{name: F.col(name) for name in QUARTILES},
             missing=missing,
-            missing_share=F.try_divide(missing, F.lit(whole.n_rows)),
+            missing_share=F.try_divide(missing, F.lit(n_rows)),
         ),
-        _as_metrics(
-            summary.where(F.col("field_name") == loans.LABEL),
-            positive_rate=constant(whole.default_rate),
+        _field_totals(counts, loans.LABEL, positive_rate=F.try_divide(defaults, F.lit(n_rows))),
+        _field_totals(
+            counts,
+            loans.OUTLIER_FIELD,
+            whisker_low=F.min(F.when(value == 1, F.col("low"))),
+            whisker_high=F.max(F.when(value == 1, F.col("high"))),
+            outliers=_rows_where(value == 0),
         ),
-        _as_metrics(
-            box_from_quartiles(applicants, [loans.OUTLIER_FIELD], quartiles),
-            whisker_low=F.col("whisker_low"),
-            whisker_high=F.col("whisker_high"),
-            outliers=F.col("n_below") + F.col("n_above"),
-        ),
-        frequency_table(counts, counted).select(
+        _frequency_table(counts, [loans.LABEL, *loans.COUNTED_FIELDS]).select(
             "field_name", F.concat(F.lit("count_"), "field_value"), F.col("n_rows").cast("double")
         ),
     ]
     return reduce(DataFrame.union, parts)
 
 
+def _is(*fields: str) -> Column:
+    return F.col("field_name").isin(*fields)
+
+
+def _rows_where(condition: Column) -> Column:
+    return F.coalesce(F.sum(F.when(condition, F.col("n_rows"))), F.lit(0))
+
+
+def _field_totals(counts: DataFrame, field: str, **aggregates: Column) -> DataFrame:
+    totals = counts.where(_is(field)).agg(F.lit(field).alias("field_name"), *named(aggregates))
+    return _as_metrics(totals, **{name: F.col(name) for name in aggregates})
+
+
 def _as_metrics(df: DataFrame, **metrics: Column) -> DataFrame:
     figures = {name: figure.cast("double") for name, figure in metrics.items()}
     wide = df.select("field_name", *named(figures))

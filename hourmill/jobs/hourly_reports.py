@@ -10,6 +10,7 @@ from hourmill.operators.quantiles import quantiles
 from hourmill.operators.reshape import named
 from hourmill.operators.summaries import null_profile
 from hourmill.sources.line_archive import latest_hour, lines_of_hour, parse_lines
+from hourmill.workspace import checkpoint
 
 
 def latest_hour_null_report(lines: DataFrame) -> DataFrame:
@@ -29,20 +30,29 @@ def latest_hour_null_report(lines: DataFrame) -> DataFrame:
 
 
 def hourly_quality_report(typed: DataFrame) -> DataFrame:
-    """The main findings of the exploratory analysis for each hour of typed rows."""
+    """The main findings of the exploratory analysis for each hour of typed rows, in one scan."""
     late = [check.fails() for check in loans.ROW_CHECKS if check.field_name in loans.LATE_DAYS]
-    n_rows = F.count("*")
-    figures = {
-        "n_rows": n_rows,
-        "default_rate": F.count_if(loans.LABEL) / n_rows,
-        "income_missing_share": F.count_if(F.isnull("monthly_income")) / n_rows,
-        "dependents_missing_share": F.count_if(F.isnull("dependents")) / n_rows,
+    counts = {
+        "n_rows": F.count("*"),
+        "n_defaults": F.count_if(loans.LABEL),
+        "n_no_income": F.count_if(F.isnull("monthly_income")),
+        "n_no_dependents": F.count_if(F.isnull("dependents")),
         "n_age_zero": F.count_if(F.col("age") == 0),
         "n_implausible": F.count_if(count_true(late) > 0),
     }
-    medians = quantiles(typed, ["monthly_income"], {"median_income": 0.5}, ["hour_key"])
+    by_income = checkpoint(typed.groupBy("hour_key", "monthly_income").agg(*named(counts)))
+    n_rows = F.sum("n_rows")
+    figures = {
+        "n_rows": n_rows,
+        "default_rate": F.sum("n_defaults") / n_rows,
+        "income_missing_share": F.sum("n_no_income") / n_rows,
+        "dependents_missing_share": F.sum("n_no_dependents") / n_rows,
+        "n_age_zero": F.sum("n_age_zero"),
+        "n_implausible": F.sum("n_implausible"),
+    }
+    medians = quantiles(by_income, ["monthly_income"], {"median_income": 0.5}, ["hour_key"], "n_rows")
     return (
-        typed.groupBy("hour_key")
+        by_income.groupBy("hour_key")
         .agg(*named(figures))
         .join(medians.select("hour_key", "median_income"), "hour_key", "left")
     )

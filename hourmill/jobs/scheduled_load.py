@@ -2,13 +2,16 @@
 
 import logging
 import time
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
 
-from hourmill.jobs.backlog import load_pending
+from hourmill.jobs.backlog import HOURS_PER_COMMIT, commit_hours
 from hourmill.operators.schedule import next_hours, refused_ticks, tick_hours
+from hourmill.sources.attempts import AttemptLog
+from hourmill.sources.landing import Landing
 from hourmill.sources.queue import HourQueue, LoadLock
 from hourmill.sources.tables import HourlyTable, ParquetTable
 
@@ -26,6 +29,10 @@ class RunResult(NamedTuple):
     n_rows: int = 0
 
 
+class HourNotReadyError(RuntimeError):
+    """An hour was still not ready to be loaded at its last attempt."""
+
+
 def enqueue_ticks(ticks: DataFrame, queue: HourQueue) -> DataFrame:
     """Enqueue the hour of every valid tick, and return the ticks that were refused."""
     log.info("enqueued %d new hours", queue.add(tick_hours(ticks)))
@@ -37,6 +44,7 @@ def load_oldest_hour(
     lock: LoadLock,
     load: Callable[[str], int],
     retry_wait_seconds: float = RETRY_WAIT_SECONDS,
+    attempts: AttemptLog | None = None,
 ) -> RunResult:
     """Under the lock, load the oldest queued hour and then take it off the queue.
 
@@ -54,30 +62,68 @@ def load_oldest_hour(
         # Another run may have taken the lock, or even finished the hour, since the first look.
         if not acquired or next_hours(queue.hours()) != oldest:
             return RunResult("busy")
-        n_rows = _load_with_retries(load, hour, retry_wait_seconds)
+        [stored] = _with_retries(oldest, lambda _: {hour: load(hour)}, retry_wait_seconds, attempts)
         queue.remove([hour])
-    return RunResult("loaded" if n_rows else "empty", hour, n_rows)
+    return RunResult("loaded" if stored[hour] else "empty", hour, stored[hour])
 
 
 def drain_queue(
-    queue: HourQueue, lock: LoadLock, landing: DataFrame, target: HourlyTable, ledger: ParquetTable
+    queue: HourQueue,
+    lock: LoadLock,
+    landing: Landing,
+    target: HourlyTable,
+    ledger: ParquetTable,
+    retry_wait_seconds: float = RETRY_WAIT_SECONDS,
+    attempts: AttemptLog | None = None,
+    is_ready: Callable[[str], bool] | None = None,
 ) -> list[str]:
-    """Under the lock, load and dequeue all hours that the ledger lacks; return their keys."""
-    oldest = next_hours(queue.hours())
-    if not oldest:
-        return []
-    with lock.hold(oldest[0]) as acquired:
-        loaded = load_pending(landing, queue.hours(), target, ledger) if acquired else []
-        if loaded:
-            queue.remove(loaded)
+    """Under the lock, load, record and dequeue all queued hours, oldest first; return their keys.
+
+    The queue alone decides what is to do. An hour that is queued again, or still queued after a
+    crash, is replaced by what has landed by now and gets a further entry in the ledger.
+
+    ``is_ready`` is asked before every attempt at an hour; if it says no, the attempt fails and
+    later hours wait. After ``RETRIES`` more failures the error is raised, and the rest stays queued.
+    """
+
+    def load(hours: Sequence[str]) -> dict[str, int]:
+        return commit_hours(landing, hours, target, ledger)
+
+    loaded: list[str] = []
+    if oldest := next_hours(queue.hours()):
+        with lock.hold(oldest[0]) as acquired:
+            while acquired and (hours := next_hours(queue.hours(), HOURS_PER_COMMIT)):
+                for stored in _with_retries(hours, load, retry_wait_seconds, attempts, is_ready):
+                    queue.remove(list(stored))
+                    loaded += sorted(stored)
     return loaded
 
 
-def _load_with_retries(load: Callable[[str], int], hour: str, wait_seconds: float) -> int:
-    for retry in range(1, RETRIES + 1):
+def _with_retries(
+    hours: Sequence[str],
+    load: Callable[[Sequence[str]], Mapping[str, int]],
+    wait_seconds: float,
+    attempts: AttemptLog | None,
+    is_ready: Callable[[str], bool] | None = None,
+) -> Iterator[Mapping[str, int]]:
+    """Load all hours before the first unready one in one go, yielding their rows; then retry."""
+    tries: Counter[str] = Counter()
+    while hours:
+        unready = (at for at, hour in enumerate(hours) if is_ready and not is_ready(hour))
+        n_ready = next(unready, len(hours))
+        tries.update(tried := hours[: n_ready + 1])
+        started = attempts.start({hour: tries[hour] for hour in tried}) if attempts else []
+        stored, failure = {}, HourNotReadyError(f"hour {tried[-1]} is not ready")
         try:
-            return load(hour)
-        except Exception:
-            log.exception("hour %s failed; retry %d of %d follows", hour, retry, RETRIES)
+            stored = load(hours[:n_ready]) if n_ready else {}
+        except Exception as error:
+            failure = error
+        if attempts:
+            attempts.finish(started, stored)
+        if stored:
+            yield stored
+        if hours := hours[len(stored) :]:
+            if tries[hours[0]] > RETRIES:
+                raise failure
+            log.warning("attempt %d at hour %s failed: %s", tries[hours[0]], hours[0], failure)
             time.sleep(wait_seconds)
-    return load(hour)

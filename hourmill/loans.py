@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from hourmill.functions.hours import key_from_parts
-from hourmill.operators.conversion import cast_to_target
+from hourmill.operators.conversion import cast_to_target, stored_names
 from hourmill.operators.imputation import FillRule
+from hourmill.operators.joins import join_lookup
 from hourmill.operators.quality import Limits, RowCheck
 
 # The fields in file order: column name, target type and the name in the sender's header line.
@@ -26,6 +27,7 @@ _LAYOUT = (
 SCHEMA = T.StructType([T.StructField(name, data_type) for name, data_type, _ in _LAYOUT])
 FIELDS = tuple(SCHEMA.names)
 HEADER_NAMES = tuple(header for _, _, header in _LAYOUT)
+SENDER_NAMES = dict(zip(FIELDS, HEADER_NAMES))
 
 # A traced table also says where each row came from.
 TRACED_SCHEMA = T.StructType(
@@ -86,3 +88,15 @@ def as_text(landing: DataFrame, *extra: str) -> DataFrame:
 def as_typed(landing: DataFrame) -> DataFrame:
     """Landing rows in ``TRACED_SCHEMA``; ``NA`` and other text that is no value becomes null."""
     return cast_to_target(as_text(landing), SCHEMA)
+
+
+def unloaded_rows(landing: DataFrame, applicants: DataFrame) -> DataFrame:
+    """The typed landing rows of the files of which a traced table has no row."""
+    loaded = applicants.select("file_id").distinct()
+    return as_typed(join_lookup(landing, loaded, ["file_id"], "left_anti"))
+
+
+def with_field_names(table: DataFrame) -> DataFrame:
+    """A typed table with the names in ``FIELDS``, whether it has those or the sender's."""
+    names = stored_names(table.columns, FIELDS, SENDER_NAMES)
+    return table.withColumnsRenamed({stored: name for name, stored in names.items()})

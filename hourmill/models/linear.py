@@ -21,6 +21,10 @@ INTERCEPT = "intercept"
 _COLUMNS = "term string, weight double"
 
 
+class NotConvergedError(RuntimeError):
+    """A fit stopped at its limit of iterations, so its weights must not be used."""
+
+
 @dataclass(frozen=True)
 class LinearModel:
     """The weight of the intercept and of each term."""
@@ -35,10 +39,15 @@ class LinearModel:
         terms: Mapping[str, Column],
         outcome: str,
     ) -> "LinearModel":
-        """Learn ``outcome`` from the rows that have it. The terms must never be null."""
+        """Learn ``outcome`` from the rows that have it. The terms must never be null.
+
+        A fit that uses up its iterations raises ``NotConvergedError``.
+        """
         known = df.where(F.col(outcome).isNotNull())
         features = array_to_vector(F.array(*terms.values())).alias("features")
         fitted = estimator.fit(known.select(features, F.col(outcome).cast("double").alias("label")))
+        if (n_iterations := fitted.summary.totalIterations) >= estimator.getMaxIter():
+            raise NotConvergedError(f"the fit of {outcome} is unfinished after {n_iterations} steps")
         weights = zip(terms, fitted.coefficients.toArray().tolist(), strict=True)
         return cls({INTERCEPT: fitted.intercept, **dict(weights)})
 

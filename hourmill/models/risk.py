@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 from hourmill import loans
 from hourmill.functions.numeric import clamp, present
 from hourmill.models.linear import INTERCEPT, LinearModel
-from hourmill.operators.conversion import cast_to_target
-from hourmill.operators.joins import join_lookup
 from hourmill.operators.rates import ranking_quality
 from hourmill.operators.reshape import small_table
 from hourmill.sources.tables import write_table
@@ -101,8 +99,7 @@ def score_new_applicants(applicants: DataFrame, landing: DataFrame, output: str)
     train_scorer(applicants).save(spark, f"{output}/model")
     model = LinearModel.load(spark, f"{output}/model")
 
-    new = join_lookup(landing, applicants.select("file_id").distinct(), ["file_id"], "left_anti")
-    scored = cast_to_target(new, loans.SCHEMA).withColumn("risk", risk(model))
+    scored = loans.unloaded_rows(landing, applicants).withColumn("risk", risk(model))
     scores = write_table(scored.select(*loans.ROW_KEY, loans.LABEL, "risk"), f"{output}/scores")
     quality = write_table(ranking_quality(scores, "risk", loans.LABEL), f"{output}/ranking_quality")
     log.info("area under the ROC curve: %s", quality.first().auc)

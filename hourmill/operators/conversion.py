@@ -1,13 +1,13 @@
 """From landed text to the target's columns and types. Nothing here shuffles."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hourmill.functions.casting import MISSING_MARKER, is_marker, parse_as
-from hourmill.functions.numeric import count_true, present
+from hourmill.functions.numeric import column, count_true, present
 
 
 def drop_columns(df: DataFrame, names: str | Iterable[str]) -> DataFrame:
@@ -31,7 +31,21 @@ def na_to_null(
 
 def project_target(df: DataFrame, schema: StructType) -> DataFrame:
     """Keep exactly the target's columns, in its order."""
-    return df.select(*schema.names)
+    return df.select(*map(column, schema.names))
+
+
+def stored_names(
+    columns: Iterable[str], fields: Iterable[str], aliases: Mapping[str, str]
+) -> dict[str, str]:
+    """Each field's column in a table, which may use its alias and any case but must have it."""
+    known = {name.lower(): name for name in columns}
+    found = {
+        field: known.get(field.lower()) or known.get(aliases.get(field, field).lower())
+        for field in fields
+    }
+    if missing := [aliases.get(field, field) for field, name in found.items() if not name]:
+        raise ValueError(f"the table lacks the column(s) {', '.join(missing)}")
+    return found
 
 
 def cast_to_target(df: DataFrame, schema: StructType, strict: bool = False) -> DataFrame:

@@ -16,7 +16,7 @@ from hourmill.operators.quantiles import quantiles
 from hourmill.operators.reconcile import count_both
 from hourmill.operators.reshape import named
 from hourmill.operators.schedule import is_finished, queued_hours
-from hourmill.workspace import checkpoint
+from hourmill.workspace import checkpoint, checkpoint_measured
 
 # How often a scheduled run looks for work.
 SCHEDULING_INTERVAL = timedelta(minutes=5)
@@ -91,6 +91,15 @@ def load_freshness(listing: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def listed_files(listing: DataFrame, landed: DataFrame) -> DataFrame:
+    """The listing of just the files of some rows. The range of their ids reaches its scan."""
+    ids, found = checkpoint_measured(
+        landed.select("file_id").distinct(), low=F.min("file_id"), high=F.max("file_id")
+    )
+    nearby = listing.where(F.col("file_id").between(F.lit(found["low"]), F.lit(found["high"])))
+    return join_lookup(nearby, ids, ["file_id"], "left_semi")
+
+
 def punctuality(landed: DataFrame, listing: DataFrame) -> DataFrame:
     """Split each real hour's rows into those that came on time, late or in unlisted files.
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hourmill.functions.numeric import column
 from hourmill.operators.ranking import number_rows
 from hourmill.operators.reshape import present_values
 from hourmill.operators.selection import filter_at_most
@@ -14,7 +15,7 @@ from hourmill.operators.sketches import frequent_items
 def frequency_table(df: DataFrame, fields: Sequence[str]) -> DataFrame:
     """``n_rows`` for each ``field_name`` and non-null ``field_value``."""
     return (
-        df.unpivot([], list(fields), "field_name", "field_value")
+        df.unpivot([], list(map(column, fields)), "field_name", "field_value")
         .dropna(subset="field_value")
         .groupBy("field_name", "field_value")
         .agg(F.count("*").alias("n_rows"))
@@ -29,7 +30,12 @@ def value_counts(df: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 def capped_counts(df: DataFrame, fields: Sequence[str], cap: float) -> DataFrame:
     """The rows per value up to ``cap``, with a ``bar_no`` in the order of the values."""
-    bars = filter_at_most(frequency_table(df, fields), "field_value", cap)
+    return bars_up_to(frequency_table(df, fields), cap)
+
+
+def bars_up_to(frequencies: DataFrame, cap: float) -> DataFrame:
+    """``capped_counts`` from a ``frequency_table``."""
+    bars = filter_at_most(frequencies, "field_value", cap)
     return number_rows(bars, "bar_no", ["field_name"], ["field_value"])
 
 

@@ -18,13 +18,14 @@ def histogram(
     by: Sequence[str] = (),
     bins: int | None = None,
     shared_bins: bool = False,
+    weight: str | None = None,
 ) -> DataFrame:
     """Count the finite values of each group and field in equal bins from minimum to maximum.
 
     Returns ``bin_no``, ``bin_low``, ``bin_high`` and ``n_rows``, empty bins included. The last bin
     includes the maximum, and a constant field gets one bin of width 1. Without ``bins``, their
     number suits the size and spread of the data. Each group has its own bins unless
-    ``shared_bins`` is set.
+    ``shared_bins`` is set. A row counts as often as its ``weight`` column says.
     """
     if bins is not None and bins < 1:
         raise ValueError("a histogram needs at least one bin")
@@ -38,14 +39,14 @@ def histogram(
 
     wanted = _automatic_bin_count(integral) if bins is None else F.lit(bins)
     layout = (
-        quantiles(df, fields, {"low": 0, "p25": 0.25, "p75": 0.75, "high": 1}, layout_by)
+        quantiles(df, fields, {"low": 0, "p25": 0.25, "p75": 0.75, "high": 1}, layout_by, weight)
         .withColumn("span", F.col("high") - low)
         .select(*layout_keys, low, span, F.when(span > 0, wanted).otherwise(1).alias("n_bins"))
     )
     counts = checkpoint(
-        join_lookup(present_values(df, fields, by), layout, layout_keys)
+        join_lookup(present_values(df, fields, [*by, weight] if weight else by), layout, layout_keys)
         .groupBy(*keys, low, span, n_bins, _bin_of(F.col("value"), integral).alias("bin_no"))
-        .agg(F.count("*").alias("n_rows"))
+        .agg((F.sum(weight) if weight else F.count("*")).alias("n_rows"))
     )
     all_bins = (
         counts.select(*keys, low, span, n_bins)

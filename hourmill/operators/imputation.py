@@ -1,16 +1,17 @@
 """Filling gaps. Fill values are learned once and then applied as constants, without a shuffle."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from decimal import ROUND_HALF_UP, Decimal
 from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from hourmill.functions.numeric import (
     clamp,
+    column,
     constant,
     count_true,
     nearest_int,
@@ -19,8 +20,9 @@ from hourmill.functions.numeric import (
     row_hash,
 )
 from hourmill.operators.quantiles import QUARTILES, quantiles
-from hourmill.operators.reshape import per_field, present_values, small_table
-from hourmill.operators.summaries import moments
+from hourmill.operators.reshape import field_values, per_field, present_values, small_table
+from hourmill.operators.summaries import describe
+from hourmill.workspace import checkpoint
 
 FILL_COLUMNS = "field_name string, statistic string, replaces double, fill_value double"
 
@@ -48,17 +50,28 @@ class Fill(NamedTuple):
         return present(self.field_name).eqNullSafe(constant(self.replaces))
 
 
-def learn_fills(df: DataFrame, rules: Sequence[FillRule]) -> list[Fill]:
+def learn_fills(
+    df: DataFrame,
+    rules: Sequence[FillRule],
+    quartiles: Mapping[str, Row] | None = None,
+    weight: str | None = None,
+) -> list[Fill]:
     """Compute each rule's exact statistic over the field's finite values, placeholders included.
 
-    Medians of integer fields round half away from zero. Of equally frequent values the smallest
-    is the mode.
+    Medians of integer fields round half away from zero; they come from ``quartiles`` if those are
+    known already. Of equally frequent values the smallest is the mode.
     """
-    learners = {"median": _medians, "mode": _modes}
-    learned = {}
-    for statistic in {rule.statistic for rule in rules}:
-        fields = sorted({rule.field_name for rule in rules if rule.statistic == statistic})
-        learned[statistic] = learners[statistic](df, fields)
+    by_median, by_mode = (
+        sorted({rule.field_name for rule in rules if rule.statistic == statistic})
+        for statistic in ("median", "mode")
+    )
+    if quartiles is None and by_median:
+        found = quantiles(df, by_median, {"p50": 0.5}, weight=weight)
+        quartiles = {row.field_name: row for row in found.collect()}
+    learned = {
+        "median": {name: _rounded(df, name, row.p50) for name, row in (quartiles or {}).items()},
+        "mode": _modes(df, by_mode, weight) if by_mode else {},
+    }
     return [Fill(*rule, learned[rule.statistic].get(rule.field_name)) for rule in rules]
 
 
@@ -104,34 +117,49 @@ def impute_normal(
     data_type = df.schema[field].dataType
     draw = nearest_int(draw) if isinstance(data_type, IntegralType) else draw.cast(data_type)
     drawn = value.isNull() & F.lit(mean is not None)
-    return df.withColumns({output: F.when(drawn, draw).otherwise(F.col(field)), "imputed": drawn})
+    filled = F.when(drawn, draw).otherwise(column(field))
+    return df.withColumns({output: filled, "imputed": _marked(df, drawn)})
 
 
 def imputation_impact(df: DataFrame, rules: Sequence[FillRule]) -> DataFrame:
-    """Each filled field's mean, spread and exact quartiles at ``stage`` before and after."""
-    fills = learn_fills(df, rules)
+    """Each filled field's mean, spread and exact quartiles at ``stage`` before and after.
+
+    One scan counts each field's values, and all figures follow from those frequencies.
+    """
+    fields = sorted({rule.field_name for rule in rules})
+    counts = field_values(df, fields).groupBy("field_name", "value").count()
+    own = {name: F.col("counted_field") == name for name in fields}
+    frequencies = checkpoint(counts.toDF("counted_field", "counted_value", "frequency")).withColumns(
+        {n: F.when(own[n], F.col("counted_value")).cast(df.schema[n].dataType) for n in fields}
+    )
+    fills = learn_fills(frequencies, rules, weight="frequency")
     versions, changes = {}, {}
-    for name, filled in _filled_columns(df, fills).items():
-        versions |= {f"before:{name}": F.col(name), f"after:{name}": filled}
+    for name, filled in _filled_columns(frequencies, fills).items():
+        versions |= {f"before:{name}": column(name), f"after:{name}": F.when(own[name], filled)}
         changed = count_true(fill.applies() for fill in fills if fill.field_name == name)
-        changes |= {f"before:{name}": F.lit(False), f"after:{name}": changed > 0}
+        changes |= {f"before:{name}": F.lit(False), f"after:{name}": own[name] & (changed > 0)}
 
     def figures(version: str) -> dict[str, Column]:
-        return {"n_imputed": F.count_if(changes[version]), **moments(present(version))}
+        return {"n_imputed": F.zeroifnull(F.sum(F.when(changes[version], F.col("frequency"))))}
 
-    both = df.withColumns(versions)
+    described = describe(frequencies.withColumns(versions), list(versions), weight="frequency")
     stage, field = (F.split("field_name", ":", 2)[part] for part in (0, 1))
     statistics = ["n_imputed", "n_present", "mean_value", "std_value", *QUARTILES]
     return (
-        per_field(both, versions, figures)
-        .join(quantiles(both, list(versions)).drop("n_present"), "field_name", "left")
+        per_field(frequencies, versions, figures)
+        .join(described, "field_name")
         .select(field.alias("field_name"), stage.alias("stage"), *statistics)
     )
 
 
 def _impute(df: DataFrame, rule: FillRule) -> DataFrame:
-    filled = apply_fills(df, learn_fills(df, [rule]))
-    return filled.withColumn("imputed", F.col("n_imputed") > 0).drop("n_imputed")
+    [fill] = learn_fills(df, [rule])
+    return df.withColumns({**_filled_columns(df, [fill]), "imputed": _marked(df, fill.applies())})
+
+
+def _marked(df: DataFrame, changed: Column) -> Column:
+    """The flag ``imputed``, which stays set in the rows that an earlier step has filled."""
+    return changed | F.col("imputed") if "imputed" in df.columns else changed
 
 
 def _filled_columns(df: DataFrame, fills: Sequence[Fill]) -> dict[str, Column]:
@@ -139,22 +167,19 @@ def _filled_columns(df: DataFrame, fills: Sequence[Fill]) -> dict[str, Column]:
     for fill in fills:
         name = fill.field_name
         value = constant(fill.fill_value).cast(df.schema[name].dataType)
-        columns[name] = F.when(fill.applies(), value).otherwise(columns.get(name, F.col(name)))
+        columns[name] = F.when(fill.applies(), value).otherwise(columns.get(name, column(name)))
     return columns
 
 
-def _medians(df: DataFrame, fields: Sequence[str]) -> dict[str, float]:
-    medians = {}
-    for row in quantiles(df, fields, {"median": 0.5}).collect():
-        median = Decimal(row.median)
-        if isinstance(df.schema[row.field_name].dataType, IntegralType):
-            median = median.to_integral_value(ROUND_HALF_UP)
-        medians[row.field_name] = float(median)
-    return medians
+def _rounded(df: DataFrame, field: str, median: float) -> float:
+    if isinstance(df.schema[field].dataType, IntegralType):
+        return float(Decimal(median).to_integral_value(ROUND_HALF_UP))
+    return median
 
 
-def _modes(df: DataFrame, fields: Sequence[str]) -> dict[str, float]:
+def _modes(df: DataFrame, fields: Sequence[str], weight: str | None) -> dict[str, float]:
     # Spark's mode() would hold a field's whole frequency table in one task.
-    frequencies = present_values(df, fields).groupBy("field_name", "value").count()
+    values = present_values(df, fields, [weight] if weight else []).groupBy("field_name", "value")
+    frequencies = values.agg((F.sum(weight) if weight else F.count("*")).alias("count"))
     best = F.min_by("value", F.struct(-F.col("count"), "value"))
     return dict(frequencies.groupBy("field_name").agg(best).collect())

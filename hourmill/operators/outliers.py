@@ -1,7 +1,7 @@
 """The box-plot rule: a value is an outlier if it lies beyond the fences around the quartiles."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
@@ -26,6 +26,11 @@ class Fences(NamedTuple):
         """The fences for a pair of quartiles."""
         return cls(p25 - reach * (p75 - p25), p75 + reach * (p75 - p25))
 
+    @classmethod
+    def of(cls, quartiles: Row | None, reach: float = REACH) -> "Fences":
+        """The fences for a field's ``p25`` and ``p75``. A field without values has no outliers."""
+        return cls.around(quartiles.p25, quartiles.p75, reach) if quartiles else cls()
+
 
 def box_stats(
     df: DataFrame, fields: Sequence[str], reach: float = REACH, exact: bool = True
@@ -35,17 +40,11 @@ def box_stats(
     Whiskers are the extreme values within the fences. Without ``exact`` the quartiles come from a
     sketch, and everything else follows exactly from them.
     """
-    return box_from_quartiles(df, fields, field_quartiles(df, fields, exact), reach)
-
-
-def box_from_quartiles(
-    df: DataFrame, fields: Sequence[str], quartiles: Mapping[str, Row], reach: float = REACH
-) -> DataFrame:
-    """``box_stats`` in one scan, given the quartiles of the fields that have values."""
+    quartiles = field_quartiles(df, fields, exact)
 
     def figures(name: str) -> dict[str, Column]:
         known, value = quartiles.get(name), present(name)
-        fences = Fences.around(known.p25, known.p75, reach) if known else Fences()
+        fences = Fences.of(known, reach)
         box = {label: constant(known[label] if known else None) for label in QUARTILES}
         inside = F.when(value.between(*fences), value)
         return {
@@ -62,9 +61,8 @@ def box_from_quartiles(
 
 
 def find_fences(df: DataFrame, field: str, reach: float = REACH) -> Fences:
-    """A field's fences, from its exact quartiles. A field without values has no outliers."""
-    known = field_quartiles(df, [field]).get(field)
-    return Fences.around(known.p25, known.p75, reach) if known else Fences()
+    """A field's fences, from its exact quartiles."""
+    return Fences.of(field_quartiles(df, [field]).get(field), reach)
 
 
 def is_outlier(field: str, fences: Fences) -> Column:

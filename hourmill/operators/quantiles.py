@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 
 from hourmill.functions.numeric import count_true
 from hourmill.operators import joins, sketches
-from hourmill.operators.reshape import field_values, named, present_values, small_table
+from hourmill.operators.reshape import field_values, named, small_table
 from hourmill.workspace import checkpoint_measured
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+MOMENTS = ("mean_value", "std_value", "min_value", "max_value")
 
 # These bound the rows of one window whatever the data: 32-bit floats fill at most 570,000
 # buckets, and a bucket of 32-bit integers has fewer distinct values than cells.
@@ -37,11 +38,14 @@ def quantiles(
     fields: Sequence[str],
     probabilities: Mapping[str, float] = QUARTILES,
     by: Sequence[str] = (),
+    weight: str | None = None,
+    with_moments: bool = False,
 ) -> DataFrame:
     """Exact quantiles, interpolated linearly at position p(n-1) of the n finite values.
 
     Returns one row per group and ``field_name`` that has values, with ``n_present`` and one column
-    for each entry of ``probabilities``.
+    for each entry of ``probabilities``. A row counts as often as its ``weight`` column says.
+    ``with_moments`` adds ``MOMENTS`` from the same scans, and the rows of fields without values.
     """
 
     def neighbours(n: Column) -> list[Column]:
@@ -55,8 +59,8 @@ def quantiles(
     if not all(0 <= p <= 1 for p in probabilities.values()):
         raise ValueError("probabilities must lie between 0 and 1")
     columns = {name: interpolate(i, p) for i, (name, p) in enumerate(probabilities.items())}
-    picked = values_at_ranks(df, fields, neighbours, by)
-    return picked.select(*by, "field_name", "n_present", *named(columns))
+    picked = values_at_ranks(df, fields, neighbours, by, weight, with_moments)
+    return picked.withColumns(columns).drop("values")
 
 
 def field_quartiles(df: DataFrame, fields: Sequence[str], exact: bool = True) -> dict[str, Row]:
@@ -99,18 +103,25 @@ def values_at_ranks(
     fields: Sequence[str],
     ranks: Callable[[Column], Sequence[Column]],
     by: Sequence[str] = (),
+    weight: str | None = None,
+    with_moments: bool = False,
 ) -> DataFrame:
     """Pick values by their zero-based rank among the finite values of each group and field.
 
     ``ranks`` turns the number of values into the wanted ranks. The result has the group columns,
     ``field_name``, ``n_present`` and the array ``values``, in the order of the ranks.
     """
-    keys = [*by, "field_name"]
+    keys, totals = [*by, "field_name"], ["n_present", *(MOMENTS if with_moments else ())]
     wanted = ranks(F.col("n_present"))
-    undecided = F.col("low") < F.col("high")
+    undecided = ~F.col("low").eqNullSafe(F.col("high"))
+    values = _bucketed(df, fields, by, weight)
+    if not with_moments:
+        values = values.dropna(subset="value")
 
     # A search says: the value wanted for `slot` has rank `rank` among those from `low` to `high`.
-    searches = _first_searches(_bucketed(df, fields, by), keys, wanted)
+    buckets = _counted_buckets(values, keys, weighted=weight is not None)
+    paired = buckets.select("*", F.posexplode(F.array(*wanted)).alias("slot", "rank"))
+    searches = _holding_rank(paired, [*keys, *totals])
     while True:
         searches, state = checkpoint_measured(
             searches,
@@ -119,48 +130,68 @@ def values_at_ranks(
         )
         if not state["fields"]:
             break
-        values = _bucketed(df, sorted(state["fields"]), by)
-        narrowed = _narrow_searches(values, keys, searches.where(undecided), state["few"])
+        values = _bucketed(df, sorted(state["fields"]), by, weight)
+        narrowed = _narrow_searches(values, keys, totals, searches.where(undecided), state["few"])
         searches = searches.where(~undecided).unionByName(narrowed)
 
     answers = [F.max(F.when(F.col("slot") == slot, F.col("low"))) for slot in range(len(wanted))]
-    return searches.groupBy(*keys, "n_present").agg(F.array(*answers).alias("values"))
+    return searches.groupBy(*keys, *totals).agg(F.array(*answers).alias("values"))
 
 
-def _bucketed(df: DataFrame, fields: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """The finite values, each with a bucket number that never falls as the value rises."""
+def _bucketed(
+    df: DataFrame, fields: Sequence[str], by: Sequence[str], weight: str | None
+) -> DataFrame:
+    """Each value with a bucket number that never falls as it rises, and how often it counts."""
     value = F.col("value")
     magnitude = (F.log2(F.abs(value)) + _LOG2_OFFSET) * _BUCKETS_PER_DOUBLING
     bucket = F.coalesce(F.floor(F.signum(value) * magnitude), F.lit(0))
-    return present_values(df, fields, by).withColumn("bucket", bucket)
-
-
-def _first_searches(values: DataFrame, keys: list[str], wanted: Sequence[Column]) -> DataFrame:
-    buckets = values.groupBy(*keys, "bucket").agg(F.count("*").alias("n"), *_extent())
-    counted = buckets.withColumns(
-        {"n_present": F.sum("n").over(Window.partitionBy(*keys)), "before": _count_before(keys)}
-    )
-    paired = counted.select("*", F.posexplode(F.array(*wanted)).alias("slot", "rank"))
-    return _holding_rank(paired, keys)
+    n = F.when(value.isNull(), 0).otherwise(F.col(weight) if weight else 1)
+    values = field_values(df, fields, [*by, weight] if weight else by)
+    return values.select(*by, "field_name", value, bucket.alias("bucket"), n.alias("n"))
+
+
+def _counted_buckets(values: DataFrame, keys: list[str], weighted: bool) -> DataFrame:
+    """Each bucket with its field's totals. Spark computes the moments only if they are used."""
+    n, value, field = F.col("n"), F.col("value"), Window.partitionBy(*keys)
+    within = F.sum(n) * F.var_pop(value)
+    if weighted:
+        # Squares are taken around the bucket's edge, where they are too small to lose the spread.
+        exponent = F.abs("bucket") / _BUCKETS_PER_DOUBLING - _LOG2_OFFSET
+        excess = value - F.signum("bucket") * F.pow(2, exponent)
+        spread = F.sum(n * excess * excess) - F.try_divide(F.sum(n * excess) ** 2, F.sum(n))
+        within = F.when((F.min(value) < F.max(value)) & (spread > 0), spread).otherwise(0)
+    sums = {"n": F.sum(n), "total": F.sum(n * value), "within": within}
+    totals = {
+        "before": _count_before(keys),
+        "n_present": F.sum(n).over(field),
+        "mean_value": F.try_divide(F.sum("total").over(field), F.sum(n).over(field)),
+        "min_value": F.min("low").over(field),
+        "max_value": F.max("high").over(field),
+    }
+    squares = F.col("within") + n * (F.try_divide("total", n) - F.col("mean_value")) ** 2
+    variance = F.try_divide(F.sum(squares).over(field), F.col("n_present") - 1)
+    buckets = values.groupBy(*keys, "bucket").agg(*named(sums), *_extent())
+    return buckets.withColumns(totals).withColumn("std_value", F.sqrt(variance))
 
 
 def _narrow_searches(
-    values: DataFrame, keys: list[str], searches: DataFrame, few: bool
+    values: DataFrame, keys: list[str], totals: list[str], searches: DataFrame, few: bool
 ) -> DataFrame:
     if few:
-        values, searches = values.withColumn("n", F.lit(1)), F.broadcast(searches)
+        searches = F.broadcast(searches)
     else:
         # Equal values are merged before the shuffle, so a frequent one cannot overload a task.
-        values = values.groupBy(*values.columns).agg(F.count("*").alias("n"))
+        values = values.groupBy(*keys, "bucket", "value").agg(F.sum("n").alias("n"))
     value, low, high = F.col("value"), F.col("low"), F.col("high")
     cell = F.floor((value - low) / (high - low) * _CELLS_PER_BUCKET)
     cells = (
         joins.join_on(values, searches, [*keys, "bucket"], "inner")
         .where(value.between(low, high))
-        .groupBy(*keys, "n_present", "slot", "rank", "bucket", cell.alias("cell"))
+        .groupBy(*keys, *totals, "slot", "rank", "bucket", cell.alias("cell"))
         .agg(F.sum("n").alias("n"), *_extent())
     )
-    return _holding_rank(cells.withColumn("before", _count_before([*keys, "slot"])), keys)
+    counted = cells.withColumn("before", _count_before([*keys, "slot"]))
+    return _holding_rank(counted, [*keys, *totals])
 
 
 def _extent() -> list[Column]:
@@ -172,10 +203,10 @@ def _count_before(keys: list[str]) -> Column:
     return F.sum("n").over(rising.rowsBetween(Window.unboundedPreceding, 0)) - F.col("n")
 
 
-def _holding_rank(ranges: DataFrame, keys: list[str]) -> DataFrame:
-    """Keep, for each search, the one range of values that holds its rank."""
+def _holding_rank(ranges: DataFrame, carried: list[str]) -> DataFrame:
+    """Keep, for each search, the one range of values that holds its rank, or the only empty one."""
     return (
         ranges.withColumn("rank", F.col("rank") - F.col("before"))
-        .where((F.col("rank") >= 0) & (F.col("rank") < F.col("n")))
-        .select(*keys, "n_present", "slot", "rank", "bucket", "low", "high")
+        .where(F.col("rank").between(0, F.col("n") - 1) | (F.col("n_present") == 0))
+        .select(*carried, "slot", "rank", "bucket", "low", "high")
     )

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from hourmill.functions.numeric import present
 from hourmill.operators.quantiles import binned_values, equal_count_cuts
 from hourmill.operators.ranking import running_total
+from hourmill.workspace import checkpoint_measured
+
+_PRIOR_ROWS = 10
 
 
 def default_figures(label: str) -> list[Column]:
@@ -65,16 +68,21 @@ def information_value(df: DataFrame, fields: Sequence[str], label: str) -> DataF
 
     This is the measure by which credit scorecards choose their fields: below 0.02 is useless and
     above 0.3 is strong. Unlike a correlation, it is not distorted by outliers and placeholder
-    codes. Half a row of each class is added to every bin that has labelled rows.
+    codes. Each class gets ten more rows, spread like all labelled rows, so that a rare class shows
+    little signal by chance. The value is null unless both classes occur.
     """
-    field = Window.partitionBy("field_name")
-    counts = [F.count_if(F.col("label_value") == value) + 0.5 for value in (0, 1)]
-    good, bad = F.col("good"), F.col("bad")
+    field, good, bad = Window.partitionBy("field_name"), F.col("good"), F.col("bad")
+
+    def share(n: Column) -> Column:
+        added = _PRIOR_ROWS * (good + bad) / F.sum(good + bad).over(field)
+        total = F.sum(n).over(field)
+        return F.when(total > 0, (n + added) / (total + _PRIOR_ROWS))
+
     return (
         with_label_value(_in_deciles(df, fields, label), label)
         .groupBy("field_name", "decile")
-        .agg(counts[0].alias("good"), counts[1].alias("bad"))
-        .withColumns({name: F.col(name) / F.sum(name).over(field) for name in ("good", "bad")})
+        .agg(F.sum(1 - F.col("label_value")).alias("good"), F.sum("label_value").alias("bad"))
+        .withColumns({"good": share(good), "bad": share(bad)})
         .groupBy("field_name")
         .agg(
             F.count("*").alias("n_bins"),
@@ -83,15 +91,34 @@ def information_value(df: DataFrame, fields: Sequence[str], label: str) -> DataF
     )
 
 
+def calibration(df: DataFrame, chance: str, label: str) -> DataFrame:
+    """Predicted against observed rates in each decile of the labelled rows' predicted chances."""
+    n_rows, n_defaults, _ = default_figures(label)
+    observed = F.col("n_defaults") / F.col("n_rows")
+    return (
+        _in_deciles(df.dropna(subset=label), [chance], label)
+        .groupBy("decile")
+        .agg(
+            n_rows,
+            n_defaults,
+            F.min("value").alias(f"min_{chance}"),
+            F.max("value").alias(f"max_{chance}"),
+            F.avg("value").alias("predicted_rate"),
+        )
+        .withColumns({"observed_rate": observed, "gap": F.col("predicted_rate") - observed})
+    )
+
+
 def missing_patterns(df: DataFrame, fields: Sequence[str], label: str) -> DataFrame:
     """The size and default rate of each combination of missing fields that occurs."""
     flags = [present(name).isNull().alias(name) for name in fields]
     listed = F.concat_ws(",", *(F.when(F.col(name), name) for name in fields))
-    patterns = df.groupBy(*flags).agg(*default_figures(label))
+    counted = df.groupBy(*flags).agg(*default_figures(label))
+    patterns, whole = checkpoint_measured(counted, total=F.sum("n_rows"))
     return patterns.select(
         F.when(listed == "", "none").otherwise(listed).alias("missing_fields"),
         "n_rows",
-        (F.col("n_rows") / df.count()).alias("row_share"),
+        (F.col("n_rows") / (whole["total"] or 1)).alias("row_share"),
         "default_rate",
     )
 

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hourmill.functions.numeric import column, present
 from hourmill.operators.conversion import fractional_columns, nonfinite_to_null
 from hourmill.operators.joins import join_lookup, salted_join
 from hourmill.operators.reshape import per_field
@@ -35,16 +36,40 @@ def require_equal_counts(source: DataFrame, target: DataFrame, key: str) -> None
         )
 
 
-def reconcile_counts(source: DataFrame, target: DataFrame, key: str, grain: str) -> DataFrame:
-    """Compare row counts per value of a text key, and overall in a row of grain ``total``."""
-    per_key = count_both(source, target, [key])
-    total = per_key.agg(*(F.coalesce(F.sum(side), F.lit(0)).alias(side) for side in _SIDES))
+def reconcile_counts(
+    source: DataFrame, target: DataFrame, key: str | None = None, grain: str = "key"
+) -> DataFrame:
+    """Compare row counts overall, in a row of grain ``total``, and per value of any text key."""
+    per_key = count_both(source, target, [key] if key else [])
+    sums = (F.coalesce(F.sum(side), F.lit(0)).alias(side) for side in _SIDES)
+    counts = per_key.agg(F.lit("total").alias("grain"), *sums)
+    if key:
+        keyed = per_key.select(F.lit(grain).alias("grain"), key, *_SIDES)
+        counts = keyed.unionByName(counts.withColumn(key, F.lit("ALL")))
     diff = F.col("source_rows") - F.col("target_rows")
-    return (
-        per_key.select(F.lit(grain).alias("grain"), key, *_SIDES)
-        .union(total.select(F.lit("total"), F.lit("ALL"), *_SIDES))
-        .withColumns({"diff": diff, "matches": diff == 0})
+    return counts.withColumns({"diff": diff, "matches": diff == 0})
+
+
+def control_totals(source: DataFrame, target: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Compare grand totals, in one scan of each side, for a target with neither key nor hour.
+
+    The ``measure`` is ``rows`` for the field ALL, ``present`` for each field's finite values, and
+    ``sum`` for flags and integers. Sums of floats are left out, since rounding would differ.
+    """
+    fractional = fractional_columns(source)
+    totals = {("ALL", "rows"): F.count("*")}
+    for name in fields:
+        totals[name, "present"] = F.count(present(name))
+        if name not in fractional:
+            totals[name, "sum"] = F.coalesce(F.sum(column(name).cast("bigint")), F.lit(0))
+    entries = F.array(*(F.struct(*map(F.lit, key), total) for key, total in totals.items()))
+    sent, stored = (
+        side.agg(entries.alias("all")).select(F.inline("all").alias("field_name", "measure", name))
+        for side, name in ((source, "source_total"), (target, "target_total"))
     )
+    diff = F.col("source_total") - F.col("target_total")
+    compared = sent.join(stored, ["field_name", "measure"])
+    return compared.withColumns({"diff": diff, "matches": diff == 0})
 
 
 def reconcile_rows(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from hourmill.functions.numeric import present
+from hourmill.functions.numeric import column, present
 
 
 def named(columns: Mapping[str, Column]) -> list[Column]:
@@ -34,7 +34,7 @@ def per_field(
 def field_values(df: DataFrame, fields: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per row and ``field_name``, whose ``value`` is a finite double or null."""
     numbers = df.select(*keep, *(present(name).alias(name) for name in fields))
-    return numbers.unpivot(list(keep), list(fields), "field_name", "value")
+    return numbers.unpivot(list(keep), list(map(column, fields)), "field_name", "value")
 
 
 def present_values(df: DataFrame, fields: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

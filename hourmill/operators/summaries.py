@@ -11,10 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hourmill.functions.numeric import present
+from hourmill.functions.numeric import column, present
 from hourmill.operators import sketches
 from hourmill.operators.conversion import fractional_columns
-from hourmill.operators.joins import join_on
 from hourmill.operators.quantiles import QUARTILES, quantiles
 from hourmill.operators.reshape import named, per_field, present_values, small_table
 
@@ -35,12 +34,32 @@ def moments(value: Column) -> dict[str, Column]:
     }
 
 
-def describe(df: DataFrame, fields: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Count, mean, sample standard deviation, extremes and exact quartiles."""
-    keys = [*by, "field_name"]
-    basics = per_field(df, fields, lambda name: moments(present(name)), by)
-    quartiles = quantiles(df, fields, QUARTILES, by).drop("n_present")
-    return join_on(basics, quartiles, keys, "left").select(*keys, *_DESCRIPTION)
+def describe(
+    df: DataFrame, fields: Sequence[str], by: Sequence[str] = (), weight: str | None = None
+) -> DataFrame:
+    """Count, mean, sample standard deviation, extremes and exact quartiles, in about two scans."""
+    found = quantiles(df, fields, QUARTILES, by, weight, with_moments=True)
+    if not by:
+        every_field = small_table(df.sparkSession, zip(fields), "field_name string")
+        found = every_field.join(F.broadcast(found), "field_name", "left").fillna(0, "n_present")
+    return found.select(*by, "field_name", *_DESCRIPTION)
+
+
+def column_profile(df: DataFrame) -> DataFrame:
+    """Each column's name, position and type, with its missing values, mean and extremes."""
+    types = dict(df.dtypes)
+
+    def figures(name: str) -> dict[str, Column]:
+        known = moments(present(name))
+        return {
+            "column_position": F.lit(df.columns.index(name) + 1),
+            "data_type": F.lit(types[name]),
+            "n_rows": F.count("*"),
+            "n_missing": F.count("*") - known["n_present"],
+            **{figure: known[figure] for figure in ("mean_value", "min_value", "max_value")},
+        }
+
+    return per_field(df, df.columns, figures).withColumnRenamed("field_name", "column_name")
 
 
 def describe_approx(df: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -100,7 +119,8 @@ def null_profile(df: DataFrame, fields: Sequence[str], by: Sequence[str] = ()) -
     fractional = fractional_columns(df)
 
     def figures(name: str) -> dict[str, Column]:
-        missing = F.isnull(name) | F.isnan(name) if name in fractional else F.isnull(name)
+        value = column(name)
+        missing = F.isnull(value) | F.isnan(value) if name in fractional else F.isnull(value)
         return {"n_rows": F.count("*"), "n_missing": F.count_if(missing)}
 
     counts = per_field(df, fields, figures, by)

@@ -3,7 +3,6 @@
 import inspect
 from collections.abc import Callable
 from importlib.resources import files
-from importlib.resources.abc import Traversable
 from string import Template
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,16 +39,15 @@ def all_queries() -> dict[str, Query]:
 def equivalent_sql(name: str) -> str | None:
     """DuckDB SQL that gives the same rows as a query, or None if many results would be right.
 
-    It reads the tables as views under their names. ``$name`` in a file stands for the text of
-    ``shared/name.sql``.
+    It reads the tables as views under their names.
     """
     source = _SQL_FOLDER / f"{name}.sql"
-    return _expand(source) if source.is_file() else None
+    return expand_sql(source.read_text(encoding="utf-8")) if source.is_file() else None
 
 
-def _expand(source: Traversable) -> str:
-    template = Template(source.read_text(encoding="utf-8").strip())
-    shared = _SQL_FOLDER / "shared"
-    return template.substitute(
-        {name: _expand(shared / f"{name}.sql") for name in template.get_identifiers()}
-    )
+def expand_sql(text: str) -> str:
+    """Replace each ``$name`` in SQL by the text of ``shared/name.sql``."""
+    template = Template(text.strip())
+    names = template.get_identifiers()
+    shared = (_SQL_FOLDER.joinpath("shared", f"{name}.sql").read_text("utf-8") for name in names)
+    return template.substitute(dict(zip(names, map(expand_sql, shared))))

@@ -32,10 +32,8 @@ def landed_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     return loans.as_typed(landing(spark, data_dir))
 
 
-def landed_files(
-    spark: SparkSession, data_dir: str, root: str, file_folders: bool = False
-) -> LandingArea:
+def landed_files(spark: SparkSession, data_dir: str, root: str) -> LandingArea:
     """The CSV files of the line archive, restored to their hour folders under a new root."""
-    area = LandingArea(spark, root, loans.FIELDS, file_folders)
+    area = LandingArea(spark, root, loans.FIELDS)
     restore_files(read_table(spark, data_dir, "csv_lines"), area)
     return area

@@ -51,8 +51,7 @@ def read_database_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_landing_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read all landed CSV files by position, as text, marking the malformed lines."""
-    root = new_folder(spark, "read_landing_csv")
-    area = inputs.landed_files(spark, data_dir, root, file_folders=True)
+    area = inputs.landed_files(spark, data_dir, new_folder(spark, "read_landing_csv"))
     return loans.as_text(area.read_marked(), "malformed")
 
 
@@ -61,8 +60,8 @@ def read_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "csv_lines")
     placed = lines.withColumn("hour_key", key_from_path(F.col("file_path"))).dropna()
     parsed = parse_by_header(placed, loans.FIELDS, loans.HEADER_NAMES)
-    typed = conversion.cast_to_target(parsed, loans.SCHEMA)
-    return typed.select("file_id", "line_no", "hour_key", *loans.FIELDS, "rearranged")
+    typed = conversion.cast_to_target(parsed.where("NOT repeated_header"), loans.SCHEMA)
+    return typed.select("file_id", "line_no", "hour_key", *loans.FIELDS, "layout")
 
 
 def register_hour_partitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hourmill import loans
 from hourmill.models import income, risk, segments
+from hourmill.operators.rates import calibration
 from hourmill.plans.inputs import applicants, landing
 from hourmill.sources.tables import write_table
 from hourmill.workspace import new_folder
@@ -19,6 +21,11 @@ def score_new_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.score_new_applicants(applicants(spark, data_dir), landing(spark, data_dir), folder)
 
 
+def risk_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted against observed default rates in each tenth of the newly scored applicants."""
+    return calibration(score_new_applicants(spark, data_dir), "risk", loans.LABEL)
+
+
 def impute_income_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing income from each applicant's other answers, storing the error of doing so."""
     imputed = income.impute_income(applicants(spark, data_dir))

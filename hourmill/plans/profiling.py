@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourmill import loans
-from hourmill.jobs import exploration
+from hourmill.jobs import dictionary, exploration
 from hourmill.operators import (
     frequencies,
     histograms,
@@ -26,6 +26,12 @@ def explore_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
     return exploration.explore_applicants(applicants(spark, data_dir), folder)
 
 
+def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each field's names, type, unit and meaning beside its actual range, also as a document."""
+    document = f"{new_folder(spark, 'data_dictionary')}/dictionary.md"
+    return dictionary.publish_dictionary(applicants(spark, data_dir), document)
+
+
 def preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The first rows of the loaded table, the same ones on every run."""
     return selection.preview(applicants(spark, data_dir), n, ["hour_key", *loans.ROW_KEY])

@@ -1,11 +1,12 @@
 WITH bins AS (
-  SELECT field_name, count(*) FILTER (label) + 0.5::DOUBLE AS bad,
-         count(*) FILTER (NOT label) + 0.5::DOUBLE AS good
+  SELECT field_name, count(*) FILTER (label) AS bad, count(*) FILTER (NOT label) AS good,
+         10 * count(*) / sum(count(*)) OVER (PARTITION BY field_name) AS added
   FROM ($applicant_deciles)
   WHERE label IS NOT NULL AND field_name <> 'serious_dlqin2yrs'
   GROUP BY field_name, decile
 ), shares AS (
-  SELECT field_name, bad / sum(bad) OVER field AS b, good / sum(good) OVER field AS g
+  SELECT field_name, (bad + added) / (nullif(sum(bad) OVER field, 0) + 10) AS b,
+         (good + added) / (nullif(sum(good) OVER field, 0) + 10) AS g
   FROM bins
   WINDOW field AS (PARTITION BY field_name)
 )

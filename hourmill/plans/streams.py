@@ -23,7 +23,7 @@ def ingest_stream(spark: SparkSession, data_dir: str, waves: int = 2) -> DataFra
     again from its saved progress after each.
     """
     folder = new_folder(spark, "ingest_stream")
-    area = LandingArea(spark, f"{folder}/landing", loans.FIELDS, file_folders=True)
+    area = LandingArea(spark, f"{folder}/landing", loans.FIELDS)
     lines = read_table(spark, data_dir, "csv_lines")
     wave_of_file = F.pmod(F.xxhash64("file_id"), waves)
     for wave in range(waves):

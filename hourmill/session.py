@@ -1,9 +1,10 @@
 """Starting a Spark session, and adjusting one for a single step."""
 
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -26,6 +27,20 @@ def build_session(
     return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
 
 
+def in_own_session(df: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same table or stream in a copy of its session that has further settings."""
+    if not settings:
+        return df
+    own, view = df.sparkSession.newSession(), f"handed_over_{uuid.uuid4().hex}"
+    for name, value in {**df.sparkSession.conf.getAll, **settings}.items() - own.conf.getAll.items():
+        own.conf.set(name, value)
+    df.createGlobalTempView(view)
+    try:
+        return own.table(f"{own.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        own.catalog.dropGlobalTempView(view)
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings within a block, and put the session's own back after it.

@@ -1,20 +1,26 @@
 """A keyless table in a relational database, reached through JDBC."""
 
-from collections.abc import Iterator
+import logging
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hourmill.operators.conversion import nonfinite_to_null, project_target
+from hourmill.functions.numeric import column
+from hourmill.operators.conversion import nonfinite_to_null, project_target, stored_names
 from hourmill.operators.reshape import empty_table
 from hourmill.sources import files
 from hourmill.sources.catalog import checked_name
 from hourmill.workspace import checkpoint_measured, new_folder, runs_in_one_process, unique_name
 
+log = logging.getLogger(__name__)
+
 SETTINGS_PREFIX = "spark.hourmill.jdbc"
 
 _ROWS_PER_TRIP = 10_000
@@ -69,14 +75,22 @@ class DatabaseSettings:
 
 
 class DatabaseTable:
-    """A typed table without a key. Appends are all or nothing, and reads run in parallel."""
+    """A typed table without a key. Appends are all or nothing, and reads run in parallel.
+
+    An existing table may name its columns by ``aliases``.
+    """
 
     def __init__(
-        self, spark: SparkSession, settings: DatabaseSettings, schema: T.StructType
+        self,
+        spark: SparkSession,
+        settings: DatabaseSettings,
+        schema: T.StructType,
+        aliases: Mapping[str, str] | None = None,
     ) -> None:
         self.spark = spark
         self.settings = settings
         self.schema = schema
+        self.aliases = aliases or {}
 
     def create(self) -> None:
         """Create the table unless it exists."""
@@ -102,22 +116,46 @@ class DatabaseTable:
             self._publish(staging, size["n_rows"])
         return size["n_rows"]
 
-    def read(self) -> DataFrame:
-        """All rows of the table, divided among the connections by their integer columns."""
+    def read(self, ranges_of: str | None = None) -> DataFrame:
+        """All rows of the table under its own names, divided among the connections.
+
+        By default a mix of the integer columns divides them evenly, but each connection scans the
+        whole table. ``ranges_of`` names an evenly spread, indexed integer field instead.
+        """
         options = {**self._options(), "fetchsize": str(_ROWS_PER_TRIP)}
-        url, table = self.settings.url, self.settings.table
-        # This first read also makes Spark load the JDBC classes, which a plain connection needs.
-        stored = self.spark.read.jdbc(url, table, properties=options)
-        if shares := self._reader_shares():
-            stored = self.spark.read.jdbc(url, table, predicates=shares, properties=options)
-        return stored.select(*(F.col(column.name).cast(column.dataType) for column in self.schema))
+        names = self._stored_names()
+        shares = self._range_shares(names[ranges_of]) if ranges_of else self._reader_shares()
+        stored = self.spark.read.jdbc(
+            self.settings.url, self.settings.table, predicates=shares or None, properties=options
+        )
+        return stored.select(*(column(names[c.name]).cast(c.dataType) for c in self.schema))
+
+    def _stored_names(self) -> dict[str, str]:
+        # This read also makes Spark load the JDBC classes, which a plain connection needs.
+        reader = self.spark.read.options(**self._options())
+        columns = reader.jdbc(self.settings.url, self.settings.table).columns
+        return stored_names(columns, self.schema.names, self.aliases)
+
+    def _range_shares(self, name: str) -> list[str]:
+        """Equal ranges of a column, open at both ends; the first also takes the nulls."""
+        with self._connection() as connection:
+            [key] = _quoted(connection, [name])
+            statement = connection.createStatement()
+            ends = statement.executeQuery(f"SELECT MIN({key}), MAX({key}) FROM {self.settings.table}")
+            ends.next()
+            low, high, n = ends.getLong(1), ends.getLong(2), self.settings.connections
+        if not (cuts := sorted({low + (high - low + 1) * part // n for part in range(1, n)})):
+            return []
+        inner = [f"{key} >= {start} AND {key} < {end}" for start, end in pairwise(cuts)]
+        return [f"({key} < {cuts[0]} OR {key} IS NULL)", *inner, f"{key} >= {cuts[-1]}"]
 
     def _reader_shares(self) -> list[str]:
         """Conditions of which every row meets exactly one.
 
         Ranges of one column would leave a bulk file, or a common value, to a single reader.
         """
-        names = [c.name for c in self.schema if isinstance(c.dataType, T.IntegralType)]
+        stored = self._stored_names()
+        names = [stored[c.name] for c in self.schema if isinstance(c.dataType, T.IntegralType)]
         n = self.settings.connections
         if not names or n == 1:
             return []
@@ -132,14 +170,22 @@ class DatabaseTable:
         try:
             yield name
         finally:
-            with self._connection() as connection:
-                connection.createStatement().executeUpdate(f"DROP TABLE {name}")
+            # An error here would make the caller retry, and so store published rows twice.
+            try:
+                self._drop(name)
+            except Py4JError:
+                log.exception("the staging table %s is left over and can be dropped", name)
+
+    def _drop(self, staging: str) -> None:
+        with self._connection() as connection:
+            connection.createStatement().executeUpdate(f"DROP TABLE {staging}")
 
     def _publish(self, staging: str, n_rows: int) -> None:
         """Move one copy of every staged row into the table, in one transaction."""
         with self._connection() as connection:
             columns = ", ".join(_quoted(connection, self.schema.names))
-            move = f"INSERT INTO {self.settings.table} ({columns}) SELECT {columns} FROM {staging}"
+            stored = ", ".join(_quoted(connection, self._stored_names().values()))
+            move = f"INSERT INTO {self.settings.table} ({stored}) SELECT {columns} FROM {staging}"
             statement = connection.createStatement()
             staged = statement.executeQuery(f"SELECT COUNT(*) FROM {staging}")
             staged.next()
@@ -166,6 +212,6 @@ class DatabaseTable:
         return closing(jvm.java.sql.DriverManager.getConnection(self.settings.url, properties))
 
 
-def _quoted(connection: JavaObject, names: list[str]) -> list[str]:
+def _quoted(connection: JavaObject, names: Iterable[str]) -> list[str]:
     quote = connection.getMetaData().getIdentifierQuoteString()
     return [quote + name.replace(quote, 2 * quote) + quote for name in names]

@@ -1,11 +1,12 @@
 """The header lines of a line archive: checking them, and reading files by them.
 
 Reading by position trusts that every file has the agreed layout. Header names are compared without
-the first value, surrounding spaces and ASCII case.
+surrounding spaces and ASCII case.
 """
 
 import string
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ from hourmill.operators.joins import join_lookup
 from hourmill.operators.reshape import named
 from hourmill.sources.line_archive import is_data_line
 
+_A_NUMBER = r'(^|,)[ "+.-]*[0-9]'
+
 
 def check_headers(lines: DataFrame, header: Sequence[str]) -> DataFrame:
     """Give each file's header a ``verdict``: ok, reordered, no_header or different."""
@@ -43,45 +46,62 @@ def check_headers(lines: DataFrame, header: Sequence[str]) -> DataFrame:
 def parse_by_header(lines: DataFrame, fields: Sequence[str], header: Sequence[str]) -> DataFrame:
     """The data lines with each field, as text, taken from where its file's header names it.
 
-    A field that the header lacks is null. A file whose first line has none of the agreed names is
-    read by position, and that line is kept as data. ``rearranged`` marks the lines of all files
-    that reading by position would get wrong.
+    A field may stand anywhere, under its own name or the sender's. ``layout`` says how it was read:
+
+    - ``agreed`` or ``reordered``: line 1 names every field;
+    - ``partial``: it names more than half of them, and the others are null;
+    - ``unmatched``: it is a header that names fewer, so the file is read by position;
+    - ``no_header``: it names no field and holds a number, so it is data and is read by position too.
+
+    ``repeated_header`` marks a later line that names more than half of the fields.
     """
-    positions, values = F.col("positions"), F.col("values")
-    # Null for the files in the agreed order, which the lookup leaves out.
-    has_header = F.array_max(positions) > 0
-    rearranged = F.transform(positions, lambda place: F.when(place > 0, F.get(values, place)))
-    in_order = F.when(has_header, rearranged).otherwise(F.slice(values, 2, len(fields)))
-    texts = {name: F.get(values, index) for index, name in enumerate(fields)}
+    spellings = [(own.lower(), sent.lower()) for own, sent in zip(fields, header, strict=True)]
+    values, layout = F.col("values"), F.coalesce("layout", F.lit("agreed"))
+    texts = {
+        name: F.get(values, F.coalesce(F.get("positions", index), F.lit(index + 1)))
+        for index, name in enumerate(fields)
+    }
+    known = F.array_intersect(_normalised(values), F.lit(sorted({*chain(*spellings)})))
     filled = lines.where(~is_blank(F.col("line_text")))
     return (
-        join_lookup(filled, _departing_layouts(lines, header), ["file_id"], "left")
-        .where((F.col("line_no") != 1) | ~has_header)
+        join_lookup(filled, _departing_layouts(lines, spellings), ["file_id"], "left")
+        .where((F.col("line_no") != 1) | (layout == "no_header"))
         .withColumn("values", split_values(F.col("line_text")))
-        .withColumn("values", in_order)
-        .select(*lines.columns, *named(texts), positions.isNotNull().alias("rearranged"))
+        .withColumns({"layout": layout, "repeated_header": 2 * F.size(known) > len(fields)})
+        .select(*lines.columns, *named(texts), "layout", "repeated_header")
     )
 
 
-def _departing_layouts(lines: DataFrame, header: Sequence[str]) -> DataFrame:
-    """The ``positions`` of the agreed names, 0 for an absent one, in files where they differ."""
+def _departing_layouts(lines: DataFrame, spellings: Sequence[tuple[str, str]]) -> DataFrame:
+    """The other ``layout`` of a file, and if names decide, their ``positions``; -1 is absent."""
+    text = F.ltrim("line_text", F.lit("\ufeff"))
     places = [
-        F.coalesce(F.min(F.when(F.col("name") == name.lower(), F.col("index") + 1)), F.lit(0))
-        for name in header
+        F.coalesce(F.min(F.when(F.col("name").isin(*names), F.col("index"))), F.lit(-1))
+        for names in spellings
     ]
+    positions, n_named = F.col("positions"), F.size(F.array_remove("positions", -1))
+    by_names = 2 * n_named > len(spellings)
+    layout = (
+        F.when(n_named == len(spellings), "reordered")
+        .when(by_names, "partial")
+        .when((n_named == 0) & F.col("has_number"), "no_header")
+        .otherwise("unmatched")
+    )
     return (
-        _header_names(lines)
-        .select("file_id", F.posexplode_outer("names").alias("index", "name"))
-        .groupBy("file_id")
+        lines.where(F.col("line_no") == 1)
+        .select("*", F.posexplode(_normalised(split_values(text))).alias("index", "name"))
+        .groupBy("file_id", text.rlike(_A_NUMBER).alias("has_number"))
         .agg(F.array(*places).alias("positions"))
-        .where(F.col("positions") != F.lit(list(range(1, len(header) + 1))))
+        .where(positions != F.lit(list(range(1, len(spellings) + 1))))
+        .select("file_id", layout.alias("layout"), F.when(by_names, positions).alias("positions"))
     )
 
 
 def _header_names(lines: DataFrame) -> DataFrame:
-    def normalise(name: Column) -> Column:
-        return F.translate(F.trim(name), string.ascii_uppercase, string.ascii_lowercase)
-
     after_first = F.filter(split_values(F.col("line_text")), lambda _, position: position > 0)
-    names = F.transform(after_first, normalise)
-    return lines.where(F.col("line_no") == 1).select("file_id", names.alias("names"))
+    return lines.where("line_no = 1").select("file_id", _normalised(after_first).alias("names"))
+
+
+def _normalised(names: Column) -> Column:
+    upper, lower = string.ascii_uppercase, string.ascii_lowercase
+    return F.transform(names, lambda name: F.translate(F.trim(name), upper, lower))

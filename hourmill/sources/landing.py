@@ -1,13 +1,15 @@
 """The landing area: CSV files in ``yyyy=YYYY/mm=MM/dd=DD/hh=HH/`` folders.
 
-Files have one header line and are read by position: the sender's row number, then the fields.
-Every way of reading them gives *landing rows*: ``file_id``, ``row_no``, the fields as text, and
-``yyyy``, ``mm``, ``dd`` and ``hh``.
+Lines end with LF or CRLF. Line 1 is skipped whatever it holds, and so are blank lines. The others
+are read by position: the sender's row number, then the fields. Every way of reading them gives
+*landing rows*: ``file_id``, ``row_no``, the fields as text, and ``yyyy``, ``mm``, ``dd`` and ``hh``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import batched
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,49 +17,35 @@ from pyspark.sql import types as T
 from hourmill.clock import HOUR_PARTS, hour_folder, hour_parts, is_real_hour
 from hourmill.functions import hours as hour_columns
 from hourmill.functions.casting import parse_row_number
-from hourmill.functions.csv_text import DIALECT
+from hourmill.functions.csv_text import is_blank, split_values
+from hourmill.operators.selection import select_hours
 from hourmill.sources import files
 from hourmill.sources.catalog import checked_name, create_database_of
 from hourmill.sources.tables import file_stream_reader
 
-_CSV_OPTIONS = {**DIALECT, "header": "true"}
+# A file restored from an archive is named by this prefix, its id, an underscore and a part number.
+ARCHIVED_PREFIX = "archived_"
+
+_LINES = T.StructType([T.StructField(name, T.StringType()) for name in ("line", *HOUR_PARTS)])
 _HOUR_FOLDERS = "/".join(f"{name}={'[0-9]' * len(name)}" for name in HOUR_PARTS)
+_CSV = "*.[cC][sS][vV]"
 _PARTITIONS_PER_STATEMENT = 500
 
 
-def text_schema(names: Sequence[str]) -> T.StructType:
-    """A schema in which every column is text."""
-    return T.StructType([T.StructField(name, T.StringType()) for name in names])
-
-
 class LandingArea:
     """Reads the ``.csv`` files of real hour folders, and nothing else that lies under the root.
 
-    ``file_id`` is a hash of the file's path, unless ``file_folders`` says that each file lies in a
-    ``file_id=N`` folder inside its hour.
+    ``file_id`` is a hash of the file's path, or the id in the name of a restored file.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, fields: Sequence[str], file_folders: bool = False
-    ) -> None:
+    def __init__(self, spark: SparkSession, root: str, fields: Sequence[str]) -> None:
         if not root:
             raise ValueError("a landing area needs a root folder")
         self.spark = spark
         # The catalog would take a relative root to lie inside the table's database.
         self.root = files.qualified(spark, root)
         self.fields = tuple(fields)
-        self.file_folders = file_folders
-        self._options = {**_CSV_OPTIONS, "basePath": self.root, "pathGlobFilter": "*.[cC][sS][vV]"}
-
-    @property
-    def folder_columns(self) -> list[str]:
-        """The columns whose values come from folder names."""
-        return [*HOUR_PARTS, "file_id"] if self.file_folders else list(HOUR_PARTS)
-
-    def schema(self, *extra: str) -> T.StructType:
-        """The declared schema. Inferring it would read the hour's parts without their zeros."""
-        schema = text_schema(["row_no", *self.fields, *extra, *HOUR_PARTS])
-        return schema.add("file_id", T.LongType()) if self.file_folders else schema
+        self._options = {"lineSep": "\n", "basePath": self.root, "pathGlobFilter": _CSV}
 
     def require_root(self) -> None:
         """Fail if the root is missing, so that a mistyped one cannot make all hours look empty."""
@@ -73,30 +61,37 @@ class LandingArea:
 
     def read(self, hours: Sequence[str] | None = None) -> DataFrame:
         """The landing rows of some hours, without listing any other folder, or of all hours."""
-        reader = self.spark.read.schema(self.schema()).options(**self._options)
-        return reader.csv(self._folders(hours)).select(self.landing_columns())
+        return self.read_marked(hours).drop("malformed")
 
     def read_marked(self, hours: Sequence[str] | None = None) -> DataFrame:
         """``read`` plus ``malformed``: too few or too many values, or an unreadable row number."""
-        # With column pruning the parser would only notice the loss of values that a query uses.
-        marking = {"columnNameOfCorruptRecord": "_misfit", "columnPruning": "false"}
-        reader = self.spark.read.schema(self.schema("_misfit")).options(**self._options, **marking)
-        malformed = F.col("_misfit").isNotNull() | is_bad_row_number(F.col("row_no"))
-        lines = reader.csv(self._folders(hours))
-        return lines.select(*self.landing_columns(), malformed.alias("malformed"))
+        folders, reader = self._folders(hours), self.spark.read.options(**self._options)
+        rows = self.parse(reader.load(folders, "text", _LINES))
+        # Without any file, Spark would look for the hour's parts in the lines and refuse the scan.
+        found = any(files.any_match(self.spark, f"{folder}/[!._]{_CSV}") for folder in folders)
+        return rows if found else rows.limit(0)
 
     def stream(self) -> DataFrame:
         """The landing rows of all present and future files, however late they come."""
-        reader = file_stream_reader(self.spark, self.schema()).options(**self._options)
-        lines = reader.csv(f"{self.root}/{_HOUR_FOLDERS}")
+        reader = file_stream_reader(self.spark, _LINES).options(**self._options)
+        scan = reader.format("text").load(f"{self.root}/{_HOUR_FOLDERS}")
         in_real_hour = hour_columns.is_real_hour(hour_columns.key_from_parts())
-        return lines.where(in_real_hour).select(self.landing_columns())
-
-    def landing_columns(self) -> list[Column | str]:
-        """The projection from a scan with the declared schema to landing rows."""
-        file_id = F.col("file_id") if self.file_folders else F.xxhash64("_metadata.file_path")
-        row_no = parse_row_number(F.col("row_no"))
-        return [file_id.alias("file_id"), row_no.alias("row_no"), *self.fields, *HOUR_PARTS]
+        return self.parse(scan.where(in_real_hour)).drop("malformed")
+
+    def parse(self, scan: DataFrame) -> DataFrame:
+        """Turn a scan of the files' lines into landing rows, marking the ``malformed`` ones."""
+        name, line = F.col("_metadata.file_name"), F.col("line")
+        named_id = F.split_part(name, F.lit("_"), F.lit(2)).try_cast("bigint")
+        path_id = F.xxhash64("_metadata.file_path")
+        file_id = F.coalesce(F.when(name.startswith(ARCHIVED_PREFIX), named_id), path_id)
+        text = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+        # Unlike a filter, a generator keeps later conditions from running before line 1 is found.
+        data = F.explode(F.when(~_is_first_line() & ~is_blank(text), F.array(text)))
+        lines = scan.select(file_id.alias("file_id"), *HOUR_PARTS, data.alias("line_text"))
+        malformed = (F.col("n_values") != 1 + len(self.fields)) | F.col("bad_row_no")
+        return parse_by_position(lines, self.fields).select(
+            "file_id", "row_no", *self.fields, *HOUR_PARTS, malformed.alias("malformed")
+        )
 
     def _folders(self, hours: Sequence[str] | None) -> list[str]:
         self.require_root()
@@ -107,24 +102,23 @@ class LandingArea:
 
 
 class LandingTable:
-    """A landing area as an external catalog table, which shows only the registered hours."""
+    """A landing area as an external catalog table of CSV lines, showing the registered hours."""
 
     def __init__(self, area: LandingArea, name: str) -> None:
-        if area.file_folders:
-            raise ValueError("a catalog table needs its files directly in the hour folders")
         self.spark = area.spark
         self.area = area
         self.name = checked_name(name)
 
     def create(self) -> None:
-        """Declare the table and its database unless they exist."""
+        """Declare the table, with the layout of its lines, and its database unless they exist."""
         self.area.require_root()
         create_database_of(self.spark, self.name)
-        options = ", ".join(f"{option} = :{option}" for option in _CSV_OPTIONS)
+        layout = ", ".join(["row_no bigint", *(f"{name} string" for name in self.area.fields)])
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({self.area.schema().toDDL()}) USING csv "
-            f"OPTIONS ({options}) PARTITIONED BY ({', '.join(HOUR_PARTS)}) LOCATION :root",
-            {**_CSV_OPTIONS, "root": self.area.root},
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({_LINES.toDDL()}) USING text "
+            f"OPTIONS (lineSep = '\\n') PARTITIONED BY ({', '.join(HOUR_PARTS)}) LOCATION :root "
+            "TBLPROPERTIES ('csv.schema' = :layout)",
+            {"root": self.area.root, "layout": layout},
         )
 
     def register(self, hours: Sequence[str]) -> None:
@@ -142,7 +136,7 @@ class LandingTable:
         self.spark.catalog.refreshTable(self.name)
         # Catalog tables ignore pathGlobFilter, but this filter skips whole files too.
         is_csv = F.lower("_metadata.file_name").endswith(".csv")
-        return self.spark.table(self.name).where(is_csv).select(self.area.landing_columns())
+        return self.area.parse(self.spark.table(self.name).where(is_csv)).drop("malformed")
 
     def partition_counts(self) -> DataFrame:
         """Each registered hour's parts, its ``folder`` and the ``n_rows`` that the table shows."""
@@ -155,9 +149,49 @@ class LandingTable:
         return registered.join(counts, list(HOUR_PARTS), "left").fillna(0, "n_rows")
 
 
-def is_bad_row_number(text: Column) -> Column:
-    """Whether a line's first value is neither empty nor a row number."""
-    return text.isNotNull() & parse_row_number(text).isNull()
+Landing = DataFrame | LandingArea
+
+
+def rows_of_hours(landing: Landing, hours: Sequence[str]) -> DataFrame:
+    """Some hours of a table of landing rows, or of the files as they are now."""
+    return landing.read(hours) if isinstance(landing, LandingArea) else select_hours(landing, hours)
+
+
+def parse_by_position(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Add ``row_no`` and the fields as text from ``line_text``. Absent and empty values are null.
+
+    ``n_values`` counts all values, and ``bad_row_no`` says that the first is neither empty nor a
+    row number.
+    """
+    first, *others = (F.nullif(F.get("values", at), F.lit("")) for at in range(1 + len(fields)))
+    parsed = {
+        "row_no": parse_row_number(first),
+        **dict(zip(fields, others)),
+        "bad_row_no": first.isNotNull() & parse_row_number(first).isNull(),
+        "n_values": F.size("values"),
+    }
+    split = lines.withColumn("values", split_values(F.col("line_text")))
+    return split.withColumns(parsed).drop("values")
+
+
+def _is_first_line() -> Column:
+    """Whether a scanned line is the first of its file.
+
+    Spark's text scan has no line numbers, and its CSV scan takes the first line that isn't blank.
+    A task reads each block of a file in order, so line 1 is where an opening block begins. Only a
+    number per line goes to Python; huge files stay splittable and nothing is shuffled.
+    """
+
+    @F.arrow_udf("boolean")
+    def differs_from_previous(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        previous = None
+        for batch in batches:
+            blocks = batch.to_numpy()
+            yield pa.array(np.append(blocks[0] != previous, blocks[1:] != blocks[:-1]))
+            previous = blocks[-1]
+
+    start = F.col("_metadata.file_block_start")
+    return differs_from_previous(F.xxhash64("_metadata.file_path", start)) & (start == 0)
 
 
 def _partition_clause(hour: str) -> str:

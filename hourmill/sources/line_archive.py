@@ -4,27 +4,26 @@ An archive has ``file_id``, ``line_no`` (from 1), ``file_path`` (relative to the
 ``line_text``. Line 1 is the header; the other lines that aren't blank are *data lines*.
 """
 
-from collections.abc import Sequence
-
+import uuid
+from collections.abc import Iterator, Sequence
+from itertools import groupby, pairwise
+from operator import itemgetter
+from urllib.parse import quote
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourmill.clock import hour_folder
-from hourmill.functions.casting import parse_row_number
-from hourmill.functions.csv_text import DIALECT, count_values, is_blank
-from hourmill.functions.hours import is_in_hour_folder, key_from_path, parts_of_path
-from hourmill.sources.landing import LandingArea, is_bad_row_number, text_schema
-from hourmill.sources.tables import write_folders
-
-# No line holds a carriage return. With that as its only special character, Spark's CSV writer
-# passes lines through unchanged, and still starts every file that it opens with a header.
-_VERBATIM = {
-    "format": "csv",
-    **dict.fromkeys(("sep", "quote", "comment"), "\r"),
-    **dict.fromkeys(("escapeQuotes", "ignoreLeadingWhiteSpace", "ignoreTrailingWhiteSpace"), False),
-    "lineSep": "\n",
-    "header": True,
-}
+from hourmill.functions.csv_text import is_blank
+from hourmill.functions.hours import is_in_hour_folder, key_from_path
+from hourmill.sources import files
+from hourmill.sources.landing import ARCHIVED_PREFIX, LandingArea, parse_by_position
+
+# A longer file is restored in several parts, by several tasks.
+LINES_PER_PART = 500_000
 
 
 def is_data_line() -> Column:
@@ -33,20 +32,46 @@ def is_data_line() -> Column:
 
 
 def restore_files(lines: DataFrame, area: LandingArea) -> None:
-    """Write the archived files of real hours into a landing area, adding to what is there.
+    """Write the archived files of real hours into a landing area, line for line as they were sent.
 
-    A huge file is split into several, and without ``file_folders`` the small files of an hour are
-    combined. So that each still starts with one header line, all get the area's column names.
+    A file is named by its id, and a part that lacks line 1 starts with an empty one. Spark's
+    writers cannot name files, so the tasks write them, each under a hidden name until it is whole.
+    A task that runs again writes the same files again.
     """
-    text, header = F.col("line_text"), ",".join(["row_no", *area.fields])
-    # The reader would take a line of tabs for blank; quotes keep it a line with one value.
-    protected = F.when(text.rlike(r"\A[\x00-\x20]*+\z"), F.format_string('"%s"', text))
-    # Other lines stay as nulls, so that a file without data lines is restored too.
-    line = F.when(is_data_line(), protected.otherwise(text)).alias(header)
-    path = F.col("file_path")
-    placed = lines.where(is_in_hour_folder(path)).withColumns(parts_of_path(path))
-    folders = area.folder_columns
-    write_folders(placed.select(*folders, line), area.root, folders, mode="append", **_VERBATIM)
+    root, text = quote(area.root, safe="/:@"), F.col("line_text")
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
+        for batch in batches:
+            for start, end in pairwise([0, *pc.run_end_encode(batch["name"]).run_ends.to_pylist()]):
+                yield batch["name"][start].as_py(), batch[start:end]
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, base = FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
+        for name, parts in groupby(pieces(batches), itemgetter(0)):
+            folder = f"{base}/{name.rpartition('/')[0]}"
+            file_system.create_dir(folder)
+            with file_system.open_output_stream(draft := f"{folder}/.{uuid.uuid4().hex}") as file:
+                for _, part in parts:
+                    if not file.tell() and part["line_no"][0].as_py() != 1:
+                        file.write(b"\n")
+                    file.write(b"".join(part["line"].to_pylist()))
+            file_system.move(draft, f"{base}/{name}")
+        return iter(())
+
+    folder = F.substring_index("file_path", "/", 4)
+    part = F.floor((F.col("line_no") - 1) / LINES_PER_PART)
+    name = F.concat(folder, F.lit(f"/{ARCHIVED_PREFIX}"), "file_id", F.lit("_"), part, F.lit(".csv"))
+    # A line that ends with a carriage return of its own keeps it only before a CRLF ending.
+    line = F.concat(text, F.when(text.endswith("\r"), "\r\n").otherwise("\n")).cast("binary")
+    files.make_folder(area.spark, area.root)
+    (
+        lines.where(is_in_hour_folder(F.col("file_path")))
+        .select(name.alias("name"), "line_no", line.alias("line"))
+        .repartition("name")
+        .sortWithinPartitions(F.xxhash64("name"), "name", "line_no")
+        .mapInArrow(write, "name string")
+        .collect()
+    )
 
 
 def latest_hour(lines: DataFrame) -> str | None:
@@ -75,22 +100,12 @@ def lines_of_hour(lines: DataFrame, hour: str) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """The data lines with ``row_no`` and the fields as text, read by position.
-
-    ``bad_row_no`` says that the first value is neither empty nor a row number.
-    """
-    values = F.from_csv("line_text", text_schema(["row_no", *fields]).toDDL(), DIALECT)
-    first = F.col("row_no")
-    return (
-        lines.where(is_data_line())
-        .withColumn("values", values)
-        .select(*lines.columns, "values.*")
-        .withColumns({"row_no": parse_row_number(first), "bad_row_no": is_bad_row_number(first)})
-    )
+    """The data lines, parsed exactly as those of landed files are."""
+    return parse_by_position(lines.where(is_data_line()), fields)
 
 
 def diagnose_lines(lines: DataFrame, fields: Sequence[str], header: Sequence[str]) -> DataFrame:
-    """``parse_lines`` plus ``n_values`` and the ``reason`` why a line doesn't fit, if any."""
+    """``parse_lines`` plus the ``reason`` why a line doesn't fit, if any."""
     n_values, expected = F.col("n_values"), 1 + len(fields)
     reason = (
         F.when(n_values < expected, "too_few_values")
@@ -98,8 +113,4 @@ def diagnose_lines(lines: DataFrame, fields: Sequence[str], header: Sequence[str
         .when(F.col(fields[0]) == header[0], "repeated_header")
         .when(F.col("bad_row_no"), "bad_row_no")
     )
-    return (
-        parse_lines(lines, fields)
-        .withColumn("n_values", count_values(F.col("line_text")))
-        .withColumn("reason", reason)
-    )
+    return parse_lines(lines, fields).withColumn("reason", reason)

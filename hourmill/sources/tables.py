@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from hourmill.clock import parse_hour
 from hourmill.operators.conversion import project_target
 from hourmill.operators.reshape import empty_table
-from hourmill.session import temporary_settings, unless_chosen
+from hourmill.session import in_own_session, unless_chosen
 from hourmill.sources import files
 
 # The most input that one batch of a stream takes, so that a backlog is worked off in steps.
@@ -76,10 +76,10 @@ def write_folders(
     """
     if rebalance:
         rows = rows.hint("rebalance", *folders)
+        rows = in_own_session(rows, unless_chosen(rows.sparkSession, MANY_FOLDERS))
     observation = Observation()
     observed = rows.observe(observation, F.count("*").alias("n_rows"), *measures)
-    with temporary_settings(rows.sparkSession, unless_chosen(rows.sparkSession, MANY_FOLDERS)):
-        observed.write.partitionBy(*folders).save(path, **{"format": "parquet", **options})
+    observed.write.partitionBy(*folders).save(path, **{"format": "parquet", **options})
     return observation.get
 
 

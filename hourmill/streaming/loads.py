@@ -9,10 +9,10 @@ from hourmill import loans
 from hourmill.jobs.backlog import load_pending, open_ledger
 from hourmill.operators.imputation import FILL_COLUMNS, Fill, apply_fills, fills_table, learn_fills
 from hourmill.operators.schedule import hours_before_ticks
-from hourmill.session import temporary_settings, unless_chosen
-from hourmill.sources.landing import LandingArea
+from hourmill.session import in_own_session, unless_chosen
+from hourmill.sources.landing import Landing, LandingArea
 from hourmill.sources.tables import MANY_FOLDERS, HourlyTable, ParquetTable
-from hourmill.streaming.sinks import append_stream, follow_stream, start_stream
+from hourmill.streaming.sinks import append_stream, counted, follow_stream, start_stream
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -41,29 +41,27 @@ def ingest_files(area: LandingArea, output: str, interval: str | None = None) ->
     target = HourlyTable(area.spark, f"{output}/table", loans.TRACED_SCHEMA)
     # Every batch lists the hour folders and its new files, by default in one task for each.
     settings = {**MANY_FOLDERS, _LISTING_TASKS: str(area.spark.sparkContext.defaultParallelism)}
-    with temporary_settings(area.spark, unless_chosen(area.spark, settings)):
-        # Without the rebalance, nearly every small CSV file would become a small Parquet file.
-        rows = loans.as_typed(area.stream()).hint("rebalance", "hour_key")
-        writer = rows.writeStream.format("parquet").option("path", target.path)
-        query = start_stream(writer.partitionBy("hour_key"), output, interval)
-        rows_per_batch = follow_stream(query)
+    rows = in_own_session(loans.as_typed(area.stream()), unless_chosen(area.spark, settings))
+    # Without the rebalance, nearly every small CSV file would become a small Parquet file.
+    writer = counted(rows.hint("rebalance", "hour_key")).writeStream.partitionBy("hour_key")
+    query = start_stream(writer.format("parquet").option("path", target.path), output, interval)
+    rows_per_batch = follow_stream(query)
     return StreamedLoad(target.read(), rows_per_batch)
 
 
 def load_on_ticks(
-    ticks: DataFrame, landing: DataFrame | LandingArea, output: str, interval: str | None = None
+    ticks: DataFrame, landing: Landing, output: str, interval: str | None = None
 ) -> DataFrame:
     """Let each valid tick of a stream load the hour before it into ``table``; return ``ledger``.
 
     The ledger decides what is left to do, so repeated ticks and replayed batches load nothing
-    twice. A ``LandingArea`` is listed anew for every batch; a DataFrame is taken as it is.
+    twice. Of a ``LandingArea``, each batch lists just the folders of its own hours.
     """
     target = HourlyTable(ticks.sparkSession, f"{output}/table", loans.TRACED_SCHEMA)
     ledger = open_ledger(ticks.sparkSession, f"{output}/ledger")
 
     def load(batch: DataFrame, _batch_id: int) -> None:
-        rows = landing.read() if isinstance(landing, LandingArea) else landing
-        load_pending(rows, hours_before_ticks(batch), target, ledger)
+        load_pending(landing, hours_before_ticks(batch), target, ledger)
 
     follow_stream(start_stream(ticks.writeStream.foreachBatch(load), output, interval))
     return ledger.read()

@@ -21,17 +21,16 @@ def hourly_counts(
 ) -> DataFrame:
     """Keep counts per hour of the streamed landing rows that came on time, late or unlisted.
 
-    Each batch is counted per file before it meets the listing. Joining the stream itself would
-    send all rows of a bulk file to one task.
+    Each batch is counted per file and meets only its own files' part of the listing. Joining the
+    stream itself would send all rows of a bulk file to one task.
     """
 
-    def count(rows: DataFrame) -> DataFrame:
-        return deliveries.punctuality(loans.as_text(rows), listing)
-
     def update(rows: DataFrame, batch_id: int) -> None:
-        table.add(count(rows), ["hour_key"], batch_id)
+        counts = deliveries.punctuality(loans.as_text(rows), deliveries.listed_files(listing, rows))
+        table.add(counts, ["hour_key"], batch_id)
 
-    table = LiveTable(landing.sparkSession, f"{output}/table", count(landing).schema)
+    schema = deliveries.punctuality(loans.as_text(landing), listing).schema
+    table = LiveTable(landing.sparkSession, f"{output}/table", schema)
     follow_stream(start_stream(landing.writeStream.foreachBatch(update), output, interval))
     return table.read()
 

@@ -1,7 +1,6 @@
 """Running a stream into a table so that every batch takes effect exactly once."""
 
 import logging
-import threading
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from hourmill.session import temporary_settings, unless_chosen
+from hourmill.session import in_own_session, unless_chosen
 from hourmill.sources.tables import ParquetTable
 
 log = logging.getLogger(__name__)
@@ -19,8 +18,12 @@ _REPORT_EVERY_SECONDS = 10
 # Every shuffle partition gets a state store. A live table's few keys need only a few of them.
 _SMALL_STATE = {"spark.sql.shuffle.partitions": "8"}
 
-# Streams start one at a time, so that none takes another's temporary settings for the session's.
-_STARTING = threading.Lock()
+_COUNTED = "counted"
+
+
+def counted(rows: DataFrame) -> DataFrame:
+    """Make ``follow_stream`` report these rows of a stream."""
+    return rows.observe(_COUNTED, F.count("*"))
 
 
 def start_stream(writer: DataStreamWriter, output: str, interval: str | None) -> StreamingQuery:
@@ -30,9 +33,9 @@ def start_stream(writer: DataStreamWriter, output: str, interval: str | None) ->
 
 
 def follow_stream(query: StreamingQuery) -> dict[int, int]:
-    """Log each batch until the stream ends, and return the input rows per batch.
+    """Log each batch until the stream ends, and return the rows per batch.
 
-    The stream is stopped if the wait is interrupted.
+    Those are the input rows, unless the stream is ``counted``. It is stopped if the wait is interrupted.
     """
     rows_per_batch: dict[int, int] = {}
     try:
@@ -40,8 +43,9 @@ def follow_stream(query: StreamingQuery) -> dict[int, int]:
             finished = query.awaitTermination(_REPORT_EVERY_SECONDS)
             for batch in query.recentProgress:
                 if batch.numInputRows and batch.batchId not in rows_per_batch:
-                    rows_per_batch[batch.batchId] = batch.numInputRows
-                    log.info("batch %d: %d rows", batch.batchId, batch.numInputRows)
+                    [n_rows] = batch.observedMetrics.get(_COUNTED, [batch.numInputRows])
+                    rows_per_batch[batch.batchId] = n_rows
+                    log.info("batch %d: %d rows", batch.batchId, n_rows)
             if finished:
                 return rows_per_batch
     finally:
@@ -58,20 +62,16 @@ def append_stream(
     """
     spark = rows.sparkSession
     table = ParquetTable(spark, f"{output}/table", rows.schema)
-    writer = rows.writeStream.format("parquet").option("path", table.path)
-    with _STARTING, temporary_settings(spark, unless_chosen(spark, defaults or {})):
-        query = start_stream(writer, output, interval)
-    follow_stream(query)
+    writer = in_own_session(rows, unless_chosen(spark, defaults or {})).writeStream
+    follow_stream(start_stream(writer.format("parquet").option("path", table.path), output, interval))
     return table.read()
 
 
 def publish_stream(aggregates: DataFrame, output: str, interval: str | None) -> DataFrame:
     """Keep a streaming aggregate's ``LiveTable`` under ``output`` current, and return its rows."""
     table = LiveTable(aggregates.sparkSession, f"{output}/table", aggregates.schema)
-    writer = aggregates.writeStream.outputMode("complete").foreachBatch(table.publish)
-    with _STARTING, temporary_settings(aggregates.sparkSession, _SMALL_STATE):
-        query = start_stream(writer, output, interval)
-    follow_stream(query)
+    writer = in_own_session(aggregates, _SMALL_STATE).writeStream.outputMode("complete")
+    follow_stream(start_stream(writer.foreachBatch(table.publish), output, interval))
     return table.read()
 
 

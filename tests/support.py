@@ -96,10 +96,12 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(
+    df: DataFrame, sql: str, data_dir: str, tables: Iterable[str] = tuple(TABLE_COLUMNS)
+) -> None:
     """Compare a result's column names and rows with those of a DuckDB query."""
     with duckdb.connect() as connection:
-        for name in TABLE_COLUMNS:
+        for name in tables:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         expected = connection.sql(sql)
         assert df.columns == expected.columns

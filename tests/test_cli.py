@@ -2,7 +2,10 @@
 
 import pytest
 
+from hourmill import loans
 from hourmill.cli import main
+from hourmill.clock import hour_range
+from hourmill.operators.reshape import empty_table
 from hourmill.session import temporary_settings
 from hourmill.sources.database import DatabaseSettings
 from hourmill.workspace import unique_name
@@ -50,6 +53,47 @@ def test_files_go_to_a_database_that_is_then_explored(spark, tmp_path, run):
     assert {("monthly_income", "missing", 1), ("serious_dlqin2yrs", "count_0", 2)} <= set(report)
 
 
+def test_a_keyless_table_with_the_names_of_the_sender(spark, tmp_path, run):
+    name, columns = unique_name("theirs"), loans.HEADER_NAMES[::-1]
+    existing = empty_table(spark, loans.SCHEMA).toDF(*loans.HEADER_NAMES).select(*columns)
+    existing.write.saveAsTable(name)
+    existing.drop("age").write.saveAsTable(f"{name}_short")
+    load = f"load-hour --landing @/in --landing-table {unique_name('landing')} --verify --table {name}"
+    for hour, status in ((FIRST, 1), (SECOND, 0)):
+        run(f"{load} --hour {hour}")
+        assert run(f"reconcile --landing @/in --table {name}") == status
+    with pytest.raises(SystemExit):
+        run(f"{load}_short --hour {FIRST}")
+
+    run(f"explore --table {name} --output @/analysis")
+    assert ("MonthlyIncome", "p50", 5000) in rows_of(spark.read.parquet(f"{tmp_path}/analysis/report"))
+    run(f"clean --table {name} --output @/clean")
+    assert spark.read.parquet(f"{tmp_path}/clean/cleaned").columns == [*columns, "n_imputed"]
+
+
+def test_every_hour_is_reported(tmp_path, run, capsys):
+    hours = hour_range("2023020100", "2023020505")
+    for hour in hours:
+        land_file(tmp_path / "in", hour, "a.csv", [csv_line(1)])
+    for command in ("reconcile", f"backfill {hours[0]} {hours[-1]}"):
+        run(f"{command} --landing @/in --path @/target")
+        printed = capsys.readouterr().out
+        assert len(hours) > 100 and all(hour in printed for hour in hours)
+
+
+def test_compaction_and_backups(spark, tmp_path, run, capsys):
+    for _ in range(2):
+        run(f"enqueue --queue @/queue --hour {FIRST}")
+        run("load-next --landing @/in --queue @/queue --daily-path @/daily")
+    run("compact --daily-path @/daily")
+    assert "replaced 2 file(s)" in capsys.readouterr().out
+
+    run(f"backfill --landing @/in --path @/target {FIRST} {SECOND}")
+    run("backup --path @/target --backups @/backups")
+    run("restore --backups @/backups --output @/restored 1")
+    assert run("reconcile --landing @/in --path @/restored") == 0
+
+
 def test_stream_stops_when_caught_up(spark, tmp_path, run):
     run("stream --landing @/in --output @/stream")
     assert spark.read.parquet(f"{tmp_path}/stream/table").count() == 3

@@ -2,9 +2,10 @@
 
 import dataclasses
 import math
+from unittest import mock
 
 import pytest
-from py4j.protocol import Py4JJavaError
+from py4j.protocol import Py4JError, Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -117,3 +118,26 @@ def test_embedded_database_is_refused_on_a_cluster(spark, monkeypatch):
     monkeypatch.setattr(database, "runs_in_one_process", lambda session: False)
     with pytest.raises(ValueError, match="all executors"):
         DatabaseSettings.embedded(spark, "applicants")
+
+
+def test_failed_clean_up_does_not_fail_a_published_append(target, twins, caplog):
+    with mock.patch.object(target, "_drop", side_effect=Py4JError("connection lost")):
+        assert target.append(twins) == 2
+    assert target.read().count() == 2 and "left over" in caplog.text
+
+
+def test_ranges_of_a_named_column_cover_every_row_once(spark, target):
+    rows = table(spark, "loan_applicants", [applicant_row(1, n, HOUR) for n in (None, *range(-3, 9))])
+    target.append(rows)
+    stored = target.read(ranges_of="row_no")
+    assert rows_of(stored) == rows_of(rows)
+    assert stored.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] == 4
+
+
+def test_an_existing_table_keeps_the_names_of_the_sender(spark, target, twins):
+    settings = dataclasses.replace(target.settings, table="theirs")
+    theirs = twins.select(*loans.FIELDS).toDF(*loans.HEADER_NAMES)
+    DatabaseTable(spark, settings, theirs.schema).create()
+    existing = DatabaseTable(spark, settings, loans.SCHEMA, loans.SENDER_NAMES)
+    existing.append(twins)
+    assert existing.read().columns == theirs.columns and rows_of(existing.read()) == rows_of(theirs)

@@ -202,3 +202,11 @@ def test_normal_draws_stop_at_the_ends_of_the_type_or_at_a_minimum(spark):
     assert drawn.agg(F.min("x"), F.max("x")).first() == (-(2**31), 2**31 - 1)
     floored = impute_normal(rows, "monthly_income", "x", minimum=0).where("imputed")
     assert floored.agg(F.min("x"), F.max("x")).first() == (0, 2**31 - 1)
+
+
+def test_a_fit_that_has_not_converged_is_not_stored(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(risk, "_MAX_ITERATIONS", 2)
+    applicants = spark.read.parquet(f"{sample_dir}/loan_applicants.parquet")
+    with pytest.raises(RuntimeError, match="unfinished after 2 steps"):
+        risk.explain_default_risk(applicants, f"{tmp_path}/model")
+    assert not (tmp_path / "model").exists()

@@ -1,16 +1,26 @@
 """The queue, the lock and the ledger under repeats, rivals and crashes."""
 
 from datetime import datetime
+from unittest import mock
 
 import pytest
 
 from hourmill import loans
 from hourmill.jobs.backlog import load_pending, open_ledger
-from hourmill.jobs.scheduled_load import RunResult, drain_queue, enqueue_ticks, load_oldest_hour
+from hourmill.jobs.scheduled_load import (
+    HourNotReadyError,
+    RunResult,
+    drain_queue,
+    enqueue_ticks,
+    load_oldest_hour,
+)
+from hourmill.operators.deliveries import lost_hours
 from hourmill.operators.reshape import small_table
+from hourmill.sources.attempts import AttemptLog
+from hourmill.sources.landing import LandingArea
 from hourmill.sources.queue import HourQueue, LoadLock
 from hourmill.sources.tables import HourlyTable
-from tests.support import applicant_row, files_in, landing_row, rows_of, table
+from tests.support import applicant_row, csv_line, files_in, land_file, landing_row, rows_of, table
 
 OLDEST, SILENT, NEWEST = "2022123123", "2023010100", "2023010101"
 
@@ -160,3 +170,41 @@ def test_hour_that_fails_to_store_is_not_recorded(queue, landing, target, ledger
 def test_draining_empties_the_queue(queue, lock, landing, target, ledger):
     assert drain_queue(queue, lock, landing, target, ledger) == [OLDEST, SILENT, NEWEST]
     assert queued(queue) == [] and target.read().count() == 3 and lock.holder() is None
+
+
+def test_an_hour_that_is_queued_again_gets_its_late_file(spark, tmp_path, lock, target, ledger):
+    queue = HourQueue(spark, f"{tmp_path}/queue")
+    area = LandingArea(spark, f"{tmp_path}/landing", loans.FIELDS)
+    for row_no, name in enumerate(["a.csv", "late.csv"]):
+        land_file(tmp_path / "landing", OLDEST, name, [csv_line(row_no)])
+        queue.add(hours(spark, OLDEST))
+        assert drain_queue(queue, lock, area, target, ledger) == [OLDEST]
+    assert rows_of(target.read().select("row_no")) == [(0,), (1,)] and queued(queue) == []
+
+
+def test_crash_before_dequeuing_leaves_nothing_stuck(queue, lock, landing, target, ledger):
+    with mock.patch.object(queue, "remove", side_effect=SystemExit), pytest.raises(SystemExit):
+        drain_queue(queue, lock, landing, target, ledger)
+    drain_queue(queue, lock, landing, target, ledger)
+    assert queued(queue) == [] and target.read().count() == 3
+
+
+def test_the_log_of_attempts_explains_a_lost_hour(
+    spark, tmp_path, queue, lock, landing, target, ledger
+):
+    log = AttemptLog(spark, f"{tmp_path}/attempts")
+    with pytest.raises(HourNotReadyError):
+        drain_queue(queue, lock, landing, target, ledger, 0, log, lambda hour: hour != NEWEST)
+    with pytest.raises(SystemExit):
+        load_oldest_hour(queue, lock, mock.Mock(side_effect=SystemExit), 0, log)
+
+    runs = log.read()
+    assert rows_of(runs.select("run_id", "hour_key", "attempt", "outcome", "n_rows")) == [
+        (1, OLDEST, 1, "loaded", 2),
+        (2, SILENT, 1, "empty", 0),
+        *((2 + attempt, NEWEST, attempt, "failed", 0) for attempt in (1, 2, 3, 4)),
+        (7, NEWEST, 1, None, 0),
+    ]
+    assert runs.where("started_at <= ended_at").count() == 6 and queued(queue) == [NEWEST]
+    lost = lost_hours(loans.as_text(landing), target.read(), table(spark, "queue_markers", []), runs)
+    assert rows_of(lost) == [(NEWEST, 1, 0, 5, "failed")]

@@ -2,6 +2,7 @@
 
 import os
 import shutil
+from unittest import mock
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -128,3 +129,10 @@ def test_fill_values_survive_a_restart(spark, tmp_path):
         stream = tables.stream_table(spark, str(tmp_path), "landing")
         cleaned = loads.clean_rows(stream, loaded, f"{tmp_path}/output")
     assert rows_of(cleaned.select("monthly_income")) == [(1000,), (1000,)]
+
+
+@pytest.mark.parametrize("name", ["ingest_stream", "stream_drop_repeats", "stream_file_arrivals"])
+def test_streams_never_change_the_settings_of_the_caller(spark, awkward_dir, name):
+    with mock.patch.object(spark.conf, "set") as change:
+        assert not getattr(streams, name)(spark, awkward_dir).isEmpty()
+    change.assert_not_called()
