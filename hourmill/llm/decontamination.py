@@ -97,7 +97,8 @@ def _search_shard(shared: Broadcast, shard: pa.RecordBatch) -> dict[str, Any]:
     phrases, n_docs = shared.value, shard.num_rows
     words = Words([text.lower() for text in shard["text"].to_pylist()], NOT_ALPHANUMERIC)
     encoded = words.spellings().dictionary_encode()
-    index = FmIndex(np.insert(encoded.indices.to_numpy() + _BETWEEN + 1, words.bounds[1:], _BETWEEN))
+    text = np.insert(encoded.indices.to_numpy() + _BETWEEN + 1, words.bounds[1:], _BETWEEN)
+    index = FmIndex(text)
     doc_starts = bounds_of(words.counts + 1)
 
     known = pc.add(pc.index_in(phrases["vocabulary"], encoded.dictionary), _BETWEEN + 1)

@@ -141,9 +141,10 @@ class _SetBlock:
 def _distances_to_pivots(sets: DataFrame, space: JaccardSpace) -> DataFrame:
     """Each set's distance to the pivots that its rarest shingles elect. A pivot names a region."""
     holders = sets.select("set_no", "centrality", F.explode("rarest").alias("shingle"))
+    most_central = F.max(F.struct("centrality", "set_no")).set_no
     elected = (
         holders.groupBy("shingle")
-        .agg(F.max(F.struct("centrality", "set_no")).set_no.alias("region"), F.count("*").alias("n"))
+        .agg(most_central.alias("region"), F.count("*").alias("n"))
         .where(F.col("n") > 1)
     )
     members = salted_join(holders.drop("centrality"), elected.drop("n"), ["shingle"])

@@ -126,7 +126,8 @@ def _discounted(counts: DataFrame) -> DataFrame:
         estimate = times - (times + 1) * scale * F.try_divide(seen[times + 1], seen[times])
         return F.when((estimate > 0) & (estimate < times), estimate).otherwise(times / 2)
 
-    discounts = counts.groupBy("lang", "n").agg(F.array(*map(discount, (1, 2, 3))).alias("by_count"))
+    by_count = F.array(discount(1), discount(2), discount(3))
+    discounts = counts.groupBy("lang", "n").agg(by_count.alias("by_count"))
     taken = F.element_at("by_count", F.least("count", F.lit(3)).cast("int"))
     context = Window.partitionBy("lang", "n", F.shiftright("gram", 8))
     total = F.sum("count").over(context)

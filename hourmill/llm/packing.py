@@ -20,7 +20,7 @@ from hourmill.llm.linear_grouping import Batch, plan_batches
 from hourmill.llm.tokens import Encoder
 from hourmill.operators.ranking import running_total
 
-# Groupings to try: the number of groups, and the share of the capacity up to which a piece is small.
+# Groupings to try: the number of groups, and the largest share of a sequence that counts as small.
 GROUPINGS = ((400, 1 / 3), (128, 1 / 4))
 
 _TOKENIZED_AT_ONCE_BYTES = 6 * 1024**2

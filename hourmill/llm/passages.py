@@ -61,9 +61,8 @@ def find_repeated_passages(
     no passages, rows without an id take no part, and rows that share an id don't repeat each other.
     """
     docs = docs.where(F.col("doc_id").isNotNull())
-    candidates = settle(
-        consult_corpus(docs, partial(_WindowBlock, rule), np.minimum, _CANDIDATE_SCHEMA, block_bytes)
-    )
+    read = partial(_WindowBlock, rule)
+    candidates = settle(consult_corpus(docs, read, np.minimum, _CANDIDATE_SCHEMA, block_bytes))
     sources = docs.select(F.col("doc_id").cast("long"), text_bytes()).toDF("source_id", "source")
     pairs = salted_join(candidates, sources, ["source_id"])
     return map_batches(pairs, partial(_verify, rule), _PASSAGE_SCHEMA).distinct()

@@ -68,7 +68,8 @@ def fit_tagger(examples: Sequence[Example]) -> SkipChainField:
 
 def bootstrap_tagger(docs: DataFrame, n_examples: int = 1000) -> SkipChainField:
     """Train on made-up mentions planted among at most ``n_examples`` lines of ``docs``."""
-    lines = docs.select("doc_id", F.explode(F.split(text_bytes().cast("string"), "\n")).alias("line"))
+    split = F.split(text_bytes().cast("string"), "\n")
+    lines = docs.select("doc_id", F.explode(split).alias("line"))
     usable = lines.where(F.octet_length("line").between(1, _MAX_LINE_BYTES))
     drawn = usable.select(F.xxhash64("doc_id", "line").alias("draw"), "line").orderBy("draw")
     sample = [row.line for row in drawn.limit(n_examples).collect()]
@@ -156,8 +157,10 @@ class _Tokens:
         words = self.words
         before = words.data[words.starts - 1]
         bracketed = np.flatnonzero((before == ord("[")) | (before == ord("(")))
-        found = [n for n in bracketed if bytes(self._folded[words.starts[n] : words.ends[n]]) == b"at"]
-        return np.clip(np.add.outer(np.int64(found), range(-2, 4)), 0, len(words.starts) - 1)
+        starts, ends = words.starts[bracketed], words.ends[bracketed]
+        spelled = (self._folded[starts] == ord("a")) & (self._folded[starts + 1] == ord("t"))
+        found = bracketed[spelled & (ends - starts == 2)]
+        return np.clip(np.add.outer(found, range(-2, 4)), 0, len(words.starts) - 1)
 
 
 def _hash(template: int, *parts: np.ndarray) -> np.ndarray:
@@ -179,7 +182,8 @@ def _tag(shared: Broadcast, batch: pa.RecordBatch) -> dict[str, pa.Array]:
     ]
     found += _added_spans(tokens, labels * (tokens.matched[tokens.open] == 0))
     owners, starts, kinds, ends, by_pattern = np.array(sorted(found), np.int64).reshape(-1, 5).T
-    fields = [pa.array(_LABELS).take(kinds), *words.code_points(owners, starts, ends), by_pattern > 0]
+    starts, ends = words.code_points(owners, starts, ends)
+    fields = [pa.array(_LABELS).take(kinds), starts, ends, by_pattern > 0]
     spans = pa.StructArray.from_arrays(fields, ["kind", "start", "end", "by_pattern"])
     return {"spans": as_lists(spans, np.bincount(owners, minlength=batch.num_rows))}
 

@@ -128,10 +128,10 @@ def count_repeated_words(words: Words, width: int) -> np.ndarray:
 
 def _count(batch: pa.RecordBatch) -> dict[str, np.ndarray | list[int]]:
     texts = batch["text"].to_pylist()
-    words = Words(texts)
+    words, uncounted = Words(texts), WHITESPACE + CONTINUATION_BYTES
     return {
         "n_words": words.counts,
-        "word_chars": [len(text.translate(None, WHITESPACE + CONTINUATION_BYTES)) for text in texts],
+        "word_chars": [len(text.translate(None, uncounted)) for text in texts],
         "n_symbols": [len(text) - len(text.translate(None, SYMBOLS)) for text in texts],
         "n_dup_lines": list(map(count_duplicate_lines, texts)),
         "n_repeat_words": count_repeated_words(words, REPEAT_WINDOW),

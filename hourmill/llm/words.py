@@ -23,7 +23,8 @@ class Words:
 
     def __init__(self, texts: Sequence[bytes], separators: bytes = WHITESPACE) -> None:
         joined = b"\n".join([b"", *texts, b"\n" * 8])
-        inside = np.frombuffer(joined.translate(bytes(b not in separators for b in range(256))), bool)
+        in_word = bytes(byte not in separators for byte in range(256))
+        inside = np.frombuffer(joined.translate(in_word), bool)
         self._edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
         self.data = np.frombuffer(joined, np.uint8)
         self.starts, self.ends = self._edges[0::2].copy(), self._edges[1::2].copy()

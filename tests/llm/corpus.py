@@ -40,8 +40,8 @@ def edited(text: str, seed: object, n_edits: int) -> str:
 
 def odd_rows(first_id: int = 9000) -> list[tuple[int | None, str | None]]:
     """Nulls, empty and very long texts, repeated rows, and an id that has two texts."""
-    texts = [None, None, "", " \t\n\r", "\n\n\n", "one", "w" * 70_000, "a\x00b \U0001d11e é\u00a0x"]
-    texts += [prose("long", 40_000), "la " * 3000]
+    texts = [None, None, "", " \t\n\r", "\n\n\n", "one", "w" * 70_000]
+    texts += ["a\x00b \U0001d11e é\u00a0x", prose("long", 40_000), "la " * 3000]
     repeated, shared_id = (first_id + 50, prose("repeated", 70)), first_id + 51
     return [
         *enumerate(texts, first_id),

@@ -17,7 +17,7 @@ from tests.support import assert_same_rows, plan_of, rows_of
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 ITEM, OTHER = prose("item", 30), prose("other", 20)
-ITEMS = [(2, ITEM), (10, ITEM), (3, OTHER), (4, "Short, item!"), (5, None), (6, "--"), (None, "one")]
+ITEMS = [(2, ITEM), (10, ITEM), (3, OTHER), (4, "Short, item!"), (5, None), (6, "-"), (None, "one")]
 symbols = st.lists(st.integers(1, 3), max_size=150)
 
 
@@ -31,7 +31,7 @@ def brute_force(text, items):
             places[width] = {}
             for start, window in enumerate(windows(words, width) if width else ()):
                 places[width].setdefault(window, []).append(start)
-        for start in (at for window in windows(item, width) for at in places[width].get(window, ())):
+        for start in (at for run in windows(item, width) for at in places[width].get(run, ())):
             hit.update(range(start, start + width))
             found.add(item_id)
     listed = sorted(map(str, found - {None}))
@@ -56,8 +56,8 @@ def test_index_locates_every_occurrence(text, phrase):
 @pytest.mark.parametrize("block_bytes", [10**6, 250])
 def test_matches_brute_force_in_one_pass_or_several(spark, block_bytes):
     thirteen, twelve = (" ".join(ITEM.split()[3 : 3 + n]) for n in (13, 12))
-    texts = [ITEM, twelve, f"{ITEM}\n{OTHER} {ITEM}", "SHORT item; short", thirteen.replace(" ", "-")]
-    texts += [f"{thirteen} {prose(n, n)}" for n in (247, 248)]
+    texts = [ITEM, twelve, f"{ITEM}\n{OTHER} {ITEM}", "SHORT item; short"]
+    texts += [thirteen.replace(" ", "-"), *(f"{thirteen} {prose(n, n)}" for n in (247, 248))]
     rows = [*enumerate(texts), *odd_rows()]
     found = find_contamination(documents(spark, rows), benchmark(spark), block_bytes=block_bytes)
     actual = rows_of(found.select("doc_id", "n_words", "n_hit", "item_ids", "contaminated"))

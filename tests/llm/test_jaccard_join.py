@@ -27,9 +27,9 @@ def brute_force(rows, width, percent):
 
 
 def tangled_texts():
-    """Stretches of one text, whose links form chains, and bags of a few words near the threshold."""
+    """Stretches of one text, whose links form chains, and bags of two words near the threshold."""
     words, draw = prose("chain", 400).split(), random.Random(2)
-    stretches = [words[start : start + draw.randint(50, 70)] for start in draw.sample(range(330), 70)]
+    stretches = [words[at : at + draw.randint(50, 70)] for at in draw.sample(range(330), 70)]
     bags = [draw.choices("ab", k=draw.randint(10, 16)) for _ in range(200)]
     return [" ".join(each) for each in stretches + bags]
 

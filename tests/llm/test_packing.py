@@ -18,7 +18,10 @@ from hourmill.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from hourmill.operators.reshape import small_table
 from tests.llm.corpus import documents, odd_rows, prose
 
-FRAGMENTS = [*" \n\t\r'.,|1aséà\u00a0\u2003\u3000\u0085\x1c", "  ", "'ll", "word", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r'.,|1aséà\u00a0\u2003\u3000\u0085\x1c"]
+FRAGMENTS += ["  ", "'ll", "word", "<|endoftext|>"]
+odd_texts = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join)
+few_or_very_many = st.integers(1, 9) | st.integers(1, 10**11)
 
 
 def tokenizer_file(name=queries.TOKENIZER_FILE):
@@ -38,7 +41,7 @@ def assert_same_ids(encoders, texts):
 
 
 @settings(deadline=None, max_examples=400)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join), min_size=1))
+@given(st.lists(odd_texts, min_size=1))
 def test_ids_are_those_of_the_tokenizer(encoders, texts):
     assert_same_ids(encoders, texts)
 
@@ -50,7 +53,7 @@ def test_forgetting_words_changes_no_ids(encoders, monkeypatch):
 
 
 @settings(deadline=None)
-@given(st.dictionaries(st.integers(1, 40), st.integers(1, 9) | st.integers(1, 10**11)), st.integers(1, 9))
+@given(st.dictionaries(st.integers(1, 40), few_or_very_many), st.integers(1, 9))
 def test_a_plan_places_every_piece_once(pieces, n_groups):
     counts = np.array([pieces.get(length, 0) for length in range(41)])
     placed = Counter()

@@ -17,7 +17,8 @@ def similarity(one, other):
 
 
 def embedded(seed, passage):
-    return f"{prose((seed, 'a'), 40 + seed % 50)} a{seed} {passage} z{seed} {prose((seed, 'z'), 60)}"
+    before, after = prose((seed, "a"), 40 + seed % 50), prose((seed, "z"), 60)
+    return f"{before} a{seed} {passage} z{seed} {after}"
 
 
 def test_every_long_subsequence_is_in_the_one_window_of_its_minimum():
@@ -71,14 +72,16 @@ def test_a_copy_of_a_periodic_text_goes(spark):
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_tables_without_text(spark, rows):
-    assert rows_of(remove_repeated_passages(documents(spark, rows)).select("doc_id", "text")) == rows
+    cleaned = remove_repeated_passages(documents(spark, rows))
+    assert rows_of(cleaned.select("doc_id", "text")) == rows
 
 
 def test_query_finds_what_a_search_for_fifty_equal_words_finds(spark, sample_dir):
     texts = pd.read_parquet(f"{sample_dir}/documents.parquet").set_index("doc_id").text
     seen, n_repeats, n_left = set(), 0, 0
     for row in sorted(queries.passage_dedup(spark, sample_dir).collect()):
-        own, left = (set(map(hash, windows(lower_words(t), 50))) for t in (texts[row.doc_id], row.text))
+        own = set(map(hash, windows(lower_words(texts[row.doc_id]), 50)))
+        left = set(map(hash, windows(lower_words(row.text), 50)))
         assert row.n_passages or not own & seen
         assert row.n_passages or row.text == texts[row.doc_id]
         for found in row.passages:

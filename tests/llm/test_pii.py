@@ -67,7 +67,8 @@ def test_patterns_match_their_definitions(text):
 
 
 def test_patterns_take_linear_time_on_long_runs():
-    for text in (b"7" * 10**6, b"a" * 10**6 + b"@", b"1." * 10**5 + b"9" * 10**5, b"+1" + b" " * 10**6):
+    n = 10**6
+    for text in (b"7" * n, b"a" * n + b"@", b"1." * 10**5 + b"9" * n, b"+1" + b" " * n):
         assert {span.kind for span in pattern_spans(text)} <= {"ip"}
 
 
@@ -119,7 +120,8 @@ def test_redaction_leaves_odd_and_clean_rows_alone(spark, tagger):
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_tables_without_text(spark, rows):
-    assert rows_of(find_personal_data(documents(spark, rows)).select("spans")) == [([],)] * len(rows)
+    found = find_personal_data(documents(spark, rows))
+    assert rows_of(found.select("spans")) == [([],)] * len(rows)
 
 
 def test_query_keeps_all_pattern_matches_and_adds_little_to_clean_text(spark, sample_dir):

@@ -111,7 +111,7 @@ def test_query_rejects_poor_documents_and_keeps_good_ones(spark, sample_dir):
     report = queries.quality_verdicts(spark, sample_dir).toPandas()
     docs = pd.read_parquet(f"{sample_dir}/documents.parquet")
     expected = [(doc.doc_id, *base_counts(doc.text)) for doc in docs.itertuples()]
-    assert_same_rows([row[:8] for row in report.itertuples(index=False)], expected)
+    assert_same_rows([row[:7] for row in report.itertuples(index=False)], expected)
     judged = report[~report.base_failed].merge(pd.read_parquet(f"{sample_dir}/labels.parquet"))
     kept = judged.groupby("quality").kept.mean()
     assert kept[1] > 0.98 and kept[0] < 0.7

@@ -34,7 +34,8 @@ def test_ranges_are_subdivided_down_to_their_limit(spark):
 
 
 def test_partitioning_does_not_change_the_plan(spark):
-    assert plan_shards(documents(spark, SKEWED, 1), 5) == plan_shards(documents(spark, SKEWED, 7), 5)
+    one, seven = (plan_shards(documents(spark, SKEWED, n), 5) for n in (1, 7))
+    assert one == seven
 
 
 @pytest.mark.parametrize("rows", [odd_rows(), [(1, None)], []], ids=["odd", "one", "none"])

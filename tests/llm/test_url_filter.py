@@ -72,7 +72,8 @@ def test_a_long_list_matches_brute_force(spark, rules_per_pass):
 
 
 def test_odd_rules_and_empty_tables(spark):
-    rules = [("A.com", None, "allow"), ("a.com", "", "block"), (None, "/", "block"), ("b", "", None)]
+    rules = [("A.com", None, "allow"), ("a.com", "", "block")]
+    rules += [(None, "/", "block"), ("b", "", None)]
     result = judged(spark, ["x://a.com/1", "x://b/"], rules).select("rule", "verdict")
     assert rows_of(result) == [("a.com", "block"), (None, "allow")]
     assert judged(spark, [], rules).collect() == []
