@@ -101,8 +101,9 @@ def _reconcile(spark: SparkSession, options: Namespace) -> int:
     source, status = loans.as_typed(_area(spark, options).read()), 0
     if options.path:
         counts = reconcile_counts(source, _hourly_table(spark, options).read(), "hour_key")
-        for row in counts.where("NOT matches").orderBy("hour_key").toLocalIterator():
-            print(f"{row.hour_key}: {row.source_rows} rows in files, {row.target_rows} in the target")
+        differing = counts.where("NOT matches").orderBy("hour_key")
+        for _, hour, sent, stored, *_ in differing.toLocalIterator():
+            print(f"{hour}: {sent} rows in files, {stored} in the target")
             status = 1
         return status
     target = loans.with_field_names(_named_table(spark, options).read())

@@ -56,8 +56,8 @@ def commit_hours(
     """Replace some hours in one write, then record them in the ledger; return each one's rows."""
     n_rows = reload_hours(landing, hours, target)
     entries = summarise_hours(target, hours, first_number=ledger.read().count() + 1)
-    sizes = Observation()
-    ledger.append(entries.observe(sizes, F.collect_list(F.struct("hour_key", "n_rows")).alias("all")))
+    sizes, listed = Observation(), F.collect_list(F.struct("hour_key", "n_rows"))
+    ledger.append(entries.observe(sizes, listed.alias("all")))
     log.info("loaded %d rows in %d hours from %s to %s", n_rows, len(hours), hours[0], hours[-1])
     return dict(sizes.get["all"])
 

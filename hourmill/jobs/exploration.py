@@ -39,11 +39,12 @@ def explore_applicants(applicants: DataFrame, report_folder: str) -> DataFrame:
         return write
 
     origin = [name for name in ("hour_key", *loans.ROW_KEY) if name in rows.columns]
+    fields = applicants.select(*map(stored_names.get, loans.FIELDS))
     summary, *_ = run_together(
         spark,
         lambda: spark.createDataFrame(describe(rows, loans.FIELDS).toArrow()),
         store("preview", preview, applicants, 5, origin),
-        store("column_types", dtype_profile, applicants.select(*map(stored_names.get, loans.FIELDS))),
+        store("column_types", dtype_profile, fields),
     )
     counts, n_rows = _frequencies(rows, summary)
     charted = counts.withColumns(

@@ -50,7 +50,8 @@ def hourly_quality_report(typed: DataFrame) -> DataFrame:
         "n_age_zero": F.sum("n_age_zero"),
         "n_implausible": F.sum("n_implausible"),
     }
-    medians = quantiles(by_income, ["monthly_income"], {"median_income": 0.5}, ["hour_key"], "n_rows")
+    wanted = {"median_income": 0.5}
+    medians = quantiles(by_income, ["monthly_income"], wanted, ["hour_key"], weight="n_rows")
     return (
         by_income.groupBy("hour_key")
         .agg(*named(figures))

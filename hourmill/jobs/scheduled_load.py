@@ -83,7 +83,7 @@ def drain_queue(
     crash, is replaced by what has landed by now and gets a further entry in the ledger.
 
     ``is_ready`` is asked before every attempt at an hour; if it says no, the attempt fails and
-    later hours wait. After ``RETRIES`` more failures the error is raised, and the rest stays queued.
+    later hours wait. After ``RETRIES`` more failures the error is raised; the rest stays queued.
     """
 
     def load(hours: Sequence[str]) -> dict[str, int]:

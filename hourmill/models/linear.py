@@ -46,8 +46,8 @@ class LinearModel:
         known = df.where(F.col(outcome).isNotNull())
         features = array_to_vector(F.array(*terms.values())).alias("features")
         fitted = estimator.fit(known.select(features, F.col(outcome).cast("double").alias("label")))
-        if (n_iterations := fitted.summary.totalIterations) >= estimator.getMaxIter():
-            raise NotConvergedError(f"the fit of {outcome} is unfinished after {n_iterations} steps")
+        if (n_steps := fitted.summary.totalIterations) >= estimator.getMaxIter():
+            raise NotConvergedError(f"the fit of {outcome} is unfinished after {n_steps} steps")
         weights = zip(terms, fitted.coefficients.toArray().tolist(), strict=True)
         return cls({INTERCEPT: fitted.intercept, **dict(weights)})
 

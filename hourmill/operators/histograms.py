@@ -43,8 +43,9 @@ def histogram(
         .withColumn("span", F.col("high") - low)
         .select(*layout_keys, low, span, F.when(span > 0, wanted).otherwise(1).alias("n_bins"))
     )
+    values = present_values(df, fields, [*by, weight] if weight else by)
     counts = checkpoint(
-        join_lookup(present_values(df, fields, [*by, weight] if weight else by), layout, layout_keys)
+        join_lookup(values, layout, layout_keys)
         .groupBy(*keys, low, span, n_bins, _bin_of(F.col("value"), integral).alias("bin_no"))
         .agg((F.sum(weight) if weight else F.count("*")).alias("n_rows"))
     )

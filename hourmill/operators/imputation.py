@@ -127,11 +127,12 @@ def imputation_impact(df: DataFrame, rules: Sequence[FillRule]) -> DataFrame:
     One scan counts each field's values, and all figures follow from those frequencies.
     """
     fields = sorted({rule.field_name for rule in rules})
-    counts = field_values(df, fields).groupBy("field_name", "value").count()
+    counts = checkpoint(field_values(df, fields).groupBy("field_name", "value").count())
     own = {name: F.col("counted_field") == name for name in fields}
-    frequencies = checkpoint(counts.toDF("counted_field", "counted_value", "frequency")).withColumns(
-        {n: F.when(own[n], F.col("counted_value")).cast(df.schema[n].dataType) for n in fields}
-    )
+    frequencies = counts.toDF("counted_field", "counted_value", "frequency")
+    for name in fields:
+        value = F.when(own[name], F.col("counted_value")).cast(df.schema[name].dataType)
+        frequencies = frequencies.withColumn(name, value)
     fills = learn_fills(frequencies, rules, weight="frequency")
     versions, changes = {}, {}
     for name, filled in _filled_columns(frequencies, fills).items():

@@ -32,7 +32,8 @@ def in_own_session(df: DataFrame, settings: Mapping[str, str]) -> DataFrame:
     if not settings:
         return df
     own, view = df.sparkSession.newSession(), f"handed_over_{uuid.uuid4().hex}"
-    for name, value in {**df.sparkSession.conf.getAll, **settings}.items() - own.conf.getAll.items():
+    wanted = {**df.sparkSession.conf.getAll, **settings}
+    for name, value in wanted.items() - own.conf.getAll.items():
         own.conf.set(name, value)
     df.createGlobalTempView(view)
     try:

@@ -140,8 +140,8 @@ class DatabaseTable:
         """Equal ranges of a column, open at both ends; the first also takes the nulls."""
         with self._connection() as connection:
             [key] = _quoted(connection, [name])
-            statement = connection.createStatement()
-            ends = statement.executeQuery(f"SELECT MIN({key}), MAX({key}) FROM {self.settings.table}")
+            query = f"SELECT MIN({key}), MAX({key}) FROM {self.settings.table}"
+            ends = connection.createStatement().executeQuery(query)
             ends.next()
             low, high, n = ends.getLong(1), ends.getLong(2), self.settings.connections
         if not (cuts := sorted({low + (high - low + 1) * part // n for part in range(1, n)})):

@@ -51,7 +51,7 @@ def parse_by_header(lines: DataFrame, fields: Sequence[str], header: Sequence[st
     - ``agreed`` or ``reordered``: line 1 names every field;
     - ``partial``: it names more than half of them, and the others are null;
     - ``unmatched``: it is a header that names fewer, so the file is read by position;
-    - ``no_header``: it names no field and holds a number, so it is data and is read by position too.
+    - ``no_header``: it names no field and holds a number, so it is data, read by position too.
 
     ``repeated_header`` marks a later line that names more than half of the fields.
     """

@@ -2,7 +2,7 @@
 
 Lines end with LF or CRLF. Line 1 is skipped whatever it holds, and so are blank lines. The others
 are read by position: the sender's row number, then the fields. Every way of reading them gives
-*landing rows*: ``file_id``, ``row_no``, the fields as text, and ``yyyy``, ``mm``, ``dd`` and ``hh``.
+*landing rows*: ``file_id``, ``row_no``, the fields as text, ``yyyy``, ``mm``, ``dd`` and ``hh``.
 """
 
 from collections.abc import Iterator, Sequence

@@ -60,7 +60,8 @@ def restore_files(lines: DataFrame, area: LandingArea) -> None:
 
     folder = F.substring_index("file_path", "/", 4)
     part = F.floor((F.col("line_no") - 1) / LINES_PER_PART)
-    name = F.concat(folder, F.lit(f"/{ARCHIVED_PREFIX}"), "file_id", F.lit("_"), part, F.lit(".csv"))
+    number = F.concat_ws("_", "file_id", part)
+    name = F.concat(folder, F.lit(f"/{ARCHIVED_PREFIX}"), number, F.lit(".csv"))
     # A line that ends with a carriage return of its own keeps it only before a CRLF ending.
     line = F.concat(text, F.when(text.endswith("\r"), "\r\n").otherwise("\n")).cast("binary")
     files.make_folder(area.spark, area.root)

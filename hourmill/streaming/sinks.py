@@ -35,7 +35,7 @@ def start_stream(writer: DataStreamWriter, output: str, interval: str | None) ->
 def follow_stream(query: StreamingQuery) -> dict[int, int]:
     """Log each batch until the stream ends, and return the rows per batch.
 
-    Those are the input rows, unless the stream is ``counted``. It is stopped if the wait is interrupted.
+    Those are the input rows, unless the stream is ``counted``. An interrupted wait stops it.
     """
     rows_per_batch: dict[int, int] = {}
     try:
@@ -63,7 +63,8 @@ def append_stream(
     spark = rows.sparkSession
     table = ParquetTable(spark, f"{output}/table", rows.schema)
     writer = in_own_session(rows, unless_chosen(spark, defaults or {})).writeStream
-    follow_stream(start_stream(writer.format("parquet").option("path", table.path), output, interval))
+    writer = writer.format("parquet").option("path", table.path)
+    follow_stream(start_stream(writer, output, interval))
     return table.read()
 
 

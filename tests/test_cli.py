@@ -58,7 +58,7 @@ def test_a_keyless_table_with_the_names_of_the_sender(spark, tmp_path, run):
     existing = empty_table(spark, loans.SCHEMA).toDF(*loans.HEADER_NAMES).select(*columns)
     existing.write.saveAsTable(name)
     existing.drop("age").write.saveAsTable(f"{name}_short")
-    load = f"load-hour --landing @/in --landing-table {unique_name('landing')} --verify --table {name}"
+    load = f"load-hour --landing @/in --landing-table {name}_files --verify --table {name}"
     for hour, status in ((FIRST, 1), (SECOND, 0)):
         run(f"{load} --hour {hour}")
         assert run(f"reconcile --landing @/in --table {name}") == status
@@ -66,7 +66,8 @@ def test_a_keyless_table_with_the_names_of_the_sender(spark, tmp_path, run):
         run(f"{load}_short --hour {FIRST}")
 
     run(f"explore --table {name} --output @/analysis")
-    assert ("MonthlyIncome", "p50", 5000) in rows_of(spark.read.parquet(f"{tmp_path}/analysis/report"))
+    report = spark.read.parquet(f"{tmp_path}/analysis/report")
+    assert ("MonthlyIncome", "p50", 5000) in rows_of(report)
     run(f"clean --table {name} --output @/clean")
     assert spark.read.parquet(f"{tmp_path}/clean/cleaned").columns == [*columns, "n_imputed"]
 

@@ -93,7 +93,7 @@ def test_reading_by_header(spark):
     values = list((SENT | {"serious_dlqin2yrs": "1"}).values())
     line = ",".join(["7", *values])
     files = [
-        ["﻿" + ",".join(loans.HEADER_NAMES), ",".join(values)],
+        ["\ufeff" + ",".join(loans.HEADER_NAMES), ",".join(values)],
         [",".join(["row_no", *loans.FIELDS]), line],
         [HEADER, line, HEADER],
         [",".join(loans.HEADER_NAMES[7::-1]), ",".join(values[7::-1])],

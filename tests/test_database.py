@@ -127,7 +127,8 @@ def test_failed_clean_up_does_not_fail_a_published_append(target, twins, caplog)
 
 
 def test_ranges_of_a_named_column_cover_every_row_once(spark, target):
-    rows = table(spark, "loan_applicants", [applicant_row(1, n, HOUR) for n in (None, *range(-3, 9))])
+    numbers = (None, *range(-3, 9))
+    rows = table(spark, "loan_applicants", [applicant_row(1, n, HOUR) for n in numbers])
     target.append(rows)
     stored = target.read(ranges_of="row_no")
     assert rows_of(stored) == rows_of(rows)

@@ -206,5 +206,6 @@ def test_the_log_of_attempts_explains_a_lost_hour(
         (7, NEWEST, 1, None, 0),
     ]
     assert runs.where("started_at <= ended_at").count() == 6 and queued(queue) == [NEWEST]
-    lost = lost_hours(loans.as_text(landing), target.read(), table(spark, "queue_markers", []), runs)
+    no_markers = table(spark, "queue_markers", [])
+    lost = lost_hours(loans.as_text(landing), target.read(), no_markers, runs)
     assert rows_of(lost) == [(NEWEST, 1, 0, 5, "failed")]

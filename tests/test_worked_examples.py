@@ -174,7 +174,8 @@ def test_query(spark, feed_dir, name):
 
 
 def test_data_dictionary(spark, feed_dir):
-    entries = {row.field_name: row for row in all_queries()["data_dictionary"](spark, feed_dir).collect()}
+    dictionary = all_queries()["data_dictionary"](spark, feed_dir)
+    entries = {row.field_name: row for row in dictionary.collect()}
     assert len({row.description for row in entries.values()}) == 11
     assert entries["monthly_income"][1:5] == (6, "MonthlyIncome", "int", "Dollars")
     assert entries["monthly_income"][6:] == (1, 0.0, 5000.0)
