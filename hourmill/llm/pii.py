@@ -38,7 +38,7 @@ _LENGTH_STEPS = (2, 3, 4, 5, 9, 12, 16, 17, 20, 21)
 _MIN_CONFIDENCE = 0.6
 _MIN_SKIP_BYTES = 3
 _MAX_GAP_BYTES = 2
-_MAX_LINE_BYTES = 1000
+_MAX_LINE_BYTES = 400
 
 
 def find_personal_data(docs: DataFrame, tagger: SkipChainField | None = None) -> DataFrame:
@@ -66,7 +66,7 @@ def fit_tagger(examples: Sequence[Example]) -> SkipChainField:
     return SkipChainField.fit(tokens.graph(), labels[tokens.open], len(_LABELS))
 
 
-def bootstrap_tagger(docs: DataFrame, n_examples: int = 1000) -> SkipChainField:
+def bootstrap_tagger(docs: DataFrame, n_examples: int = 2000) -> SkipChainField:
     """Train on made-up mentions planted among at most ``n_examples`` lines of ``docs``."""
     split = F.split(text_bytes().cast("string"), "\n")
     lines = docs.select("doc_id", F.explode(split).alias("line"))

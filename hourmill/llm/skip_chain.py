@@ -13,6 +13,9 @@ from hourmill.llm.descent import minimise
 
 N_FEATURES = 2**18
 
+# Rarer features get no weight, because they would only learn single examples by heart.
+_MIN_FEATURE_COUNT = 8
+
 _N_SWEEPS = 10
 _DAMPING = 0.25
 
@@ -70,7 +73,7 @@ class SkipChainField(NamedTuple):
         Label 0 is the ordinary one. No pair of labels may gain more from a skip edge than two
         ordinary ones, or else a word that is merely repeated would talk itself into a label.
         """
-        used, features = np.unique(graph.features, return_inverse=True)
+        used, features, counts = np.unique(graph.features, return_inverse=True, return_counts=True)
         graph = graph._replace(features=features.reshape(graph.features.shape))
         truth = np.eye(n_labels, dtype=np.float32)[:, labels]
 
@@ -92,6 +95,7 @@ class SkipChainField(NamedTuple):
             return np.concatenate(slopes) + decay * weights
 
         def constrain(weights: np.ndarray) -> None:
+            weights[: n_labels * len(used)] *= np.tile(counts >= _MIN_FEATURE_COUNT, n_labels)
             skips = weights[-n_labels * n_labels :]
             skips[above] = skips[above := skips >= skips[0]].mean()
             np.minimum(skips, skips[0], out=skips)

@@ -57,7 +57,7 @@ def mentions(spark, texts, tagger):
 
 @pytest.fixture(scope="module")
 def tagger():
-    return fit_tagger(planted_examples(sentences("training", 300), 1000))
+    return fit_tagger(planted_examples(sentences("training", 300), 2000))
 
 
 @settings(deadline=None, max_examples=1000)
