@@ -62,6 +62,7 @@ def batches(rows: pa.RecordBatch, max_bytes: int = BATCH_BYTES) -> Iterator[pa.R
     ends = np.cumsum(np.sum(lengths, axis=0, dtype=np.int64) + 16)
     for start, count in zip(*runs(ends // max_bytes)):
         yield rows.slice(start, count)
+        pa.default_memory_pool().release_unused()
 
 
 def map_batches(
@@ -85,22 +86,26 @@ def measure_texts(
 
     Only those columns travel to Python.
     """
+    names = ["text", *more]
 
-    def run(rows: pa.Array) -> pa.Array:
-        parts = batches(pa.RecordBatch.from_struct_array(rows))
+    def run(*columns: pa.Array) -> pa.Array:
+        parts = batches(pa.record_batch(list(columns), names))
         return pa.concat_arrays([pa.record_batch(measure(p)).to_struct_array() for p in parts])
 
-    inputs = F.struct(text_bytes().alias("text"), *(c.alias(name) for name, c in more.items()))
     # Spark would evaluate a deterministic function once more for every filter on its result.
-    return F.arrow_udf(run, f"struct<{fields}>").asNondeterministic()(inputs)
+    function = F.arrow_udf(run, f"struct<{fields}>").asNondeterministic()
+    return function(text_bytes(), *more.values())
 
 
-def with_fields(df: DataFrame, struct: Column) -> DataFrame:
-    """Add the fields of a struct as columns, replacing columns of the same names."""
-    name = unique_name("fields")
-    df = df.withColumn(name, struct)
-    fields = df.schema[name].dataType.names
-    return df.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
+def with_fields(df: DataFrame, *structs: Column) -> DataFrame:
+    """Add the fields of structs as columns, replacing columns of the same names.
+
+    Structs from ``measure_texts`` that are added together share one Python worker.
+    """
+    named = {unique_name("fields"): struct for struct in structs}
+    df = df.withColumns(named)
+    fields = {key: F.col(name)[key] for name in named for key in df.schema[name].dataType.names}
+    return df.withColumns(fields).drop(*named)
 
 
 def attach(docs: DataFrame, notes: DataFrame) -> DataFrame:

@@ -43,24 +43,28 @@ class KneserNeyModel:
     order: int
     arrays: DataFrame
 
-    def score(self, docs: DataFrame, entries_per_pass: int = 8_000_000) -> DataFrame:
+    def score(
+        self, docs: DataFrame, entries_per_pass: int = 8_000_000, alongside: Sequence[Column] = ()
+    ) -> DataFrame:
         """Add each text's ``n_tokens``, ``log_probability`` and ``perplexity`` in its ``lang``.
 
         At most about ``entries_per_pass`` entries of 12 bytes are broadcast at once; a larger model
         takes several passes over the texts. Null is the empty text, whose one token is its end. A
-        language that the model lacks has a perplexity of 256.
+        language that the model lacks has a perplexity of 256. The first pass also adds the fields
+        of the structs ``alongside``.
         """
         size = self.arrays.agg(F.sum(F.length("keys") / 8)).first()[0] or 1
         n_passes = math.ceil(size / entries_per_pass)
         so_far = -math.log(_ALPHABET) * (F.length(text_bytes()) + 1)
         for number in range(n_passes):
             if number:
-                docs, so_far = settle(docs), F.col("log_probability")
+                docs, so_far, alongside = settle(docs), F.col("log_probability"), ()
             parts = sorted(self.arrays.where(F.col("part") % n_passes == number).collect())
             table = [b"".join(part[name] for part in parts) for name in ("keys", "weights")]
             add = partial(_add_weights, docs.sparkSession.sparkContext.broadcast(table), self.order)
             fields = "n_tokens: long, log_probability: double"
-            docs = with_fields(docs, measure_texts(add, fields, lang=_language(), so_far=so_far))
+            scores = measure_texts(add, fields, lang=_language(), so_far=so_far)
+            docs = with_fields(docs, scores, *alongside)
         return docs.withColumn("perplexity", F.exp(-F.col("log_probability") / F.col("n_tokens")))
 
 

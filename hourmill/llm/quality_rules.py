@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourmill.llm.arrays import bounds_of, owners_of
-from hourmill.llm.frames import measure_texts, row_key, settle, with_fields
+from hourmill.llm.frames import measure_texts, row_key, settle
 from hourmill.llm.kneser_ney import KneserNeyModel, fit_kneser_ney
 from hourmill.llm.words import CONTINUATION_BYTES, WHITESPACE, Words
 from hourmill.operators.joins import join_lookup
@@ -54,15 +54,15 @@ def judge_quality(
 
     The model is fitted on all of ``docs`` unless one is given, and the bands always are. Null is
     the empty text, which fails. Null is a language like any other. Ids play no part, and repeated
-    rows count each time.
+    rows count each time, so a text that makes up much of its language falls below the band.
     """
     texts = docs.select("doc_id", "lang", "text", row_key("lang").alias("row_key"))
-    scored = (model or fit_kneser_ney(texts)).score(texts)
     counts = measure_texts(_count, ", ".join(f"{name}: long" for name in _COUNTS))
+    scored = (model or fit_kneser_ney(texts)).score(texts, alongside=[counts])
     failed = (F.col("n_words") < rules.min_words) | (
         100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     )
-    measured = settle(with_fields(scored, counts).drop("text").withColumn("base_failed", failed))
+    measured = settle(scored.drop("text").withColumn("base_failed", failed))
 
     banded = join_lookup(measured, _bands(measured, rules), ["lang"], "left")
     shortness = F.greatest(F.col("usual_tokens") / F.col("n_tokens"), F.lit(1.0))
