@@ -23,7 +23,7 @@ from hourmill.operators.ranking import running_total
 # Groupings to try: the number of groups, and the largest share of a sequence that counts as small.
 GROUPINGS = ((400, 1 / 3), (128, 1 / 4))
 
-_TOKENIZED_AT_ONCE_BYTES = 6 * 1024**2
+_TOKENIZED_AT_ONCE_BYTES = 3 * 1024**2
 
 
 def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
