@@ -19,18 +19,19 @@ def write_tables(spark, folder, rows):
 
 
 def test_each_stage_acts_on_its_own_cases_and_keeps_the_clean_documents(spark, tmp_path):
-    footer, original = lines("footer", 25), prose("original", 300)
+    footer, original = lines("footer", 25, 30), prose("original", 300)
     planted = {
         100: "too short",
-        101: "\n".join(lines(101, 10) + footer),
-        102: "\n".join(lines(102, 10) + footer),
-        103: "\n".join(lines(101, 10) + footer),
+        101: "\n".join(lines("first", 10, 30) + footer),
+        102: "\n".join(lines("second", 10, 30) + footer),
+        103: "\n".join(lines("first", 10, 30) + footer),
         104: original,
-        105: original.replace(original.split()[150], "kalo"),
-        106: f"{prose(106, 100)} {ITEM}",
+        105: f"{original} kalo",
+        106: f"{prose(106, 300)} {ITEM}",
         107: edited(original, "noise", 250),
     }
-    clean = {n: "\n".join(lines(n, 20)) for n in range(100)}
+    # In a much smaller corpus, two copies of a text would already make it too predictable.
+    clean = {n: "\n".join(lines(n, 10, 30)) for n in range(1000, 2000)}
     rows = [(*row, "aa") for row in (clean | planted).items()] + odd_rows()
     docs, left, dropped = write_tables(spark, tmp_path, rows), {*clean, *planted}, {}
     columns = docs.dtypes
