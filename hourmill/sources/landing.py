@@ -5,12 +5,12 @@ are read by position: the sender's row number, then the fields. Every way of rea
 *landing rows*: ``file_id``, ``row_no``, the fields as text, ``yyyy``, ``mm``, ``dd`` and ``hh``.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,6 +18,7 @@ from hourmill.clock import HOUR_PARTS, hour_folder, hour_parts, is_real_hour
 from hourmill.functions import hours as hour_columns
 from hourmill.functions.casting import parse_row_number
 from hourmill.functions.csv_text import is_blank, split_values
+from hourmill.operators.reshape import empty_table
 from hourmill.operators.selection import select_hours
 from hourmill.sources import files
 from hourmill.sources.catalog import checked_name, create_database_of
@@ -26,7 +27,11 @@ from hourmill.sources.tables import file_stream_reader
 # A file restored from an archive is named by this prefix, its id, an underscore and a part number.
 ARCHIVED_PREFIX = "archived_"
 
+# A file up to this size is read as one value, and a larger one line by line in parallel blocks.
+WHOLE_FILE_BYTES = 8 * 1024**2
+
 _LINES = T.StructType([T.StructField(name, T.StringType()) for name in ("line", *HOUR_PARTS)])
+_LATER_LINES = T.StructType([T.StructField("file_id", T.LongType()), *_LINES])
 _HOUR_FOLDERS = "/".join(f"{name}={'[0-9]' * len(name)}" for name in HOUR_PARTS)
 _CSV = "*.[cC][sS][vV]"
 _PARTITIONS_PER_STATEMENT = 500
@@ -65,29 +70,28 @@ class LandingArea:
 
     def read_marked(self, hours: Sequence[str] | None = None) -> DataFrame:
         """``read`` plus ``malformed``: too few or too many values, or an unreadable row number."""
-        folders, reader = self._folders(hours), self.spark.read.options(**self._options)
-        rows = self.parse(reader.load(folders, "text", _LINES))
-        # Without any file, Spark would look for the hour's parts in the lines and refuse the scan.
-        found = any(files.any_match(self.spark, f"{folder}/[!._]{_CSV}") for folder in folders)
-        return rows if found else rows.limit(0)
+        folders = self._folders(hours)
+        if not any(files.any_match(self.spark, f"{folder}/[!._]{_CSV}") for folder in folders):
+            # Without any file, Spark would look for the hour's parts in the lines.
+            return self.parse(empty_table(self.spark, _LATER_LINES))
+
+        def scan(reader: DataFrameReader) -> DataFrame:
+            return reader.load(folders, "text", _LINES, **self._options)
+
+        return self.parse(_later_lines(self.spark, scan))
 
     def stream(self) -> DataFrame:
-        """The landing rows of all present and future files, however late they come."""
+        """The landing rows of all present and future files, however late and large they come."""
         reader = file_stream_reader(self.spark, _LINES).options(**self._options)
         scan = reader.format("text").load(f"{self.root}/{_HOUR_FOLDERS}")
         in_real_hour = hour_columns.is_real_hour(hour_columns.key_from_parts())
-        return self.parse(scan.where(in_real_hour)).drop("malformed")
-
-    def parse(self, scan: DataFrame) -> DataFrame:
-        """Turn a scan of the files' lines into landing rows, marking the ``malformed`` ones."""
-        name, line = F.col("_metadata.file_name"), F.col("line")
-        named_id = F.split_part(name, F.lit("_"), F.lit(2)).try_cast("bigint")
-        path_id = F.xxhash64("_metadata.file_path")
-        file_id = F.coalesce(F.when(name.startswith(ARCHIVED_PREFIX), named_id), path_id)
+        return self.parse(_later_lines_of_blocks(scan.where(in_real_hour))).drop("malformed")
+
+    def parse(self, later_lines: DataFrame) -> DataFrame:
+        """Turn the lines after line 1 into landing rows, marking the ``malformed`` ones."""
+        line = F.col("line")
         text = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-        # Unlike a filter, a generator keeps later conditions from running before line 1 is found.
-        data = F.explode(F.when(~_is_first_line() & ~is_blank(text), F.array(text)))
-        lines = scan.select(file_id.alias("file_id"), *HOUR_PARTS, data.alias("line_text"))
+        lines = later_lines.withColumn("line_text", text).where(~is_blank(F.col("line_text")))
         malformed = (F.col("n_values") != 1 + len(self.fields)) | F.col("bad_row_no")
         return parse_by_position(lines, self.fields).select(
             "file_id", "row_no", *self.fields, *HOUR_PARTS, malformed.alias("malformed")
@@ -131,12 +135,16 @@ class LandingTable:
         """Add every hour that has a folder. ``MSCK REPAIR`` would also add impossible hours."""
         self.register(self.area.hours())
 
-    def read(self) -> DataFrame:
-        """The landing rows of the CSV files that the registered hours hold now."""
+    def read(self, hours: Sequence[str] | None = None) -> DataFrame:
+        """The landing rows of the CSV files that some or all registered hours hold now."""
         self.spark.catalog.refreshTable(self.name)
-        # Catalog tables ignore pathGlobFilter, but this filter skips whole files too.
-        is_csv = F.lower("_metadata.file_name").endswith(".csv")
-        return self.area.parse(self.spark.table(self.name).where(is_csv)).drop("malformed")
+
+        def scan(reader: DataFrameReader) -> DataFrame:
+            # Catalog tables ignore pathGlobFilter, but this filter skips whole files too.
+            lines = reader.table(self.name).where(F.lower("_metadata.file_name").endswith(".csv"))
+            return lines if hours is None else select_hours(lines, hours)
+
+        return self.area.parse(_later_lines(self.spark, scan)).drop("malformed")
 
     def partition_counts(self) -> DataFrame:
         """Each registered hour's parts, its ``folder`` and the ``n_rows`` that the table shows."""
@@ -174,12 +182,21 @@ def parse_by_position(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
     return split.withColumns(parsed).drop("values")
 
 
-def _is_first_line() -> Column:
-    """Whether a scanned line is the first of its file.
+def _later_lines(spark: SparkSession, scan: Callable[[DataFrameReader], DataFrame]) -> DataFrame:
+    """All lines but the first of each file. Spark's CSV scan would skip the first that has text."""
+    is_small = F.col("_metadata.file_size") <= WHOLE_FILE_BYTES
+    small = scan(spark.read.option("wholetext", True)).where(is_small)
+    numbered = small.select(*_origin(), F.posexplode(F.split("line", "\n")).alias("index", "line"))
+    lines = numbered.where(F.col("index") > 0).drop("index")
+    large = scan(spark.read.option("wholetext", False)).where(~is_small)
+    return lines if large.isEmpty() else lines.union(_later_lines_of_blocks(large))
+
+
+def _later_lines_of_blocks(scan: DataFrame) -> DataFrame:
+    """``_later_lines`` for files of any size, which several tasks may read, without a shuffle.
 
-    Spark's text scan has no line numbers, and its CSV scan takes the first line that isn't blank.
-    A task reads each block of a file in order, so line 1 is where an opening block begins. Only a
-    number per line goes to Python; huge files stay splittable and nothing is shuffled.
+    Such a scan has no line numbers. But a task reads each block of a file in order, so line 1 is
+    where an opening block begins. Finding that takes Python, which gets one number per line.
     """
 
     @F.arrow_udf("boolean")
@@ -191,7 +208,17 @@ def _is_first_line() -> Column:
             previous = blocks[-1]
 
     start = F.col("_metadata.file_block_start")
-    return differs_from_previous(F.xxhash64("_metadata.file_path", start)) & (start == 0)
+    is_first = differs_from_previous(F.xxhash64("_metadata.file_path", start)) & (start == 0)
+    # Unlike a filter, a generator keeps later conditions from running before line 1 is found.
+    return scan.select(*_origin(), F.explode(F.when(~is_first, F.array("line"))).alias("line"))
+
+
+def _origin() -> list[Column | str]:
+    name = F.col("_metadata.file_name")
+    named_id = F.split_part(name, F.lit("_"), F.lit(2)).try_cast("bigint")
+    restored_id = F.when(name.startswith(ARCHIVED_PREFIX), named_id)
+    file_id = F.coalesce(restored_id, F.xxhash64("_metadata.file_path"))
+    return [file_id.alias("file_id"), *HOUR_PARTS]
 
 
 def _partition_clause(hour: str) -> str:

@@ -6,7 +6,7 @@ from hourmill import loans
 from hourmill.clock import hour_folder
 from hourmill.plans.index import all_queries
 from hourmill.session import temporary_settings
-from hourmill.sources import line_archive
+from hourmill.sources import landing, line_archive
 from hourmill.sources.headers import parse_by_header
 from hourmill.sources.landing import LandingArea, LandingTable
 from hourmill.streaming.loads import ingest_files
@@ -55,7 +55,9 @@ def test_archived_files(spark, archive_dir, name, columns, expected):
     assert_same_rows(rows_of(all_queries()[name](spark, archive_dir).select(columns)), expected)
 
 
-def test_files_on_disk(spark, tmp_path):
+@pytest.mark.parametrize("whole_file_bytes", [0, 1000, landing.WHOLE_FILE_BYTES])
+def test_files_on_disk(spark, tmp_path, monkeypatch, whole_file_bytes):
+    monkeypatch.setattr(landing, "WHOLE_FILE_BYTES", whole_file_bytes)
     (folder := tmp_path / "in" / hour_folder(HOUR)).mkdir(parents=True)
     for number, lines in enumerate([*FILES, []]):
         (folder / f"{number}.csv").write_bytes("\n".join(lines).encode())
@@ -68,7 +70,8 @@ def test_files_on_disk(spark, tmp_path):
     assert_same_rows(rows_of(ingest_files(area, f"{tmp_path}/out").target.select("age")), AGES)
 
 
-def test_a_file_read_in_many_blocks_and_batches_loses_only_line_one(spark, tmp_path):
+def test_a_file_read_in_many_blocks_and_batches_loses_only_line_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "WHOLE_FILE_BYTES", 1000)
     land_file(tmp_path, HOUR, "bulk.csv", map(csv_line, range(300)))
     small = {
         "spark.sql.files.maxPartitionBytes": "1000",
