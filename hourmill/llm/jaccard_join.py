@@ -6,7 +6,8 @@ put every document into every window. The first pivots are therefore found throu
 1. Two linked sets share one of their rarest shingles. Each such shingle elects the most central
    set that holds it as a pivot, and all its holders enter that pivot's region.
 2. A member within the radius of its pivot is linked to it. Only the others, the *seekers*, can add
-   anything to the components, so a huge group of near copies costs one comparison per member.
+   anything to the components, so a huge group of near copies costs one comparison per member. So
+   does a huge group of filled-in templates, whose private shingles already rule out links.
 3. A region that is too large for a task is divided into Voronoi cells around new pivots, with
    triangle-inequality windows copying the members near a boundary. This repeats, first across the
    cluster and then inside each task. A region that cells cannot shrink is cut into tiles.
@@ -22,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from hourmill.llm.arrays import as_lists, bounds_of, find, owners_of
 from hourmill.llm.blocks import BLOCK_BYTES, consult_corpus
@@ -31,9 +33,10 @@ from hourmill.llm.metric_space import N_PIVOTS, USEFUL_SHARE, JaccardSpace, Regi
 from hourmill.operators.joins import salted_join
 
 _SET_SCHEMA = (
-    "doc_id long, row_key string, n_shingles long, digest binary, centrality double, "
-    "rarest array<long>, text binary"
+    "doc_id long, row_key string, n_shingles long, largest_partner long, digest binary, "
+    "centrality double, rarest array<long>, text binary"
 )
+_LINK = pa.schema({"doc_id": pa.int64(), "partner_id": pa.int64(), "similarity": pa.float64()})
 _MEMBER_COLUMNS = ("region", "set_no", "doc_id", "weight", "text", "seeks", "parent_weight")
 
 # What a member adds to the weight of a region besides its shingles.
@@ -58,26 +61,9 @@ def jaccard_components(
     component is null. Rows that share an id are one node of the graph.
     """
     space = JaccardSpace(shingle_words, percent)
-    rows = settle(consult_corpus(docs, partial(_SetBlock, space), np.add, _SET_SCHEMA, block_bytes))
-    linkable = rows.where(F.col("digest").isNotNull() & F.col("doc_id").isNotNull())
-    alike = [F.first(name).alias(name) for name in ("n_shingles", "centrality", "rarest", "text")]
-    sets = linkable.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *alike)
-    sets = settle(sets.withColumn("set_no", F.monotonically_increasing_id()))
-
-    copies = salted_join(
-        linkable.select("digest", F.col("doc_id").alias("a")),
-        sets.select("digest", F.col("doc_id").alias("b")),
-        ["digest"],
-    )
-    around = settle(_distances_to_pivots(sets, space))
-    regions = _divide(_open_members(around, sets, space), space, region_shingles)
-    joined = _tiles(regions, region_shingles).groupBy("region", "row", "column")
-    links = (
-        settle(copies.select("a", "b"))
-        .union(around.where("linked").select("doc_id", "pivot_id"))
-        .union(joined.applyInArrow(lambda tile: _join_tile(space, tile), "a long, b long"))
-    )
-    components = connected_components(links).withColumnRenamed("node", "doc_id")
+    rows = _describe_sets(docs, space, block_bytes)
+    links = _links(rows, space, region_shingles, spanning=True).drop("similarity")
+    components = connected_components(links.toDF("a", "b")).withColumnRenamed("node", "doc_id")
     return rows.join(components, "doc_id", "left").select(
         "doc_id",
         "n_shingles",
@@ -86,6 +72,25 @@ def jaccard_components(
     )
 
 
+def jaccard_links(
+    docs: DataFrame,
+    shingle_words: int = 5,
+    percent: int = 80,
+    region_shingles: int = 400_000,
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """The links behind ``jaccard_components``: ``doc_id``, a lower ``partner_id``, ``similarity``.
+
+    Of documents with equal sets, the first stands for all, and the others are linked only with it.
+    Every link between different sets is there, so a large group of near copies gives many rows.
+    """
+    space = JaccardSpace(shingle_words, percent)
+    links = _links(_describe_sets(docs, space, block_bytes), space, region_shingles, spanning=False)
+    ends = ("doc_id", "partner_id")
+    ordered = links.withColumns(dict(zip(ends, (F.greatest(*ends), F.least(*ends)))))
+    return ordered.where(F.col("doc_id") != F.col("partner_id")).distinct()
+
+
 def drop_near_duplicates(docs: DataFrame, **options: int) -> DataFrame:
     """One row, with the smallest id, of each of the ``jaccard_components``, with its columns.
 
@@ -103,6 +108,32 @@ def drop_near_duplicates(docs: DataFrame, **options: int) -> DataFrame:
     return rows.join(firsts, "row_key", "semi").dropDuplicates(["row_key"]).select("row.*")
 
 
+def _describe_sets(docs: DataFrame, space: JaccardSpace, block_bytes: int) -> DataFrame:
+    if space.shingle_words < 1 or not 0 < space.percent <= 100:
+        raise ValueError("a shingle needs a word, and percent must be from 1 to 100")
+    return settle(consult_corpus(docs, partial(_SetBlock, space), np.add, _SET_SCHEMA, block_bytes))
+
+
+def _links(rows: DataFrame, space: JaccardSpace, limit: int, spanning: bool) -> DataFrame:
+    """All links, or if ``spanning`` just enough of them to connect the same documents."""
+    linkable = rows.where(F.col("digest").isNotNull() & F.col("doc_id").isNotNull())
+    alike = [F.first(name).alias(name) for name in rows.drop("doc_id", "row_key", "digest").columns]
+    sets = linkable.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *alike)
+    sets = settle(sets.withColumn("set_no", F.monotonically_increasing_id()))
+    firsts = sets.select("digest", F.col("doc_id").alias("partner_id"))
+    copies = settle(salted_join(linkable.select("digest", "doc_id"), firsts, ["digest"]))
+
+    around = settle(_compare_with_pivots(sets, space))
+    regions = _divide(_open_members(around, sets, space, spanning), space, limit)
+    tiles = _tiles(regions, limit).groupBy("region", "row", "column")
+    join = _spanning_links if spanning else _all_links
+    return (
+        tiles.applyInArrow(lambda tile: join(space, tile), from_arrow_schema(_LINK))
+        .union(around.where("linked").select("doc_id", "pivot_id", "similarity"))
+        .union(copies.select("doc_id", "partner_id", F.lit(1.0)))
+    )
+
+
 class _SetBlock:
     """Finds the shingles that each set of a block must share with any partner."""
 
@@ -130,6 +161,7 @@ class _SetBlock:
                 "doc_id": self._rows["doc_id"],
                 "row_key": self._rows["row_key"],
                 "n_shingles": sizes,
+                "largest_partner": self._space.largest_partner(sizes, sizes - private),
                 "digest": pa.array(digests, pa.binary()),
                 "centrality": centrality,
                 "rarest": as_lists(np.concatenate(rarest).view(np.int64), n_rarest),
@@ -138,8 +170,8 @@ class _SetBlock:
         )
 
 
-def _distances_to_pivots(sets: DataFrame, space: JaccardSpace) -> DataFrame:
-    """Each set's distance to the pivots that its rarest shingles elect. A pivot names a region."""
+def _compare_with_pivots(sets: DataFrame, space: JaccardSpace) -> DataFrame:
+    """Each set's similarity to the pivots that its rarest shingles elect; each names a region."""
     holders = sets.select("set_no", "centrality", F.explode("rarest").alias("shingle"))
     most_central = F.max(F.struct("centrality", "set_no")).set_no
     elected = (
@@ -149,8 +181,9 @@ def _distances_to_pivots(sets: DataFrame, space: JaccardSpace) -> DataFrame:
     )
     members = salted_join(holders.drop("centrality"), elected.drop("n"), ["shingle"])
     members = settle(members.drop("shingle").where(F.col("set_no") != F.col("region")).distinct())
-    texts = sets.select("set_no", "doc_id", "text")
-    pairs = salted_join(members, texts.toDF("region", "pivot_id", "pivot"), ["region"])
+    pivots = sets.select("set_no", "doc_id", "text").toDF("region", "pivot_id", "pivot")
+    pairs = salted_join(members, pivots, ["region"]).join(sets, "set_no")
+    carried = ["region", "set_no", "doc_id", "pivot_id", "n_shingles", "largest_partner"]
 
     def measure(batch: pa.RecordBatch) -> pa.RecordBatch:
         pivots = batch["pivot"].dictionary_encode()
@@ -158,12 +191,11 @@ def _distances_to_pivots(sets: DataFrame, space: JaccardSpace) -> DataFrame:
         others = [others[number] for number in pivots.indices.to_pylist()]
         shared = np.array([len(find(a, b)[0]) for a, b in zip(others, own)])
         united = np.array([len(a) + len(b) for a, b in zip(others, own)]) - shared
-        measured = batch.select(["region", "set_no", "doc_id", "pivot_id"])
-        measured = measured.append_column("distance", pa.array(1 - shared / united))
+        measured = batch.select(carried).append_column("similarity", pa.array(shared / united))
         return measured.append_column("linked", pa.array(space.links(shared, united)))
 
-    schema = "region long, set_no long, doc_id long, pivot_id long, distance double, linked boolean"
-    return map_batches(pairs.join(texts, "set_no"), measure, schema)
+    schema = "".join(f"{name} long, " for name in carried) + "similarity double, linked boolean"
+    return map_batches(pairs.select(*carried, "text", "pivot"), measure, schema)
 
 
 def _each_set(space: JaccardSpace, texts: pa.Array) -> list[np.ndarray]:
@@ -171,16 +203,29 @@ def _each_set(space: JaccardSpace, texts: pa.Array) -> list[np.ndarray]:
     return [hashes[start:end] for start, end in pairwise(bounds_of(sizes))]
 
 
-def _open_members(around: DataFrame, sets: DataFrame, space: JaccardSpace) -> DataFrame:
-    """The seekers, and the members that are not too close to the pivot to be linked with one."""
-    rims = around.where("not linked").groupBy("region").agg(F.min("distance").alias("rim"))
-    within_reach = F.col("distance") >= F.col("rim") - space.radius
+def _open_members(
+    around: DataFrame, sets: DataFrame, space: JaccardSpace, spanning: bool
+) -> DataFrame:
+    """The members that can be in a link which is still wanted, and which of them seek.
+
+    Every such link has a wanted member at one end. It also has, at its smaller end, a member that
+    could link with a set of its own size. Whichever kind is rarer in a region does the seeking.
+    """
+    wanted = ~F.col("linked") if spanning else F.lit(True)
+    unspoilt = F.col("largest_partner") >= F.col("n_shingles")
+    regions = around.groupBy("region").agg(
+        F.max(F.when(wanted, F.col("similarity"))).alias("rim"),
+        F.min("n_shingles").alias("smallest"),
+        (F.count_if(wanted) <= F.count_if(unspoilt)).alias("wanted_seek"),
+    )
     return (
-        salted_join(around.drop("doc_id"), rims, ["region"])
-        .where(within_reach)
-        .join(sets, "set_no")
+        salted_join(around, regions.dropna(), ["region"])
+        .where(F.col("similarity") <= F.col("rim") + space.radius)
+        .where(F.col("largest_partner") >= F.col("smallest"))
+        .join(sets.select("set_no", "text"), "set_no")
+        .withColumn("seeks", F.when(F.col("wanted_seek"), wanted).otherwise(unspoilt))
         .withColumn("weight", F.col("n_shingles") + _MEMBER_WEIGHT)
-        .withColumns({"seeks": ~F.col("linked"), "parent_weight": F.lit(2**62)})
+        .withColumn("parent_weight", F.lit(2**62))
         .select(*_MEMBER_COLUMNS)
     )
 
@@ -253,8 +298,15 @@ def _tiles(members: DataFrame, limit: int) -> DataFrame:
     )
 
 
-def _join_tile(space: JaccardSpace, tile: pa.Table) -> pa.Table:
-    """As few links as connect the tile's members in the same way as all their links."""
-    firsts = Region(space, tile["text"].to_pylist()).components(tile["seeks"].to_numpy())
-    linked = np.flatnonzero(firsts != np.arange(len(firsts)))
-    return pa.table({"a": tile["doc_id"].take(linked), "b": tile["doc_id"].take(firsts[linked])})
+def _all_links(space: JaccardSpace, tile: pa.Table) -> pa.Table:
+    region, ids = Region(space, tile["text"].to_pylist()), tile["doc_id"].to_numpy()
+    found = region.links(np.arange(len(ids)), tile["seeks"].to_numpy())
+    parts = [pa.record_batch([ids[a], ids[b], similarity], _LINK) for a, b, similarity in found]
+    return pa.Table.from_batches(parts, _LINK)
+
+
+def _spanning_links(space: JaccardSpace, tile: pa.Table) -> pa.Table:
+    """Each member paired, without a similarity, with the first one that links lead to."""
+    region, ids = Region(space, tile["text"].to_pylist()), tile["doc_id"].to_numpy()
+    firsts = ids[region.components(tile["seeks"].to_numpy())]
+    return pa.table([ids, firsts, pa.nulls(len(ids))], _LINK).filter(ids != firsts)

@@ -49,6 +49,10 @@ class JaccardSpace(NamedTuple):
         """The exact test, in integers, on the sizes of intersections and unions."""
         return 100 * shared >= self.percent * united
 
+    def largest_partner(self, sizes: np.ndarray, shareable: np.ndarray) -> np.ndarray:
+        """The size up to which a set can be linked with one that has only so much to share."""
+        return shareable * (100 + self.percent) // self.percent - sizes
+
 
 class Region:
     """Texts with words that fit into one task, known by their numbers."""
@@ -72,7 +76,7 @@ class Region:
     def components(self, seeks: np.ndarray) -> np.ndarray:
         """For each text, the first one that it reaches by links with a seeker at one end."""
         firsts = np.arange(len(seeks))
-        for left, right in self._join(np.arange(len(seeks)), seeks):
+        for left, right, _ in self.links(np.arange(len(seeks)), seeks):
             while (apart := firsts[left] != firsts[right]).any():
                 left, right = firsts[left[apart]], firsts[right[apart]]
                 np.minimum.at(firsts, np.maximum(left, right), np.minimum(left, right))
@@ -80,7 +84,8 @@ class Region:
                     firsts = jumped
         return firsts
 
-    def _join(self, members: np.ndarray, seeks: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    def links(self, members: np.ndarray, seeks: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Arrays of seekers, members that they are linked with, and their similarities."""
         seekers = members[seeks]
         if len(seekers) > _LEAF_SEEKERS:
             homes, windows = self.cells(members, seekers[:: -(-len(seekers) // N_PIVOTS)])
@@ -88,12 +93,13 @@ class Region:
             work = sum(len(some) * seeking.sum() for some, seeking in parts)
             if work <= USEFUL_SHARE * len(members) * len(seekers):
                 for part in parts:
-                    yield from self._join(*part)
+                    yield from self.links(*part)
                 return
         for left in _chunks(seekers):
             for right in _chunks(members):
-                rows, columns = np.nonzero(self._space.links(*self._compare(left, right)))
-                yield left[rows], right[columns]
+                shared, united = self._compare(left, right)
+                rows, columns = linked = np.nonzero(self._space.links(shared, united))
+                yield left[rows], right[columns], shared[linked] / united[linked]
 
     def _compare(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The sizes of intersections and unions, as products of incidence matrices."""

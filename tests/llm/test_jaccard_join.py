@@ -6,18 +6,22 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from hourmill.llm import queries
+from hourmill.llm import jaccard_join, queries
 from hourmill.llm.components import connected_components
-from hourmill.llm.jaccard_join import drop_near_duplicates, jaccard_components
+from hourmill.llm.jaccard_join import drop_near_duplicates, jaccard_components, jaccard_links
 from hourmill.llm.metric_space import JaccardSpace, Region
 from hourmill.operators.reshape import small_table
 from tests.llm.corpus import documents, edited, lower_words, odd_rows, prose, windows
 from tests.support import assert_matches_sql, assert_same_rows, rows_of
 
 
+def shingle_set(text, width):
+    words = lower_words(text)
+    return frozenset(windows(words, min(width, len(words))) if words else ())
+
+
 def brute_force(rows, width, percent):
-    words = [lower_words(text) for _, text in rows]
-    sets = [set(windows(each, min(width, len(each)))) if each else set() for each in words]
+    sets = [shingle_set(text, width) for _, text in rows]
     groups = {doc_id: {doc_id} for doc_id, _ in rows}
     for ((a, _), x), ((b, _), y) in combinations(zip(rows, sets), 2):
         shared = len(x & y)
@@ -52,6 +56,35 @@ def test_components_match_brute_force_whether_or_not_regions_are_divided(spark,
     assert_same_rows(rows_of(found.drop("row_key")), brute_force(rows, 4, 85))
 
 
+def test_no_link_between_different_sets_is_lost(spark):
+    base = prose("base", 150)
+    texts = [*tangled_texts(), *(edited(base, n, n % 6)[: -1 - n] for n in range(90))]
+    firsts, expected = {}, []
+    for doc_id, text in enumerate(texts):
+        if (own := shingle_set(text, 4)) in firsts:
+            expected.append((doc_id, firsts[own], 1.0))
+            continue
+        compared = ((first, len(own & other), len(own | other)) for other, first in firsts.items())
+        expected += [(doc_id, first, a / b) for first, a, b in compared if 100 * a >= 80 * b]
+        firsts[own] = doc_id
+    found = jaccard_links(documents(spark, enumerate(texts)), 4, 80, region_shingles=2000)
+    assert_same_rows(rows_of(found), expected)
+
+
+@pytest.mark.parametrize(("n_edits", "n_components"), [(1, 1), (6, 2001)])
+def test_a_large_group_around_one_text_needs_no_further_comparisons(
+    spark, monkeypatch, n_edits, n_components
+):
+    words = prose("template", 200).split()
+    rows = [(-1, " ".join(words))]
+    for n in range(2000):
+        gaps = {5 + n % 20 + 30 * gap for gap in range(n_edits)}
+        rows.append((n, " ".join(str(n) if at in gaps else word for at, word in enumerate(words))))
+    monkeypatch.setattr(jaccard_join, "_spanning_links", None)
+    found = jaccard_components(documents(spark, rows), 4, 85)
+    assert found.select("component_id").distinct().count() == n_components
+
+
 def test_components_of_a_shuffled_path_and_a_star(spark):
     path = random.Random(3).sample(range(1, 25), 24)
     links = [*zip(path, path[1:]), *((500, leaf) for leaf in range(100, 200)), (7, 7), (900, 900)]
