@@ -1,6 +1,7 @@
 """A shared session and the folders of tables that the tests read."""
 
 import os
+import re
 from collections.abc import Iterator, Mapping
 from pathlib import Path
 
@@ -10,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from hourmill.session import build_session
 from tests.awkward_tables import awkward_tables
-from tests.support import TABLE_COLUMNS, table
+from tests.support import TABLE_COLUMNS, event_log, table
 
 
 @pytest.fixture(scope="session")
@@ -38,6 +39,21 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def no_plan_that_cannot_scale(request: pytest.FixtureRequest) -> Iterator[None]:
+    """Fail a test in which any step, not just the last, has a cross join or row-wise Python."""
+    if "spark" not in request.fixturenames:
+        yield
+        return
+    spark = request.getfixturevalue("spark")
+    with event_log(spark).open("rb") as log:
+        log.seek(0, os.SEEK_END)
+        yield
+        event_log(spark)
+        nodes = set(re.findall(rb'"nodeName":"(\w+)', log.read()))
+    assert not nodes & {b"CartesianProduct", b"BroadcastNestedLoopJoin", b"BatchEvalPython"}
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The sample feed, with about 30,000 landing rows."""

@@ -77,6 +77,13 @@ def plan_of(df: DataFrame, mode: str = "formatted") -> str:
     return text.getvalue()
 
 
+def event_log(spark: SparkSession) -> Path:
+    """The session's event log, once all events so far have been handed to it."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    [log] = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+    return log
+
+
 def files_in(folder: Path) -> set[Path]:
     """All files under a folder. Spark gives every file that it writes a new name."""
     return {path for path in folder.rglob("*") if path.is_file()}

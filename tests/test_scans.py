@@ -2,18 +2,16 @@
 
 import json
 import shutil
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from hourmill.plans.index import all_queries
+from tests.support import event_log
 
 
 def rows_scanned(spark, path):
     """The rows that all scans of a table have produced so far."""
-    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-    [log] = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
     counters, total = set(), 0
 
     def visit(node):
@@ -23,7 +21,7 @@ def rows_scanned(spark, path):
         for child in node["children"]:
             visit(child)
 
-    for line in log.open(encoding="utf-8"):
+    for line in event_log(spark).open(encoding="utf-8"):
         if path in line and "sparkPlanInfo" in line:
             visit(json.loads(line)["sparkPlanInfo"])
         elif counters and line.startswith('{"Event":"SparkListenerTaskEnd"'):
