@@ -80,7 +80,7 @@ def plan_of(df: DataFrame, mode: str = "formatted") -> str:
 def event_log(spark: SparkSession) -> Path:
     """The session's event log, once all events so far have been handed to it."""
     spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-    [log] = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+    [log] = Path(spark.sparkContext.getConf().get("spark.eventLog.dir")).glob("local-*")
     return log
 
 
