@@ -9,5 +9,5 @@ import sys
 
 from pyspark import cloudpickle
 
-# Tasks carry the code that they run, so executors need NumPy and PyArrow but not this package.
+# Tasks carry their code with them, so executors need this package's dependencies but not itself.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

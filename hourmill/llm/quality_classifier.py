@@ -39,6 +39,8 @@ _REPEAT_WIDTHS = (1, 3, 8)
 _N_FEATURES = len(_BYTE_KINDS) + len(_REPEAT_WIDTHS) + 6
 
 _N_STEPS = 400
+_N_CORRECTIONS = 2
+_RATE = 0.1
 _WEIGHT_DECAY = 1e-3
 _SCORE_BINS = 1000
 
@@ -79,19 +81,20 @@ def classify_quality(docs: DataFrame, trusted: DataFrame, sample_size: int = 20_
 def fit_quality_model(marked: DataFrame, sample_size: int = 20_000) -> QualityModel:
     """Fit a model to rows with a ``doc_id``, ``features`` and whether they are ``trusted``.
 
-    The weights are fitted on at most ``sample_size`` trusted rows and as many of all rows, drawn by
-    hashing. A first model, on half of the trusted rows, tells them from the corpus; the prior comes
-    from its scores for the other half and for every row. Without trusted rows all scores are 0.5.
+    The trusted side of the risk uses at most ``sample_size`` rows, drawn by hashing. Descent takes
+    its steps on as many unlabelled rows, corrected to the risk and gradient of all rows. A first
+    model tells half of the trusted rows from the corpus; the prior comes from its scores for the
+    other half and for every row. Without trusted rows all scores are 0.5.
     """
     half = F.xxhash64("doc_id", F.lit("half")) % 2 == 0
     positives, in_half = _sample(marked.where("trusted"), half, sample_size)
     if not len(positives):
         return QualityModel((0.0,) * _N_FEATURES, 0.0, 0.5)
-    unlabelled, _ = _sample(marked, half, sample_size)
-    ranker = _fit(positives[in_half] if in_half.any() else positives, unlabelled, prior=0.5)
+    corpus = _Corpus(marked, _sample(marked, half, sample_size)[0])
+    ranker = corpus.fit(positives[in_half] if in_half.any() else positives, prior=0.5)
     bins = marked.groupBy(F.floor(ranker.score(F.col("features")) * _SCORE_BINS))
     counts = bins.agg(F.count("*"), F.count_if(F.col("trusted") & ~half)).collect()
-    return _fit(positives, unlabelled, estimate_prior(np.array(sorted(counts))[:, 1:]))
+    return corpus.fit(positives, estimate_prior(np.array(sorted(counts))[:, 1:]))
 
 
 def estimate_prior(counts: np.ndarray) -> float:
@@ -115,28 +118,57 @@ def _sample(rows: DataFrame, flag: Column, size: int) -> tuple[np.ndarray, np.nd
     return np.float64(features.flatten()).reshape(-1, _N_FEATURES), np.array(flags, bool)
 
 
-def _fit(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -> QualityModel:
-    """Minimise the non-negative risk under the sigmoid loss."""
-    centre, scale = unlabelled.mean(axis=0), unlabelled.std(axis=0) + 0.01
-    good, mixed = (
-        np.column_stack([(rows - centre) / scale, np.ones(len(rows))])
-        for rows in (positives, unlabelled)
-    )
+class _Corpus:
+    """All rows, a sample of their features, and the scale on which weights are learned."""
+
+    def __init__(self, rows: DataFrame, sample: np.ndarray) -> None:
+        self._rows = rows
+        self._features = [F.col("features")[index] for index in range(_N_FEATURES)]
+        moments = _measure(rows, *map(F.avg, self._features), *map(F.stddev_pop, self._features))
+        self._centre, self._scale = moments[:_N_FEATURES], moments[_N_FEATURES:] + 0.01
+        self._sample = self._standardised(sample)
+
+    def fit(self, positives: np.ndarray, prior: float) -> QualityModel:
+        """Minimise the non-negative risk under the sigmoid loss."""
+        good, correction = self._standardised(positives), 0
+
+        def gradient(weights: np.ndarray) -> np.ndarray:
+            on_good = prior * _mean_score(good, weights)
+            on_bad = _mean_score(self._sample, weights) + correction - on_good
+            slope = -on_bad[1:] if on_bad[0] < 0 else on_bad[1:] - on_good[1:]
+            return slope + _WEIGHT_DECAY * np.append(weights[:-1], 0)
+
+        weights = minimise(gradient, _N_FEATURES + 1, _N_STEPS, _RATE)
+        for _ in range(_N_CORRECTIONS):
+            exact = self._exact_mean_score(self._model(weights, prior))
+            correction = exact - _mean_score(self._sample, weights)
+            weights = minimise(gradient, _N_FEATURES + 1, _N_STEPS, _RATE)
+        return self._model(weights, prior)
+
+    def _exact_mean_score(self, model: QualityModel) -> np.ndarray:
+        scored = self._rows.select("features", model.score(F.col("features")).alias("score"))
+        slope = F.col("score") * (1 - F.col("score"))
+        terms = [F.col("score"), slope, *(slope * feature for feature in self._features)]
+        mean, by_bias, *by_weight = _measure(scored, *map(F.avg, terms))
+        return np.array([mean, *(by_weight - by_bias * self._centre) / self._scale, by_bias])
+
+    def _standardised(self, features: np.ndarray) -> np.ndarray:
+        return np.column_stack([(features - self._centre) / self._scale, np.ones(len(features))])
+
+    def _model(self, weights: np.ndarray, prior: float) -> QualityModel:
+        plain = weights[:-1] / self._scale
+        return QualityModel(tuple(plain.tolist()), float(weights[-1] - plain @ self._centre), prior)
+
 
-    def mean_score(rows: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
-        scores = (1 + np.tanh(rows @ weights / 2)) / 2
-        return scores.mean(), scores * (1 - scores) @ rows / len(rows)
+def _mean_score(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The rows' mean score, followed by its gradient."""
+    scores = (1 + np.tanh(rows @ weights / 2)) / 2
+    return np.append(scores.sum(), scores * (1 - scores) @ rows) / len(rows)
 
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        (on_good, good_slope), (on_mixed, slope) = (mean_score(x, weights) for x in (good, mixed))
-        decay = _WEIGHT_DECAY * np.append(weights[:-1], 0)
-        if on_mixed < prior * on_good:
-            return prior * good_slope - slope + decay
-        return slope - 2 * prior * good_slope + decay
 
-    *weights, bias = minimise(gradient, _N_FEATURES + 1, _N_STEPS, rate=0.1)
-    weights = weights / scale
-    return QualityModel(tuple(weights.tolist()), float(bias - weights @ centre), prior)
+def _measure(rows: DataFrame, *aggregates: Column) -> np.ndarray:
+    # Rounding hides the order in which tasks were summed, so that runs give the same model.
+    return np.round(list(rows.agg(*aggregates).first()), 8)
 
 
 def _features(batch: pa.RecordBatch) -> dict[str, pa.Array]:
