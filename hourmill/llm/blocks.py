@@ -12,7 +12,7 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from hourmill.llm.arrays import as_binary, run_heads, runs
@@ -48,6 +48,7 @@ def consult_corpus(
     )
     size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0]
     n_blocks = math.ceil((size or 1) / block_bytes)
+    n_tasks = min(n_blocks, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def slots_of(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         buckets = (block.keys >> 32) * np.uint64(n_blocks) >> 32
@@ -59,8 +60,8 @@ def consult_corpus(
         bounds = np.append(starts, len(slots))
         return pa.table(
             {
-                "block": np.full(len(starts), rows["block"][0].as_py()),
-                "bucket": (slots[starts] >> 32).astype(np.int64),
+                "block": np.full(len(starts), rows["block"][0].as_py(), np.int32),
+                "bucket": (slots[starts] >> 32).astype(np.int32),
                 "codes": as_binary(slots.astype(np.uint32), bounds),
                 "values": as_binary(values, bounds),
             }
@@ -79,13 +80,15 @@ def consult_corpus(
         changes, _ = _unpack(answers.sort_by("bucket")["changes"])
         return block.conclude((values + changes)[groups])
 
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("row_key"), n_blocks)).groupBy("block")
-    answers = (
-        blocks.applyInArrow(ask, "block long, bucket long, codes binary, values binary")
-        .groupBy("bucket")
-        .applyInArrow(answer, "block long, bucket long, changes binary")
-    )
-    return blocks.cogroup(answers.groupBy("block")).applyInArrow(conclude, schema)
+    def grouped(rows: DataFrame, number: str) -> GroupedData:
+        # Dealing by number gives all tasks the same share; hashing would pile groups on some.
+        return rows.repartitionById(n_tasks, number).groupBy(number)
+
+    dealt = texts.withColumn("block", F.pmod(F.xxhash64("row_key"), n_blocks).cast("int"))
+    blocks, packets = grouped(dealt, "block"), "block int, bucket int"
+    questions = blocks.applyInArrow(ask, f"{packets}, codes binary, values binary")
+    answers = grouped(questions, "bucket").applyInArrow(answer, f"{packets}, changes binary")
+    return blocks.cogroup(grouped(answers, "block")).applyInArrow(conclude, schema)
 
 
 def _reduce(
