@@ -29,16 +29,14 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null and empty texts pass unchanged, and repeated rows get the same text.
     """
-    cleaned = remove_repeated_chunks(docs.select("doc_id", "text", F.struct("*").alias("row")))
+    other_columns = F.struct("*").withField("text", F.lit(""))
+    cleaned = remove_repeated_chunks(docs.select("doc_id", "text", other_columns.alias("row")))
     changed = F.col("n_removed_lines") > 0
     row = F.col("row").withField("text", F.col("text"))
     if kind := dict(docs.dtypes).get("n_chars"):
-        row = row.withField("n_chars", F.length("text").cast(kind))
-    return (
-        cleaned.where(~changed | (F.col("text") != ""))
-        .select(F.when(changed, row).otherwise(F.col("row")).alias("row"))
-        .select("row.*")
-    )
+        n_chars = F.when(changed, F.length("text").cast(kind)).otherwise(F.col("row.n_chars"))
+        row = row.withField("n_chars", n_chars)
+    return cleaned.where(~changed | (F.col("text") != "")).select(row.alias("row")).select("row.*")
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
