@@ -208,8 +208,11 @@ def _add_weights(table: Broadcast, order: int, batch: pa.RecordBatch) -> dict[st
             suffixes, places = np.unique(grams & np.uint64(256**n - 1), return_inverse=True)
             added = np.zeros(len(suffixes))
             for kind, asked in ((n, suffixes), (n + 8, suffixes >> 8)):
-                found, entries = find(keys, _keys(lang.view(np.uint64), np.uint64(kind), asked))
-                added[found] += weights[entries]
+                hashes = _keys(lang.view(np.uint64), np.uint64(kind), asked)
+                # Searching in rising order is several times faster, thanks to the cache.
+                rising = np.argsort(hashes)
+                found, entries = find(keys, hashes[rising])
+                added[rising[found]] += weights[entries]
             sums += added[places]
         sums[grams & 0xFF == ord(_BEGIN)] = 0
         owners = (pairs & np.uint64(2**_TEXT_BITS - 1)).view(np.int64)
