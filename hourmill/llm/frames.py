@@ -115,6 +115,15 @@ def attach(docs: DataFrame, notes: DataFrame) -> DataFrame:
     return keyed.join(notes.withColumnRenamed("row_key", key), key, "left").drop(key)
 
 
+def bounded_sample(df: DataFrame, size: int, *keys: str) -> DataFrame:
+    """The ``size`` rows whose keys have the lowest hashes, or all rows if there are fewer.
+
+    Most rows are dropped first. Otherwise every task would send its own best ``size``.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(*keys), 11) / 2**53
+    return df.where(draw * df.count() < 2 * size + 100).orderBy(draw).limit(size)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once per row, however often lambdas use it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -16,7 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourmill.llm.arrays import GOLDEN, as_lists, mix, ranges
-from hourmill.llm.frames import measure_texts, text_bytes, with_fields, without_spans
+from hourmill.llm.frames import (
+    bounded_sample,
+    measure_texts,
+    text_bytes,
+    with_fields,
+    without_spans,
+)
 from hourmill.llm.pii_examples import Example, planted_examples
 from hourmill.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
 from hourmill.llm.skip_chain import N_FEATURES, Graph, SkipChainField
@@ -67,12 +73,14 @@ def fit_tagger(examples: Sequence[Example]) -> SkipChainField:
 
 
 def bootstrap_tagger(docs: DataFrame, n_examples: int = 2000) -> SkipChainField:
-    """Train on made-up mentions planted among at most ``n_examples`` lines of ``docs``."""
-    split = F.split(text_bytes().cast("string"), "\n")
-    lines = docs.select("doc_id", F.explode(split).alias("line"))
-    usable = lines.where(F.octet_length("line").between(1, _MAX_LINE_BYTES))
-    drawn = usable.select(F.xxhash64("doc_id", "line").alias("draw"), "line").orderBy("draw")
-    sample = [row.line for row in drawn.limit(n_examples).collect()]
+    """Train on made-up mentions planted among lines of ``n_examples`` documents, one of each."""
+    short = F.filter(
+        F.split(text_bytes().cast("string"), "\n"),
+        lambda line: F.octet_length(line).between(1, _MAX_LINE_BYTES),
+    )
+    place = F.pmod(F.hash("doc_id"), F.greatest(F.size("lines"), F.lit(1)))
+    lines = docs.select("doc_id", short.alias("lines")).select("doc_id", F.get("lines", place))
+    sample = [line for _, line in bounded_sample(lines, n_examples, "doc_id").collect() if line]
     return fit_tagger(planted_examples(sample, n_examples))
 
 

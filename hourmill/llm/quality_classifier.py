@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from hourmill.llm.arrays import as_lists
 from hourmill.llm.descent import minimise
-from hourmill.llm.frames import measure_texts, settle
+from hourmill.llm.frames import bounded_sample, measure_texts, settle
 from hourmill.llm.quality_rules import count_duplicate_lines, count_repeated_words
 from hourmill.llm.words import Words
 
@@ -113,7 +113,7 @@ def estimate_prior(counts: np.ndarray) -> float:
 
 
 def _sample(rows: DataFrame, flag: Column, size: int) -> tuple[np.ndarray, np.ndarray]:
-    drawn = rows.orderBy(F.xxhash64("doc_id", "features")).limit(size).select("features", flag)
+    drawn = bounded_sample(rows, size, "doc_id", "features").select("features", flag)
     features, flags = (column.combine_chunks() for column in drawn.toArrow().columns)
     return np.float64(features.flatten()).reshape(-1, _N_FEATURES), np.array(flags, bool)
 
