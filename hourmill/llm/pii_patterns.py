@@ -51,8 +51,10 @@ def _emails(text: bytes) -> Iterator[Span]:
     done = 0
     for domain in _DOMAIN.finditer(text):
         start = done + len(text[done : domain.start()].rstrip(_MAILBOX_BYTES))
-        if start < domain.start():
-            yield Span("email", start, done := domain.end())
+        done = domain.start()
+        if start < done:
+            done = domain.end()
+            yield Span("email", start, done)
 
 
 def _digits(match: bytes) -> list[int]:
