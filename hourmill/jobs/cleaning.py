@@ -28,22 +28,27 @@ def clean_applicants(applicants: DataFrame, output: str) -> DataFrame:
     """
     spark, stored_names = applicants.sparkSession, applicants.columns
     applicants = loans.with_field_names(applicants)
-    medians = {rule.field_name for rule in loans.FILL_RULES if rule.statistic == "median"}
-    quartiles = field_quartiles(applicants, sorted({*medians, loans.OUTLIER_FIELD}))
-    fills = learn_fills(applicants, loans.FILL_RULES, quartiles)
+    medians = [rule for rule in loans.FILL_RULES if rule.statistic == "median"]
+    ranked = sorted({loans.OUTLIER_FIELD, *(rule.field_name for rule in medians)})
+    quartiles, modes = run_together(
+        spark,
+        lambda: field_quartiles(applicants, ranked),
+        lambda: learn_fills(applicants, [rule for rule in loans.FILL_RULES if rule not in medians]),
+    )
+    fills = learn_fills(applicants, medians, quartiles) + modes
     fences = Fences.of(quartiles.get(loans.OUTLIER_FIELD))
 
     dropped, seen = is_outlier(loans.OUTLIER_FIELD, fences), Observation()
     counted = applicants.observe(seen, F.count("*").alias("read"), F.count_if(dropped).alias("out"))
     filled = apply_fills(counted.where(~dropped), fills)
     renamed = filled.withColumnsRenamed(dict(zip(applicants.columns, stored_names)))
-    cleaned = write_table(renamed, f"{output}/cleaned")
-
-    write_table(fills_table(spark, fills), f"{output}/fill_values")
-    limits = [(loans.OUTLIER_FIELD, *fences)]
-    write_table(
-        small_table(spark, limits, "field_name string, fence_low double, fence_high double"),
-        f"{output}/outlier_limits",
+    columns = "field_name string, fence_low double, fence_high double"
+    limits = small_table(spark, [(loans.OUTLIER_FIELD, *fences)], columns)
+    cleaned, *_ = run_together(
+        spark,
+        lambda: write_table(renamed, f"{output}/cleaned"),
+        lambda: write_table(fills_table(spark, fills), f"{output}/fill_values"),
+        lambda: write_table(limits, f"{output}/outlier_limits"),
     )
     counts = (seen.get["read"], seen.get["out"], seen.get["read"] - seen.get["out"])
     write_table(

@@ -3,20 +3,23 @@
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hourmill import loans
+from hourmill.functions.numeric import constant, present
 from hourmill.operators.frequencies import bars_up_to
 from hourmill.operators.histograms import histogram
-from hourmill.operators.outliers import Fences
+from hourmill.operators.outliers import Fences, is_outlier
 from hourmill.operators.quantiles import QUARTILES
-from hourmill.operators.reshape import field_values, named
-from hourmill.operators.selection import preview
+from hourmill.operators.reshape import field_values, named, small_table
+from hourmill.operators.selection import first_rows, preview
 from hourmill.operators.summaries import describe, dtype_profile
 from hourmill.sources.tables import write_table
 from hourmill.workspace import checkpoint_measured, run_together
 
+_PREVIEW_ROWS = 5
+
 
 def explore_applicants(applicants: DataFrame, report_folder: str) -> DataFrame:
     """Analyse a typed table and write the findings into a new folder; return the table ``report``.
@@ -24,7 +27,7 @@ def explore_applicants(applicants: DataFrame, report_folder: str) -> DataFrame:
     The report has one ``figure`` per ``field_name`` and ``metric``. Beside it lie a preview, the
     column types, the summary statistics and the numbers behind each chart. A table with the
     sender's column names is reported under those. It is scanned four times: twice for the summary,
-    once for the preview, and once for the frequencies from which everything else follows.
+    once for the preview and the box plot, and once for the frequencies behind everything else.
     """
     spark, rows = applicants.sparkSession, loans.with_field_names(applicants)
     stored_names = dict(zip(rows.columns, applicants.columns))
@@ -38,45 +41,55 @@ def explore_applicants(applicants: DataFrame, report_folder: str) -> DataFrame:
 
         return write
 
-    origin = [name for name in ("hour_key", *loans.ROW_KEY) if name in rows.columns]
-    fields = applicants.select(*map(stored_names.get, loans.FIELDS))
-    summary, *_ = run_together(
-        spark,
-        lambda: spark.createDataFrame(describe(rows, loans.FIELDS).toArrow()),
-        store("preview", preview, applicants, 5, origin),
-        store("column_types", dtype_profile, fields),
-    )
-    counts, n_rows = _frequencies(rows, summary)
-    charted = counts.withColumns(
-        {name: F.when(_is(name), F.col("value")).cast("int") for name in loans.HISTOGRAM_FIELDS}
-    )
-    labelled, weighted = charted.dropna(subset="label_value"), partial(histogram, weight="n_rows")
-    bars = _frequency_table(counts, loans.BAR_CHART_FIELDS)
-    report, *_ = run_together(
-        spark,
-        store("report", _report, summary, counts, n_rows),
-        store("summary", lambda: summary),
-        store("histograms", weighted, charted, loans.HISTOGRAM_FIELDS),
-        store("age_histograms_by_class", weighted, labelled, ["age"], ["label_value"]),
-        store("bar_charts", bars_up_to, bars, loans.BAR_CHART_CAP),
-    )
-    return report
+    def summarise() -> tuple[DataFrame, dict[str, float]]:
+        summary = spark.createDataFrame(describe(rows, loans.FIELDS).toArrow())
+        first, box = _preview_and_box(rows, summary)
+        store("preview", first.withColumnsRenamed, stored_names)()
+        return summary, box
+
+    def draw_charts() -> tuple[DataFrame, int]:
+        counts, n_rows = _frequencies(rows)
+        charted = counts.withColumns(
+            {name: F.when(_is(name), F.col("value")).cast("int") for name in loans.HISTOGRAM_FIELDS}
+        )
+        labelled = charted.dropna(subset="label_value")
+        weighted = partial(histogram, weight="n_rows")
+        bars = _frequency_table(counts, loans.BAR_CHART_FIELDS)
+        run_together(
+            spark,
+            store("histograms", weighted, charted, loans.HISTOGRAM_FIELDS),
+            store("age_histograms_by_class", weighted, labelled, ["age"], ["label_value"]),
+            store("bar_charts", bars_up_to, bars, loans.BAR_CHART_CAP),
+        )
+        return counts, n_rows
 
+    fields = applicants.select(*map(stored_names.get, loans.FIELDS))
+    types = store("column_types", dtype_profile, fields)
+    (summary, box), (counts, n_rows), _ = run_together(spark, summarise, draw_charts, types)
+    report = store("report", _report, summary, box, counts, n_rows)
+    return run_together(spark, report, store("summary", lambda: summary))[0]
 
-def _frequencies(rows: DataFrame, summary: DataFrame) -> tuple[DataFrame, int]:
-    """The rows per field, label and value, and the table's number of rows.
 
-    The outlier field has just the values 1 and 0, for inside and outside of its fences.
-    """
+def _preview_and_box(rows: DataFrame, summary: DataFrame) -> tuple[DataFrame, dict[str, float]]:
+    """The first rows and, observed in the same scan, the outlier field's whiskers and outliers."""
     fences = Fences.of(summary.where(_is(loans.OUTLIER_FIELD) & (F.col("n_present") > 0)).first())
-    fields = {loans.LABEL, loans.OUTLIER_FIELD, *loans.HISTOGRAM_FIELDS, *loans.COUNTED_FIELDS}
+    outlying, box = is_outlier(loans.OUTLIER_FIELD, fences), Observation()
+    inside = F.when(~outlying, present(loans.OUTLIER_FIELD))
+    whiskers = {"whisker_low": F.min(inside), "whisker_high": F.max(inside)}
+    observed = rows.observe(box, *named(whiskers), F.count_if(outlying).alias("outliers"))
+    origin = [name for name in ("hour_key", *loans.ROW_KEY) if name in rows.columns]
+    first = first_rows(observed, _PREVIEW_ROWS, origin).collect()
+    shown = small_table(rows.sparkSession, first, rows.schema.toDDL())
+    return preview(shown, _PREVIEW_ROWS, origin), box.get
+
+
+def _frequencies(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The rows per field, label and value, and the table's number of rows."""
+    fields = sorted({loans.LABEL, *loans.HISTOGRAM_FIELDS, *loans.COUNTED_FIELDS})
     labelled = rows.withColumn("label_value", F.col(loans.LABEL).cast("int"))
-    value = F.col("value")
-    grouped = F.when(_is(loans.OUTLIER_FIELD), value.between(*fences).cast("int")).otherwise(value)
+    values = field_values(labelled, fields, ["label_value"])
     counts, size = checkpoint_measured(
-        field_values(labelled, sorted(fields), ["label_value"])
-        .groupBy("field_name", "label_value", grouped.alias("value"))
-        .agg(F.count("*").alias("n_rows"), F.min(value).alias("low"), F.max(value).alias("high")),
+        values.groupBy(*values.columns).agg(F.count("*").alias("n_rows")),
         n_applicants=_rows_where(_is(loans.LABEL)),
     )
     return counts, size["n_applicants"]
@@ -90,9 +103,10 @@ def _frequency_table(counts: DataFrame, fields: Sequence[str]) -> DataFrame:
     )
 
 
-def _report(summary: DataFrame, counts: DataFrame, n_rows: int) -> DataFrame:
-    missing, value = n_rows - F.col("n_present"), F.col("value")
-    defaults = _rows_where(value == 1)
+def _report(summary: DataFrame, box: dict[str, float], counts: DataFrame, n_rows: int) -> DataFrame:
+    missing = n_rows - F.col("n_present")
+    n_defaults = _rows_where(_is(loans.LABEL) & (F.col("value") == 1))
+    label = counts.agg(F.lit(loans.LABEL).alias("field_name"), n_defaults.alias("n_defaults"))
     parts = [
         _as_metrics(
             summary,
@@ -102,13 +116,10 @@ def _report(summary: DataFrame, counts: DataFrame, n_rows: int) -> DataFrame:
             missing=missing,
             missing_share=F.try_divide(missing, F.lit(n_rows)),
         ),
-        _field_totals(counts, loans.LABEL, positive_rate=F.try_divide(defaults, F.lit(n_rows))),
-        _field_totals(
-            counts,
-            loans.OUTLIER_FIELD,
-            whisker_low=F.min(F.when(value == 1, F.col("low"))),
-            whisker_high=F.max(F.when(value == 1, F.col("high"))),
-            outliers=_rows_where(value == 0),
+        _as_metrics(label, positive_rate=F.try_divide("n_defaults", F.lit(n_rows))),
+        _as_metrics(
+            summary.where(_is(loans.OUTLIER_FIELD)),
+            **{name: constant(figure) for name, figure in box.items()},
         ),
         _frequency_table(counts, [loans.LABEL, *loans.COUNTED_FIELDS]).select(
             "field_name", F.concat(F.lit("count_"), "field_value"), F.col("n_rows").cast("double")
@@ -125,11 +136,6 @@ def _rows_where(condition: Column) -> Column:
     return F.coalesce(F.sum(F.when(condition, F.col("n_rows"))), F.lit(0))
 
 
-def _field_totals(counts: DataFrame, field: str, **aggregates: Column) -> DataFrame:
-    totals = counts.where(_is(field)).agg(F.lit(field).alias("field_name"), *named(aggregates))
-    return _as_metrics(totals, **{name: F.col(name) for name in aggregates})
-
-
 def _as_metrics(df: DataFrame, **metrics: Column) -> DataFrame:
     figures = {name: figure.cast("double") for name, figure in metrics.items()}
     wide = df.select("field_name", *named(figures))

@@ -115,11 +115,12 @@ def values_at_ranks(
     wanted = ranks(F.col("n_present"))
     undecided = ~F.col("low").eqNullSafe(F.col("high"))
     values = _bucketed(df, fields, by, weight)
-    if not with_moments:
-        values = values.dropna(subset="value")
+    if with_moments:
+        buckets = _buckets_with_moments(values, keys, weighted=weight is not None)
+    else:
+        buckets = _counted_buckets(values.dropna(subset="value"), keys)
 
     # A search says: the value wanted for `slot` has rank `rank` among those from `low` to `high`.
-    buckets = _counted_buckets(values, keys, weighted=weight is not None)
     paired = buckets.select("*", F.posexplode(F.array(*wanted)).alias("slot", "rank"))
     searches = _holding_rank(paired, [*keys, *totals])
     while True:
@@ -150,8 +151,15 @@ def _bucketed(
     return values.select(*by, "field_name", value, bucket.alias("bucket"), n.alias("n"))
 
 
-def _counted_buckets(values: DataFrame, keys: list[str], weighted: bool) -> DataFrame:
-    """Each bucket with its field's totals. Spark computes the moments only if they are used."""
+def _counted_buckets(values: DataFrame, keys: list[str], **sums: Column) -> DataFrame:
+    buckets = values.groupBy(*keys, "bucket").agg(F.sum("n").alias("n"), *_extent(), *named(sums))
+    return buckets.withColumns(
+        {"n_present": F.sum("n").over(Window.partitionBy(*keys)), "before": _count_before(keys)}
+    )
+
+
+def _buckets_with_moments(values: DataFrame, keys: list[str], weighted: bool) -> DataFrame:
+    """Each bucket with its field's ``MOMENTS``, from the squares within and between buckets."""
     n, value, field = F.col("n"), F.col("value"), Window.partitionBy(*keys)
     within = F.sum(n) * F.var_pop(value)
     if weighted:
@@ -160,17 +168,14 @@ def _counted_buckets(values: DataFrame, keys: list[str], weighted: bool) -> Data
         excess = value - F.signum("bucket") * F.pow(2, exponent)
         spread = F.sum(n * excess * excess) - F.try_divide(F.sum(n * excess) ** 2, F.sum(n))
         within = F.when((F.min(value) < F.max(value)) & (spread > 0), spread).otherwise(0)
-    sums = {"n": F.sum(n), "total": F.sum(n * value), "within": within}
+    buckets = _counted_buckets(values, keys, total=F.sum(n * value), within=within)
     totals = {
-        "before": _count_before(keys),
-        "n_present": F.sum(n).over(field),
         "mean_value": F.try_divide(F.sum("total").over(field), F.sum(n).over(field)),
         "min_value": F.min("low").over(field),
         "max_value": F.max("high").over(field),
     }
     squares = F.col("within") + n * (F.try_divide("total", n) - F.col("mean_value")) ** 2
     variance = F.try_divide(F.sum(squares).over(field), F.col("n_present") - 1)
-    buckets = values.groupBy(*keys, "bucket").agg(*named(sums), *_extent())
     return buckets.withColumns(totals).withColumn("std_value", F.sqrt(variance))
 
 

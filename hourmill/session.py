@@ -27,14 +27,19 @@ def build_session(
     return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
 
 
+def own_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of a session with further settings, which no other user of the session sees."""
+    own, wanted = spark.newSession(), {**spark.conf.getAll, **settings}
+    for name, value in wanted.items() - own.conf.getAll.items():
+        own.conf.set(name, value)
+    return own
+
+
 def in_own_session(df: DataFrame, settings: Mapping[str, str]) -> DataFrame:
-    """The same table or stream in a copy of its session that has further settings."""
+    """The same table or stream in an ``own_session``. Files are still listed by the old one."""
     if not settings:
         return df
-    own, view = df.sparkSession.newSession(), f"handed_over_{uuid.uuid4().hex}"
-    wanted = {**df.sparkSession.conf.getAll, **settings}
-    for name, value in wanted.items() - own.conf.getAll.items():
-        own.conf.set(name, value)
+    own, view = own_session(df.sparkSession, settings), f"handed_over_{uuid.uuid4().hex}"
     df.createGlobalTempView(view)
     try:
         return own.table(f"{own.conf.get('spark.sql.globalTempDatabase')}.{view}")

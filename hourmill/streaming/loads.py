@@ -9,7 +9,7 @@ from hourmill import loans
 from hourmill.jobs.backlog import load_pending, open_ledger
 from hourmill.operators.imputation import FILL_COLUMNS, Fill, apply_fills, fills_table, learn_fills
 from hourmill.operators.schedule import hours_before_ticks
-from hourmill.session import in_own_session, unless_chosen
+from hourmill.session import own_session, unless_chosen
 from hourmill.sources.landing import Landing, LandingArea
 from hourmill.sources.tables import MANY_FOLDERS, HourlyTable, ParquetTable
 from hourmill.streaming.sinks import append_stream, counted, follow_stream, start_stream
@@ -41,7 +41,8 @@ def ingest_files(area: LandingArea, output: str, interval: str | None = None) ->
     target = HourlyTable(area.spark, f"{output}/table", loans.TRACED_SCHEMA)
     # Every batch lists the hour folders and its new files, by default in one task for each.
     settings = {**MANY_FOLDERS, _LISTING_TASKS: str(area.spark.sparkContext.defaultParallelism)}
-    rows = in_own_session(loans.as_typed(area.stream()), unless_chosen(area.spark, settings))
+    spark = own_session(area.spark, unless_chosen(area.spark, settings))
+    rows = loans.as_typed(LandingArea(spark, area.root, area.fields).stream())
     # Without the rebalance, nearly every small CSV file would become a small Parquet file.
     writer = counted(rows.hint("rebalance", "hour_key")).writeStream.partitionBy("hour_key")
     query = start_stream(writer.format("parquet").option("path", target.path), output, interval)
