@@ -185,11 +185,14 @@ def parse_by_position(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
 def _later_lines(spark: SparkSession, scan: Callable[[DataFrameReader], DataFrame]) -> DataFrame:
     """All lines but the first of each file. Spark's CSV scan would skip the first that has text."""
     is_small = F.col("_metadata.file_size") <= WHOLE_FILE_BYTES
-    small = scan(spark.read.option("wholetext", True)).where(is_small)
-    numbered = small.select(*_origin(), F.posexplode(F.split("line", "\n")).alias("index", "line"))
+    whole, split = scan(spark.read.option("wholetext", True)), F.split("line", "\n")
+    numbered = whole.where(is_small).select(*_origin(), F.posexplode(split).alias("index", "line"))
     lines = numbered.where(F.col("index") > 0).drop("index")
+    # Sizes are known from the listing, so this opens no file.
+    if not whole.where(~is_small).rdd.getNumPartitions():
+        return lines
     large = scan(spark.read.option("wholetext", False)).where(~is_small)
-    return lines if large.isEmpty() else lines.union(_later_lines_of_blocks(large))
+    return lines.union(_later_lines_of_blocks(large))
 
 
 def _later_lines_of_blocks(scan: DataFrame) -> DataFrame:
