@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourmill.llm.arrays import bounds_of, owners_of
@@ -25,11 +25,15 @@ _QUARTILE_SPAN = 1.349
 class QualityRules(NamedTuple):
     """The limits for a document.
 
-    A language's band reaches ``below`` and ``above`` robust standard deviations from its median
-    log-perplexity, with a deviation of at least ``min_deviation``. For a text k times shorter than
-    the median, it reaches the square root of k times as far up, since short texts scatter more,
-    and k times as far down, since one stock phrase weighs that much more. A language with fewer
-    than ``min_documents`` that pass the base rules has no band.
+    A language has one band for perplexity per byte and one for perplexity per word. Padding that
+    is easy to predict can hide unlikely words from the first, but not from the second.
+
+    A band reaches ``below`` and ``above`` robust standard deviations from the median
+    log-perplexity, with a deviation of at least ``min_deviation`` per byte or
+    ``min_word_deviation`` per word. For a text k times shorter than the median, it reaches the
+    square root of k times as far up, since short texts scatter more, and k times as far down,
+    since one stock phrase weighs that much more. A language with fewer than ``min_documents`` that
+    pass the base rules has no bands.
     """
 
     min_words: int = 20
@@ -38,6 +42,7 @@ class QualityRules(NamedTuple):
     above: float = 3.5
     min_deviation: float = 0.02
     min_documents: int = 30
+    min_word_deviation: float = 0.12
 
 
 def judge_quality(
@@ -49,8 +54,9 @@ def judge_quality(
     - ``n_symbols`` of ``#*$%&|<>``, and ``n_dup_lines``, the lines with a word that occur earlier;
     - ``n_repeat_words``, the words in runs of eight that the text holds more than once;
     - ``base_failed``, if it has too few words or too many repeated ones;
-    - its ``perplexity`` and the band from ``min_perplexity`` to ``max_perplexity``;
-    - ``kept``, unless it failed or lies outside the band.
+    - its ``perplexity`` per byte and the band from ``min_perplexity`` to ``max_perplexity``;
+    - its ``word_perplexity``, and likewise ``min_word_perplexity`` and ``max_word_perplexity``;
+    - ``kept``, unless it failed or lies outside a band.
 
     The model is fitted on all of ``docs`` unless one is given, and the bands always are. Null is
     the empty text, which fails. Null is a language like any other. Ids play no part, and repeated
@@ -65,20 +71,10 @@ def judge_quality(
     measured = settle(scored.drop("text").withColumn("base_failed", failed))
 
     banded = join_lookup(measured, _bands(measured, rules), ["lang"], "left")
-    shortness = F.greatest(F.col("usual_tokens") / F.col("n_tokens"), F.lit(1.0))
-    lowest = F.exp(F.col("centre") - rules.below * F.col("deviation") * shortness)
-    highest = F.exp(F.col("centre") + rules.above * F.col("deviation") * F.sqrt(shortness))
-    in_band = F.coalesce(F.col("perplexity").between(lowest, highest), F.lit(True))
-    return banded.select(
-        "doc_id",
-        *_COUNTS,
-        "base_failed",
-        (~F.col("base_failed") & in_band).alias("kept"),
-        "perplexity",
-        lowest.alias("min_perplexity"),
-        highest.alias("max_perplexity"),
-        "row_key",
-    )
+    bytes_fit, per_byte = _against_band("perplexity", "n_tokens", F.col("byte_band"), rules)
+    words_fit, per_word = _against_band("word_perplexity", "n_words", F.col("word_band"), rules)
+    kept = (~F.col("base_failed") & bytes_fit & words_fit).alias("kept")
+    return banded.select("doc_id", *_COUNTS, "base_failed", kept, *per_byte, *per_word, "row_key")
 
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -88,16 +84,25 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
     return rows.join(rejected, "row_key", "anti").select("row.*")
 
 
+def _log_perplexity(units: str) -> Column:
+    return -F.col("log_probability") / F.greatest(units, F.lit(1))
+
+
 def _bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
     """Each language's quartiles. Values are rounded, so that their frequency tables stay small."""
-    quartiles = F.percentile(F.round(F.log("perplexity"), 3), [0.25, 0.5, 0.75])
-    deviation = (quartiles[2] - quartiles[0]) / _QUARTILE_SPAN
+
+    def band(units: str, min_deviation: float) -> Column:
+        rounded = F.exp(F.round(F.log(_log_perplexity(units)), 3))
+        quartiles = F.percentile(rounded, [0.25, 0.5, 0.75])
+        deviation = F.greatest((quartiles[2] - quartiles[0]) / _QUARTILE_SPAN, F.lit(min_deviation))
+        return F.struct(quartiles[1].alias("centre"), deviation.alias("deviation"))
+
     return (
         measured.where(~F.col("base_failed"))
         .groupBy("lang")
         .agg(
-            quartiles[1].alias("centre"),
-            F.greatest(deviation, F.lit(rules.min_deviation)).alias("deviation"),
+            band("n_tokens", rules.min_deviation).alias("byte_band"),
+            band("n_words", rules.min_word_deviation).alias("word_band"),
             F.exp(F.median(F.round(F.log("n_tokens"), 2))).alias("usual_tokens"),
             F.count("*").alias("n_documents"),
         )
@@ -105,6 +110,19 @@ def _bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
     )
 
 
+def _against_band(
+    name: str, units: str, band: Column, rules: QualityRules
+) -> tuple[Column, list[Column]]:
+    """Whether a text's perplexity per unit lies in the band, and that perplexity and its limits."""
+    value = _log_perplexity(units)
+    shortness = F.greatest(F.col("usual_tokens") / F.col("n_tokens"), F.lit(1.0))
+    lowest = band.centre - rules.below * band.deviation * shortness
+    highest = band.centre + rules.above * band.deviation * F.sqrt(shortness)
+    reported = {name: value, f"min_{name}": lowest, f"max_{name}": highest}
+    fits = F.coalesce(value.between(lowest, highest), F.lit(True))
+    return fits, [F.exp(logarithm).alias(label) for label, logarithm in reported.items()]
+
+
 def count_duplicate_lines(text: bytes) -> int:
     """How many lines with a word are equal to an earlier line."""
     lines = [line for line in text.split(b"\n") if line.strip()]

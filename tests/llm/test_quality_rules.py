@@ -103,6 +103,18 @@ def test_each_language_has_an_upper_and_a_lower_limit(spark):
     assert sorted(row.doc_id for row in kept.collect()) == list(range(400))
 
 
+def test_junk_that_the_model_has_learned_is_rejected_by_its_perplexity_per_word(spark):
+    draw = random.Random(0)
+    usual = [(n, prose(n, 150)) for n in range(200)]
+    decorated = [
+        (n, " ".join(word + draw.choice("#*$%&") * 3 for word in prose(n, 150).split()))
+        for n in range(200, 210)
+    ]
+    report = judge_quality(documents(spark, usual + decorated)).collect()
+    assert sorted(row.doc_id for row in report if row.kept) == list(range(200))
+    assert all(row.word_perplexity > row.max_word_perplexity for row in report if not row.kept)
+
+
 def test_empty_table(spark):
     assert judge_quality(documents(spark, [])).collect() == []
 
@@ -114,5 +126,5 @@ def test_query_rejects_poor_documents_and_keeps_good_ones(spark, sample_dir):
     assert_same_rows([row[:7] for row in report.itertuples(index=False)], expected)
     judged = report[~report.base_failed].merge(pd.read_parquet(f"{sample_dir}/labels.parquet"))
     kept = judged.groupby("quality").kept.mean()
-    assert kept[1] > 0.98 and kept[0] < 0.7
+    assert kept[1] > 0.98 and kept[0] < 0.5
     assert not report.kept[report.base_failed].any()
