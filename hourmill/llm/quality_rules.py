@@ -16,6 +16,9 @@ from hourmill.operators.joins import join_lookup
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 8
 
+# A repeated text with this share of all rows is common, so there are at most 100,000 such texts.
+COMMON_TEXT_SHARE = 1e-5
+
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 # The interquartile range of a normal distribution, in standard deviations.
@@ -32,8 +35,8 @@ class QualityRules(NamedTuple):
     log-perplexity, with a deviation of at least ``min_deviation`` per byte or
     ``min_word_deviation`` per word. For a text k times shorter than the median, it reaches the
     square root of k times as far up, since short texts scatter more, and k times as far down,
-    since one stock phrase weighs that much more. A language with fewer than ``min_documents`` that
-    pass the base rules has no bands.
+    since one stock phrase weighs that much more. A language with fewer than ``min_documents``
+    distinct texts that pass the base rules has no bands.
     """
 
     min_words: int = 20
@@ -58,13 +61,16 @@ def judge_quality(
     - its ``word_perplexity``, and likewise ``min_word_perplexity`` and ``max_word_perplexity``;
     - ``kept``, unless it failed or lies outside a band.
 
-    The model is fitted on all of ``docs`` unless one is given, and the bands always are. Null is
-    the empty text, which fails. Null is a language like any other. Ids play no part, and repeated
-    rows count each time, so a text that makes up much of its language falls below the band.
+    The model is fitted on all texts of ``docs`` unless one is given, and the bands always are. A
+    common text enters the model once, and any text enters the bands once, so a mass of copies
+    neither falls below its band nor moves it. Null is the empty text, which fails. Null is a
+    language like any other. Ids play no part, and repeated rows share one verdict.
     """
-    texts = docs.select("doc_id", "lang", "text", row_key("lang").alias("row_key"))
+    keys = {"row_key": row_key("lang"), "text_hash": F.xxhash64("text")}
+    texts = docs.select("doc_id", "lang", "text").withColumns(keys)
+    model = model or fit_kneser_ney(_common_texts_once(texts))
     counts = measure_texts(_count, ", ".join(f"{name}: long" for name in _COUNTS))
-    scored = (model or fit_kneser_ney(texts)).score(texts, alongside=[counts])
+    scored = model.score(texts, alongside=[counts])
     failed = (F.col("n_words") < rules.min_words) | (
         100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     )
@@ -84,6 +90,15 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
     return rows.join(rejected, "row_key", "anti").select("row.*")
 
 
+def _common_texts_once(texts: DataFrame) -> DataFrame:
+    """All texts, with one copy per language of each common one. Only those are shuffled."""
+    is_common = F.col("count") >= max(2, texts.count() * COMMON_TEXT_SHARE)
+    common = F.broadcast(settle(texts.groupBy("text_hash").count().where(is_common)))
+    texts = texts.select("text_hash", "lang", "text")
+    once = texts.join(common, "text_hash", "semi").distinct()
+    return texts.join(common, "text_hash", "anti").union(once)
+
+
 def _log_perplexity(units: str) -> Column:
     return -F.col("log_probability") / F.greatest(units, F.lit(1))
 
@@ -99,6 +114,7 @@ def _bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
 
     return (
         measured.where(~F.col("base_failed"))
+        .dropDuplicates(["lang", "text_hash"])
         .groupBy("lang")
         .agg(
             band("n_tokens", rules.min_deviation).alias("byte_band"),

@@ -115,6 +115,16 @@ def test_junk_that_the_model_has_learned_is_rejected_by_its_perplexity_per_word(
     assert all(row.word_perplexity > row.max_word_perplexity for row in report if not row.kept)
 
 
+def test_masses_of_copies_are_judged_like_single_texts(spark):
+    draw = random.Random(0)
+    noise = " ".join(f"{draw.getrandbits(24):x}" for _ in range(150))
+    usual = [(n, prose(n, 150)) for n in range(200)]
+    copies = [(n, prose("popular", 150)) for n in range(200, 400)]
+    spam = [(n, noise) for n in range(400, 600)]
+    kept = drop_low_quality(documents(spark, usual + copies + spam))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(400))
+
+
 def test_empty_table(spark):
     assert judge_quality(documents(spark, [])).collect() == []
 
