@@ -35,6 +35,8 @@ _TEXT_BITS = 64 - 8 * MAX_ORDER
 _ARRAY_ENTRIES = 2**16
 _BUFFERED_GRAMS = 1_000_000
 
+_SCORES = ("log_probability", "continuation_log_probability")
+
 
 @dataclass(frozen=True)
 class KneserNeyModel:
@@ -48,6 +50,9 @@ class KneserNeyModel:
     ) -> DataFrame:
         """Add each text's ``n_tokens``, ``log_probability`` and ``perplexity`` in its ``lang``.
 
+        ``continuation_log_probability`` leaves out the longest n-grams. The shorter ones count
+        distinct predecessors, so it does not rise however often the corpus repeats a passage.
+
         At most about ``entries_per_pass`` entries of 12 bytes are broadcast at once; a larger model
         takes several passes over the texts. Null is the empty text, whose one token is its end. A
         language that the model lacks has a perplexity of 256. The first pass also adds the fields
@@ -55,15 +60,15 @@ class KneserNeyModel:
         """
         size = self.arrays.agg(F.sum(F.length("keys") / 8)).first()[0] or 1
         n_passes = math.ceil(size / entries_per_pass)
-        so_far = -math.log(_ALPHABET) * (F.length(text_bytes()) + 1)
+        so_far = dict.fromkeys(_SCORES, -math.log(_ALPHABET) * (F.length(text_bytes()) + 1))
+        fields = "n_tokens: long" + "".join(f", {name}: double" for name in _SCORES)
         for number in range(n_passes):
             if number:
-                docs, so_far, alongside = settle(docs), F.col("log_probability"), ()
+                docs, so_far, alongside = settle(docs), {name: F.col(name) for name in _SCORES}, ()
             parts = sorted(self.arrays.where(F.col("part") % n_passes == number).collect())
             table = [b"".join(part[name] for part in parts) for name in ("keys", "weights")]
             add = partial(_add_weights, docs.sparkSession.sparkContext.broadcast(table), self.order)
-            fields = "n_tokens: long, log_probability: double"
-            scores = measure_texts(add, fields, lang=_language(), so_far=so_far)
+            scores = measure_texts(add, fields, lang=_language(), **so_far)
             docs = with_fields(docs, scores, *alongside)
         return docs.withColumn("perplexity", F.exp(-F.col("log_probability") / F.col("n_tokens")))
 
@@ -197,7 +202,8 @@ def _count_grams(order: int, partition: Iterator[pa.RecordBatch]) -> Iterator[pa
 
 def _add_weights(table: Broadcast, order: int, batch: pa.RecordBatch) -> dict[str, np.ndarray]:
     keys, weights = map(np.frombuffer, table.value, (np.uint64, np.float32))
-    totals, n_tokens = np.array(batch["so_far"]), np.zeros(batch.num_rows, np.int64)
+    totals = {name: np.array(batch[name]) for name in _SCORES}
+    n_tokens = np.zeros(batch.num_rows, np.int64)
     for lang, rows, texts in _by_language(batch):
         n_tokens[rows] = [len(text) + 1 for text in texts]
         owners = np.repeat(rows.astype(np.uint64), n_tokens[rows] + order - 1)
@@ -213,8 +219,9 @@ def _add_weights(table: Broadcast, order: int, batch: pa.RecordBatch) -> dict[st
                 rising = np.argsort(hashes)
                 found, entries = find(keys, hashes[rising])
                 added[rising[found]] += weights[entries]
-            sums += added[places]
-        sums[grams & 0xFF == ord(_BEGIN)] = 0
+            shorter_sums, sums = sums, sums + added[places]
         owners = (pairs & np.uint64(2**_TEXT_BITS - 1)).view(np.int64)
-        totals += np.bincount(owners, np.repeat(sums, counts), batch.num_rows)
-    return {"n_tokens": n_tokens, "log_probability": totals}
+        for name, per_gram in zip(_SCORES, (sums, shorter_sums)):
+            per_gram[grams & 0xFF == ord(_BEGIN)] = 0
+            totals[name] += np.bincount(owners, np.repeat(per_gram, counts), batch.num_rows)
+    return {"n_tokens": n_tokens, **totals}

@@ -29,7 +29,9 @@ class QualityRules(NamedTuple):
     """The limits for a document.
 
     A language has one band for perplexity per byte and one for perplexity per word. Padding that
-    is easy to predict can hide unlikely words from the first, but not from the second.
+    is easy to predict can hide unlikely words from the first, but not from the second. Boilerplate
+    and near copies fall below those bands merely by being repeated. So a text is too predictable
+    only if it also lies below a third band, for the model's continuation counts alone.
 
     A band reaches ``below`` and ``above`` robust standard deviations from the median
     log-perplexity, with a deviation of at least ``min_deviation`` per byte or
@@ -58,8 +60,8 @@ def judge_quality(
     - ``n_repeat_words``, the words in runs of eight that the text holds more than once;
     - ``base_failed``, if it has too few words or too many repeated ones;
     - its ``perplexity`` per byte and the band from ``min_perplexity`` to ``max_perplexity``;
-    - its ``word_perplexity``, and likewise ``min_word_perplexity`` and ``max_word_perplexity``;
-    - ``kept``, unless it failed or lies outside a band.
+    - its ``word_perplexity`` and ``continuation_perplexity``, likewise with their bands;
+    - ``kept``, unless it failed or the bands reject it as ``QualityRules`` says.
 
     The model is fitted on all texts of ``docs`` unless one is given, and the bands always are. A
     common text enters the model once, and any text enters the bands once, so a mass of copies
@@ -77,10 +79,20 @@ def judge_quality(
     measured = settle(scored.drop("text").withColumn("base_failed", failed))
 
     banded = join_lookup(measured, _bands(measured, rules), ["lang"], "left")
-    bytes_fit, per_byte = _against_band("perplexity", "n_tokens", F.col("byte_band"), rules)
-    words_fit, per_word = _against_band("word_perplexity", "n_words", F.col("word_band"), rules)
-    kept = (~F.col("base_failed") & bytes_fit & words_fit).alias("kept")
-    return banded.select("doc_id", *_COUNTS, "base_failed", kept, *per_byte, *per_word, "row_key")
+    shortness = F.greatest(F.col("usual_tokens") / F.col("n_tokens"), F.lit(1.0))
+    low, high, reported = {}, {}, []
+    for name, value in _log_perplexities().items():
+        band = F.col(f"{name}_band")
+        lowest = band.centre - rules.below * band.deviation * shortness
+        highest = band.centre + rules.above * band.deviation * F.sqrt(shortness)
+        low[name], high[name] = value < lowest, value > highest
+        figures = {name: value, f"min_{name}": lowest, f"max_{name}": highest}
+        reported += [F.exp(logarithm).alias(label) for label, logarithm in figures.items()]
+    unlikely = high["perplexity"] | high["word_perplexity"]
+    predictable = (low["perplexity"] | low["word_perplexity"]) & low["continuation_perplexity"]
+    kept = ~F.col("base_failed") & ~F.coalesce(unlikely | predictable, F.lit(False))
+    verdicts = ["base_failed", kept.alias("kept")]
+    return banded.select("doc_id", *_COUNTS, *verdicts, *reported, "row_key")
 
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -99,26 +111,30 @@ def _common_texts_once(texts: DataFrame) -> DataFrame:
     return texts.join(common, "text_hash", "anti").union(once)
 
 
-def _log_perplexity(units: str) -> Column:
-    return -F.col("log_probability") / F.greatest(units, F.lit(1))
+def _log_perplexities() -> dict[str, Column]:
+    return {
+        "perplexity": -F.col("log_probability") / F.col("n_tokens"),
+        "word_perplexity": -F.col("log_probability") / F.greatest("n_words", F.lit(1)),
+        "continuation_perplexity": -F.col("continuation_log_probability") / F.col("n_tokens"),
+    }
 
 
 def _bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
     """Each language's quartiles. Values are rounded, so that their frequency tables stay small."""
 
-    def band(units: str, min_deviation: float) -> Column:
-        rounded = F.exp(F.round(F.log(_log_perplexity(units)), 3))
-        quartiles = F.percentile(rounded, [0.25, 0.5, 0.75])
-        deviation = F.greatest((quartiles[2] - quartiles[0]) / _QUARTILE_SPAN, F.lit(min_deviation))
-        return F.struct(quartiles[1].alias("centre"), deviation.alias("deviation"))
+    def band(name: str, value: Column) -> Column:
+        quartiles = F.percentile(F.exp(F.round(F.log(value), 3)), [0.25, 0.5, 0.75])
+        least = rules.min_word_deviation if name == "word_perplexity" else rules.min_deviation
+        deviation = F.greatest((quartiles[2] - quartiles[0]) / _QUARTILE_SPAN, F.lit(least))
+        limits = F.struct(quartiles[1].alias("centre"), deviation.alias("deviation"))
+        return limits.alias(f"{name}_band")
 
     return (
         measured.where(~F.col("base_failed"))
         .dropDuplicates(["lang", "text_hash"])
         .groupBy("lang")
         .agg(
-            band("n_tokens", rules.min_deviation).alias("byte_band"),
-            band("n_words", rules.min_word_deviation).alias("word_band"),
+            *(band(name, value) for name, value in _log_perplexities().items()),
             F.exp(F.median(F.round(F.log("n_tokens"), 2))).alias("usual_tokens"),
             F.count("*").alias("n_documents"),
         )
@@ -126,19 +142,6 @@ def _bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
     )
 
 
-def _against_band(
-    name: str, units: str, band: Column, rules: QualityRules
-) -> tuple[Column, list[Column]]:
-    """Whether a text's perplexity per unit lies in the band, and that perplexity and its limits."""
-    value = _log_perplexity(units)
-    shortness = F.greatest(F.col("usual_tokens") / F.col("n_tokens"), F.lit(1.0))
-    lowest = band.centre - rules.below * band.deviation * shortness
-    highest = band.centre + rules.above * band.deviation * F.sqrt(shortness)
-    reported = {name: value, f"min_{name}": lowest, f"max_{name}": highest}
-    fits = F.coalesce(value.between(lowest, highest), F.lit(True))
-    return fits, [F.exp(logarithm).alias(label) for label, logarithm in reported.items()]
-
-
 def count_duplicate_lines(text: bytes) -> int:
     """How many lines with a word are equal to an earlier line."""
     lines = [line for line in text.split(b"\n") if line.strip()]

@@ -30,7 +30,6 @@ def test_each_stage_acts_on_its_own_cases_and_keeps_the_clean_documents(spark, t
         106: f"{prose(106, 300)} {ITEM}",
         107: edited(original, "noise", 250),
     }
-    # In a much smaller corpus, two copies of a text would already make it too predictable.
     clean = {n: "\n".join(lines(n, 10, 30)) for n in range(1000, 2000)}
     rows = [(*row, "aa") for row in (clean | planted).items()] + odd_rows()
     docs, left, dropped = write_tables(spark, tmp_path, rows), {*clean, *planted}, {}

@@ -78,6 +78,8 @@ def test_perplexity_follows_the_definition(spark, monkeypatch, order, entries_pe
         context = plain.grams(row.text)[-1][:-1]
         assert sum(plain.probability((*context, b)) for b in [*range(255), ">"]) == pytest.approx(1)
         assert row.perplexity == pytest.approx(plain.perplexity(row.text), rel=1e-5)
+        shorter = sum(math.log(plain.probability(gram[1:])) for gram in plain.grams(row.text))
+        assert row.continuation_log_probability == pytest.approx(shorter, rel=1e-5)
 
 
 def test_base_rules_match_plain_counting(spark):
@@ -125,6 +127,14 @@ def test_masses_of_copies_are_judged_like_single_texts(spark):
     assert sorted(row.doc_id for row in kept.collect()) == list(range(400))
 
 
+def test_a_mass_of_near_copies_is_not_too_predictable(spark):
+    usual = [(n, prose(n, 150)) for n in range(400)]
+    alike = [(n, f"{prose('popular', 150)} {prose(n, 3)}") for n in range(400, 500)]
+    report = judge_quality(documents(spark, usual + alike)).collect()
+    assert all(row.perplexity < row.min_perplexity for row in report if row.doc_id >= 400)
+    assert all(row.kept for row in report)
+
+
 def test_empty_table(spark):
     assert judge_quality(documents(spark, [])).collect() == []
 
