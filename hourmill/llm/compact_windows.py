@@ -7,11 +7,12 @@ positions have a window wide enough for a passage of that length.
 """
 
 from collections.abc import Iterator
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 
-from hourmill.llm.arrays import bounds_of, find
+from hourmill.llm.arrays import bounds_of, find, owners_of, ranges, runs
 
 _LOW = np.uint64(2**32 - 1)
 _SHUFFLE = np.uint64(0x9E3779B1)
@@ -60,34 +61,114 @@ def agreeing_starts(windows: np.ndarray, length: int, needed: int) -> tuple[np.n
     return events[enough] >> 1, events[enough + 1] >> 1
 
 
+def window_sums(values: np.ndarray, length: int) -> np.ndarray:
+    """The sum of every ``length`` consecutive values, modulo 2**64."""
+    totals = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values, dtype=np.uint64, out=totals[1:])
+    return totals[length:] - totals[:-length]
+
+
 class Source:
     """The shingle hashes of a text in which passages are verified."""
 
     def __init__(self, shingles: np.ndarray) -> None:
         self._shingles = shingles
-        self._distinct, self._places = np.unique(shingles, return_index=True)
+        self._places = np.argsort(shingles, kind="stable")
+        self._firsts, self._counts = runs(shingles[self._places])
+        self._distinct = shingles[self._places[self._firsts]]
 
     def matches(self, shingles: np.ndarray, length: int, similarity: float) -> Iterator[Match]:
         """Passages of at least ``length`` shingles that are as similar as that to one of ours.
 
-        A passage begins and ends with a shared shingle. One that fails the exact comparison is
-        divided where it departs most from the source, and its parts are tried.
+        A passage begins and ends with a shared shingle. One that fails the exact comparison,
+        wherever in the source it is laid, is divided where it departs most from the source, and
+        its parts are tried. Every exact repeat of that length is covered, however they are divided.
         """
-        shared, places = find(self._distinct, shingles)
-        pending = [(shared, self._places[places])]
+        shared, kinds = find(self._distinct, shingles)
+        unmatched = np.zeros(len(shingles), bool)
+        unmatched[shared] = True
+        for match in self._similar(shingles, shared, kinds, length, similarity):
+            unmatched[match.start : match.end] = False
+            yield match
+        lasts = shared[length - 1 :]
+        starts = lasts[lasts - shared[: len(lasts)] < length] - length + 1
+        if len(starts) and len(starts := starts[window_sums(unmatched, length)[starts] > 0]):
+            yield from self._equal(shingles, starts, length)
+
+    def _similar(
+        self,
+        shingles: np.ndarray,
+        shared: np.ndarray,
+        kinds: np.ndarray,
+        length: int,
+        similarity: float,
+    ) -> Iterator[Match]:
+        pending = [(shared, kinds)]
         while pending:
-            shared, places = pending.pop()
+            shared, kinds = pending.pop()
             if len(shared) < similarity * length or shared[-1] - shared[0] + 1 < length:
                 continue
-            start, end, shifts = shared[0], shared[-1] + 1, places - shared
-            shift = np.sort(shifts)[len(shifts) // 2]
-            ranges = {(start + shift, end + shift), (places.min(), places.max() + 1)}
-            best = max(self._compare(shingles, start, end, *theirs, length) for theirs in ranges)
-            if best.similarity >= similarity:
-                yield best
+            start, end, tried = shared[0], shared[-1] + 1, []
+            for shift, places in self._alignments(shingles, shared, kinds, similarity):
+                spans = {(start + shift, end + shift), (places.min(), places.max() + 1)}
+                best = max(self._compare(shingles, start, end, *span, length) for span in spans)
+                if best.similarity >= similarity:
+                    yield best
+                    break
+                cut = _widest_break(np.diff(shared), np.abs(np.diff(places - shared))) + 1
+                tried.append((best.similarity, cut))
             else:
-                cut = _widest_break(np.diff(shared), np.abs(np.diff(shifts))) + 1
-                pending += [(shared[:cut], places[:cut]), (shared[cut:], places[cut:])]
+                _, cut = max(tried)
+                pending += [(shared[:cut], kinds[:cut]), (shared[cut:], kinds[cut:])]
+
+    def _alignments(
+        self, shingles: np.ndarray, shared: np.ndarray, kinds: np.ndarray, similarity: float
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Ways to lay a passage on the source: a shift, and a place for each shared shingle.
+
+        A similar range lacks only so many of the shingles, so it holds one of the rarest few.
+        After the first places, every place of those is tried.
+        """
+        places = self._places[self._firsts[kinds]]
+        yield np.sort(places - shared)[len(shared) // 2], places
+        if self._counts[kinds].max() == 1:
+            return
+        distinct, own = np.unique(kinds, return_index=True)
+        needed = int(similarity * len(np.unique(shingles[shared[0] : shared[-1] + 1])))
+        n_anchors = max(len(distinct) - needed + 1, 0)
+        anchors = own[np.argsort(self._counts[distinct], kind="stable")[:n_anchors]]
+        counts = self._counts[kinds[anchors]]
+        places = self._places[ranges(self._firsts[kinds[anchors]], counts)]
+        shifts, votes = np.unique(places - np.repeat(shared[anchors], counts), return_counts=True)
+        for shift in shifts[np.argsort(-votes, kind="stable")]:
+            yield shift, self._nearest(kinds, shared + shift)
+
+    def _nearest(self, kinds: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """The place of each distinct shingle that is nearest to its target."""
+        after = np.searchsorted(self._axis, kinds * len(self._shingles) + targets)
+        firsts = self._firsts[kinds]
+        sides = np.clip([after - 1, after], firsts, firsts + self._counts[kinds] - 1)
+        left, right = self._places[sides]
+        return np.where(targets - left <= right - targets, left, right)
+
+    @cached_property
+    def _axis(self) -> np.ndarray:
+        return owners_of(self._counts) * len(self._shingles) + self._places
+
+    def _equal(self, shingles: np.ndarray, starts: np.ndarray, length: int) -> Iterator[Match]:
+        """Exact repeats that cover all those passages from ``starts`` which the source holds."""
+        sums, places = np.unique(window_sums(self._shingles, length), return_index=True)
+        held, numbers = find(sums, window_sums(shingles, length)[starts])
+        end = 0
+        for start, first in zip(starts[held], places[numbers]):
+            if start + length > end:
+                own, theirs = shingles[start + length :], self._shingles[first + length :]
+                same = own[: len(theirs)] == theirs[: len(own)]
+                size = length + np.append(same, False).argmin()
+                match = self._compare(shingles, start, start + size, first, first + size, length)
+                if match.similarity == 1:
+                    end = match.end
+                    yield match
 
     def _compare(
         self, shingles: np.ndarray, start: int, end: int, first: int, last: int, length: int

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from hourmill.llm import queries
-from hourmill.llm.compact_windows import compact_windows
+from hourmill.llm.compact_windows import Source, compact_windows
 from hourmill.llm.passages import find_repeated_passages, remove_repeated_passages
 from tests.llm.corpus import documents, edited, lower_words, odd_rows, prose, windows
 from tests.support import assert_same_rows, rows_of
@@ -64,6 +64,29 @@ def test_near_duplicate_passages_are_found_and_distant_ones_are_not(spark):
     assert sum(covered.values()) > 0.97 * 100 * 200
 
 
+@pytest.mark.parametrize("n_edits", [0, 1])
+def test_a_repeat_is_found_when_its_first_line_also_stands_earlier_in_the_source(spark, n_edits):
+    line, rest = prose("line", 35), prose("rest", 25).split()
+    source = f"{line} {prose('between', 500)} {line} {' '.join(rest)}"
+    rest[10 : 10 + n_edits] = ["changed"] * n_edits
+    copy = embedded(2, f"{line} {' '.join(rest)}")
+    cleaned = remove_repeated_passages(documents(spark, [(1, source), (2, copy)]))
+    assert_same_rows(rows_of(cleaned.select("doc_id", "text")), [(1, source), (2, embedded(2, ""))])
+
+
+def test_verification_covers_every_exact_repeat_among_recurring_lines():
+    draw = np.random.default_rng(0)
+    stock = [draw.integers(0, 2**64, size, dtype=np.uint64) for size in (7, 12, 18, 25, 31)]
+    for _ in range(200):
+        own, theirs = (np.concatenate([stock[n] for n in draw.integers(0, 5, 9)]) for _ in "ab")
+        own[draw.integers(0, len(own), 2)] = 0
+        held, covered = set(windows(theirs.tolist(), 46)), np.zeros(len(own), bool)
+        for match in Source(theirs).matches(own, 46, 1.0):
+            covered[match.start : match.end] = True
+        for start, window in enumerate(windows(own.tolist(), 46)):
+            assert window not in held or covered[start : start + 46].all()
+
+
 def test_a_copy_of_a_periodic_text_goes(spark):
     text = " ".join([prose("period", 7)] * 40)
     cleaned = remove_repeated_passages(documents(spark, [(1, text), (2, text)]))
