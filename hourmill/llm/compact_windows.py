@@ -77,17 +77,22 @@ class Source:
         self._firsts, self._counts = runs(shingles[self._places])
         self._distinct = shingles[self._places[self._firsts]]
 
-    def matches(self, shingles: np.ndarray, length: int, similarity: float) -> Iterator[Match]:
+    def matches(
+        self, shingles: np.ndarray, length: int, similarity: float, wanted: np.ndarray | None = None
+    ) -> Iterator[Match]:
         """Passages of at least ``length`` shingles that are as similar as that to one of ours.
 
         A passage begins and ends with a shared shingle. One that fails the exact comparison,
         wherever in the source it is laid, is divided where it departs most from the source, and
         its parts are tried. Every exact repeat of that length is covered, however they are divided.
+        With a mask of ``wanted`` shingles, only passages that share one of those are sought.
         """
         shared, kinds = find(self._distinct, shingles)
         unmatched = np.zeros(len(shingles), bool)
-        unmatched[shared] = True
-        for match in self._similar(shingles, shared, kinds, length, similarity):
+        unmatched[shared] = True if wanted is None else wanted[shared]
+        if not unmatched.any():
+            return
+        for match in self._similar(shingles, shared, kinds, unmatched, length, similarity):
             unmatched[match.start : match.end] = False
             yield match
         lasts = shared[length - 1 :]
@@ -100,6 +105,7 @@ class Source:
         shingles: np.ndarray,
         shared: np.ndarray,
         kinds: np.ndarray,
+        wanted: np.ndarray,
         length: int,
         similarity: float,
     ) -> Iterator[Match]:
@@ -108,17 +114,21 @@ class Source:
             shared, kinds = pending.pop()
             if len(shared) < similarity * length or shared[-1] - shared[0] + 1 < length:
                 continue
-            start, end, tried = shared[0], shared[-1] + 1, []
+            if not wanted[shared].any():
+                continue
+            start, end, tried = shared[0], shared[-1] + 1, set()
+            best, best_places = Match(-1.0, start, end, 0, 0), shared
             for shift, places in self._alignments(shingles, shared, kinds, similarity):
-                spans = {(start + shift, end + shift), (places.min(), places.max() + 1)}
-                best = max(self._compare(shingles, start, end, *span, length) for span in spans)
+                spans = {(start + shift, end + shift), (places.min(), places.max() + 1)} - tried
+                tried |= spans
+                for span in spans:
+                    if (match := self._compare(shingles, start, end, *span, length)) > best:
+                        best, best_places = match, places
                 if best.similarity >= similarity:
                     yield best
                     break
-                cut = _widest_break(np.diff(shared), np.abs(np.diff(places - shared))) + 1
-                tried.append((best.similarity, cut))
             else:
-                _, cut = max(tried)
+                cut = _widest_break(np.diff(shared), np.abs(np.diff(best_places - shared))) + 1
                 pending += [(shared[:cut], kinds[:cut]), (shared[cut:], kinds[cut:])]
 
     def _alignments(

@@ -4,25 +4,44 @@ For each of several hash functions, the compact windows of all documents are gro
 min-hash, and every window learns the first document of its group. Where windows of enough hash
 functions overlap and name the same document, the passage is compared with that document's text.
 A passage in a million documents therefore gives a million comparisons, not all pairs.
+
+The first document may hold only a fragment or a distant variant. So whatever these comparisons
+leave of a stretch goes on to the other holders of its shingles, until it is covered or no holder
+is left that could be similar enough.
 """
 
+from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import pairwise, repeat
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourmill.llm.arrays import bounds_of, merge_intervals, mix
+from hourmill.llm.arrays import as_lists, bounds_of, merge_intervals, mix
 from hourmill.llm.blocks import BLOCK_BYTES, consult_corpus
-from hourmill.llm.compact_windows import Source, agreeing_starts, compact_windows
-from hourmill.llm.frames import attach, map_batches, settle, text_bytes, without_spans
+from hourmill.llm.compact_windows import Source, agreeing_starts, compact_windows, window_sums
+from hourmill.llm.frames import (
+    attach,
+    counted,
+    map_batches,
+    settle,
+    store,
+    text_bytes,
+    without_spans,
+)
+from hourmill.llm.shingle_holders import choose_probes, find_holders
 from hourmill.llm.words import Words
 from hourmill.operators.joins import salted_join
 
-_CANDIDATE_SCHEMA = "doc_id long, row_key string, source_id long, origin long, text binary"
+# A probe's holders are tried in order of id: so many at first, then so many times as many.
+_FIRST_HOLDERS = 8
+_HOLDER_GROWTH = 16
+
+_STRETCH_SCHEMA = "doc_id long, row_key string, origin long, text binary"
+_PASSAGE_FIELDS = "start end n_words source_id source_start source_end similarity".split()
 _PASSAGE_SCHEMA = (
     "doc_id long, row_key string, source_id long, start long, end long, "
     "source_start long, source_end long, n_words long, similarity double"
@@ -33,8 +52,8 @@ class PassageRule(NamedTuple):
     """Which passages count as repeated, and how they are searched for.
 
     Passages have ``min_words`` or more, and their sets of ``shingle_words``-word shingles have a
-    Jaccard ``similarity`` of at least that given. They are compared if ``min_agreeing`` of
-    ``n_hashes`` min-hashes lead to the same earlier document. By default, passages right at the
+    Jaccard ``similarity`` of at least that given. A source is sought if ``min_agreeing`` of
+    ``n_hashes`` min-hashes occur in earlier documents. By default, passages right at the
     threshold have that many equal min-hashes 99 times in 100.
     """
 
@@ -62,10 +81,12 @@ def find_repeated_passages(
     """
     docs = docs.where(F.col("doc_id").isNotNull())
     read = partial(_WindowBlock, rule)
-    candidates = settle(consult_corpus(docs, read, np.minimum, _CANDIDATE_SCHEMA, block_bytes))
+    schema = f"{_STRETCH_SCHEMA}, source_ids array<long>"
+    stretches = settle(consult_corpus(docs, read, np.minimum, schema, block_bytes))
     sources = docs.select(F.col("doc_id").cast("long"), text_bytes()).toDF("source_id", "source")
-    pairs = salted_join(candidates, sources, ["source_id"])
-    return map_batches(pairs, partial(_verify, rule), _PASSAGE_SCHEMA).distinct()
+    likely = stretches.withColumn("source_id", F.explode("source_ids"))
+    found = store(_verified(likely, sources, rule).distinct())
+    return _try_other_holders(stretches.drop("source_ids"), found, sources, rule)
 
 
 def remove_repeated_passages(
@@ -77,7 +98,7 @@ def remove_repeated_passages(
     of its text, and rows without passages keep their text, null included.
     """
     found = find_repeated_passages(docs, rule, block_bytes)
-    passage = F.struct(*"start end n_words source_id source_start source_end similarity".split())
+    passage = F.struct(*_PASSAGE_FIELDS)
     notes = found.groupBy("row_key").agg(F.array_sort(F.collect_list(passage)).alias("passages"))
     n_chars = F.coalesce(F.length("text"), F.lit(0)).cast("long")
     return (
@@ -88,6 +109,78 @@ def remove_repeated_passages(
     )
 
 
+def _try_other_holders(
+    stretches: DataFrame, found: DataFrame, sources: DataFrame, rule: PassageRule
+) -> DataFrame:
+    """``found``, and the passages that other documents share with what it leaves of the stretches.
+
+    Each part lists its ``old`` shingles, those that an untried earlier document may hold. A probe
+    leaves that list once all its earlier holders have been compared with the part.
+    """
+    uncovered = partial(_uncovered_parts, rule)
+    parts = map_batches(_with_spans(stretches, found), uncovered, _STRETCH_SCHEMA).distinct()
+    name = F.concat_ws(":", "row_key", "origin", F.length("text"))
+    parts, n_parts = counted(store, parts.withColumn("part", name))
+    if not n_parts:
+        return found
+    schema = "part string, doc_id long, shingles array<long>"
+    wanted = map_batches(parts, partial(_list_shingles, rule), schema)
+    wanted = wanted.select("part", "doc_id", F.explode("shingles").alias("shingle"))
+    holders = settle(find_holders(sources, wanted, rule.shingle_words, rule.length))
+    figures = F.min("source_id").alias("first_id"), F.count("*").alias("n")
+    shared = holders.groupBy("shingle").agg(*figures).where("n > 1")
+    by_rarity = F.array_sort(F.collect_list(F.struct("n", "shingle"))).shingle
+    old = wanted.join(shared, "shingle").where("first_id < doc_id")
+    parts = parts.join(old.groupBy("part").agg(by_rarity.alias("old")), "part")
+
+    lists = "spans array<array<long>>, old array<long>, probes array<long>"
+    schema = f"{_STRETCH_SCHEMA}, part string, {lists}"
+    rank = F.row_number().over(Window.partitionBy("shingle").orderBy("source_id"))
+    found, depth = found.withColumn("depth", F.lit(0)), _FIRST_HOLDERS
+    while True:
+        probed = map_batches(_with_spans(parts, found), partial(_probe, rule), schema)
+        parts, n_parts = counted(store, probed.where(F.size("probes") > 0))
+        if not n_parts:
+            return _without_redundant(found)
+        probes = parts.select("part", "doc_id", F.explode("probes").alias("shingle"))
+        ranked = holders.join(probes, "shingle", "semi").withColumn("rank", rank)
+        asked = probes.join(ranked.where(F.col("rank") <= depth), "shingle")
+        asked = store(asked.where("source_id < doc_id"))
+        candidates = asked.select("part", "source_id").distinct().join(parts, "part")
+        more = store(_verified(candidates, sources.join(asked, "source_id", "semi"), rule))
+        found = found.union(more.withColumn("depth", F.lit(depth)))
+        deeper = asked.where(F.col("rank") == depth).groupBy("part")
+        parts = parts.join(deeper.agg(F.collect_list("shingle").alias("deeper")), "part", "left")
+        spent = F.array_except("probes", F.coalesce("deeper", F.array()))
+        parts = parts.withColumn("old", F.array_except("old", spent)).drop("probes", "deeper")
+        depth *= _HOLDER_GROWTH
+
+
+def _verified(candidates: DataFrame, sources: DataFrame, rule: PassageRule) -> DataFrame:
+    candidates = candidates.drop("source_ids", "part", "old", "probes")
+    pairs = salted_join(candidates, sources, ["source_id"])
+    return map_batches(pairs, partial(_verify, rule), _PASSAGE_SCHEMA)
+
+
+def _with_spans(stretches: DataFrame, found: DataFrame) -> DataFrame:
+    spans = found.groupBy("row_key").agg(F.collect_set(F.array("start", "end")).alias("spans"))
+    return stretches.drop("spans").join(spans, "row_key", "left")
+
+
+def _without_redundant(found: DataFrame) -> DataFrame:
+    """Drop the passages of further holders that lie within one found sooner or at a lower id."""
+
+    def add(kept: Column, new: Column) -> Column:
+        within = F.exists(kept, lambda old: (old.start <= new.start) & (new.end <= old.end))
+        return F.when((new.depth > 0) & within, kept).otherwise(F.array_append(kept, new))
+
+    passage = F.struct(*dict.fromkeys(["depth", "source_id", *_PASSAGE_FIELDS]))
+    listed = F.array_sort(F.collect_list(passage)).alias("passages")
+    kept = F.aggregate("passages", F.slice("passages", 1, 0), add)
+    rows = found.groupBy("doc_id", "row_key").agg(listed)
+    return rows.select("doc_id", "row_key", F.inline(kept)).select(found.drop("depth").columns)
+
+
 class _WindowBlock:
     """The compact windows of a block, keyed by their min-hashes."""
 
@@ -105,7 +198,7 @@ class _WindowBlock:
         self.values = rows["doc_id"].to_numpy()[self._owners]
 
     def conclude(self, first_ids: np.ndarray) -> pa.Table:
-        """The stretches in which enough min-hashes are old, once for each likely source."""
+        """The stretches in which enough min-hashes are old, each with its likely sources."""
         words, rule, old = self._words, self._rule, first_ids < self.values
         # All documents lie on one axis, with room between them.
         room = 2 * rule.length
@@ -116,7 +209,6 @@ class _WindowBlock:
         places, source_ids = _likely_sources(windows, first_ids[old], origins[-1], rule)
         stretches = np.searchsorted(starts, places, "right") - 1
         stretches, source_ids = np.unique([stretches, source_ids], axis=1)
-        starts, ends = starts[stretches], ends[stretches]
         owners = np.searchsorted(origins, starts, "right") - 1
 
         # Half a passage more on either side lets verification find the true ends.
@@ -129,9 +221,9 @@ class _WindowBlock:
             {
                 "doc_id": self._rows["doc_id"].take(owners),
                 "row_key": self._rows["row_key"].take(owners),
-                "source_id": source_ids,
                 "origin": words.code_points(owners, begins)[0],
                 "text": pa.array(texts, pa.binary()),
+                "source_ids": as_lists(source_ids, np.bincount(stretches, minlength=len(starts))),
             }
         )
 
@@ -152,16 +244,62 @@ def _likely_sources(
     return np.append(agreed, starts), np.append(distinct[sources], latest)
 
 
+def _uncovered_parts(rule: PassageRule, rows: pa.RecordBatch) -> pa.RecordBatch:
+    """What ``spans`` leave of stretches, with a passage's length more on either side."""
+    words, parts = Words(rows["text"].to_pylist()), []
+    for row, uncovered in enumerate(_uncovered(words, rows, rule)):
+        places = np.flatnonzero(uncovered)
+        reach = np.clip([places - rule.length, places + rule.length + 1], 0, len(uncovered))
+        parts += [(row, *part) for part in zip(*merge_intervals(*reach))]
+    owners, starts, ends = np.array(parts, np.int64).reshape(-1, 3).T
+    begins = words.starts[words.bounds[owners] + starts]
+    stops = words.ends[words.bounds[owners] + ends + rule.shingle_words - 2]
+    texts = [words.data[begin:stop].tobytes() for begin, stop in zip(begins, stops)]
+    return pa.record_batch(
+        {name: rows[name].take(owners) for name in ("doc_id", "row_key")}
+        | {"origin": rows["origin"].to_numpy()[owners] + words.code_points(owners, begins)[0]}
+        | {"text": pa.array(texts, pa.binary())}
+    )
+
+
+def _uncovered(words: Words, rows: pa.RecordBatch, rule: PassageRule) -> Iterator[np.ndarray]:
+    """For each row, which of its shingles have a word outside its ``spans``."""
+    owners = words.owners()
+    places = rows["origin"].to_numpy()[owners] + words.code_points(owners, words.starts)[0]
+    for (first, last), spans in zip(pairwise(words.bounds), rows["spans"].to_pylist()):
+        outside = np.ones(last - first, bool)
+        for start, end in np.searchsorted(places[first:last], spans or []):
+            outside[start:end] = False
+        yield window_sums(outside, rule.shingle_words) > 0
+
+
+def _list_shingles(rule: PassageRule, rows: pa.RecordBatch) -> pa.RecordBatch:
+    shingles = [np.unique(own).view(np.int64) for own in _shingled(rows["text"], rule)[1]]
+    return rows.select(["part", "doc_id"]).append_column("shingles", pa.array(shingles))
+
+
+def _probe(rule: PassageRule, rows: pa.RecordBatch) -> pa.RecordBatch:
+    words, shingles = _shingled(rows["text"], rule)
+    olds = (old.values.to_numpy().view(np.uint64) for old in rows["old"])
+    probes = [
+        choose_probes(*part, rule.length, rule.similarity).view(np.int64)
+        for part in zip(shingles, _uncovered(words, rows, rule), olds)
+    ]
+    parts = rows.select(["doc_id", "row_key", "origin", "text", "part", "spans", "old"])
+    return parts.append_column("probes", pa.array(probes, pa.list_(pa.int64())))
+
+
 def _verify(rule: PassageRule, pairs: pa.RecordBatch) -> pa.RecordBatch:
-    """Compare candidate passages with the whole texts of their sources."""
+    """Compare candidate passages with the whole texts of their sources, to add to any ``spans``."""
     distinct = pairs["source"].dictionary_encode()
     words, passages = _shingled(pairs["text"], rule)
     source_words, shingles = _shingled(distinct.dictionary, rule)
     sources, numbers = list(map(Source, shingles)), distinct.indices.to_numpy()
+    masks = _uncovered(words, pairs, rule) if "spans" in pairs.schema.names else repeat(None)
     found = [
         (row, *match)
-        for row, passage in enumerate(passages)
-        for match in sources[numbers[row]].matches(passage, rule.length, rule.similarity)
+        for row, (passage, wanted) in enumerate(zip(passages, masks))
+        for match in sources[numbers[row]].matches(passage, rule.length, rule.similarity, wanted)
     ]
     table = np.array(found, np.float64).reshape(-1, 6).T
     rows, _, starts, ends, source_starts, source_ends = table.astype(np.int64)

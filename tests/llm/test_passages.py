@@ -7,6 +7,7 @@ import pytest
 from hourmill.llm import queries
 from hourmill.llm.compact_windows import Source, compact_windows
 from hourmill.llm.passages import find_repeated_passages, remove_repeated_passages
+from hourmill.llm.shingle_holders import choose_probes
 from tests.llm.corpus import documents, edited, lower_words, odd_rows, prose, windows
 from tests.support import assert_same_rows, rows_of
 
@@ -87,6 +88,51 @@ def test_verification_covers_every_exact_repeat_among_recurring_lines():
             assert window not in held or covered[start : start + 46].all()
 
 
+@pytest.mark.parametrize("n_fragments", [2, 40])
+def test_a_repeat_is_found_behind_fragments_at_lower_ids(spark, n_fragments):
+    untouched, copies = [], {}
+    for first in range(0, 3000, 300):
+        words = prose(("passage", first), 60).split()
+        passage, fragments = " ".join(words), [" ".join(words[:49]), " ".join(words[11:])]
+        untouched += [(n, embedded(n, fragments[n % 2])) for n in range(first, first + n_fragments)]
+        untouched.append((first + 100, embedded(first + 100, passage)))
+        copies |= {n: embedded(n, passage) for n in range(first + 200, first + 203)}
+    cleaned = remove_repeated_passages(documents(spark, [*untouched, *copies.items()])).collect()
+    expected = [*untouched, *((n, embedded(n, "")) for n in copies)]
+    assert_same_rows([(row.doc_id, row.text) for row in cleaned], expected)
+    sources = [found.source_id % 300 for row in cleaned for found in row.passages]
+    assert len(sources) == len(copies) and set(sources) <= {100, 200, 201}
+
+
+def test_exact_and_near_repeats_are_found_behind_distant_variants(spark):
+    texts, copies = {}, []
+    for first in range(0, 1000, 100):
+        passage = prose(("template", first), 70)
+        words = passage.split()
+        near = " ".join([*words[:35], "changed", *words[36:]])
+        texts |= {n: embedded(n, edited(passage, n, 8)) for n in range(first, first + 40)}
+        texts[first + 50] = embedded(first + 50, passage)
+        texts[first + 60] = embedded(first + 60, near if first % 200 else passage)
+        copies.append(first + 60)
+    cleaned = remove_repeated_passages(documents(spark, texts.items()))
+    left = dict(rows_of(cleaned.select("doc_id", "text")))
+    assert [n for n in copies if left[n] != embedded(n, "")] == []
+
+
+def test_a_repeat_goes_whole_when_its_first_holder_has_only_its_beginning(spark):
+    words = prose("passage", 100).split()
+    parts = {1: words[:70], 2: words[55:], 100: words, 200: words}
+    docs = documents(spark, [(n, embedded(n, " ".join(part))) for n, part in parts.items()])
+    cleaned = remove_repeated_passages(docs).where("doc_id = 200")
+    assert rows_of(cleaned.select("text")) == [(embedded(200, ""),)]
+
+
+def test_a_common_line_that_is_too_short_is_compared_with_no_further_holder():
+    shingles, uncovered = np.arange(100, dtype=np.uint64), np.ones(100, bool)
+    assert len(choose_probes(shingles, uncovered, shingles[20:65], 46, 0.8)) == 0
+    assert len(choose_probes(shingles, uncovered, shingles[20:66], 46, 0.8)) == 1
+
+
 def test_a_copy_of_a_periodic_text_goes(spark):
     text = " ".join([prose("period", 7)] * 40)
     cleaned = remove_repeated_passages(documents(spark, [(1, text), (2, text)]))
