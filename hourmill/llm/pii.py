@@ -5,7 +5,6 @@ to other mentions anywhere in the document: the surname from an address, or a te
 repeated without its country code. Each text is tagged where it is read, without a shuffle.
 """
 
-import string
 from collections.abc import Sequence
 from functools import partial
 
@@ -15,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourmill.llm.arrays import GOLDEN, as_lists, mix, ranges
+from hourmill.llm.arrays import GOLDEN, as_lists, mix, ranges, runs
 from hourmill.llm.frames import (
     bounded_sample,
     measure_texts,
@@ -23,7 +22,7 @@ from hourmill.llm.frames import (
     with_fields,
     without_spans,
 )
-from hourmill.llm.pii_examples import Example, planted_examples
+from hourmill.llm.pii_examples import SECRET_CUES, TITLES, Example, planted_examples
 from hourmill.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
 from hourmill.llm.skip_chain import N_FEATURES, Graph, SkipChainField
 from hourmill.llm.words import NOT_ALPHANUMERIC, Words, hash_slices
@@ -33,13 +32,8 @@ KINDS = (*PATTERN_KINDS, "name", "secret")
 _LABELS = ("other", *KINDS)
 _SPANS = "spans: array<struct<kind: string, start: long, end: long, by_pattern: boolean>>"
 
-_DIGIT, _UPPER, _LOWER = 1, 2, 4
-_CLASSES = bytes(
-    _DIGIT * (chr(byte) in string.digits)
-    + _UPPER * (chr(byte) in string.ascii_uppercase)
-    + _LOWER * (chr(byte) in string.ascii_lowercase or byte > 127)
-    for byte in range(256)
-)
+_DIGIT, _UPPER, _LOWER, _CAPITALISED, _ECHO = 1, 2, 4, 8, 16
+_CUES = Words([" ".join(TITLES + SECRET_CUES).lower().encode()], NOT_ALPHANUMERIC).hashes()
 _LENGTH_STEPS = (2, 3, 4, 5, 9, 12, 16, 17, 20, 21)
 _MIN_CONFIDENCE = 0.6
 _MIN_SKIP_BYTES = 3
@@ -69,7 +63,7 @@ def fit_tagger(examples: Sequence[Example]) -> SkipChainField:
     tokens = _Tokens([text for text, _ in examples])
     labels = tokens.label_words([spans for _, spans in examples])
     labels = np.where(labels > 0, labels, tokens.matched)
-    return SkipChainField.fit(tokens.graph(), labels[tokens.open], len(_LABELS))
+    return SkipChainField.fit(tokens.graph(), labels, len(_LABELS))
 
 
 def bootstrap_tagger(docs: DataFrame, n_examples: int = 2000) -> SkipChainField:
@@ -85,26 +79,21 @@ def bootstrap_tagger(docs: DataFrame, n_examples: int = 2000) -> SkipChainField:
 
 
 class _Tokens:
-    """The runs of letters and digits in some texts.
-
-    Only *open* tokens can be personal: those with a digit, capitalised words, and those in a
-    pattern match or near a bracketed "at". The others are fixed as ordinary, which lets them drop
-    out of the graph and act through their neighbours' features.
-    """
+    """The runs of letters and digits in some texts. Any of them can get any label."""
 
     def __init__(self, texts: Sequence[bytes]) -> None:
         self.words = words = Words(texts, NOT_ALPHANUMERIC)
+        self.owners = words.owners()
         self.patterns = [pattern_spans(text) for text in texts]
         self.matched = self.label_words(self.patterns)
-        self._folded = np.frombuffer(words.data.tobytes().lower(), np.uint8)
-        classes = np.frombuffer(words.data.tobytes().translate(_CLASSES), np.uint8)
-        holds = np.bitwise_or.reduceat(classes, words.starts)
-        capitalised = (classes[words.starts] == _UPPER) & (holds & _LOWER > 0)
-        self._shapes = holds + 8 * capitalised
-        is_open = (holds & _DIGIT > 0) | capitalised | (self.matched > 0)
-        is_open[self._near_bracketed_at()] = True
-        self.open = np.flatnonzero(is_open)
-        self.owners = np.searchsorted(words.bounds, self.open, "right") - 1
+        mailboxes = [
+            [s._replace(end=text.index(b"@", s.start)) for s in spans if s.kind == "email"]
+            for text, spans in zip(texts, self.patterns)
+        ]
+        self._in_mailbox = self.label_words(mailboxes) > 0
+        # Case folding can change a token's length, but neither splits nor joins tokens.
+        folded = [text.decode().casefold().encode() for text in texts]
+        self._spellings = Words(folded, NOT_ALPHANUMERIC).hashes()
 
     def label_words(self, spans: Sequence[Sequence[Span]]) -> np.ndarray:
         """For every token, the label of a span that it overlaps."""
@@ -121,15 +110,31 @@ class _Tokens:
         return labels
 
     def graph(self) -> Graph:
-        """Chain edges join open neighbours, and skip edges successive mentions in any case."""
-        word, shape, gap = ({} for _ in range(3))
-        for step in (-2, -1, 0, 1, 2):
-            word[step], shape[step], gap[step] = self._neighbours(step)
-        lengths = self.words.ends[self.open] - self.words.starts[self.open]
+        """Chain edges join neighbours, and skip edges successive mentions in any case."""
+        words, lengths = self.words, self.words.ends - self.words.starts
+        adjacent = np.flatnonzero(np.diff(self.owners) == 0)
+        mentions = np.flatnonzero(lengths >= _MIN_SKIP_BYTES)
+        keys = self._spellings + mix(self.owners.astype(np.uint64))
+        mentions = mentions[np.argsort(keys[mentions], kind="stable")]
+        again = np.flatnonzero((np.diff(keys[mentions]) == 0) & (np.diff(mentions) > 1))
+
+        gap_starts = words.starts.copy()
+        gap_starts[adjacent + 1] = words.ends[adjacent]
+        gap = self._neighbours(hash_slices(words.data, gap_starts, words.starts))
+        word, shapes = self._neighbours(self._spellings), _shapes(words)
+        cue = self._neighbours(np.isin(self._spellings, _CUES))
+        # A word in one case looks so ordinary that it would outweigh a skip edge. So it has a
+        # shape of its own where the text also has that word after a cue or before an @.
+        announced = cue[-1] | cue[-2] & (shapes & _UPPER > 0) | self._in_mailbox
+        firsts, counts = runs(keys[mentions])
+        n_announced = np.repeat(np.add.reduceat(announced[mentions], firsts), counts)
+        one_case = np.isin(shapes[mentions], (_LOWER, _UPPER))
+        shapes[mentions[one_case & (n_announced > announced[mentions])]] |= _ECHO
+        shape = self._neighbours(shapes)
         size = np.searchsorted(_LENGTH_STEPS, lengths, "right") * (shape[0] & _DIGIT > 0)
         templates = (
             (shape[0], size),
-            (self.matched[self.open],),
+            (self.matched,),
             (shape[0], gap[0]),
             (shape[0], gap[1]),
             (shape[-1], gap[0], shape[0], size),
@@ -140,35 +145,32 @@ class _Tokens:
             (word[-1], gap[0], shape[0]),
             (word[-2], gap[-1], shape[-1], gap[0]),
             (gap[1], word[1]),
+            (cue[-1], gap[0], shape[0]),
         )
         features = np.array([_hash(number, *parts) for number, parts in enumerate(templates)])
-
-        adjacent = np.flatnonzero((np.diff(self.open) == 1) & (np.diff(self.owners) == 0))
-        mentions = np.flatnonzero(lengths >= _MIN_SKIP_BYTES)
-        keys = word[0] + self.owners.astype(np.uint64)
-        mentions = mentions[np.argsort(keys[mentions], kind="stable")]
-        again = np.flatnonzero((np.diff(keys[mentions]) == 0) & (np.diff(self.open[mentions]) > 1))
         return Graph(features, ((adjacent, adjacent + 1), (mentions[again], mentions[again + 1])))
 
-    def _neighbours(self, step: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The word, shape and preceding punctuation of the token ``step`` after each open one."""
-        words, at = self.words, self.open + step
-        first, inside = words.bounds[self.owners], at < words.bounds[self.owners + 1]
-        follows, inside = inside & (at > first), inside & (at >= first)
-        at = np.where(inside, at, self.open)
-        starts = words.starts[at]
-        gaps = hash_slices(self._folded, np.where(follows, words.ends[at - 1], starts), starts)
-        spellings = hash_slices(self._folded, starts, words.ends[at])
-        return spellings * inside, self._shapes[at] * inside, gaps
-
-    def _near_bracketed_at(self) -> np.ndarray:
-        words = self.words
-        before = words.data[words.starts - 1]
-        bracketed = np.flatnonzero((before == ord("[")) | (before == ord("(")))
-        starts, ends = words.starts[bracketed], words.ends[bracketed]
-        spelled = (self._folded[starts] == ord("a")) & (self._folded[starts + 1] == ord("t"))
-        found = bracketed[spelled & (ends - starts == 2)]
-        return np.clip(np.add.outer(found, range(-2, 4)), 0, len(words.starts) - 1)
+    def _neighbours(self, values: np.ndarray) -> dict[int, np.ndarray]:
+        """By step, the value of the token so far after each one, or zero outside its text."""
+        padded, owners = np.pad(values, 2), np.pad(self.owners, 2, constant_values=-1)
+        shifted = {step: slice(2 + step, 2 + step + len(values)) for step in range(-2, 3)}
+        return {step: padded[at] * (owners[at] == self.owners) for step, at in shifted.items()}
+
+
+def _shapes(words: Words) -> np.ndarray:
+    """The classes of each token's characters. Those without case count as lower case."""
+    points = np.frombuffer(words.data.tobytes().decode().encode("utf-32-le"), "<u4")
+    table = np.zeros(points.max() + 1, np.uint8)
+    table[points] = 1
+    for point in np.flatnonzero(table).tolist():
+        upper, digit = chr(point).istitle(), chr(point).isdigit() and point < 128
+        lower = not upper and (point > 127 or chr(point).islower())
+        table[point] = _DIGIT * digit + _UPPER * upper + _LOWER * lower
+    classes = np.zeros(len(words.data), np.uint8)
+    classes[words.data & 0xC0 != 0x80] = table[points]
+    holds = np.bitwise_or.reduceat(classes, words.starts)
+    holds[(classes[words.starts] == _UPPER) & (holds & _LOWER > 0)] |= _CAPITALISED
+    return holds
 
 
 def _hash(template: int, *parts: np.ndarray) -> np.ndarray:
@@ -188,7 +190,7 @@ def _tag(shared: Broadcast, batch: pa.RecordBatch) -> dict[str, pa.Array]:
         for owner, (origin, spans) in enumerate(zip(words.text_starts, tokens.patterns))
         for span in spans
     ]
-    found += _added_spans(tokens, labels * (tokens.matched[tokens.open] == 0))
+    found += _added_spans(tokens, labels * (tokens.matched == 0))
     owners, starts, kinds, ends, by_pattern = np.array(sorted(found), np.int64).reshape(-1, 5).T
     starts, ends = words.code_points(owners, starts, ends)
     fields = [pa.array(_LABELS).take(kinds), starts, ends, by_pattern > 0]
@@ -198,10 +200,10 @@ def _tag(shared: Broadcast, batch: pa.RecordBatch) -> dict[str, pa.Array]:
 
 def _added_spans(tokens: _Tokens, labels: np.ndarray) -> list[tuple]:
     """Unite tagged tokens of one kind that only a little punctuation separates."""
-    tagged = np.flatnonzero(labels)
-    numbers, owners, kinds = tokens.open[tagged], tokens.owners[tagged], labels[tagged]
+    numbers = np.flatnonzero(labels)
+    owners, kinds = tokens.owners[numbers], labels[numbers]
     starts, ends = tokens.words.starts[numbers], tokens.words.ends[numbers]
-    heads = np.ones(len(tagged), bool)
+    heads = np.ones(len(numbers), bool)
     heads[1:] = (np.diff(numbers) > 1) | (starts[1:] - ends[:-1] > _MAX_GAP_BYTES)
     heads[1:] |= (np.diff(owners) > 0) | (np.diff(kinds) != 0)
     spans = zip(owners[heads], starts[heads], kinds[heads], ends[np.roll(heads, -1)])

@@ -40,6 +40,14 @@ _SCENES = (
     ('{secret_cue} = "<secret>{hex}</>"',),
     ("{secret_cue}: <secret>{first}{byte}</>",),
     ("<secret>{access_key}</>",),
+    ("{title} <name>{last}</>", "<name>{upper_last}</>"),
+    ("{title} <name>{last}</>", "<name>{lower_last}</>"),
+    ("{title} <name>{upper_last}</>",),
+    ("<email>{mailbox}@{site}.org</>", "<name>{lower_last}</>", "{site}"),
+    ("<email>{mailbox}@{site}.org</>", "<name>{upper_last}</>"),
+    ("{secret_cue}=<secret>{letters}</>", "<secret>{letters}</>"),
+    ("{secret_cue}: <secret>{letters}</>",),
+    ('{secret_cue} = "<secret>{letters}</>"',),
 )
 
 # One of these is planted with every scene.
@@ -55,6 +63,8 @@ _DECOYS = (
     ("{local}", "{number}", "{number}", "{area}"),
     ("{number}{number}{area}{area}", "9{day}.{byte}.{area}.{digit}"),
     ("{hex}", "{first}{digit}"),
+    ("{upper_last}", "{upper_last}", "{last}"),
+    ("{secret_cue} {site}", "{site}"),
 )
 _MARK = re.compile(r"<(\w+)>(.*?)</>")
 
@@ -107,6 +117,9 @@ def _values(draw: random.Random) -> dict[str, object]:
         "secret_cue": draw.choice(SECRET_CUES),
         "first": first.title(),
         "last": last.title(),
+        "upper_last": last.upper(),
+        "lower_last": last,
+        "letters": first + last,
         "mailbox": f"{first}.{last}",
         "site": _word(draw),
         "digit": draw.randint(1, 9),

@@ -5,6 +5,7 @@ The graph then has cycles, so marginals come from loopy belief propagation, in t
 Arrays over tokens or edges have one row per label.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +19,7 @@ _MIN_FEATURE_COUNT = 8
 
 _N_SWEEPS = 10
 _DAMPING = 0.25
+_TOLERANCE = 1e-4
 
 
 class Graph(NamedTuple):
@@ -40,28 +42,42 @@ class SkipChainField(NamedTuple):
         """The probability of every label for every token."""
         return self._propagate(graph)[0]
 
-    def _propagate(self, graph: Graph) -> tuple[np.ndarray, list[list[np.ndarray]]]:
-        """The marginals, and each edge's beliefs at its two ends without its own messages."""
-        beliefs = sum(self.emissions.take(features, axis=1) for features in graph.features)
-        potentials = np.exp(self.transitions)
-        # Only tokens with an edge take part in the sweeps.
-        tied, places = np.unique(np.concatenate(sum(graph.edges, ())), return_inverse=True)
-        ends = np.split(places, np.cumsum([len(end) for end in sum(graph.edges, ())])[:-1])
-        moving = beliefs.take(tied, axis=1)
-        received = [np.zeros((len(beliefs), len(end)), beliefs.dtype) for end in ends]
-
-        def without_own(side: int) -> np.ndarray:
-            return _softmax(moving.take(ends[side], axis=1) - received[side])
+    def _propagate(self, graph: Graph) -> tuple[np.ndarray, Iterator[list[np.ndarray]]]:
+        """The marginals, and each edge's beliefs at its two ends without its own messages.
 
-        for _ in range(_N_SWEEPS):
+        Messages start as those of ordinary senders, which most tokens are. One is recomputed from
+        the sweep on in which its sender's belief, for whatever reason, departs from that.
+        """
+        beliefs = sum(self.emissions.take(features, axis=1) for features in graph.features)
+        ends = sum(graph.edges, ())
+        towards = [each for weights in self.transitions for each in (weights, weights.T)]
+        received = [np.repeat(each[:, :1], len(end), axis=1) for each, end in zip(towards, ends)]
+        live, moved = [np.zeros(len(end), bool) for end in ends], np.zeros(beliefs.shape[1], bool)
+
+        def deliver(tokens: np.ndarray, change: np.ndarray) -> None:
+            for row, added in zip(beliefs, change):
+                row[tokens] += added
+
+        def without_own(side: int, edges: np.ndarray | None = None) -> np.ndarray:
+            if edges is None:
+                return _softmax(beliefs.take(ends[side], axis=1) - received[side])
+            own = received[side].take(edges, axis=1)
+            return _softmax(beliefs.take(ends[side][edges], axis=1) - own)
+
+        for end, messages in zip(ends, received):
+            deliver(end, messages)
+        for sweep in range(_N_SWEEPS):
             for side, end in enumerate(ends):
-                towards = potentials[side // 2].T if side % 2 else potentials[side // 2]
-                change = (1 - _DAMPING) * (np.log(towards @ without_own(side ^ 1)) - received[side])
-                received[side] += change
-                for row, added in zip(moving, change):
-                    row[end] += added
-        beliefs[:, tied] = moving
-        cavities = [[without_own(side), without_own(side + 1)] for side in range(0, len(ends), 2)]
+                due = np.flatnonzero(live[side] | moved[ends[side ^ 1]] | (sweep == 0))
+                senders = without_own(side ^ 1, due)
+                departing = np.flatnonzero(live[side][due] | (senders[0] < 1 - _TOLERANCE))
+                due, senders = due[departing], senders.take(departing, axis=1)
+                messages = np.log(np.exp(towards[side]) @ senders)
+                change = (1 - _DAMPING) * (messages - received[side].take(due, axis=1))
+                received[side][:, due] += change
+                deliver(end[due], change)
+                live[side][due] = moved[end[due]] = True
+        cavities = ([without_own(side), without_own(side + 1)] for side in range(0, len(ends), 2))
         return _softmax(beliefs), cavities
 
     @classmethod

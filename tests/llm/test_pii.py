@@ -16,7 +16,7 @@ from hypothesis import strategies as st
 from hourmill.llm import queries
 from hourmill.llm.pii import find_personal_data, fit_tagger, redact_personal_data
 from hourmill.llm.pii_examples import planted_examples
-from hourmill.llm.pii_patterns import pattern_spans
+from hourmill.llm.pii_patterns import Span, pattern_spans
 from hourmill.llm.skip_chain import Graph, SkipChainField
 from tests.llm.corpus import documents, lines, odd_rows, prose
 from tests.support import assert_same_rows, rows_of
@@ -103,6 +103,31 @@ def test_skip_edges_carry_labels_to_distant_mentions(spark, tagger):
     assert all(len(found) <= 1 for found in mentions(spark, texts, chain_only))
 
 
+def test_mentions_are_found_in_any_alphabet_and_case(spark, tagger):
+    far, address = prose("between", 200), ("email", "mara.quill@example.org")
+    cases = {
+        "we met Frau Özdemir at noon": [("name", "Özdemir")],
+        "we met Mme Émilie at noon": [("name", "Émilie")],
+        f"write to {address[1]} {far} ask quill for example now": [address, ("name", "quill")],
+        "log in with password: swordfish at noon": [("secret", "swordfish")],
+        "the password was lost and that was all": [],
+    }
+    for first, again in [("Okoro", "OKORO"), ("Okoro", "okoro"), ("Иванов", "ИВАНОВ")]:
+        text = f"we met Dr. {first} at noon {far} and then {again} left for LISBON again"
+        cases[text] = [("name", first), ("name", again)]
+    assert mentions(spark, list(cases), tagger) == list(cases.values())
+
+
+def test_own_labels_can_teach_lower_case_names_after_a_new_cue(spark):
+    def example(n):
+        before, name = f"{prose(n, 9)} alias ".encode(), prose((n, "name"), 1).encode()
+        text = before + name + f" {prose((n, 'after'), 9)}".encode()
+        return text, [Span("name", len(before), len(before + name))]
+
+    tagger = fit_tagger([example(n) for n in range(200)])
+    assert mentions(spark, ["known by the alias quill in town"], tagger) == [[("name", "quill")]]
+
+
 def test_held_out_accuracy(spark, tagger):
     examples = planted_examples(sentences("held out", 100), 380, seed=1)
     found = mentions(spark, [text.decode() for text, _ in examples], tagger)
