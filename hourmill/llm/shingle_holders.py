@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourmill.llm.arrays import find, merge_intervals, owners_of, ranges
-from hourmill.llm.frames import counted, map_batches, settle
+from hourmill.llm.frames import counted, map_batches, store
 from hourmill.llm.words import Words
 
 # The Bloom filter has a 64-bit cell for so many shingles, and at most 128 MB.
@@ -72,7 +72,7 @@ def choose_probes(
 
 
 def _bloom_filter(wanted: DataFrame) -> np.ndarray:
-    shingles, count = counted(settle, wanted.select("shingle").distinct())
+    shingles, count = counted(store, wanted.select("shingle").distinct())
     n_pages = min(count // (_SHINGLES_PER_CELL * _PAGE_CELLS) + 1, _MAX_PAGES)
 
     def fill(rows: pa.Table) -> pa.Table:

@@ -4,8 +4,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from hourmill.llm import queries
+from hourmill.llm import passages, queries
 from hourmill.llm.compact_windows import Source, compact_windows
+from hourmill.llm.frames import store
 from hourmill.llm.passages import find_repeated_passages, remove_repeated_passages
 from hourmill.llm.shingle_holders import choose_probes
 from tests.llm.corpus import documents, edited, lower_words, odd_rows, prose, windows
@@ -119,6 +120,20 @@ def test_exact_and_near_repeats_are_found_behind_distant_variants(spark):
     assert [n for n in copies if left[n] != embedded(n, "")] == []
 
 
+def test_variants_are_not_listed_once_for_each_probe_and_holder(spark, monkeypatch):
+    stored = []
+
+    def remember(df):
+        stored.append(store(df))
+        return stored[-1]
+
+    monkeypatch.setattr(passages, "store", remember)
+    template = prose("template", 150)
+    docs = documents(spark, [(n, edited(template, n, 9)) for n in range(300)])
+    assert find_repeated_passages(docs, block_bytes=100_000).count() > 50
+    assert max(table.count() for table in stored) <= 300 * 150
+
+
 def test_a_repeat_goes_whole_when_its_first_holder_has_only_its_beginning(spark):
     words = prose("passage", 100).split()
     parts = {1: words[:70], 2: words[55:], 100: words, 200: words}
