@@ -70,8 +70,9 @@ def load_whole_files(landing: DataFrame, output: str) -> DataFrame:
 
     loaded = target.groupBy("file_id").agg(F.count("*").alias("rows_loaded"))
     status = F.when(refused, "refused").otherwise("loaded")
+    # Judging by the compressed target, Spark would broadcast the counts of however many files.
     return (
-        files.join(loaded, "file_id", "left")
+        files.join(loaded.hint("merge"), "file_id", "left")
         .fillna(0, "rows_loaded")
         .select("file_id", status.alias("status"), "n_rows", "n_uncastable", "rows_loaded")
     )

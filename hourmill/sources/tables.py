@@ -20,6 +20,9 @@ MAX_BATCH_BYTES = 256 * 1024**3
 # Opening a file costs more than writing a few rows, so even a small write should use all cores.
 MANY_FOLDERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
+# With an open file for each of a few folders, a task need not hold and sort all its rows first.
+FEW_FOLDERS = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+
 
 class Target(Protocol):
     """A typed table that loads append to."""
@@ -72,11 +75,12 @@ def write_folders(
     """Write rows into one level of folders per column; return ``n_rows`` and other aggregates.
 
     Rebalancing makes one file of a small folder and splits a huge one among as many tasks as it
-    needs. Without it nothing is shuffled, which is better for a few folders.
+    needs. Without it nothing is shuffled or sorted, which is better for a few folders.
     """
     if rebalance:
         rows = rows.hint("rebalance", *folders)
-        rows = in_own_session(rows, unless_chosen(rows.sparkSession, MANY_FOLDERS))
+    settings = MANY_FOLDERS if rebalance else FEW_FOLDERS
+    rows = in_own_session(rows, unless_chosen(rows.sparkSession, settings))
     observation = Observation()
     observed = rows.observe(observation, F.count("*").alias("n_rows"), *measures)
     observed.write.partitionBy(*folders).save(path, **{"format": "parquet", **options})
