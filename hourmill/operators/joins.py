@@ -36,19 +36,29 @@ def join_lookup(
     """Join many rows to a lookup that has one or a few rows per key.
 
     The lookup is computed once and measured. A small one is broadcast, so the rows are not
-    shuffled at all; a large one goes through ``salted_join``.
+    shuffled at all; a large one goes through ``salted_join``. As long as one partition's share of
+    it is small, tasks hold only that share and the rows stream past it, instead of being sorted.
     """
-    lookup, size = checkpoint_measured(lookup, small=fits_broadcast(lookup))
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lookup, size = checkpoint_measured(
+        lookup, small=fits_broadcast(lookup), small_shares=fits_broadcast(lookup, n_partitions)
+    )
     if size["small"]:
         return join_on(rows, F.broadcast(lookup), keys, how)
+    if size["small_shares"]:
+        lookup = lookup.hint("shuffle_hash")
     return salted_join(rows, lookup, keys, how)
 
 
-def fits_broadcast(df: DataFrame) -> Column:
-    """An aggregate that says whether a table of text and fixed-size columns may be broadcast."""
+def fits_broadcast(df: DataFrame, n_shares: int = 1) -> Column:
+    """An aggregate that says whether a table of text and fixed-size columns may be broadcast.
+
+    With ``n_shares``, it says whether one of so many equal shares of the table is that small.
+    """
     texts = F.concat_ws("", *(name for name, kind in df.dtypes if kind == "string"))
-    text_bytes = F.coalesce(F.sum(F.octet_length(texts)), F.lit(0))
-    return (F.count("*") <= MAX_BROADCAST_ROWS) & (text_bytes <= MAX_BROADCAST_TEXT_BYTES)
+    n_rows = F.count("*") / n_shares
+    text_bytes = F.coalesce(F.sum(F.octet_length(texts)), F.lit(0)) / n_shares
+    return (n_rows <= MAX_BROADCAST_ROWS) & (text_bytes <= MAX_BROADCAST_TEXT_BYTES)
 
 
 def salted_join(

@@ -5,7 +5,10 @@ import os
 import re
 from contextlib import contextmanager
 
-from hourmill.plans import loading
+import pytest
+
+from hourmill.operators import joins
+from hourmill.plans import loading, modelling
 from tests.support import event_log
 
 
@@ -38,3 +41,21 @@ def test_whole_files_are_routed_without_a_sort_and_counted_without_a_broadcast(s
         assert loading.strict_file_load(spark, awkward_dir).collect()
     assert matching(steps, "WriteFiles")
     assert not matching(steps, r"Sort \[.*destination|BroadcastHashJoin \[file_id")
+
+
+@pytest.fixture
+def many_files(spark, awkward_dir, monkeypatch):
+    """The loaded files are just too many to broadcast."""
+    loaded = spark.read.parquet(f"{awkward_dir}/loan_applicants.parquet").select("file_id")
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", loaded.distinct().count() - 1)
+
+
+def joins_for_new_files(spark, query, folder):
+    with planned_steps(spark) as steps:
+        query(spark, folder).collect()
+    return {step.split()[0] for step in matching(steps, r"\w+Join .*file_id.*LeftAnti")}
+
+
+def test_new_applicants_stream_past_the_loaded_files(spark, awkward_dir, many_files):
+    used = joins_for_new_files(spark, modelling.score_new_applicants, awkward_dir)
+    assert used == {"ShuffledHashJoin"}
