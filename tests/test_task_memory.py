@@ -59,3 +59,8 @@ def joins_for_new_files(spark, query, folder):
 def test_new_applicants_stream_past_the_loaded_files(spark, awkward_dir, many_files):
     used = joins_for_new_files(spark, modelling.score_new_applicants, awkward_dir)
     assert used == {"ShuffledHashJoin"}
+
+
+def test_calibration_streams_past_the_loaded_files(spark, awkward_dir, many_files):
+    used = joins_for_new_files(spark, modelling.risk_calibration, awkward_dir)
+    assert used == {"ShuffledHashJoin"}
