@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from hourmill.functions.numeric import row_hash
 from hourmill.operators.conversion import project_target
 from hourmill.operators.joins import join_lookup
+from hourmill.session import size_at_most, temporary_settings
 from hourmill.sources import files
 from hourmill.sources.tables import HourlyTable, ParquetTable, write_folders, write_table
 from hourmill.workspace import checkpoint
@@ -19,6 +20,10 @@ from hourmill.workspace import checkpoint
 _CONTENT = ["hour_key", "n_rows", "checksum"]
 _MANIFEST = "hour_key string, n_rows bigint, checksum decimal(38,0), stored_in int"
 
+# A task sorts the rows that it writes by hour, which takes several times their shuffled size.
+_MAX_TASK_BYTES = 32 * 1024**2
+_TASK_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
 
 class DamagedBackupError(RuntimeError):
     """A backup doesn't hold what its manifest lists."""
@@ -70,7 +75,8 @@ class Backups:
         intact = manifest.join(self._contents(rows), _CONTENT, "left_semi").count()
         if intact != (n_hours := int(files.read_text(self.spark, self._seal(number)))):
             raise DamagedBackupError(f"backup {number} has {intact} of its {n_hours} hours intact")
-        write_folders(rows, path, ["hour_key"])
+        with temporary_settings(self.spark, size_at_most(self.spark, _TASK_SIZE, _MAX_TASK_BYTES)):
+            write_folders(rows, path, ["hour_key"])
         return HourlyTable(self.spark, path, schema).read()
 
     def _contents(self, rows: DataFrame) -> DataFrame:

@@ -6,9 +6,12 @@ import re
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import functions as F
 
+from hourmill.jobs import backups
 from hourmill.operators import joins
 from hourmill.plans import loading, modelling
+from hourmill.sources.tables import write_table
 from tests.support import event_log
 
 
@@ -64,3 +67,12 @@ def test_new_applicants_stream_past_the_loaded_files(spark, awkward_dir, many_fi
 def test_calibration_streams_past_the_loaded_files(spark, awkward_dir, many_files):
     used = joins_for_new_files(spark, modelling.risk_calibration, awkward_dir)
     assert used == {"ShuffledHashJoin"}
+
+
+def test_a_huge_hour_is_restored_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(backups, "_MAX_TASK_BYTES", 20_000)
+    rows = spark.range(30_000, numPartitions=8).withColumn("hour_key", F.lit("2023010109"))
+    rows = write_table(rows, f"{tmp_path}/original")
+    kept = backups.Backups(spark, f"{tmp_path}/backups", rows.schema)
+    assert kept.restore(kept.take(rows), f"{tmp_path}/table").distinct().count() == 30_000
+    assert len(list(tmp_path.glob("table/hour_key=*/*.parquet"))) > 1
