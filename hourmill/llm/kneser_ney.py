@@ -198,6 +198,9 @@ def _count_grams(order: int, partition: Iterator[pa.RecordBatch]) -> Iterator[pa
                 yield from buffered.pop().to_batches()
     if buffered:
         yield from summed(buffered).to_batches()
+    # The worker outlives the task, and would keep the memory of the last sum while it is idle.
+    buffered.clear()
+    pa.default_memory_pool().release_unused()
 
 
 def _add_weights(table: Broadcast, order: int, batch: pa.RecordBatch) -> dict[str, np.ndarray]:
