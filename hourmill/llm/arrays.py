@@ -18,6 +18,17 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def hash_order(hashes: np.ndarray) -> np.ndarray:
+    """The stable order of unsigned 64-bit values; fastest if their upper bits tell them apart."""
+    low = np.uint64(2 ** len(hashes).bit_length() - 1)
+    order = hashes & ~low
+    order |= np.arange(len(hashes), dtype=np.uint64)
+    order.sort()
+    order &= low
+    ordered = hashes[order := order.view(np.int64)]
+    return order[ordered.argsort(kind="stable")] if (ordered[1:] < ordered[:-1]).any() else order
+
+
 def bounds_of(counts: np.ndarray | list[int]) -> np.ndarray:
     """Where each list of the given lengths starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])

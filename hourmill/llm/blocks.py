@@ -48,7 +48,6 @@ def consult_corpus(
     )
     size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0]
     n_blocks = math.ceil((size or 1) / block_bytes)
-    n_tasks = min(n_blocks, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def slots_of(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         buckets = (block.keys >> 32) * np.uint64(n_blocks) >> 32
@@ -68,7 +67,7 @@ def consult_corpus(
         )
 
     def answer(asked: pa.Table) -> pa.Table:
-        (codes, bounds), (values, _) = _unpack(asked["codes"], np.uint32), _unpack(asked["values"])
+        (codes, bounds), (values, _) = unpack(asked["codes"], np.uint32), unpack(asked["values"])
         _, combined, groups = _reduce(codes, values, combine)
         # Most keys occur in one block only, so most changes are zero and compress well.
         changes = as_binary(combined[groups] - values, bounds)
@@ -77,18 +76,29 @@ def consult_corpus(
     def conclude(rows: pa.Table, answers: pa.Table) -> pa.Table:
         block = read_block(rows.sort_by("row_key"))
         _, values, groups = slots_of(block)
-        changes, _ = _unpack(answers.sort_by("bucket")["changes"])
+        changes, _ = unpack(answers.sort_by("bucket")["changes"])
         return block.conclude((values + changes)[groups])
 
-    def grouped(rows: DataFrame, number: str) -> GroupedData:
-        # Dealing by number gives all tasks the same share; hashing would pile groups on some.
-        return rows.repartitionById(n_tasks, number).groupBy(number)
-
     dealt = texts.withColumn("block", F.pmod(F.xxhash64("row_key"), n_blocks).cast("int"))
-    blocks, packets = grouped(dealt, "block"), "block int, bucket int"
+    blocks, packets = grouped(dealt, "block", n_blocks), "block int, bucket int"
     questions = blocks.applyInArrow(ask, f"{packets}, codes binary, values binary")
-    answers = grouped(questions, "bucket").applyInArrow(answer, f"{packets}, changes binary")
-    return blocks.cogroup(grouped(answers, "block")).applyInArrow(conclude, schema)
+    buckets = grouped(questions, "bucket", n_blocks)
+    answers = buckets.applyInArrow(answer, f"{packets}, changes binary")
+    return blocks.cogroup(grouped(answers, "block", n_blocks)).applyInArrow(conclude, schema)
+
+
+def grouped(rows: DataFrame, number: str, n_groups: int) -> GroupedData:
+    """Group rows by a column that numbers the groups from 0."""
+    n_tasks = min(n_groups, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    # Dealing by number gives all tasks the same share; hashing would pile groups on some.
+    return rows.repartitionById(n_tasks, number).groupBy(number)
+
+
+def unpack(column: pa.Array | pa.ChunkedArray, kind: type = np.int64) -> tuple[np.ndarray, ...]:
+    """The numbers in a column of packets, end to end, and the bounds of the packets."""
+    packets = column.to_pylist()
+    bounds = np.cumsum([0, *map(len, packets)]) // np.dtype(kind).itemsize
+    return np.frombuffer(b"".join(packets), kind), bounds
 
 
 def _reduce(
@@ -100,9 +110,3 @@ def _reduce(
     groups = np.empty(len(keys), np.int64)
     groups[order] = np.cumsum(heads) - 1
     return ordered[heads], combine.reduceat(values[order], np.flatnonzero(heads)), groups
-
-
-def _unpack(column: pa.ChunkedArray, kind: type = np.int64) -> tuple[np.ndarray, np.ndarray]:
-    packets = column.to_pylist()
-    bounds = np.cumsum([0, *map(len, packets)]) // np.dtype(kind).itemsize
-    return np.frombuffer(b"".join(packets), kind), bounds

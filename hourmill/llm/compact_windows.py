@@ -7,7 +7,7 @@ positions have a window wide enough for a passage of that length.
 """
 
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cached_property, lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +18,9 @@ _LOW = np.uint64(2**32 - 1)
 _SHUFFLE = np.uint64(0x9E3779B1)
 _UNSHUFFLE = np.uint64(pow(int(_SHUFFLE), -1, 2**32))
 
+# Alignments are laid out together, about so many shingles at a time.
+_PLACES_AT_ONCE = 2048
+
 
 class Match(NamedTuple):
     """Two half-open ranges of shingles and the Jaccard similarity of their sets."""
@@ -29,6 +32,18 @@ class Match(NamedTuple):
     source_end: int
 
 
+class _Passage(NamedTuple):
+    """The places and kinds of a range's shared shingles, and the ``size`` of its whole set.
+
+    ``distinct`` indexes the first shared shingle of each kind.
+    """
+
+    shared: np.ndarray
+    kinds: np.ndarray
+    distinct: np.ndarray
+    size: int
+
+
 def compact_windows(hashes: np.ndarray, counts: np.ndarray, length: int) -> np.ndarray:
     """The rows ``left``, ``centre`` and ``right`` (exclusive) of the windows of some sequences.
 
@@ -36,8 +51,10 @@ def compact_windows(hashes: np.ndarray, counts: np.ndarray, length: int) -> np.n
     Hashes compare by their upper halves. Ties go to a scrambled position, which keeps the tree of
     an endless repetition shallow.
     """
-    scrambled = np.arange(len(hashes), dtype=np.uint64) * _SHUFFLE & _LOW
-    keys = np.append(hashes & ~_LOW | scrambled, _LOW)
+    keys = np.empty(len(hashes) + 1, np.uint64)
+    np.bitwise_and(hashes, ~_LOW, out=keys[:-1])
+    keys[:-1] |= _scrambled_positions(len(hashes))
+    keys[-1] = _LOW
     bounds = bounds_of(counts)
     spans, levels = np.stack([bounds[:-1], bounds[1:]], axis=1), [np.zeros((3, 0), np.int64)]
     while len(spans := spans[spans[:, 1] - spans[:, 0] >= length]):
@@ -75,7 +92,8 @@ class Source:
         self._shingles = shingles
         self._places = np.argsort(shingles, kind="stable")
         self._firsts, self._counts = runs(shingles[self._places])
-        self._distinct = shingles[self._places[self._firsts]]
+        self._first_places = self._places[self._firsts]
+        self._distinct = shingles[self._first_places]
 
     def matches(
         self, shingles: np.ndarray, length: int, similarity: float, wanted: np.ndarray | None = None
@@ -95,6 +113,8 @@ class Source:
         for match in self._similar(shingles, shared, kinds, unmatched, length, similarity):
             unmatched[match.start : match.end] = False
             yield match
+        if not np.count_nonzero(unmatched):
+            return
         lasts = shared[length - 1 :]
         starts = lasts[lasts - shared[: len(lasts)] < length] - length + 1
         if len(starts) and len(starts := starts[window_sums(unmatched, length)[starts] > 0]):
@@ -109,62 +129,104 @@ class Source:
         length: int,
         similarity: float,
     ) -> Iterator[Match]:
-        pending = [(shared, kinds)]
+        previous = _previous_places(shingles, shingles.argsort(kind="stable"))
+        previous_shared, wanted = previous[shared], wanted[shared]
+        first_widths = _break_widths(shared, self._first_places[kinds])
+        pending = [(0, len(shared))]
         while pending:
-            shared, kinds = pending.pop()
-            if len(shared) < similarity * length or shared[-1] - shared[0] + 1 < length:
+            low, high = pending.pop()
+            start, end, some = shared.item(low), shared.item(high - 1) + 1, slice(low, high)
+            if high - low < similarity * length or end - start < length:
                 continue
-            if not wanted[shared].any():
+            if not np.count_nonzero(wanted[some]):
                 continue
-            start, end, tried = shared[0], shared[-1] + 1, set()
-            best, best_places = Match(-1.0, start, end, 0, 0), shared
-            for shift, places in self._alignments(shingles, shared, kinds, similarity):
-                spans = {(start + shift, end + shift), (places.min(), places.max() + 1)} - tried
-                tried |= spans
-                for span in spans:
-                    if (match := self._compare(shingles, start, end, *span, length)) > best:
-                        best, best_places = match, places
+            size = int(np.count_nonzero(previous[start:end] < start))
+            distinct = (previous_shared[some] < start).nonzero()[0]
+            if len(distinct) < int(similarity * size):
+                widths = first_widths[low : high - 1]
+            else:
+                passage = _Passage(shared[some], kinds[some], distinct, size)
+                best, places = self._best_match(passage, length, similarity)
                 if best.similarity >= similarity:
                     yield best
-                    break
-            else:
-                cut = _widest_break(np.diff(shared), np.abs(np.diff(best_places - shared))) + 1
-                pending += [(shared[:cut], kinds[:cut]), (shared[cut:], kinds[cut:])]
+                    continue
+                widths = _break_widths(passage.shared, places)
+            cut = low + _widest_break(widths) + 1
+            pending += [(low, cut), (cut, high)]
+
+    def _best_match(
+        self, passage: _Passage, length: int, similarity: float
+    ) -> tuple[Match, np.ndarray]:
+        """The first alignment that is similar enough, or else the best, with its places."""
+        start, end, tried = passage.shared.item(0), passage.shared.item(-1) + 1, set()
+        held = np.zeros(len(self._distinct), bool)
+        held[passage.kinds] = True
+        best, best_places = (-1.0, 0, 0), passage.shared
+        for shift, lowest, highest, places in self._alignments(passage, similarity):
+            for first, last in ((start + shift, end + shift), (lowest, highest + 1)):
+                last = min(max(last, first + length, length), len(self._shingles))
+                first = max(min(first, last - length), 0)
+                if (first, last) in tried:
+                    continue
+                tried.add((first, last))
+                theirs = self._kinds[first:last][self._previous[first:last] < first]
+                common = int(np.count_nonzero(held[theirs]))
+                if (found := (common / (passage.size + len(theirs) - common), first, last)) > best:
+                    best, best_places = found, places
+            if best[0] >= similarity:
+                break
+        return Match(best[0], start, end, *best[1:]), best_places
 
     def _alignments(
-        self, shingles: np.ndarray, shared: np.ndarray, kinds: np.ndarray, similarity: float
-    ) -> Iterator[tuple[int, np.ndarray]]:
-        """Ways to lay a passage on the source: a shift, and a place for each shared shingle.
+        self, passage: _Passage, similarity: float
+    ) -> Iterator[tuple[int, int, int, np.ndarray]]:
+        """Ways to lay a passage on the source: a shift, and the lowest, highest and all places.
 
         A similar range lacks only so many of the shingles, so it holds one of the rarest few.
         After the first places, every place of those is tried.
         """
-        places = self._places[self._firsts[kinds]]
-        yield np.sort(places - shared)[len(shared) // 2], places
-        if self._counts[kinds].max() == 1:
+        shared, kinds, distinct, size = passage
+        places = self._first_places[kinds]
+        shifts = places - shared
+        shifts.sort()
+        lowest, highest = places.item(places.argmin()), places.item(places.argmax())
+        yield shifts.item(len(shared) // 2), lowest, highest, places
+        counts = self._counts[kinds[distinct]]
+        if not np.count_nonzero(counts > 1):
             return
-        distinct, own = np.unique(kinds, return_index=True)
-        needed = int(similarity * len(np.unique(shingles[shared[0] : shared[-1] + 1])))
-        n_anchors = max(len(distinct) - needed + 1, 0)
-        anchors = own[np.argsort(self._counts[distinct], kind="stable")[:n_anchors]]
-        counts = self._counts[kinds[anchors]]
+        rarest = np.lexsort((kinds[distinct], counts))[: len(distinct) - int(similarity * size) + 1]
+        anchors, counts = distinct[rarest], counts[rarest]
         places = self._places[ranges(self._firsts[kinds[anchors]], counts)]
-        shifts, votes = np.unique(places - np.repeat(shared[anchors], counts), return_counts=True)
-        for shift in shifts[np.argsort(-votes, kind="stable")]:
-            yield shift, self._nearest(kinds, shared + shift)
+        shifts, votes = np.unique(places - shared[anchors].repeat(counts), return_counts=True)
+        shifts, step = shifts[(-votes).argsort(kind="stable")], _PLACES_AT_ONCE // len(shared) + 1
+        for done in range(0, len(shifts), step):
+            some = shifts[done : done + step]
+            laid = self._nearest(kinds, shared + some[:, None])
+            yield from zip(some.tolist(), laid.min(1).tolist(), laid.max(1).tolist(), laid)
 
     def _nearest(self, kinds: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The place of each distinct shingle that is nearest to its target."""
-        after = np.searchsorted(self._axis, kinds * len(self._shingles) + targets)
+        """The place of each distinct shingle that is nearest to its target, for rows of targets."""
+        after = self._axis.searchsorted(kinds * len(self._shingles) + targets)
         firsts = self._firsts[kinds]
-        sides = np.clip([after - 1, after], firsts, firsts + self._counts[kinds] - 1)
-        left, right = self._places[sides]
+        lasts = firsts + self._counts[kinds] - 1
+        left = self._places[np.minimum(np.maximum(after - 1, firsts), lasts)]
+        right = self._places[np.minimum(np.maximum(after, firsts), lasts)]
         return np.where(targets - left <= right - targets, left, right)
 
     @cached_property
     def _axis(self) -> np.ndarray:
         return owners_of(self._counts) * len(self._shingles) + self._places
 
+    @cached_property
+    def _kinds(self) -> np.ndarray:
+        kinds = np.empty_like(self._places)
+        kinds[self._places] = owners_of(self._counts)
+        return kinds
+
+    @cached_property
+    def _previous(self) -> np.ndarray:
+        return _previous_places(self._shingles, self._places)
+
     def _equal(self, shingles: np.ndarray, starts: np.ndarray, length: int) -> Iterator[Match]:
         """Exact repeats that cover all those passages from ``starts`` which the source holds."""
         sums, places = np.unique(window_sums(self._shingles, length), return_index=True)
@@ -175,25 +237,40 @@ class Source:
                 own, theirs = shingles[start + length :], self._shingles[first + length :]
                 same = own[: len(theirs)] == theirs[: len(own)]
                 size = length + np.append(same, False).argmin()
-                match = self._compare(shingles, start, start + size, first, first + size, length)
-                if match.similarity == 1:
-                    end = match.end
-                    yield match
-
-    def _compare(
-        self, shingles: np.ndarray, start: int, end: int, first: int, last: int, length: int
-    ) -> Match:
-        last = min(max(last, first + length, length), len(self._shingles))
-        first = max(min(first, last - length), 0)
-        own, theirs = shingles[start:end], self._shingles[first:last]
-        if np.array_equal(own, theirs):
-            return Match(1.0, start, end, first, last)
-        own, theirs = set(own.tolist()), set(theirs.tolist())
-        shared = len(own & theirs)
-        return Match(shared / (len(own) + len(theirs) - shared), start, end, first, last)
-
-
-def _widest_break(gaps: np.ndarray, jumps: np.ndarray) -> int:
-    """The step that skips most on either side; of equal ones, the nearest to the middle."""
-    off_centre = np.abs(np.linspace(-0.5, 0.5, len(gaps)))
-    return int(np.argmax(np.where(gaps > 1, gaps + jumps, jumps > 0) - off_centre))
+                own, theirs = shingles[start : start + size], self._shingles[first : first + size]
+                if np.array_equal(own, theirs) or set(own.tolist()) == set(theirs.tolist()):
+                    end = start + size
+                    yield Match(1.0, start, end, first, first + size)
+
+
+@lru_cache(1)
+def _scrambled_positions(count: int) -> np.ndarray:
+    return np.arange(count, dtype=np.uint64) * _SHUFFLE & _LOW
+
+
+def _previous_places(shingles: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """Where each shingle last stood before, or -1, given their stable order.
+
+    The distinct shingles of a range are those whose previous place lies before it.
+    """
+    ordered, previous = shingles[order], np.full(len(order), -1)
+    repeats = (ordered[1:] == ordered[:-1]).nonzero()[0]
+    previous[order[repeats + 1]] = order[repeats]
+    return previous
+
+
+def _break_widths(shared: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """How much each step between shared shingles skips, in the passage and in the source."""
+    gaps = shared[1:] - shared[:-1]
+    jumps = np.abs(places[1:] - places[:-1] - gaps)
+    return np.where(gaps > 1, gaps + jumps, jumps > 0)
+
+
+def _widest_break(widths: np.ndarray) -> int:
+    """The step that skips most; of equal ones, the nearest to the middle."""
+    width, last = widths[widths.argmax()], len(widths) - 1
+    steps = (widths == width).nonzero()[0]
+    if len(steps) == 1:
+        return steps.item()
+    off_centre = np.abs(np.where(steps == last, 1, steps * (1 / last)) - 0.5)
+    return steps.item((width - off_centre).argmax())

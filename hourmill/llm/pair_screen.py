@@ -9,25 +9,25 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-from hourmill.llm.arrays import bounds_of, owners_of, ranges, run_heads, runs
+from hourmill.llm.arrays import bounds_of, hash_order, owners_of, ranges, run_heads, runs
 
 # About so many holders or shingles are laid out at a time.
 _CHUNK = 2**18
 
 
 class _Texts:
-    """Texts that lie end to end, each distinct shingle being a numbered kind."""
-
-    def __init__(self, kinds: np.ndarray, counts: np.ndarray) -> None:
-        self.kinds, self.counts, self.bounds = kinds, counts, bounds_of(counts)
-        ordered = np.sort(kinds << 32 | np.arange(len(kinds)))
-        places = ordered & 0xFFFFFFFF
-        holdings = (ordered >> 32) * len(counts) + owners_of(counts)[places]
-        firsts, times = runs(holdings)
-        self.holdings = holdings[firsts]
-        is_first, is_repeated = np.zeros((2, len(kinds)), bool)
-        is_first[places[firsts]] = True
-        is_repeated[places[np.repeat(times > 1, times)]] = True
+    """Texts that lie end to end, given as the rising ``kinds`` of shingles and their ``places``."""
+
+    def __init__(self, kinds: np.ndarray, places: np.ndarray, counts: np.ndarray) -> None:
+        self.kinds, self.counts, self.bounds = np.empty_like(kinds), counts, bounds_of(counts)
+        self.kinds[places] = kinds
+        owners = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
+        holdings = kinds * np.int64(len(counts)) + owners[places]
+        heads = run_heads(holdings)
+        self.holdings, again = holdings[heads], np.flatnonzero(~heads)
+        is_first, is_repeated = np.ones(len(kinds), bool), np.zeros(len(kinds), bool)
+        is_first[places[again]] = False
+        is_repeated[places[again]] = is_repeated[places[again - 1]] = True
         # A range has at least as many distinct shingles as first occurrences.
         self.firsts_before, self.repeats_before = bounds_of(is_first), bounds_of(is_repeated)
 
@@ -44,9 +44,13 @@ class PairScreen:
         similarity: float,
     ) -> None:
         shingles, mask = np.concatenate([*passages, *sources]), np.concatenate(wanted)
-        self._shingles, kinds = np.unique(shingles, return_inverse=True)
-        self._own = _Texts(kinds[: len(mask)], np.array(list(map(len, passages))))
-        self._theirs = _Texts(kinds[len(mask) :], np.array(list(map(len, sources))))
+        order = hash_order(shingles)
+        heads = run_heads(shingles := shingles[order])
+        self._shingles, kinds = shingles[heads], heads.cumsum(dtype=np.int32) - 1
+        own, theirs = np.flatnonzero(order < len(mask)), np.flatnonzero(order >= len(mask))
+        own_counts, their_counts = (np.array(list(map(len, side))) for side in (passages, sources))
+        self._own = _Texts(kinds[own], order[own], own_counts)
+        self._theirs = _Texts(kinds[theirs], order[theirs] - len(mask), their_counts)
         self._wanted_before, self._length, self._similarity = bounds_of(mask), length, similarity
         self._places = np.full(len(self._shingles), -2, np.int32)
 
@@ -78,10 +82,10 @@ class PairScreen:
         cells, bounds = ranges(own.bounds[passages], counts), bounds_of(counts)
         kinds, places = own.kinds[cells], np.empty(len(cells), np.int32)
         for pair, n_pairs in zip(*runs(sources)):
-            first, last = theirs.bounds[sources[pair] : sources[pair] + 2]
+            first, last = theirs.bounds[sources[pair] : sources[pair] + 2].tolist()
             held, asked = theirs.kinds[first:last], slice(bounds[pair], bounds[pair + n_pairs])
             self._places[held] = np.arange(first, last, dtype=np.int32)
-            places[asked] = self._places[kinds[asked]]
+            self._places.take(kinds[asked], out=places[asked], mode="clip")
             self._places[held] = -2
         breaks = np.ones(len(cells) + 1, bool)
         breaks[1:-1] = np.diff(places) != 1

@@ -10,7 +10,6 @@ leave of a stretch goes on to the other holders of its shingles, until it is cov
 is left that could be similar enough.
 """
 
-from collections.abc import Iterator
 from functools import lru_cache, partial
 from itertools import pairwise
 from typing import NamedTuple
@@ -18,10 +17,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from hourmill.llm.arrays import as_lists, bounds_of, merge_intervals, mix
+from hourmill.llm.arrays import as_lists, bounds_of, merge_intervals, mix, owners_of, run_heads
 from hourmill.llm.blocks import BLOCK_BYTES, consult_corpus
 from hourmill.llm.compact_windows import Source, agreeing_starts, compact_windows, window_sums
 from hourmill.llm.frames import (
@@ -35,7 +34,7 @@ from hourmill.llm.frames import (
     without_spans,
 )
 from hourmill.llm.pair_screen import PairScreen
-from hourmill.llm.shingle_holders import choose_probes, find_holders
+from hourmill.llm.shingle_holders import ShingleHolders, choose_probes
 from hourmill.llm.words import Words
 from hourmill.operators.joins import join_lookup, salted_join
 from hourmill.session import temporary_settings
@@ -132,19 +131,11 @@ def _try_other_holders(
     parts, n_parts = counted(store, parts.withColumn("part", name))
     if not n_parts:
         return found
-    schema = "part string, doc_id long, shingles array<long>"
-    wanted = map_batches(parts, partial(_list_shingles, rule), schema)
-    wanted = wanted.select("part", "doc_id", F.explode("shingles").alias("shingle"))
-    holders = store(find_holders(sources, wanted, rule.shingle_words, rule.length))
-    figures = F.min("source_id").alias("first_id"), F.count("*").alias("n")
-    shared = holders.groupBy("shingle").agg(*figures).where("n > 1")
-    by_rarity = F.array_sort(F.collect_list(F.struct("n", "shingle"))).shingle
-    old = wanted.join(shared, "shingle").where("first_id < doc_id")
-    parts = parts.join(old.groupBy("part").agg(by_rarity.alias("old")), "part")
+    holders = ShingleHolders(sources, parts, rule.shingle_words, rule.length, block_bytes)
+    parts = holders.with_old_shingles()
 
     lists = "spans array<array<long>>, old array<long>, probes array<long>"
     schema = f"{_STRETCH_SCHEMA}, part string, {lists}"
-    rank = F.row_number().over(Window.partitionBy("shingle").orderBy("source_id"))
     found, depth = found.withColumn("depth", F.lit(0)), _FIRST_HOLDERS
     while True:
         probed = map_batches(_with_spans(parts, found), partial(_probe, rule), schema)
@@ -152,9 +143,7 @@ def _try_other_holders(
         if not n_parts:
             return _without_redundant(found)
         probes = parts.select("part", "doc_id", F.explode("probes").alias("shingle"))
-        askers = probes.groupBy("shingle").agg(F.max("doc_id").alias("doc_id"))
-        earlier = join_lookup(holders, askers, ["shingle"]).where("source_id < doc_id")
-        ranked = store(earlier.withColumn("rank", rank).where(F.col("rank") <= depth))
+        ranked = holders.first(parts, depth)
         texts = store(_named_by(ranked, sources))
         n_blocks = texts.agg(F.sum(F.length("source"))).first()[0] // block_bytes + 1
         block = F.pmod(F.xxhash64("source_id"), n_blocks)
@@ -227,9 +216,9 @@ class _WindowBlock:
         self._rule, self._rows = rule, rows
         self._words = Words([text.lower() for text in rows["text"].to_pylist()])
         shingles, self._counts = self._words.shingles(rule.shingle_words)
-        windows, keys = [], []
+        windows, keys, hashes = [], [], np.empty_like(shingles)
         for multiplier in mix(np.arange(1, rule.n_hashes + 1, dtype=np.uint64)) | 1:
-            hashes = shingles * multiplier
+            np.multiply(shingles, multiplier, out=hashes)
             windows.append(compact_windows(hashes, self._counts, rule.length))
             keys.append(mix(hashes[windows[-1][1]]))
         self._windows, self.keys = np.concatenate(windows, axis=1), np.concatenate(keys)
@@ -247,7 +236,9 @@ class _WindowBlock:
         starts, ends = merge_intervals(starts, ends - 1 + room)
         places, source_ids = _likely_sources(windows, first_ids[old], origins[-1], rule)
         stretches = np.searchsorted(starts, places, "right") - 1
-        stretches, source_ids = np.unique([stretches, source_ids], axis=1)
+        order = np.lexsort((source_ids, stretches))
+        order = order[run_heads(stretches[order]) | run_heads(source_ids[order])]
+        stretches, source_ids = stretches[order], source_ids[order]
         owners = np.searchsorted(origins, starts, "right") - 1
 
         # Half a passage more on either side lets verification find the true ends.
@@ -301,20 +292,20 @@ def _uncovered_parts(rule: PassageRule, rows: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
-def _uncovered(words: Words, rows: pa.RecordBatch, rule: PassageRule) -> Iterator[np.ndarray]:
+def _uncovered(words: Words, rows: pa.RecordBatch, rule: PassageRule) -> list[np.ndarray]:
     """For each row, which of its shingles have a word outside its ``spans``."""
-    owners = words.owners()
-    places = rows["origin"].to_numpy()[owners] + words.code_points(owners, words.starts)[0]
-    for (first, last), spans in zip(pairwise(words.bounds), rows["spans"].to_pylist()):
-        outside = np.ones(last - first, bool)
-        for start, end in np.searchsorted(places[first:last], spans or []):
-            outside[start:end] = False
-        yield window_sums(outside, rule.shingle_words) > 0
-
-
-def _list_shingles(rule: PassageRule, rows: pa.RecordBatch) -> pa.RecordBatch:
-    shingles = [np.unique(own).view(np.int64) for own in _shingled(rows["text"], rule)[1]]
-    return rows.select(["part", "doc_id"]).append_column("shingles", pa.array(shingles))
+    owners = owners_of(pc.list_value_length(rows["spans"]).fill_null(0).to_numpy())
+    spans = pc.list_flatten(rows["spans"], recursive=True).to_numpy().reshape(-1, 2).T
+    # All texts lie on one axis of code points.
+    places, origins = words.code_points(np.zeros(1, np.int64), words.starts, words.text_starts)
+    spans = spans - rows["origin"].to_numpy()[owners] + origins[owners]
+    edges = np.searchsorted(places, np.clip(spans, origins[owners], origins[owners + 1]))
+    edges = np.stack(merge_intervals(*edges), axis=1).ravel()
+    sizes = np.diff(edges, prepend=0, append=len(places))
+    outside = np.repeat(np.arange(len(sizes)) % 2 == 0, sizes)
+    touched = window_sums(outside, rule.shingle_words) > 0
+    ends = np.maximum(words.bounds[1:] - rule.shingle_words + 1, 0)
+    return [touched[start:end] for start, end in zip(words.bounds.tolist(), ends.tolist())]
 
 
 def _probe(rule: PassageRule, rows: pa.RecordBatch) -> pa.RecordBatch:
@@ -397,4 +388,4 @@ def _located(
 def _shingled(texts: pa.Array, rule: PassageRule) -> tuple[Words, list[np.ndarray]]:
     words = Words([text.lower() for text in texts.to_pylist()])
     shingles, counts = words.shingles(rule.shingle_words)
-    return words, [shingles[start:end] for start, end in pairwise(bounds_of(counts))]
+    return words, [shingles[start:end] for start, end in pairwise(bounds_of(counts).tolist())]

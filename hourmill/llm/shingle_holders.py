@@ -1,40 +1,141 @@
-"""Which documents hold some shingles, and whose holders a passage must be compared with."""
+"""Which documents hold some shingles, and whose holders a passage must be compared with.
+
+Holders are far more numerous than documents, so they are stored and shuffled as packets: rows whose
+binary columns are arrays of 64-bit numbers. Only the first holders of probes become rows.
+"""
 
 from bisect import bisect_left
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from hourmill.llm.arrays import find, merge_intervals, owners_of, ranges
+from hourmill.llm.arrays import (
+    as_binary,
+    as_lists,
+    find,
+    hash_order,
+    merge_intervals,
+    owners_of,
+    ranges,
+    run_heads,
+    runs,
+)
+from hourmill.llm.blocks import grouped, unpack
 from hourmill.llm.frames import counted, map_batches, store
 from hourmill.llm.words import Words
+from hourmill.operators.joins import join_lookup
 
 # The Bloom filter has a 64-bit cell for so many shingles, and at most 128 MB.
 _SHINGLES_PER_CELL = 6
 _PAGE_CELLS = 2**12
 _MAX_PAGES = 2**12
+# So many shingles are tested at a time, which a processor's cache holds.
+_CHUNK = 2**14
+
+# The most shingles in a stored packet. Spark reads thousands of rows at a time.
+_PACKET_SHINGLES = 512
+_HOLDERS = "shingles binary, ids binary"
 
 
-def find_holders(sources: DataFrame, wanted: DataFrame, width: int, length: int) -> DataFrame:
-    """Pairs of ``shingle`` and ``source_id``, for each ``source`` of ``length`` shingles or more.
+class ShingleHolders:
+    """The ``sources`` of ``length`` shingles or more that hold each shingle of some ``parts``.
 
-    Every holder of a ``wanted`` shingle is listed. So are those of some other shingles, the more
-    the fuller the Bloom filter is.
+    Sources have ``source_id`` and ``source``. Parts have ``doc_id``, ``text`` and a unique
+    ``part``, and are pieces of the sources. A shingle has ``width`` words.
     """
-    shared = sources.sparkSession.sparkContext.broadcast(_bloom_filter(wanted))
 
-    def scan(rows: pa.RecordBatch) -> pa.RecordBatch:
-        words, cells = Words([text.lower() for text in rows["source"].to_pylist()]), shared.value
-        shingles, counts = words.shingles(width)
-        bits, owners = _bits(shingles), owners_of(counts)
-        held = np.flatnonzero(cells[_cells(shingles, len(cells))] & bits == bits)
-        held = held[counts[owners[held]] >= length]
-        ids = rows["source_id"].take(owners[held])
-        return pa.record_batch({"shingle": shingles[held].view(np.int64), "source_id": ids})
+    def __init__(
+        self, sources: DataFrame, parts: DataFrame, width: int, length: int, block_bytes: int
+    ) -> None:
+        def list_shingles(rows: pa.Table) -> pa.Table:
+            packets = pa.table(_packets(shingles=_distinct(_shingles(rows["text"], width)[0])))
+            return packets.append_column("block", pa.repeat(rows["block"][0], len(packets)))
+
+        self._width, self._schema = width, parts.schema.toDDL()
+        self._n_blocks = parts.agg(F.sum(F.length("text"))).first()[0] // block_bytes + 1
+        block = F.pmod(F.xxhash64("part"), self._n_blocks).cast("int")
+        self._blocks = grouped(parts.withColumn("block", block), "block", self._n_blocks)
+        wanted = self._blocks.applyInArrow(list_shingles, "shingles binary, block int")
+        self._wanted, n_wanted = _stored(wanted)
+        cells = _bloom_filter(self._wanted, n_wanted)
+        self._holders, n_holders = _stored(_find_holders(sources, cells, width, length))
+        cells.unpersist()
+        self._n_buckets = 16 * n_holders // block_bytes + 1
+
+    def with_old_shingles(self) -> DataFrame:
+        """The parts that have ``old`` shingles, which a lower id holds too, the rarest first.
+
+        Holders are counted batch by batch, so a shingle reaches its bucket only once for each.
+        """
+        width, n_buckets, figures = self._width, self._n_buckets, f"{_HOLDERS}, counts binary"
+
+        def tell(rows: pa.RecordBatch) -> pa.RecordBatch:
+            shingles, ids = _unpacked(rows, "ids")
+            shingles, ids, counts = _tally(shingles, ids, np.ones_like(ids))
+            return _dealt(n_buckets, shingles, ids=ids, counts=counts)
+
+        def ask(rows: pa.Table) -> pa.Table:
+            packets = pa.table(_dealt(n_buckets, np.sort(*_unpacked(rows))))
+            return packets.append_column("block", pa.repeat(rows["block"][0], len(packets)))
+
+        def answer(asked: pa.Table, told: pa.Table) -> pa.Table:
+            tally = _tally(*_unpacked(told, "ids", "counts"))
+            shared = [column[tally[2] > 1] for column in tally]
+            wanted, bounds = unpack(asked["shingles"], np.uint64)
+            found, places = find(shared[0], wanted)
+            packed = [as_binary(column[places], found.searchsorted(bounds)) for column in shared]
+            return pa.table([asked["block"], *packed], ["block", "shingles", "ids", "counts"])
+
+        def conclude(parts: pa.Table, answers: pa.Table) -> pa.Table:
+            return _with_old(parts.drop_columns("block"), answers, width)
+
+        told = map_batches(self._holders, tell, f"bucket int, {figures}")
+        asking = grouped(self._wanted, "block", self._n_blocks)
+        asked = asking.applyInArrow(ask, "bucket int, shingles binary, block int")
+        buckets = grouped(asked, "bucket", n_buckets).cogroup(grouped(told, "bucket", n_buckets))
+        answers = buckets.applyInArrow(answer, f"block int, {figures}")
+        blocks = self._blocks.cogroup(grouped(answers, "block", self._n_blocks))
+        parts = blocks.applyInArrow(conclude, f"{self._schema}, old array<long>")
+        return parts.where(F.size("old") > 0)
+
+    def first(self, parts: DataFrame, depth: int) -> DataFrame:
+        """The first ``depth`` holders of the parts' ``probes``, below the last id that asks.
+
+        The stored result has ``shingle``, ``source_id`` and that holder's ``rank``, from 1.
+        """
 
-    return map_batches(sources, scan, "shingle long, source_id long").distinct()
+        def ask(rows: pa.RecordBatch) -> pa.RecordBatch:
+            shingles = rows["probes"].flatten().to_numpy().view(np.uint64)
+            ids = rows["doc_id"].to_numpy().repeat(rows["probes"].value_lengths().to_numpy())
+            shingles, ids = _last_askers(shingles, ids)
+            return _dealt(n_buckets, shingles, ids=ids)
+
+        def tell(rows: pa.RecordBatch) -> pa.RecordBatch:
+            shingles, ids = _unpacked(rows, "ids")
+            held = _passing(cells.value, shingles)
+            shingles, ids, _ = _earliest(shingles[held], ids[held], depth)
+            return _dealt(n_buckets, shingles, ids=ids)
+
+        def answer(asked: pa.Table, told: pa.Table) -> pa.Table:
+            probes, last_ids = _last_askers(*_unpacked(asked, "ids"))
+            shingles, ids, ranks = _earliest(*_unpacked(told, "ids"), depth)
+            held, places = find(probes, shingles)
+            held = held[ids[held] < last_ids[places]]
+            return pa.table(_rows(shingles[held], ids[held])).append_column("rank", [ranks[held]])
+
+        n_buckets, schema = self._n_buckets, f"bucket int, {_HOLDERS}"
+        probes = parts.select("doc_id", "probes")
+        asked, count = _stored(probes.mapInArrow(lambda batches: map(ask, batches), schema))
+        cells = _bloom_filter(asked.select("shingles"), count)
+        told = map_batches(self._holders, tell, schema)
+        buckets = grouped(asked, "bucket", n_buckets).cogroup(grouped(told, "bucket", n_buckets))
+        ranked = store(buckets.applyInArrow(answer, "shingle long, source_id long, rank long"))
+        cells.unpersist()
+        return ranked
 
 
 def choose_probes(
@@ -48,44 +149,171 @@ def choose_probes(
     order, ranks = np.argsort(old), np.full(len(shingles), -1)
     held, places = find(old[order], shingles)
     ranks[held] = order[places]
-    _, kinds, counts = np.unique(shingles, return_inverse=True, return_counts=True)
+    if not len(held) or held[-1] - held[0] + 1 < length or not uncovered[held].any():
+        return old[:0]
+    # Similarity compares sets, so only a shingle that stands once is sure to count as a miss.
+    order, once = shingles.argsort(), np.empty(len(shingles), bool)
+    heads = run_heads(shingles[order])
+    heads[:-1] &= heads[1:]
+    once[order] = heads
 
     def possible(n_probes: int) -> tuple[np.ndarray, np.ndarray]:
         """The longest passage from each start, for a source without the rarest shingles."""
         allowed = ranks >= n_probes
-        starts = np.flatnonzero(allowed)
-        # Similarity compares sets, so only a shingle that stands once is sure to count as a miss.
-        misses = np.cumsum(~allowed & (counts[kinds] == 1))[starts]
-        spare = (1 - similarity) * starts - misses
-        best = np.maximum.accumulate(spare[::-1])[::-1] + 1 - similarity + 1e-9
-        lasts = np.searchsorted(-best, -spare, "right") - 1
-        gains = np.cumsum(np.append(0, uncovered[starts]))
-        useful = (starts[lasts] - starts + 1 >= length) & (gains[lasts + 1] > gains[:-1])
-        return starts[useful], starts[lasts[useful]] + 1
-
-    starts, ends = merge_intervals(*possible(0))
+        starts = allowed.nonzero()[0]
+        lack = (once & ~allowed).cumsum()[starts] - (1 - similarity) * starts
+        least = np.minimum.accumulate(lack[::-1])[::-1] - 1 + similarity - 1e-9
+        lasts = least.searchsorted(lack, "right") - 1
+        gained, ends = uncovered[starts], starts[lasts] + 1
+        gains = gained.cumsum()
+        useful = (ends - starts >= length) & (gains[lasts] > gains - gained)
+        return starts[useful], ends[useful]
+
+    starts, ends = possible(0)
     if not len(starts):
         return old[:0]
+    starts, ends = merge_intervals(starts, ends)
     n_probes = bisect_left(range(len(old)), True, key=lambda n: not len(possible(n)[0]))
-    inside = np.unique(ranks[ranges(starts, ends - starts)])
+    inside = _distinct(ranks[ranges(starts, ends - starts)])
     return old[inside[(inside >= 0) & (inside < n_probes)]]
 
 
-def _bloom_filter(wanted: DataFrame) -> np.ndarray:
-    shingles, count = counted(store, wanted.select("shingle").distinct())
+def _find_holders(sources: DataFrame, cells: Broadcast, width: int, length: int) -> DataFrame:
+    """Packets that list each holder of every shingle that passes a Bloom filter, once."""
+
+    def scan(rows: pa.RecordBatch) -> pa.RecordBatch:
+        shingles, counts = _shingles(rows["source"], width)
+        held = _passing(cells.value, shingles)
+        owners = counts.cumsum().searchsorted(held, "right")
+        order = hash_order(shingles := shingles[held])
+        shingles, owners = shingles[order], owners[order]
+        kept = (run_heads(shingles) | run_heads(owners)) & (counts[owners] >= length)
+        return _packets(shingles=shingles[kept], ids=rows["source_id"].to_numpy()[owners[kept]])
+
+    def spread(packets: pa.RecordBatch) -> pa.RecordBatch:
+        return _rows(*_unpacked(packets, "ids"))
+
+    def pack(partition: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in partition:
+            yield _packets(shingles=rows["shingle"].to_numpy(), ids=rows["source_id"].to_numpy())
+
+    uses = sources.groupBy("source_id").count()
+    reused, n_reused = counted(store, uses.where("count > 1").select("source_id"))
+    if not n_reused:
+        return map_batches(sources, scan, _HOLDERS)
+    # Rows that share an id are one holder, even if they lie in different batches.
+    single, several = (
+        map_batches(join_lookup(sources, reused, ["source_id"], how), scan, _HOLDERS)
+        for how in ("anti", "semi")
+    )
+    merged = map_batches(several, spread, "shingle long, source_id long").distinct()
+    return single.union(merged.mapInArrow(pack, _HOLDERS))
+
+
+def _with_old(parts: pa.Table, answers: pa.Table, width: int) -> pa.Table:
+    known, first_ids, n_holders = _tally(*_unpacked(answers, "ids", "counts"))
+    by_rarity, ranks = np.lexsort((known.view(np.int64), n_holders)), np.empty_like(n_holders)
+    ranks[by_rarity] = np.arange(len(known))
+    shingles, counts = _shingles(parts["text"], width)
+    order = hash_order(shingles)
+    found, places = find(known, shingles[order])
+    owners = owners_of(counts)[order[found]]
+    is_old = first_ids[places] < parts["doc_id"].to_numpy()[owners]
+    listed = _distinct(owners[is_old] << 32 | ranks[places[is_old]])
+    old = known[by_rarity[listed & 0xFFFFFFFF]].view(np.int64)
+    sizes = np.bincount(listed >> 32, minlength=len(parts))
+    return parts.append_column("old", as_lists(old, sizes))
+
+
+def _shingles(texts: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    return Words([text.lower() for text in texts.to_pylist()]).shingles(width)
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[run_heads(values)]
+
+
+def _tally(shingles: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct shingles in order, each with its lowest id and its total count."""
+    order = hash_order(shingles)
+    starts, _ = runs(shingles := shingles[order])
+    first_ids = np.minimum.reduceat(ids[order], starts)
+    return shingles[starts], first_ids, np.add.reduceat(counts[order], starts)
+
+
+def _last_askers(shingles: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingles in order, each with its highest id."""
+    order = hash_order(shingles)
+    starts, _ = runs(shingles := shingles[order])
+    return shingles[starts], np.maximum.reduceat(ids[order], starts)
+
+
+def _earliest(shingles: np.ndarray, ids: np.ndarray, depth: int) -> tuple[np.ndarray, ...]:
+    """The ``depth`` lowest ids of every shingle, in order and with their ranks."""
+    order = ids.argsort()
+    order = order[hash_order(shingles[order])]
+    starts, counts = runs(shingles[order])
+    counts = np.minimum(counts, depth)
+    kept = order[ranges(starts, counts)]
+    return shingles[kept], ids[kept], ranges(np.ones_like(counts), counts)
+
+
+def _packets(**columns: np.ndarray) -> pa.RecordBatch:
+    count = len(columns["shingles"])
+    bounds = np.append(np.arange(0, count, _PACKET_SHINGLES), count)
+    return pa.record_batch({name: as_binary(values, bounds) for name, values in columns.items()})
+
+
+def _dealt(n_buckets: int, shingles: np.ndarray, **more: np.ndarray) -> pa.RecordBatch:
+    """One packet for each ``bucket`` of some shingles, which are in order."""
+    buckets = _cells(shingles, n_buckets)
+    starts, _ = runs(buckets)
+    bounds, columns = np.append(starts, len(shingles)), {"shingles": shingles, **more}
+    packed = {name: as_binary(values, bounds) for name, values in columns.items()}
+    return pa.record_batch({"bucket": buckets[starts].astype(np.int32), **packed})
+
+
+def _unpacked(packets: pa.RecordBatch | pa.Table, *more: str) -> list[np.ndarray]:
+    return [unpack(packets["shingles"], np.uint64)[0], *(unpack(packets[name])[0] for name in more)]
+
+
+def _rows(shingles: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"shingle": shingles.view(np.int64), "source_id": ids})
+
+
+def _stored(packets: DataFrame) -> tuple[DataFrame, int]:
+    """Store packets and, in the same pass, count their shingles."""
+    observation = Observation()
+    packets = store(packets.observe(observation, F.sum(F.length("shingles")).alias("size")))
+    return packets, (observation.get.get("size") or 0) // 8
+
+
+def _bloom_filter(packets: DataFrame, count: int) -> Broadcast:
     n_pages = min(count // (_SHINGLES_PER_CELL * _PAGE_CELLS) + 1, _MAX_PAGES)
 
+    def deal(rows: pa.RecordBatch) -> pa.RecordBatch:
+        return _dealt(n_pages, _distinct(*_unpacked(rows)))
+
     def fill(rows: pa.Table) -> pa.Table:
-        keys, cells = rows["shingle"].to_numpy().view(np.uint64), np.zeros(_PAGE_CELLS, np.uint64)
+        (keys,), cells = _unpacked(rows), np.zeros(_PAGE_CELLS, np.uint64)
         np.bitwise_or.at(cells, _cells(keys, n_pages * _PAGE_CELLS) % _PAGE_CELLS, _bits(keys))
-        return pa.table({"page": rows["page"][:1], "cells": [cells.tobytes()]})
+        return pa.table({"page": rows["bucket"][:1], "cells": [cells.tobytes()]})
 
-    page = F.shiftright(F.shiftrightunsigned("shingle", 32) * n_pages, 32)
-    pages = shingles.withColumn("page", page).groupBy("page")
+    pages = map_batches(packets, deal, "bucket int, shingles binary").groupBy("bucket")
     cells = np.zeros((n_pages, _PAGE_CELLS), np.uint64)
-    for row in pages.applyInArrow(fill, "page long, cells binary").collect():
+    for row in pages.applyInArrow(fill, "page int, cells binary").collect():
         cells[row.page] = np.frombuffer(row.cells, np.uint64)
-    return cells.ravel()
+    return packets.sparkSession.sparkContext.broadcast(cells.ravel())
+
+
+def _passing(cells: np.ndarray, shingles: np.ndarray) -> np.ndarray:
+    """The indexes of the shingles that a Bloom filter may hold."""
+    passes = np.empty(len(shingles), bool)
+    for done in range(0, len(shingles), _CHUNK):
+        bits = _bits(some := shingles[done : done + _CHUNK])
+        passes[done : done + _CHUNK] = cells.take(_cells(some, len(cells))) & bits == bits
+    return np.flatnonzero(passes)
 
 
 def _cells(shingles: np.ndarray, n_cells: int) -> np.ndarray:

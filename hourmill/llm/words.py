@@ -13,6 +13,9 @@ CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 
 _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
+# Hashing makes many passes, so it takes only as many words at a time as a processor's cache holds.
+_CHUNK = 2**14
+
 
 class Words:
     """The runs of bytes between separators, which must include the line feed.
@@ -39,7 +42,11 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word."""
-        return hash_slices(self.data, self.starts, self.ends)
+        hashes = np.empty(len(self.starts), np.uint64)
+        for done in range(0, len(hashes), _CHUNK):
+            some = slice(done, done + _CHUNK)
+            hashes[some] = hash_slices(self.data, self.starts[some], self.ends[some])
+        return hashes
 
     def shingles(self, width: int, keep_short: bool = False) -> tuple[np.ndarray, np.ndarray]:
         """A hash of every ``width`` consecutive words of a text, and their number in each text.
@@ -50,11 +57,14 @@ class Words:
         firsts = self.bounds[:-1] + width * np.arange(len(counts))
         padded = np.zeros(len(self.starts) + width * (len(counts) + 1), np.uint64)
         padded[ranges(firsts, self.counts)] = self.hashes()
-        rolled = padded[:-width].copy()
-        for shift in range(1, width):
-            rolled *= GOLDEN
-            rolled += padded[shift : shift - width]
-        return mix(rolled[ranges(firsts, counts)]), counts
+        for done in range(0, len(padded) - width, _CHUNK):
+            some = padded[done : done + _CHUNK + width]
+            rolled = some[:-width].copy()
+            for shift in range(1, width):
+                rolled *= GOLDEN
+                rolled += some[shift : shift - width]
+            some[:-width] = mix(rolled)
+        return padded[ranges(firsts, counts)], counts
 
     def owners(self) -> np.ndarray:
         """The number of every word's text."""

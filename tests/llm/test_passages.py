@@ -4,11 +4,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from hourmill.llm import passages, queries
+from hourmill.llm import passages, queries, shingle_holders
+from hourmill.llm.arrays import hash_order
 from hourmill.llm.compact_windows import Source, compact_windows
 from hourmill.llm.frames import store
 from hourmill.llm.passages import find_repeated_passages, remove_repeated_passages
-from hourmill.llm.shingle_holders import choose_probes
+from hourmill.llm.shingle_holders import ShingleHolders, choose_probes
+from hourmill.llm.words import Words
 from tests.llm.corpus import documents, edited, lower_words, odd_rows, prose, windows
 from tests.support import assert_same_rows, rows_of
 
@@ -134,6 +136,45 @@ def test_variants_are_not_listed_once_for_each_probe_and_holder(spark, monkeypat
     assert max(table.count() for table in stored) <= 300 * 150
 
 
+def test_holders_are_not_stored_as_one_row_for_each_shingle(spark, monkeypatch):
+    stored = []
+
+    def remember(df):
+        stored.append(store(df))
+        return stored[-1]
+
+    monkeypatch.setattr(shingle_holders, "store", remember)
+    line = prose("common line", 49)
+    docs = documents(spark, [(n, embedded(n, line)) for n in range(300)])
+    assert find_repeated_passages(docs).count() == 0
+    assert 0 < max(table.count() for table in stored) <= 300
+
+
+def test_holders_are_counted_and_ranked_once_for_each_id(spark):
+    texts = [(1, "a b"), *[(2, "a b c")] * 5, (2, "c d"), (3, "a"), (4, "a b c e"), (5, "a e")]
+    sources = spark.createDataFrame([(n, t.encode()) for n, t in texts], ["source_id", "source"])
+    parts = spark.createDataFrame([("only", 4, b"a b c e")], ["part", "doc_id", "text"])
+    a, b, c = Words([b"a b c"]).shingles(1)[0].view(np.int64).tolist()
+    holders = ShingleHolders(sources, parts, width=1, length=1, block_bytes=64)
+    listed = holders.with_old_shingles()
+    assert listed.first().old == [c, b, a]
+    first = holders.first(listed.withColumnRenamed("old", "probes"), depth=2)
+    assert_same_rows(rows_of(first), [(a, 1, 1), (a, 2, 2), (b, 1, 1), (b, 2, 2), (c, 2, 1)])
+
+
+@pytest.mark.parametrize("scale", [1, 2**50])
+def test_hashes_are_ordered_stably_whichever_bits_differ(scale):
+    hashes = np.random.default_rng(0).integers(0, 300, 1000, dtype=np.uint64) * np.uint64(scale)
+    assert hash_order(hashes).tolist() == np.argsort(hashes, kind="stable").tolist()
+
+
+def test_shingles_do_not_depend_on_how_many_words_are_hashed_at_a_time(monkeypatch):
+    words = Words([prose(n, n).encode() for n in (30, 2, 45)])
+    whole = words.shingles(5, keep_short=True)[0].tolist()
+    monkeypatch.setattr("hourmill.llm.words._CHUNK", 3)
+    assert words.shingles(5, keep_short=True)[0].tolist() == whole
+
+
 def test_a_repeat_goes_whole_when_its_first_holder_has_only_its_beginning(spark):
     words = prose("passage", 100).split()
     parts = {1: words[:70], 2: words[55:], 100: words, 200: words}
