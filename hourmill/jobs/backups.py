@@ -5,6 +5,8 @@ rows, its checksum and the backup that holds it. It counts only once its seal is
 happens last. Nothing that a backup wrote is ever changed.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,7 +14,6 @@ from pyspark.sql.types import StructType
 from hourmill.functions.numeric import row_hash
 from hourmill.operators.conversion import project_target
 from hourmill.operators.joins import join_lookup
-from hourmill.session import size_at_most, temporary_settings
 from hourmill.sources import files
 from hourmill.sources.tables import HourlyTable, ParquetTable, write_folders, write_table
 from hourmill.workspace import checkpoint
@@ -20,9 +21,9 @@ from hourmill.workspace import checkpoint
 _CONTENT = ["hour_key", "n_rows", "checksum"]
 _MANIFEST = "hour_key string, n_rows bigint, checksum decimal(38,0), stored_in int"
 
-# A task sorts the rows that it writes by hour, which takes several times their shuffled size.
+# A task sorts the rows that it writes by hour, in a format with eight bytes for every field.
 _MAX_TASK_BYTES = 32 * 1024**2
-_TASK_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_FIELD_BYTES = 8
 
 
 class DamagedBackupError(RuntimeError):
@@ -75,8 +76,7 @@ class Backups:
         intact = manifest.join(self._contents(rows), _CONTENT, "left_semi").count()
         if intact != (n_hours := int(files.read_text(self.spark, self._seal(number)))):
             raise DamagedBackupError(f"backup {number} has {intact} of its {n_hours} hours intact")
-        with temporary_settings(self.spark, size_at_most(self.spark, _TASK_SIZE, _MAX_TASK_BYTES)):
-            write_folders(rows, path, ["hour_key"])
+        write_folders(_in_bounded_tasks(stored, manifest), path, ["hour_key"], rebalance=False)
         return HourlyTable(self.spark, path, schema).read()
 
     def _contents(self, rows: DataFrame) -> DataFrame:
@@ -89,3 +89,21 @@ class Backups:
     def _numbers(self, pattern: str) -> list[int]:
         paths = files.matching_paths(self.spark, pattern)
         return sorted(int(path.rpartition("=")[2]) for path in paths)
+
+
+def _in_bounded_tasks(stored: DataFrame, manifest: DataFrame) -> DataFrame:
+    """The rows that a manifest lists, a small hour in one task and a large one in several.
+
+    Spark's own rebalancing goes by compressed sizes, and never divides what one task has read of
+    an hour. The manifest has every hour's true number of rows.
+    """
+    keys, max_rows = ["hour_key", "stored_in"], _MAX_TASK_BYTES / _FIELD_BYTES / len(stored.columns)
+    n_hours, n_rows = manifest.agg(F.count("*"), F.sum("n_rows")).first()
+    n_cores = stored.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(math.ceil((n_rows or 1) / max_rows), min(n_hours, n_cores))
+    hours = manifest.select(*keys, F.ceil(F.col("n_rows") / max_rows).alias("_n_pieces"))
+    # A row's place in the scan is the same in a retried task, and tells identical rows apart.
+    placed = stored.withColumn("_place", F.monotonically_increasing_id())
+    task = F.pmod(F.hash("hour_key") + F.pmod(F.xxhash64("_place"), F.col("_n_pieces")), n_tasks)
+    dealt = join_lookup(placed, hours, keys).repartitionById(n_tasks, task.cast("int"))
+    return dealt.drop("_place", "_n_pieces")

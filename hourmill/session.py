@@ -76,9 +76,3 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
 def unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
     """Those of the settings for which the session has no value of its own."""
     return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
-
-
-def size_at_most(spark: SparkSession, name: str, max_bytes: int) -> dict[str, str]:
-    """A setting with the session's own size, or with ``max_bytes`` if that is smaller."""
-    own = spark._jvm.SparkConf(False).set(name, spark.conf.get(name, str(max_bytes)))
-    return {name: str(min(own.getSizeAsBytes(name), max_bytes))}

@@ -76,3 +76,16 @@ def test_a_huge_hour_is_restored_by_several_tasks(spark, tmp_path, monkeypatch):
     kept = backups.Backups(spark, f"{tmp_path}/backups", rows.schema)
     assert kept.restore(kept.take(rows), f"{tmp_path}/table").distinct().count() == 30_000
     assert len(list(tmp_path.glob("table/hour_key=*/*.parquet"))) > 1
+
+
+def test_an_hour_of_copies_in_one_file_is_restored_in_bounded_pieces(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(backups, "_MAX_TASK_BYTES", 72_000)
+    hour = F.when(F.col("id") < 30_000, "2023010109").otherwise("2023010110")
+    rows = spark.range(30_100, numPartitions=1).select(F.lit(7).alias("id"), hour.alias("hour_key"))
+    rows = write_table(rows, f"{tmp_path}/original")
+    kept = backups.Backups(spark, f"{tmp_path}/backups", rows.schema)
+    restored = kept.restore(kept.take(rows), f"{tmp_path}/table")
+    files = restored.withColumn("file", F.input_file_name()).groupBy("hour_key", "file").count()
+    *large, small = sorted(files.select("hour_key", "count").collect())
+    assert small == ("2023010110", 100)
+    assert sum(n for _, n in large) == 30_000 and max(n for _, n in large) < 4000
