@@ -37,6 +37,7 @@ from hourmill.llm.pair_screen import PairScreen
 from hourmill.llm.shingle_holders import ShingleHolders, choose_probes
 from hourmill.llm.words import Words
 from hourmill.operators.joins import join_lookup, salted_join
+from hourmill.operators.ranking import running_total
 from hourmill.session import temporary_settings
 
 # A probe's holders are tried in order of id: so many at first, then so many times as many.
@@ -133,6 +134,7 @@ def _try_other_holders(
         return found
     holders = ShingleHolders(sources, parts, rule.shingle_words, rule.length, block_bytes)
     parts = holders.with_old_shingles()
+    sizes = store(sources.groupBy("source_id").agg(F.sum(F.length("source")).alias("size")))
 
     lists = "spans array<array<long>>, old array<long>, probes array<long>"
     schema = f"{_STRETCH_SCHEMA}, part string, {lists}"
@@ -144,11 +146,10 @@ def _try_other_holders(
             return _without_redundant(found)
         probes = parts.select("part", "doc_id", F.explode("probes").alias("shingle"))
         ranked = holders.first(parts, depth)
-        texts = store(_named_by(ranked, sources))
-        n_blocks = texts.agg(F.sum(F.length("source"))).first()[0] // block_bytes + 1
-        block = F.pmod(F.xxhash64("source_id"), n_blocks)
-        parts = store(parts.join(_reach(probes, ranked.withColumn("block", block), depth), "part"))
-        tiles = _tiles(parts, texts.withColumn("block", block), block_bytes)
+        blocks = _source_blocks(ranked, sizes, block_bytes)
+        ranked, texts = (join_lookup(rows, blocks, ["source_id"]) for rows in (ranked, sources))
+        parts = store(parts.join(_reach(probes, ranked, depth), "part"))
+        tiles = _tiles(parts, texts, block_bytes)
         more = store(tiles.applyInArrow(lambda rows: _verify_tile(rule, rows), _PASSAGE_SCHEMA))
         found = found.union(more.withColumn("depth", F.lit(depth)))
         parts = parts.withColumn("old", F.array_except("old", "spent"))
@@ -160,6 +161,18 @@ def _named_by(rows: DataFrame, sources: DataFrame) -> DataFrame:
     return join_lookup(sources, rows.select("source_id").distinct(), ["source_id"], "semi")
 
 
+def _source_blocks(ranked: DataFrame, sizes: DataFrame, block_bytes: int) -> DataFrame:
+    """The ``block`` of each ranked ``source_id``. One exceeds ``block_bytes`` by at most an id.
+
+    Sources are ordered by the min-hash of the probes that they hold. So the variants of a text lie
+    side by side, and a part is sent to their few blocks instead of to nearly all.
+    """
+    held = ranked.groupBy("source_id").agg(F.min("shingle").alias("min_hash"))
+    order, size = ["min_hash", "source_id"], F.col("size")
+    placed = running_total(held.join(sizes, "source_id"), "end", size, [], order)
+    return placed.select("source_id", F.floor((F.col("end") - size) / block_bytes).alias("block"))
+
+
 def _reach(probes: DataFrame, ranked: DataFrame, depth: int) -> DataFrame:
     """Each part's ``limits`` (the last holder of every probe) and the ``blocks`` of its holders.
 

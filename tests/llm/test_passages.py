@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from hourmill.llm import passages, queries, shingle_holders
 from hourmill.llm.arrays import hash_order
@@ -136,6 +137,24 @@ def test_variants_are_not_listed_once_for_each_probe_and_holder(spark, monkeypat
     assert max(table.count() for table in stored) <= 300 * 150
 
 
+def test_variants_meet_in_few_blocks_of_bounded_size(spark, monkeypatch):
+    tiles, n_blocks, block_sizes = passages._tiles, [], []
+
+    def measure(parts, sources, block_bytes):
+        n_blocks.extend(len(row.blocks) for row in parts.select("blocks").collect())
+        totals = sources.groupBy("block").agg(F.sum(F.length("source")))
+        block_sizes.extend(size for _, size in totals.collect())
+        return tiles(parts, sources, block_bytes)
+
+    texts = [edited(prose(("template", n % 30), 150), n, 9) for n in range(240)]
+    docs = documents(spark, list(enumerate(texts)))
+    expected = rows_of(find_repeated_passages(docs))
+    monkeypatch.setattr(passages, "_tiles", measure)
+    assert_same_rows(rows_of(find_repeated_passages(docs, block_bytes=20_000)), expected)
+    assert expected and np.mean(n_blocks) < 3
+    assert max(block_sizes) <= 20_000 + max(len(text.encode()) for text in texts)
+
+
 def test_holders_are_not_stored_as_one_row_for_each_shingle(spark, monkeypatch):
     stored = []
 
