@@ -14,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourmill.llm.arrays import GOLDEN, as_lists, mix, ranges, runs
+from hourmill.llm.arrays import GOLDEN, as_lists, hash_order, mix, ranges, runs
 from hourmill.llm.frames import (
     bounded_sample,
     measure_texts,
@@ -24,7 +24,7 @@ from hourmill.llm.frames import (
 )
 from hourmill.llm.pii_examples import SECRET_CUES, TITLES, Example, planted_examples
 from hourmill.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
-from hourmill.llm.skip_chain import N_FEATURES, Graph, SkipChainField
+from hourmill.llm.skip_chain import N_FEATURES, Graph, Groups, SkipChainField
 from hourmill.llm.words import NOT_ALPHANUMERIC, Words, hash_slices
 
 KINDS = (*PATTERN_KINDS, "name", "secret")
@@ -33,6 +33,10 @@ _LABELS = ("other", *KINDS)
 _SPANS = "spans: array<struct<kind: string, start: long, end: long, by_pattern: boolean>>"
 
 _DIGIT, _UPPER, _LOWER, _CAPITALISED, _ECHO = 1, 2, 4, 8, 16
+_BYTE_CLASSES = bytes(
+    _DIGIT * byte.isdigit() + _UPPER * byte.isupper() + _LOWER * byte.islower()
+    for byte in map(int.to_bytes, range(256))
+)
 _CUES = Words([" ".join(TITLES + SECRET_CUES).lower().encode()], NOT_ALPHANUMERIC).hashes()
 _LENGTH_STEPS = (2, 3, 4, 5, 9, 12, 16, 17, 20, 21)
 _MIN_CONFIDENCE = 0.6
@@ -115,76 +119,107 @@ class _Tokens:
         adjacent = np.flatnonzero(np.diff(self.owners) == 0)
         mentions = np.flatnonzero(lengths >= _MIN_SKIP_BYTES)
         keys = self._spellings + mix(self.owners.astype(np.uint64))
-        mentions = mentions[np.argsort(keys[mentions], kind="stable")]
-        again = np.flatnonzero((np.diff(keys[mentions]) == 0) & (np.diff(mentions) > 1))
+        mentions = mentions[hash_order(keys[mentions])]
+        keys = keys[mentions]
+        again = np.flatnonzero((np.diff(keys) == 0) & (np.diff(mentions) > 1))
 
         gap_starts = words.starts.copy()
         gap_starts[adjacent + 1] = words.ends[adjacent]
-        gap = self._neighbours(hash_slices(words.data, gap_starts, words.starts))
-        word, shapes = self._neighbours(self._spellings), _shapes(words)
-        cue = self._neighbours(np.isin(self._spellings, _CUES))
+        gap = self._neighbours(hash_slices(words.data, gap_starts, words.starts), -1, 1, 2)
+        word, shapes = self._neighbours(self._spellings, -2, -1, 1), _shapes(words)
+        cue = self._neighbours(np.isin(self._spellings, _CUES), -2, -1)
         # A word in one case looks so ordinary that it would outweigh a skip edge. So it has a
         # shape of its own where the text also has that word after a cue or before an @.
         announced = cue[-1] | cue[-2] & (shapes & _UPPER > 0) | self._in_mailbox
-        firsts, counts = runs(keys[mentions])
+        firsts, counts = runs(keys)
         n_announced = np.repeat(np.add.reduceat(announced[mentions], firsts), counts)
         one_case = np.isin(shapes[mentions], (_LOWER, _UPPER))
         shapes[mentions[one_case & (n_announced > announced[mentions])]] |= _ECHO
-        shape = self._neighbours(shapes)
-        size = np.searchsorted(_LENGTH_STEPS, lengths, "right") * (shape[0] & _DIGIT > 0)
+        shape = self._neighbours(shapes, -1, 1)
+        size, numeric = np.zeros_like(shapes), shapes & _DIGIT > 0
+        size[numeric] = np.searchsorted(_LENGTH_STEPS, lengths[numeric], "right")
+        layouts = _layouts(self.matched, size, shape, gap)
         templates = (
-            (shape[0], size),
-            (self.matched,),
-            (shape[0], gap[0]),
-            (shape[0], gap[1]),
-            (shape[-1], gap[0], shape[0], size),
-            (shape[0], size, gap[1], shape[1]),
-            (gap[-1], shape[-1], gap[0], shape[0]),
-            (shape[0], gap[1], shape[1], gap[2]),
             (word[-1], gap[0]),
             (word[-1], gap[0], shape[0]),
             (word[-2], gap[-1], shape[-1], gap[0]),
             (gap[1], word[1]),
             (cue[-1], gap[0], shape[0]),
         )
-        features = np.array([_hash(number, *parts) for number, parts in enumerate(templates)])
-        return Graph(features, ((adjacent, adjacent + 1), (mentions[again], mentions[again + 1])))
+        edges = ((adjacent, adjacent + 1), (mentions[again], mentions[again + 1]))
+        return Graph(_features(templates, first=len(layouts.features)), edges, layouts)
 
-    def _neighbours(self, values: np.ndarray) -> dict[int, np.ndarray]:
+    def _neighbours(self, values: np.ndarray, *steps: int) -> dict[int, np.ndarray]:
         """By step, the value of the token so far after each one, or zero outside its text."""
-        padded, owners = np.pad(values, 2), np.pad(self.owners, 2, constant_values=-1)
-        shifted = {step: slice(2 + step, 2 + step + len(values)) for step in range(-2, 3)}
-        return {step: padded[at] * (owners[at] == self.owners) for step, at in shifted.items()}
+        bounds, shifted = self.words.bounds, {0: values}
+        for step in steps:
+            counts = np.minimum(self.words.counts, abs(step))
+            shifted[step] = np.roll(values, -step)
+            shifted[step][ranges(bounds[:-1] if step < 0 else bounds[1:] - counts, counts)] = 0
+        return shifted
 
 
 def _shapes(words: Words) -> np.ndarray:
     """The classes of each token's characters. Those without case count as lower case."""
-    points = np.frombuffer(words.data.tobytes().decode().encode("utf-32-le"), "<u4")
-    table = np.zeros(points.max() + 1, np.uint8)
-    table[points] = 1
-    for point in np.flatnonzero(table).tolist():
-        upper, digit = chr(point).istitle(), chr(point).isdigit() and point < 128
-        lower = not upper and (point > 127 or chr(point).islower())
-        table[point] = _DIGIT * digit + _UPPER * upper + _LOWER * lower
-    classes = np.zeros(len(words.data), np.uint8)
-    classes[words.data & 0xC0 != 0x80] = table[points]
+    classes = np.frombuffer(bytearray(words.data).translate(_BYTE_CLASSES), np.uint8)
+    wide = np.flatnonzero(words.data > 127)
+    encoded = words.data[wide]
+    points = np.frombuffer(encoded.tobytes().decode().encode("utf-32-le"), "<u4")
+    table = np.zeros(points.max(initial=0) + 1, np.uint8)
+    table[points] = _LOWER
+    table[[point for point in np.flatnonzero(table).tolist() if chr(point).istitle()]] = _UPPER
+    classes[wide[encoded & 0xC0 != 0x80]] = table[points]
     holds = np.bitwise_or.reduceat(classes, words.starts)
     holds[(classes[words.starts] == _UPPER) & (holds & _LOWER > 0)] |= _CAPITALISED
     return holds
 
 
-def _hash(template: int, *parts: np.ndarray) -> np.ndarray:
-    hashes = np.full(len(parts[0]), template + 1, np.uint64)
-    for part in parts:
-        hashes = hashes * GOLDEN + part.astype(np.uint64)
-    return (mix(hashes) & np.uint64(N_FEATURES - 1)).astype(np.int64)
+def _layouts(
+    matched: np.ndarray, size: np.ndarray, shape: dict[int, np.ndarray], gap: dict[int, np.ndarray]
+) -> Groups:
+    """The features of shapes and punctuation, made once for all tokens that agree in those."""
+    alike = pa.array(_combine(0, matched, size, *shape.values(), *gap.values())).dictionary_encode()
+    of_token, chosen = alike.indices.to_numpy(), np.empty(len(alike.dictionary), np.intp)
+    chosen[of_token] = np.arange(len(of_token))
+    matched, size = matched[chosen], size[chosen]
+    shape, gap = ({step: part[chosen] for step, part in each.items()} for each in (shape, gap))
+    templates = (
+        (shape[0], size),
+        (matched,),
+        (shape[0], gap[0]),
+        (shape[0], gap[1]),
+        (shape[-1], gap[0], shape[0], size),
+        (shape[0], size, gap[1], shape[1]),
+        (gap[-1], shape[-1], gap[0], shape[0]),
+        (shape[0], gap[1], shape[1], gap[2]),
+    )
+    return Groups(_features(templates), of_token)
+
+
+def _features(templates: Sequence[Sequence[np.ndarray]], first: int = 0) -> np.ndarray:
+    """For each template, a row of hashes of its parts and its number, counted from ``first``."""
+    features = np.empty((len(templates), len(templates[0][0])), np.int32)
+    for row, parts in enumerate(templates):
+        features[row] = mix(_combine(first + row + 1, *parts)) & np.uint64(N_FEATURES - 1)
+    return features
+
+
+def _combine(seed: int, first: np.ndarray, *others: np.ndarray) -> np.ndarray:
+    """Fold arrays of unsigned numbers or flags into one of 64-bit numbers."""
+    hashes = np.uint64([seed]) * GOLDEN + first
+    for part in others:
+        hashes *= GOLDEN
+        hashes += part
+    return hashes
 
 
 def _tag(shared: Broadcast, batch: pa.RecordBatch) -> dict[str, pa.Array]:
     tokens = _Tokens(batch["text"].to_pylist())
     words = tokens.words
     marginals = SkipChainField(*shared.value).marginals(tokens.graph())
-    labels = marginals.argmax(axis=0) * (marginals.max(axis=0) >= _MIN_CONFIDENCE)
+    labels, unusual = np.zeros_like(tokens.matched), np.flatnonzero(marginals[0] <= 0.5)
+    marginals = marginals[:, unusual]
+    labels[unusual] = marginals.argmax(axis=0) * (marginals.max(axis=0) >= _MIN_CONFIDENCE)
     found = [
         (owner, origin + span.start, _LABELS.index(span.kind), origin + span.end, True)
         for owner, (origin, spans) in enumerate(zip(words.text_starts, tokens.patterns))

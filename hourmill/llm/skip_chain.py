personal_data: stop repeating the tagger's work for ordinary words

Symptom: Finding personal data took 492 CPU seconds per GB on 0.51 GB of documents, 430 of them in the Python workers.
Evidence: The tagging stage took 229 task seconds, only 9 of them JVM CPU. Its profile is mostly passes over all tokens: beliefs were fetched and normalised at both ends of every edge, and the same features of shapes and punctuation were hashed and looked up again for every token.
Fix: Normalise each token once and revisit only those whose message can change. Make and score layout features once per distinct layout, fetch all labels in one lookup, decode only non-ASCII characters for shapes, and train without slots for features too rare to get a weight. The model, its sweeps and the spans are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 448 -> 345 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 29 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2911 -> 1676 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 68 -> 38 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 248 -> 210 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -2,7 +2,8 @@
 
 Besides the edges between neighbouring tokens, skip edges tie distant mentions of the same word.
 The graph then has cycles, so marginals come from loopy belief propagation, in training too.
-Arrays over tokens or edges have one row per label.
+Arrays have one row per label for arithmetic. Those in which scattered tokens, edges or features are
+looked up have one column per label instead, so that a single lookup fetches all labels.
 """
 
 from collections.abc import Iterator
@@ -21,15 +22,34 @@ _N_SWEEPS = 10
 _DAMPING = 0.25
 _TOLERANCE = 1e-4
 
+# First beliefs take many passes, so they are made for as many tokens as a processor's cache holds.
+_CHUNK = 2**14
+
+
+class Groups(NamedTuple):
+    """Features that whole groups of tokens share, in a column per group, and each token's group."""
+
+    features: np.ndarray
+    of_token: np.ndarray
+
 
 class Graph(NamedTuple):
     """Tokens with one row of ``features`` per template, and the ends of chain and skip edges.
 
-    A token begins at most one edge of a kind, and ends at most one.
+    A token begins at most one edge of a kind, and ends at most one. Besides its own features, it
+    has those of its group.
     """
 
     features: np.ndarray
     edges: tuple[tuple[np.ndarray, np.ndarray], ...]
+    groups: Groups | None = None
+
+    def ungrouped(self) -> "Graph":
+        """The same graph with all features listed for every token."""
+        if self.groups is None:
+            return self
+        shared = self.groups.features.take(self.groups.of_token, axis=1)
+        return Graph(np.vstack([shared, self.features]), self.edges)
 
 
 class SkipChainField(NamedTuple):
@@ -46,39 +66,65 @@ class SkipChainField(NamedTuple):
         """The marginals, and each edge's beliefs at its two ends without its own messages.
 
         Messages start as those of ordinary senders, which most tokens are. One is recomputed from
-        the sweep on in which its sender's belief, for whatever reason, departs from that.
+        the sweep on in which its sender's belief, for whatever reason, departs from that. Only an
+        unsettled token can depart: one that is in doubt from the start, or has got a new message.
         """
-        beliefs = sum(self.emissions.take(features, axis=1) for features in graph.features)
         ends = sum(graph.edges, ())
         towards = [each for weights in self.transitions for each in (weights, weights.T)]
-        received = [np.repeat(each[:, :1], len(end), axis=1) for each, end in zip(towards, ends)]
-        live, moved = [np.zeros(len(end), bool) for end in ends], np.zeros(beliefs.shape[1], bool)
-
-        def deliver(tokens: np.ndarray, change: np.ndarray) -> None:
-            for row, added in zip(beliefs, change):
-                row[tokens] += added
+        ordinary = [weights[:, 0] for weights in towards]
+        received = [np.tile(message, (len(end), 1)) for message, end in zip(ordinary, ends)]
+        live = [np.zeros(len(end), bool) for end in ends]
+        edge_at = np.full((len(ends), graph.features.shape[1]), -1, np.int32)
+        for edges, end in zip(edge_at, ends):
+            edges[end] = np.arange(len(end))
+        beliefs, marginals, unsettled = self._first_beliefs(graph, ordinary, edge_at >= 0)
 
         def without_own(side: int, edges: np.ndarray | None = None) -> np.ndarray:
             if edges is None:
-                return _softmax(beliefs.take(ends[side], axis=1) - received[side])
-            own = received[side].take(edges, axis=1)
-            return _softmax(beliefs.take(ends[side][edges], axis=1) - own)
+                return _softmax((beliefs.take(ends[side], axis=0) - received[side]).T)
+            own = received[side].take(edges, axis=0)
+            return _softmax((beliefs.take(ends[side][edges], axis=0) - own).T)
 
-        for end, messages in zip(ends, received):
-            deliver(end, messages)
-        for sweep in range(_N_SWEEPS):
+        for _ in range(_N_SWEEPS):
             for side, end in enumerate(ends):
-                due = np.flatnonzero(live[side] | moved[ends[side ^ 1]] | (sweep == 0))
+                due = edge_at[side ^ 1].compress(unsettled)
+                due = np.sort(due[due >= 0], kind="stable").astype(np.intp)
                 senders = without_own(side ^ 1, due)
                 departing = np.flatnonzero(live[side][due] | (senders[0] < 1 - _TOLERANCE))
                 due, senders = due[departing], senders.take(departing, axis=1)
                 messages = np.log(np.exp(towards[side]) @ senders)
-                change = (1 - _DAMPING) * (messages - received[side].take(due, axis=1))
-                received[side][:, due] += change
-                deliver(end[due], change)
-                live[side][due] = moved[end[due]] = True
+                tokens, before = end[due], received[side].take(due, axis=0)
+                change = (1 - _DAMPING) * (np.column_stack(messages) - before)
+                received[side][due] = before + change
+                beliefs[tokens] = beliefs.take(tokens, axis=0) + change
+                live[side][due] = unsettled[tokens] = True
+        marginals[:, unsettled] = _softmax(beliefs.compress(unsettled, axis=0).T)
         cavities = ([without_own(side), without_own(side + 1)] for side in range(0, len(ends), 2))
-        return _softmax(beliefs), cavities
+        return marginals, cavities
+
+    def _first_beliefs(
+        self, graph: Graph, messages: list[np.ndarray], receivers: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The beliefs and marginals after each message has reached its row of ``receivers``.
+
+        The third array marks the tokens that might not be ordinary senders.
+        """
+        by_feature, n_tokens = np.ascontiguousarray(self.emissions.T), graph.features.shape[1]
+        lookups = [(by_feature, features) for features in graph.features]
+        if graph.groups is not None:
+            by_group = sum(by_feature.take(features, axis=0) for features in graph.groups.features)
+            lookups.insert(0, (by_group, graph.groups.of_token))
+        beliefs = np.empty((n_tokens, len(self.emissions)), by_feature.dtype)
+        marginals, unsettled = np.empty_like(beliefs.T, order="C"), np.zeros(n_tokens, bool)
+        for done in range(0, n_tokens, _CHUNK):
+            some = slice(done, done + _CHUNK)
+            scores = sum(table.take(keys[some], axis=0) for table, keys in lookups).T.copy()
+            for message, receives in zip(messages, receivers[:, some]):
+                scores += np.outer(message, np.float32(receives))
+            beliefs[some], marginals[:, some] = np.column_stack(scores), _softmax(scores)
+            for message, receives in zip(messages, receivers[:, some]):
+                unsettled[some] |= receives & ~_surely_ordinary(marginals[:, some], message)
+        return beliefs, marginals, unsettled
 
     @classmethod
     def fit(
@@ -89,40 +135,56 @@ class SkipChainField(NamedTuple):
         Label 0 is the ordinary one. No pair of labels may gain more from a skip edge than two
         ordinary ones, or else a word that is merely repeated would talk itself into a label.
         """
+        graph = graph.ungrouped()
         used, features, counts = np.unique(graph.features, return_inverse=True, return_counts=True)
+        frequent = counts >= _MIN_FEATURE_COUNT
+        # Frequent features are numbered from 1. All others share number 0, whose weights stay zero.
+        features, n_kept = (np.cumsum(frequent) * frequent)[features], frequent.sum() + 1
         graph = graph._replace(features=features.reshape(graph.features.shape))
         truth = np.eye(n_labels, dtype=np.float32)[:, labels]
+        observed = [truth[:, begins] @ truth[:, ends].T for begins, ends in graph.edges]
 
         def unpack(weights: np.ndarray) -> "SkipChainField":
-            emissions, transitions = np.split(np.float32(weights), [n_labels * len(used)])
+            emissions, transitions = np.split(np.float32(weights), [n_labels * n_kept])
             return cls(emissions.reshape(n_labels, -1), transitions.reshape(-1, n_labels, n_labels))
 
         def gradient(weights: np.ndarray) -> np.ndarray:
             field = unpack(weights)
             marginals, cavities = field._propagate(graph)
             slopes = [
-                np.bincount(features.ravel(), np.tile(excess, len(graph.features)), len(used))
-                for excess in marginals - truth
+                np.bincount(features.ravel(), np.tile(excess, len(graph.features)), n_kept)
+                for excess in np.float64(marginals - truth)
             ]
-            for (begins, ends), (left, right), weight in zip(graph.edges, cavities, field[1]):
+            for pairs, (left, right), weight in zip(observed, cavities, field.transitions):
                 totals = (left * (np.exp(weight) @ right)).sum(axis=0)
                 expected = np.exp(weight) * (left / totals @ right.T)
-                slopes.append((expected - truth[:, begins] @ truth[:, ends].T).ravel())
+                slopes.append((expected - pairs).ravel())
             return np.concatenate(slopes) + decay * weights
 
         def constrain(weights: np.ndarray) -> None:
-            weights[: n_labels * len(used)] *= np.tile(counts >= _MIN_FEATURE_COUNT, n_labels)
+            weights[: n_labels * n_kept : n_kept] = 0
             skips = weights[-n_labels * n_labels :]
             skips[above] = skips[above := skips >= skips[0]].mean()
             np.minimum(skips, skips[0], out=skips)
 
-        size = n_labels * (len(used) + len(graph.edges) * n_labels)
+        size = n_labels * (n_kept + len(graph.edges) * n_labels)
         fitted = unpack(minimise(gradient, size, n_steps, 0.3, constrain))
-        emissions = np.zeros((n_labels, N_FEATURES), np.float32)
-        emissions[:, used] = fitted.emissions
+        emissions = np.zeros((n_labels, N_FEATURES), np.float32, order="F")
+        emissions[:, used[frequent]] = fitted.emissions[:, 1:]
         return cls(emissions, fitted.transitions)
 
 
+def _surely_ordinary(marginals: np.ndarray, message: np.ndarray) -> np.ndarray:
+    """Whether each token is an ordinary sender even without a message that it has received.
+
+    Half of the tolerance is left for rounding, so that no sender that departs is overlooked.
+    """
+    return np.exp(message[0] - message[1:]) @ marginals[1:] <= marginals[0] * (_TOLERANCE / 2)
+
+
 def _softmax(scores: np.ndarray) -> np.ndarray:
-    odds = np.exp(scores - scores.max(axis=0))
-    return odds / odds.sum(axis=0)
+    odds = scores.copy(order="C")
+    odds -= odds.max(axis=0)
+    np.exp(odds, out=odds)
+    odds /= odds.sum(axis=0)
+    return odds

@@ -13,7 +13,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hourmill.llm import queries
+from hourmill.llm import pii, queries, skip_chain
 from hourmill.llm.pii import find_personal_data, fit_tagger, redact_personal_data
 from hourmill.llm.pii_examples import planted_examples
 from hourmill.llm.pii_patterns import Span, pattern_spans
@@ -55,6 +55,10 @@ def mentions(spark, texts, tagger):
     return [[(s.kind, row.text[s.start : s.end]) for s in row.spans] for row in found.collect()]
 
 
+def graph_of(texts):
+    return pii._Tokens([text.encode() for text in texts]).graph()
+
+
 @pytest.fixture(scope="module")
 def tagger():
     return fit_tagger(planted_examples(sentences("training", 300), 2000))
@@ -87,6 +91,43 @@ def test_marginals_are_exact_on_a_chain_and_close_with_loops(skips, tolerance):
     assert marginals == pytest.approx(exact / exact.sum(axis=0), abs=tolerance)
 
 
+def test_sweeps_pass_over_ordinary_text(tagger, monkeypatch):
+    softmax, n_normalised = skip_chain._softmax, []
+
+    def counting(scores):
+        n_normalised.append(scores.shape[1])
+        return softmax(scores)
+
+    monkeypatch.setattr(skip_chain, "_softmax", counting)
+    graph = graph_of([f"we met Dr. Okoro at noon {prose('between', 20_000)} and then Okoro left"])
+    tagger.marginals(graph)
+    assert sum(n_normalised) < 2 * graph.features.shape[1]
+
+
+def test_passing_over_ordinary_tokens_changes_no_marginal(tagger, monkeypatch):
+    examples = planted_examples(sentences("held out", 100), 380, seed=1)
+    graph = graph_of([text.decode() for text, _ in examples])
+    marginals = tagger.marginals(graph)
+    monkeypatch.setattr(skip_chain, "_surely_ordinary", lambda *_: np.False_)
+    np.testing.assert_array_equal(marginals, tagger.marginals(graph.ungrouped()))
+
+
+def test_a_text_has_the_same_features_whatever_shares_its_layouts():
+    texts = ["", "a", "Dr. Özdemir, 12345", "...", "ИВАНОВ ß 東京 ǅ", "x 10.0.0.1", "x 10.0.0.999"]
+    texts += [text or "" for _, text in odd_rows()] + sentences("layouts", 50) + [""]
+    together, alone = graph_of(texts), [graph_of([text]).ungrouped().features for text in texts]
+    np.testing.assert_array_equal(together.ungrouped().features, np.hstack(alone))
+    assert together.groups.features.shape[1] < together.features.shape[1] / 10
+
+
+def test_null_texts_and_repeated_ids_are_tagged_row_by_row(spark, tagger):
+    named = "we met Frau Özdemir at noon"
+    rows = [(1, named), (1, named), (1, None), (None, named), (2, ""), (2, " .\n")]
+    found = find_personal_data(documents(spark, rows), tagger).select("doc_id", "text", "spans")
+    spans = [(doc_id, text, [*map(tuple, spans)]) for doc_id, text, spans in found.collect()]
+    assert_same_rows(spans, [(*row, [("name", 12, 19, False)] * (row[1] == named)) for row in rows])
+
+
 def test_skip_edges_carry_labels_to_distant_mentions(spark, tagger):
     far = prose("between", 2000)
     texts = [
