reconcile_values: shuffle the source once instead of twice

Symptom: Comparing 0.07 GB of source and target rows wrote and read 346 MB of shuffle.
Evidence: The source was shuffled to find its unambiguous keys (161 MB, with a flag beside every value) and again for the join (116 MB), because a null-safe join cannot use a partitioning by the plain keys. The target took 69 MB.
Fix: Find unambiguous keys with a window whose shuffle and sort the join reuses, and join on plain equality, as null keys are already dropped. At most two copies of a source key leave a task. Hot target keys are still salted, in a join of their own that costs one more scan of each side only when there are any. No broadcast is added.
Effect: at 1 GB of input CPU 548 -> 493 s, shuffle 3.54 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 705 -> 369 MB; at 6 GB of input CPU 2230 -> 1592 s, shuffle 21.33 -> 11.11 GB, spill 8.78 -> 0.00 GB, read 4.42 -> 4.42 GB, longest task 39 -> 30 s, peak JVM execution memory of a task 1107 -> 638 MB; with hot keys, at 1 GB of input CPU 511 -> 533 s, shuffle 2.69 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 1.55 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 537 -> 369 MB.

@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-In all of them null keys match each other, and the key columns appear once in the result.
+By default null keys match each other. The key columns appear once in the result.
 """
 
 from collections.abc import Sequence
@@ -23,10 +23,16 @@ HOT_KEY_ROWS = 100_000
 SALTS = 1024
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An inner, left, semi or anti join in which null keys match."""
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, match_nulls: bool = True
+) -> DataFrame:
+    """An inner, left, semi or anti join.
+
+    To match nulls, Spark shuffles even a side that is already partitioned by the keys.
+    """
     renamed = {key: f"_right_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    pairs = [(F.col(key), F.col(other)) for key, other in renamed.items()]
+    matches = [key.eqNullSafe(other) if match_nulls else key == other for key, other in pairs]
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
@@ -62,17 +68,34 @@ def fits_broadcast(df: DataFrame, n_shares: int = 1) -> Column:
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    partitioned: bool = False,
 ) -> DataFrame:
     """Shuffle-join rows to a lookup of any size, splitting the rows of hot keys among tasks.
 
     Only the lookup rows of hot keys are copied, once per salt. The keys must have the same types
     on both sides.
+
+    ``partitioned`` says that the lookup is already partitioned by the keys and has no null in them.
+    It is then not shuffled again; hot keys, if there are any, are picked out by separate scans.
     """
     hot_hashes = _hot_key_hashes(rows, keys)
     if not hot_hashes:
-        return join_on(rows, lookup, keys, how)
-    n_salts = F.when(row_hash(keys).isin(hot_hashes), SALTS).otherwise(1)
+        return join_on(rows, lookup, keys, how, match_nulls=not partitioned)
+    is_hot = row_hash(keys).isin(hot_hashes)
+    if not partitioned:
+        return _join_with_salts(rows, lookup, keys, how, is_hot)
+    hot = _join_with_salts(rows.where(is_hot), lookup.where(is_hot), keys, how, is_hot)
+    return join_on(rows.where(~is_hot), lookup, keys, how, match_nulls=False).unionByName(hot)
+
+
+def _join_with_salts(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, is_hot: Column
+) -> DataFrame:
+    n_salts = F.when(is_hot, SALTS).otherwise(1)
     # Salting by input partition, not by content, also splits a mass of identical rows.
     salted_rows = rows.withColumn("_salt", F.spark_partition_id() % n_salts)
     salted_lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))

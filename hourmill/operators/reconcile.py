@@ -6,7 +6,7 @@ shuffle instead of a join's two, and copies of a row collapse before it.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourmill.functions.numeric import column, present
@@ -118,14 +118,8 @@ def reconcile_values(
     by at most ``tolerance`` times the larger magnitude.
     """
     fractional = fractional_columns(target)
-    sent_values = [F.first(name).alias(f"sent_{name}") for name in fields]
-    unambiguous = (
-        nonfinite_to_null(source)
-        .dropna(subset=list(keys))
-        .groupBy(*keys)
-        .agg(F.count("*").alias("n_sent"), *sent_values)
-        .where(F.col("n_sent") == 1)
-    )
+    sent_values = [F.col(name).alias(f"sent_{name}") for name in fields]
+    delivered = nonfinite_to_null(source).dropna(subset=list(keys)).select(*keys, *sent_values)
     loaded = nonfinite_to_null(target).dropna(subset=list(keys)).select(*keys, *fields)
 
     def figures(name: str) -> dict[str, Column]:
@@ -141,7 +135,8 @@ def reconcile_values(
             "n_changed": F.count_if(changed),
         }
 
-    return per_field(salted_join(loaded, unambiguous, keys), fields, figures)
+    pairs = salted_join(loaded, _unambiguous(delivered, keys), keys, partitioned=True)
+    return per_field(pairs, fields, figures)
 
 
 def missing_rows(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -149,6 +144,15 @@ def missing_rows(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> D
     return salted_join(source, target.select(*keys).distinct(), keys, "left_anti")
 
 
+def _unambiguous(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that are alone with their key, partitioned and sorted as a join on it needs them."""
+    same_key = Window.partitionBy(*keys)
+    # Two rows prove a key ambiguous, and Spark drops any further ones before the shuffle.
+    numbered = rows.withColumn("_copy", F.row_number().over(same_key.orderBy(*keys)))
+    counted = numbered.where("_copy <= 2").withColumn("_n_copies", F.count("*").over(same_key))
+    return counted.where("_n_copies = 1").drop("_copy", "_n_copies")
+
+
 def _stack(source: DataFrame, target: DataFrame, columns: Sequence[str]) -> DataFrame:
     return source.select(*columns, F.lit(True).alias("in_source")).union(
         target.select(*columns, F.lit(False))

@@ -1,10 +1,12 @@
 """Helpers for building small inputs and comparing results."""
 
 import io
+import json
 import math
+import os
 import threading
-from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -84,6 +86,18 @@ def event_log(spark: SparkSession) -> Path:
     return log
 
 
+@contextmanager
+def task_metrics(spark: SparkSession) -> Iterator[list[dict]]:
+    """A list that, after the block, holds the metrics of every task that ran in it."""
+    tasks: list[dict] = []
+    with event_log(spark).open("rb") as log:
+        log.seek(0, os.SEEK_END)
+        yield tasks
+        event_log(spark)
+        ends = (line for line in log if line.startswith(b'{"Event":"SparkListenerTaskEnd"'))
+        tasks += [json.loads(line)["Task Metrics"] for line in ends if b'"Task Metrics"' in line]
+
+
 def files_in(folder: Path) -> set[Path]:
     """All files under a folder. Spark gives every file that it writes a new name."""
     return {path for path in folder.rglob("*") if path.is_file()}

@@ -1,15 +1,19 @@
 """The paths that only large or lopsided data takes give the same results as the usual ones."""
 
+import math
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from hourmill.operators import duplicates, joins
 from hourmill.operators.ranking import running_total
+from hourmill.operators.reconcile import reconcile_values
+from hourmill.operators.reshape import small_table
 from hourmill.plans.index import all_queries, equivalent_sql
 from hourmill.session import temporary_settings
 from hourmill.sources.tables import write_folders
-from tests.support import assert_matches_sql, plan_of, rows_of
+from tests.support import assert_matches_sql, plan_of, rows_of, task_metrics
 
 
 @pytest.fixture
@@ -54,6 +58,42 @@ def test_hot_key_is_spread_over_tasks(spark, as_if_large):
     assert len({row.task for row in tasks if row.key is None}) >= 4
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_join_to_a_partitioned_lookup_equals_a_plain_join(spark, as_if_large, how):
+    rows = lopsided(spark, 3000).withColumn("key", F.expr("if(id % 4 = 0, 7, key)"))
+    counts = lookup(spark).dropna().groupBy("key").count()
+    salted = joins.salted_join(rows, counts, ["key"], how, partitioned=True)
+    assert rows_of(salted) == rows_of(joins.join_on(rows, counts, ["key"], how))
+
+
+@pytest.mark.parametrize("n_copies", [0, 5000])
+def test_values_are_reconciled_with_one_shuffle_of_each_side(spark, as_if_large, n_copies):
+    def side(repeated_key):
+        key = F.when(F.col("id") < 10_000, F.col("id")).otherwise(repeated_key)
+        return spark.range(10_000 + n_copies, numPartitions=8).select(key.alias("key"), "id")
+
+    with task_metrics(spark) as tasks:
+        found = rows_of(reconcile_values(side(1), side(2), ["key"], ["id"]))
+    assert found == [("id", 10_000 + n_copies - bool(n_copies), 0, 0, n_copies)]
+    # The source's copies are dropped before the shuffle, and the target's are spread over tasks.
+    n_read = [task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks]
+    assert sum(n_read) < 20_100 + n_copies and max(n_read) < 4000
+
+
+@pytest.mark.parametrize("hot_key_rows", [2, joins.HOT_KEY_ROWS])
+def test_null_and_ambiguous_keys_are_not_reconciled(spark, monkeypatch, hot_key_rows):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", hot_key_rows)
+    keyless = [(1, None, 1.0), (None, 1, 1.0), (None, None, 1.0)]
+    ambiguous = [(1, 1, 1.0), (1, 1, 1.0), (1, 2, 1.0), (1, 2, None), (1, 2, 2.0)]
+    sent = [(0, 0, 1.0), (2, 1, None), (2, 2, math.inf), (3, 1, 1.0)]
+    stored = [(0, 0, 1.0), (0, 0, 2.0), (0, 0, math.nan), (2, 1, None), (2, 2, 1.0), (4, 1, 1.0)]
+    source, target = (
+        small_table(spark, rows + keyless + ambiguous, "file int, row int, x float")
+        for rows in (sent, stored + keyless)
+    )
+    assert rows_of(reconcile_values(source, target, ["file", "row"], ["x"])) == [("x", 5, 1, 1, 1)]
+
+
 def test_lookup_is_broadcast_only_while_its_text_is_small(spark, monkeypatch):
     def plan():
         return plan_of(joins.join_lookup(lopsided(spark), lookup(spark), ["key"]))
