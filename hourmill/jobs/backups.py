@@ -7,7 +7,7 @@ happens last. Nothing that a backup wrote is ever changed.
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,7 +15,13 @@ from hourmill.functions.numeric import row_hash
 from hourmill.operators.conversion import project_target
 from hourmill.operators.joins import join_lookup
 from hourmill.sources import files
-from hourmill.sources.tables import HourlyTable, ParquetTable, write_folders, write_table
+from hourmill.sources.tables import (
+    HourlyTable,
+    ParquetTable,
+    loaded_count,
+    write_folders,
+    write_table,
+)
 from hourmill.workspace import checkpoint
 
 _CONTENT = ["hour_key", "n_rows", "checksum"]
@@ -25,6 +31,9 @@ _MANIFEST = "hour_key string, n_rows bigint, checksum decimal(38,0), stored_in i
 _MAX_TASK_BYTES = 32 * 1024**2
 _FIELD_BYTES = 8
 
+# With weights of this size, the digest of five trillion rows still cannot overflow.
+_WEIGHT_BITS = 20
+
 
 class DamagedBackupError(RuntimeError):
     """A backup doesn't hold what its manifest lists."""
@@ -51,37 +60,74 @@ class Backups:
         table = project_target(table, self.schema)
         # An interrupted backup keeps its number, so that its remains are never mixed into another.
         number = max(self._numbers(f"{self.path}/rows/stored_in=*"), default=0) + 1
-        last = self.manifest(max(self.complete(), default=0))
-        unchanged = checkpoint(last.join(self._contents(table), _CONTENT, "left_semi"))
-        changed = join_lookup(table, unchanged.select("hour_key"), ["hour_key"], "left_anti")
-        stored = self._contents(write_table(changed, f"{self.path}/rows/stored_in={number}"))
-        listed = unchanged.unionByName(stored.withColumn("stored_in", F.lit(number)))
-        n_hours = write_table(listed, f"{self.path}/manifests/{number}").count()
+        if earlier := self.complete():
+            listed = self._store_changes(table, self.manifest(earlier[-1]), number)
+        else:
+            stored = write_table(table, self._rows(number))
+            listed = self._contents(stored).withColumn("stored_in", F.lit(number))
+        n_hours = loaded_count(listed, lambda to: to.parquet(f"{self.path}/manifests/{number}"))
         files.write_text(self.spark, self._seal(number), str(n_hours))
         return number
 
     def restore(self, number: int, path: str) -> DataFrame:
         """Write the table as it stood at a backup to a new path, by hour, adding ``stored_in``.
 
-        Nothing is written unless all hours have the rows and checksums that the manifest lists.
+        The rows are verified on their way into a draft beside the path. Nothing appears at the path
+        unless all hours have the rows and checksums that the manifest lists.
         """
         if number not in self.complete():
             raise ValueError(f"there is no complete backup {number}")
-        manifest, keys = self.manifest(number), ["hour_key", "stored_in"]
+        manifest = self.manifest(number)
+        n_sealed = int(files.read_text(self.spark, self._seal(number)))
+        needed, n_hours, n_rows, digest = manifest.agg(
+            F.collect_set("stored_in"), F.count("hour_key"), F.sum("n_rows"), _digest_of_hours()
+        ).first()
         schema = StructType(list(self.schema)).add("stored_in", "integer")
         stored = ParquetTable(self.spark, f"{self.path}/rows", schema).read()
-        needed = [row.stored_in for row in manifest.select("stored_in").distinct().collect()]
         stored = stored.where(F.col("stored_in").isin(needed))
-        rows = join_lookup(stored, manifest.select(keys), keys, "left_semi")
-        intact = manifest.join(self._contents(rows), _CONTENT, "left_semi").count()
-        if intact != (n_hours := int(files.read_text(self.spark, self._seal(number)))):
-            raise DamagedBackupError(f"backup {number} has {intact} of its {n_hours} hours intact")
-        write_folders(_in_bounded_tasks(stored, manifest), path, ["hour_key"], rebalance=False)
+        with files.draft_folder(self.spark, path) as draft:
+            rows = _in_bounded_tasks(stored, manifest, n_hours, n_rows)
+            measures = [self._digest_of_rows()]
+            written = write_folders(rows, draft, ["hour_key"], measures, rebalance=False)
+            if n_hours != n_sealed or written.get("digest") != digest:
+                restored = HourlyTable(self.spark, draft, schema).read()
+                self._require_intact(number, restored, n_sealed)
         return HourlyTable(self.spark, path, schema).read()
 
+    def _store_changes(self, table: DataFrame, last: DataFrame, number: int) -> DataFrame:
+        """Store the hours that differ from those of the last manifest, and return the next one."""
+        hours = checkpoint(self._contents(table).join(last, _CONTENT, "left"))
+        unchanged, changed = hours.where("stored_in is not null"), hours.where("stored_in is null")
+        low, high, digest = changed.agg(
+            F.min("hour_key"), F.max("hour_key"), _digest_of_hours()
+        ).first()
+        # Unlike the join, a range lets the scan skip folders and row groups.
+        nearby = table.where(F.col("hour_key").between(low, high) | F.isnull("hour_key"))
+        rows = join_lookup(nearby, unchanged.select("hour_key"), ["hour_key"], "left_anti")
+        written = Observation()
+        stored = write_table(rows.observe(written, self._digest_of_rows()), self._rows(number))
+        if written.get.get("digest") != digest:
+            # The table changed after it was compared, and the manifest must list what is stored.
+            changed = self._contents(stored)
+        return unchanged.unionByName(changed.withColumn("stored_in", F.lit(number)))
+
+    def _require_intact(self, number: int, rows: DataFrame, n_hours: int) -> None:
+        """Compare rows with a backup's manifest, hour by hour."""
+        intact = self.manifest(number).join(self._contents(rows), _CONTENT, "left_semi").count()
+        if intact != n_hours:
+            raise DamagedBackupError(f"backup {number} has {intact} of its {n_hours} hours intact")
+
     def _contents(self, rows: DataFrame) -> DataFrame:
-        checksum = F.sum(row_hash(self.schema.names).cast("decimal(38,0)"))
-        return rows.groupBy("hour_key").agg(F.count("*"), checksum).toDF(*_CONTENT)
+        return rows.groupBy("hour_key").agg(F.count("*"), F.sum(self._checksum())).toDF(*_CONTENT)
+
+    def _digest_of_rows(self) -> Column:
+        return _digest(F.lit(1), self._checksum())
+
+    def _checksum(self) -> Column:
+        return row_hash(self.schema.names).cast("decimal(38,0)")
+
+    def _rows(self, number: int) -> str:
+        return f"{self.path}/rows/stored_in={number}"
 
     def _seal(self, number: int) -> str:
         return f"{self.path}/seals/backup={number}"
@@ -91,17 +137,34 @@ class Backups:
         return sorted(int(path.rpartition("=")[2]) for path in paths)
 
 
-def _in_bounded_tasks(stored: DataFrame, manifest: DataFrame) -> DataFrame:
+def _digest(n_rows: Column, checksum: Column) -> Column:
+    """One total of counts and checksums, which is the same over rows as over a list of their hours.
+
+    Hours are weighted by their hash, so that a gain in one doesn't hide a loss in another.
+    """
+    weight = F.shiftrightunsigned(F.xxhash64("hour_key"), 64 - _WEIGHT_BITS) + 1
+    # An observed sum computes a decimal term, and so hashes a row, three times if it may be null.
+    term = F.coalesce(weight * checksum, F.lit(0))
+    return (F.sum(weight * n_rows) + F.sum(term)).alias("digest")
+
+
+def _digest_of_hours() -> Column:
+    return _digest(F.col("n_rows"), F.col("checksum"))
+
+
+def _in_bounded_tasks(
+    stored: DataFrame, manifest: DataFrame, n_hours: int, n_rows: int | None
+) -> DataFrame:
     """The rows that a manifest lists, a small hour in one task and a large one in several.
 
     Spark's own rebalancing goes by compressed sizes, and never divides what one task has read of
     an hour. The manifest has every hour's true number of rows.
     """
     keys, max_rows = ["hour_key", "stored_in"], _MAX_TASK_BYTES / _FIELD_BYTES / len(stored.columns)
-    n_hours, n_rows = manifest.agg(F.count("*"), F.sum("n_rows")).first()
     n_cores = stored.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(math.ceil((n_rows or 1) / max_rows), min(n_hours, n_cores))
-    hours = manifest.select(*keys, F.ceil(F.col("n_rows") / max_rows).alias("_n_pieces"))
+    n_pieces = F.greatest(F.ceil(F.col("n_rows") / max_rows), F.lit(1))
+    hours = manifest.select(*keys, n_pieces.alias("_n_pieces"))
     # A row's place in the scan is the same in a retried task, and tells identical rows apart.
     placed = stored.withColumn("_place", F.monotonically_increasing_id())
     task = F.pmod(F.hash("hour_key") + F.pmod(F.xxhash64("_place"), F.col("_n_pieces")), n_tasks)

@@ -1,6 +1,8 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
-from contextlib import closing
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -59,3 +61,22 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     if not file_system.rename(draft, location):
         raise OSError(f"could not create {path}")
+
+
+@contextmanager
+def draft_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """An unused path to write a folder to, which gets the new name ``path`` if the block succeeds.
+
+    Otherwise the draft is removed, and nothing else is.
+    """
+    if exists(spark, path):
+        raise FileExistsError(path)
+    file_system, location = locate(spark, path)
+    draft = location.suffix(f".draft-{uuid.uuid4().hex}")
+    try:
+        yield draft.toString()
+        if file_system.exists(location) or not file_system.rename(draft, location):
+            raise OSError(f"could not create {path}")
+    except BaseException:
+        file_system.delete(draft, True)
+        raise

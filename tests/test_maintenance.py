@@ -2,13 +2,17 @@
 
 import math
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from hourmill import loans
 from hourmill.jobs import compaction
 from hourmill.jobs.backups import Backups, DamagedBackupError
 from hourmill.sources import files
-from tests.support import applicant_row, assert_same_rows, files_in, rows_of, table
+from hourmill.sources.tables import HourlyTable
+from tests.support import applicant_row, assert_same_rows, files_in, rows_of, table, task_metrics
 
 FIRST, SECOND, THIRD, NEXT_DAY = "2023010100", "2023010101", "2023010102", "2023010200"
 
@@ -17,6 +21,19 @@ def crash(*_):
     raise SystemExit
 
 
+def rows_read(tasks):
+    return sum(task["Input Metrics"]["Records Read"] for task in tasks)
+
+
+def damage(folder, column, change):
+    """Corrupt a column in a folder's files; the damage is made up for the test."""
+    for path in folder.glob("*.parquet"):
+        stored = pq.ParquetFile(path).read()
+        values = stored.to_pydict()
+        pq.write_table(pa.table(values | {column: change(values[column])}, stored.schema), path)
+        path.with_name(f".{path.name}.crc").unlink()
+
+
 @pytest.fixture
 def backups(spark, tmp_path):
     return Backups(spark, f"{tmp_path}/backups", loans.TRACED_SCHEMA)
@@ -52,6 +69,76 @@ def test_interrupted_and_damaged_backups_are_not_restored(spark, tmp_path, backu
     assert not (tmp_path / "restored").exists()
 
 
+def test_changed_hours_are_read_twice_by_a_backup_and_once_by_a_restore(spark, tmp_path, backups):
+    live = HourlyTable(spark, f"{tmp_path}/live", loans.TRACED_SCHEMA)
+    for hours in ([FIRST, SECOND], [THIRD]):
+        rows = [applicant_row(1, n, hour) for hour in hours for n in range(1000)]
+        live.append(table(spark, "loan_applicants", rows))
+        with task_metrics(spark) as taking:
+            backups.take(live.read())
+    with task_metrics(spark) as restoring:
+        restored = backups.restore(2, f"{tmp_path}/restored")
+    assert restored.count() == 3000
+    assert (rows_read(taking), rows_read(restoring)) == pytest.approx((4000, 3000), abs=50)
+
+
+@pytest.mark.parametrize(
+    ("folder", "column", "change", "n_intact"),
+    [
+        ("rows/stored_in=1", "row_no", lambda values: [min(n, 1) for n in values], 1),
+        ("rows/stored_in=1", "hour_key", lambda values: [THIRD] * len(values), 0),
+        ("manifests/1", "n_rows", lambda values: values[::-1], 0),
+        ("manifests/1", "n_rows", lambda values: [0, sum(values)], 0),
+        ("manifests/1", "checksum", lambda values: values[::-1], 0),
+    ],
+)
+def test_damage_that_keeps_the_number_of_rows_leaves_nothing_restored(
+    spark, tmp_path, backups, folder, column, change, n_intact
+):
+    rows = [applicant_row(1, 1, FIRST), applicant_row(2, 1, SECOND), applicant_row(2, 2, SECOND)]
+    backups.take(table(spark, "loan_applicants", rows))
+    damage(tmp_path / "backups" / folder, column, change)
+    with pytest.raises(DamagedBackupError, match=f"{n_intact} of its 2 hours"):
+        backups.restore(1, f"{tmp_path}/restored")
+    assert [path.name for path in tmp_path.iterdir()] == ["backups"]
+
+
+def test_a_restore_leaves_an_existing_folder_alone(spark, tmp_path, backups):
+    backups.take(table(spark, "loan_applicants", [applicant_row(1, 1, FIRST)]))
+    backups.restore(1, f"{tmp_path}/new/restored/")
+    before = files_in(tmp_path)
+    with pytest.raises(FileExistsError):
+        backups.restore(1, f"{tmp_path}/new/restored")
+    assert files_in(tmp_path) == before
+
+
+def test_odd_unchanged_and_emptied_tables_come_back(spark, tmp_path, backups):
+    odd = [applicant_row(1, None, hour, age=None) for hour in ("", "007", "7", "a/b")] * 2
+    states = [([], 1), (odd, 2), (odd, 2), ([], 4)]
+    for number, (rows, stored_in) in enumerate(states, 1):
+        assert backups.take(table(spark, "loan_applicants", rows)) == number
+        restored = backups.restore(number, f"{tmp_path}/{number}")
+        assert_same_rows(rows_of(restored), [(*row, stored_in) for row in rows])
+
+
+def test_rows_without_an_hour_are_always_stored_but_never_count_as_intact(spark, tmp_path, backups):
+    rows = table(spark, "loan_applicants", [applicant_row(1, 1, FIRST), applicant_row(2, 1, None)])
+    assert [backups.take(rows), backups.take(rows)] == [1, 2]
+    assert rows_of(backups.manifest(2).select("hour_key", "stored_in")) == [(FIRST, 1), (None, 2)]
+    assert spark.read.parquet(f"{tmp_path}/backups/rows/stored_in=2").count() == 1
+    with pytest.raises(DamagedBackupError, match="1 of its 2 hours"):
+        backups.restore(2, f"{tmp_path}/restored")
+
+
+def test_a_table_that_changes_during_a_backup_is_restored_as_stored(spark, tmp_path, backups):
+    rows = table(spark, "loan_applicants", [applicant_row(1, 1, FIRST)])
+    backups.take(rows)
+    new_on_every_scan = F.expr("xxhash64(reflect('java.util.UUID', 'randomUUID'))")
+    backups.take(rows.withColumn("row_no", new_on_every_scan))
+    stored = spark.read.parquet(f"{tmp_path}/backups/rows").where("stored_in = 2")
+    assert rows_of(backups.restore(2, f"{tmp_path}/restored")) == rows_of(stored) != []
+
+
 def test_compaction_survives_a_crash_and_later_appends(spark, tmp_path, monkeypatch):
     rows = [applicant_row(1, n // 2, hour) for n in range(7) for hour in (FIRST, SECOND, THIRD)]
     rows.append(applicant_row(2, 1, NEXT_DAY))
